@@ -1,5 +1,6 @@
 """A book of business: every model, wired to its inputs, over one set of feeds."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,13 @@ class Book:
         """A raw feed or a model, by name."""
         return self.feeds[relation] if relation in FEEDS else getattr(self, relation)
 
+    def as_seen_on(self, day: date) -> "Book":
+        """The book as of an earlier day, from only the rows that had been loaded by then."""
+        return Book(self.feeds.loaded_by(day), self.settings.at(day))
+
+    def is_stored(self, relation: str) -> bool:
+        return relation in self._stored
+
     def use_stored(self, relation: str, rows: DataFrame) -> None:
         setattr(self, relation, rows)
         self._stored.add(relation)
@@ -190,4 +198,4 @@ class Book:
 
     def _stored_or(self, relation: str, source: str) -> DataFrame:
         """A stored relation, or else its source, for readers that need nothing it adds."""
-        return self[relation if relation in self._stored else source]
+        return self[relation if self.is_stored(relation) else source]

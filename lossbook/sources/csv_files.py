@@ -2,8 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from lossbook.sources.schemas import feed_schema
+from pyspark.sql.types import StructType
 
 _DIALECT = {
     "header": True,
@@ -13,8 +12,10 @@ _DIALECT = {
 }
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = True) -> DataFrame:
-    """Read a feed's files under its declared schema. Empty fields are null.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True
+) -> DataFrame:
+    """Read files under a declared schema. Empty fields are null.
 
     A wrong header, or a value that does not fit its type, fails the job that reads it.
 
@@ -22,14 +23,26 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, multiline: bool = T
         multiline: Whether quoted values may hold line breaks. Such files are read one per task;
             turn it off for feeds without them, and large files are split between tasks.
     """
-    reader = spark.read.schema(feed_schema(feed)).options(**_DIALECT)
+    reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv_feed`` reads back unchanged."""
+    """Write a new folder of CSV files that ``read_csv`` reads back unchanged."""
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(path, emptyValue="")
+    # Without a comment character of its own, the writer quotes lines that start with "#".
+    writer.option("comment", "\0").csv(path, emptyValue="")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one small CSV file as written, numbered from 1 for the header."""
+    record = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(record)))
+    return (
+        spark.read.text(path, wholetext=True)
+        .select(records.alias("position", "line_text"))
+        .select((F.col("position") + 1).alias("line_number"), "line_text")
+    )
 
 
 def as_report_text(rows: DataFrame) -> DataFrame:

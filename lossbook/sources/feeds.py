@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import local_time
-from lossbook.sources.csv_files import read_csv_feed
+from lossbook.sources.csv_files import read_csv
 from lossbook.sources.schemas import FEED_COLUMNS, LOADED_AT, VERSIONED_FEEDS, feed_schema
 from lossbook.storage import SharedPath
 
@@ -45,7 +45,11 @@ class Feeds:
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = True) -> "Feeds":
         """Feeds landed as the files or folders ``<folder>/<feed>.csv``."""
-        return cls(spark, lambda feed: read_csv_feed(spark, f"{folder}/{feed}.csv", feed, multiline))
+
+        def read(feed: str) -> DataFrame:
+            return read_csv(spark, f"{folder}/{feed}.csv", feed_schema(feed), multiline)
+
+        return cls(spark, read)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "Feeds":

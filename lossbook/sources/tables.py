@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lossbook.operators.merge import merge_upsert
+from lossbook.sources.csv_files import as_report_text, read_csv, write_csv
 from lossbook.storage import ScratchFolder, SharedPath, write_parquet
 
 # Readers apply each merged batch with a join, so beyond this many the table is rewritten.
 MAX_PENDING_BATCHES = 8
 
 _VERSIONS = "_versions"
+_EXTRACT_SUFFIX = ".csv"
 
 
 class MissingTableError(LookupError):
@@ -64,10 +66,14 @@ class Table:
         self._commit([*version["parts"], self._write(batch)], keys)
         return self.read()
 
-    def compact(self) -> str:
-        """Fold merged batches into one folder that any Parquet reader can use; return its path."""
+    def compact(self) -> None:
+        """Rewrite the table with its merged batches applied, if it has any."""
         if len(self._current()["parts"]) > 1:
             self.replace(self.read())
+
+    def folder(self) -> str:
+        """Path of one folder that holds the whole table, for other tools. Compacts it first."""
+        self.compact()
         return f"{self.location.uri}/{self._current()['parts'][0]['folder']}"
 
     def unused_folders(self) -> list[str]:
@@ -76,19 +82,26 @@ class Table:
         return [f"{self.location.uri}/{name}" for name in self.location.names() if name not in used]
 
     def _write(self, rows: DataFrame) -> dict:
-        folder = uuid.uuid4().hex
-        write_parquet(rows, f"{self.location.uri}/{folder}")
-        return {"folder": folder, "schema": rows.schema.jsonValue()}
+        files = self._version_files()
+        version = int(files[-1].removesuffix(".json")) + 1 if files else 1
+        folder = f"{version:08}-{uuid.uuid4().hex[:8]}"
+        self._save(rows, f"{self.location.uri}/{folder}")
+        return {"version": version, "folder": folder, "schema": rows.schema.jsonValue()}
 
     def _scan(self, part: dict) -> DataFrame:
-        reader = self.location.spark.read.schema(StructType.fromJson(part["schema"]))
-        return reader.parquet(f"{self.location.uri}/{part['folder']}")
+        path = f"{self.location.uri}/{part['folder']}"
+        return self._load(path, StructType.fromJson(part["schema"]))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        write_parquet(rows, path)
+
+    def _load(self, path: str, schema: StructType) -> DataFrame:
+        return self.location.spark.read.schema(schema).parquet(path)
 
     def _commit(self, parts: list[dict], keys: Sequence[str]) -> None:
-        files = self._version_files()
-        number = int(files[-1].removesuffix(".json")) + 1 if files else 1
-        version = json.dumps({"keys": list(keys), "parts": parts})
-        (self._versions / f"{number:010}.json").create_text(version)
+        # The number was chosen before the write, so a second writer in between is an error.
+        listing = json.dumps({"keys": list(keys), "parts": parts})
+        (self._versions / f"{parts[-1]['version']:08}.json").create_text(listing)
 
     def _current(self) -> dict:
         files = self._version_files()
@@ -100,6 +113,16 @@ class Table:
         return [name for name in self._versions.names() if name.endswith(".json")]
 
 
+class Extract(Table):
+    """A table delivered as CSV files with a header."""
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        write_csv(as_report_text(rows), path)
+
+    def _load(self, path: str, schema: StructType) -> DataFrame:
+        return read_csv(self.location.spark, path, schema)
+
+
 class Warehouse:
     """A folder of tables. Without a location it is a scratch folder that ends with the session."""
 
@@ -110,9 +133,14 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.location / name)
 
+    def extract(self, name: str) -> Extract:
+        """The CSV extract of a name, which never collides with the table of that name."""
+        return Extract(self.location / f"{name}{_EXTRACT_SUFFIX}")
+
     def names(self) -> list[str]:
         """The tables that have been built."""
-        return [name for name in self.location.names() if self[name].exists()]
+        folders = [name for name in self.location.names() if not name.endswith(_EXTRACT_SUFFIX)]
+        return [name for name in folders if self[name].exists()]
 
     def require(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Read the named tables, or fail naming all that are missing."""

@@ -37,8 +37,24 @@ _SHORTHANDS = {
             + (abs({1}) * 100000::decimal(20, 0))::hugeint)
         // nullif((abs({1}) * 100000::decimal(20, 0))::hugeint * 2, 0)
         ))::decimal(30, 0) * 0.0001 as decimal(10, 4))""",
+    "csv": """ifnull(if(regexp_matches({0}::varchar, '[,"\\r\\n]'),
+        '"' || replace({0}::varchar, '"', '""') || '"', {0}::varchar), '')""",
 }
-_SHORTHAND = re.compile(r"\$(\w+)\(([^()]*)\)")
+
+# Rows of (relation, subject, test, violations), and of (relation, row count, control total).
+_ROWS = {
+    "unique": """('{0}', '{1}', 'unique', (select count(*) from (
+        select {1} from {0} where {1} is not null group by all having count(*) > 1)))""",
+    "not_null": "('{0}', '{1}', 'not_null', (select count(*) - count({1}) from {0}))",
+    "non_negative": "('{0}', '{1}', 'non_negative', (select count(*) from {0} where {1} < 0))",
+    "accepted": """('{0}', '{1}', 'accepted', (
+        select count(distinct {1}) from {0} where not list_contains(split({2}, '|'), {1})))""",
+    "relationship": """('{0}', '{1}', 'relationship', (
+        select count(child.{1}) from {0} child anti join {2} parent on child.{1} = parent.{3}))""",
+    "summary": "('{0}', (select count(*) from {0}), (select sum({1})::decimal(18, 2) from {0}))",
+}
+_SHORTHAND = re.compile(r"\$(?!seen_on)(\w+)\(((?:'[^']*'|[^()])*)\)")
+_SEEN_ON = re.compile(r"\$seen_on\((\w+), ([\d-]+)\)")
 _RELATION = re.compile(r"\b(?:from|join)\s+(\w+)")
 _RAW_FEED = re.compile(rf"\bfrom ({'|'.join(VERSIONED_FEEDS)})\b")
 
@@ -68,10 +84,11 @@ def _assemble(name: str, statements: Mapping[str, str]) -> str:
     steps: dict[str, str] = {}
 
     def include(relation: str) -> None:
-        for used in _RELATION.findall(statements[relation]):
+        sql = _SHORTHAND.sub(_expand, statements[relation])
+        for used in _RELATION.findall(sql):
             if used in statements and used not in steps:
                 include(used)
-        steps[relation] = _SHORTHAND.sub(_expand, statements[relation])
+        steps[relation] = _SEEN_ON.sub(_seen_on, sql)
 
     include(name)
     clauses = ",\n".join(f"{step} as materialized (\n{sql})" for step, sql in steps.items())
@@ -80,12 +97,13 @@ def _assemble(name: str, statements: Mapping[str, str]) -> str:
 
 def _expand(call: re.Match) -> str:
     arguments = [part.strip() for part in call[2].split(",")]
-    if call[1] == "seen_on":
-        return _seen_on(*arguments)
+    if call[1] in _ROWS:
+        return _ROWS[call[1]].format(*arguments)
     return _SHORTHANDS[call[1]].format(*(f"({argument})" for argument in arguments))
 
 
-def _seen_on(name: str, day: str) -> str:
+def _seen_on(call: re.Match) -> str:
+    name, day = call.groups()
     loaded = r"from (select * from \1 where _loaded_at::date <= $as_of)"
     sql = _RAW_FEED.sub(loaded, _assemble(name, _statements()))
     return f"({sql})".replace("$as_of", f"date '{day}'")
