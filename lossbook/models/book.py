@@ -41,6 +41,11 @@ class Book:
         """The book as of an earlier day, from only the rows that had been loaded by then."""
         return Book(self.feeds.loaded_by(day), self.settings.at(day))
 
+    def in_known_lines(self, rows: DataFrame) -> DataFrame:
+        """The rows whose product line is on the list."""
+        known = rows.join(self.stg_product_lines, "product_line_code", "left_semi")
+        return known.select(*rows.columns)
+
     def is_stored(self, relation: str) -> bool:
         return relation in self._stored
 

@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from lossbook.models import codes
 from lossbook.models.book import Book
-from lossbook.models.claims import PAID_BY_TYPE
 from lossbook.models.dimensions import AGE_BANDS
 from lossbook.models.marts import AGING_BUCKETS
 from lossbook.quality import rules
@@ -24,16 +24,6 @@ from lossbook.quality.checks import (
     Unique,
 )
 
-# The codes that the business uses.
-PRODUCT_LINE_CODES = ("PAUTO", "HOME", "RENT", "CPROP", "GLIAB")
-LINES_OF_BUSINESS = ("Personal", "Commercial")
-CUSTOMER_TYPES = ("INDIVIDUAL", "BUSINESS")
-SALES_CHANNELS = ("AGENT", "DIRECT", "BROKER")
-CHANGE_TYPES = ("ENDORSEMENT", "CANCELLATION")
-POLICY_STATUSES = ("ACTIVE", "CANCELLED", "EXPIRED")
-CLAIM_STATUSES = ("OPEN", "CLOSED")
-PAYMENT_TYPES = tuple(PAID_BY_TYPE)
-
 # The report lists the policy history under the name of the job that backfills it.
 _HISTORY = "policy_history_replay"
 
@@ -104,11 +94,11 @@ POLICY_FEED_CHECKS = (
     *_key("product_lines", "product_line_code"),
     NotNull("policies", "policy_id"),
     *_key("stg_product_lines", "product_line_code"),
-    Accepted("stg_product_lines", "product_line_code", PRODUCT_LINE_CODES),
-    Accepted("stg_product_lines", "line_of_business", LINES_OF_BUSINESS),
+    Accepted("stg_product_lines", "product_line_code", codes.PRODUCT_LINE_CODES),
+    Accepted("stg_product_lines", "line_of_business", codes.LINES_OF_BUSINESS),
     InRange("stg_product_lines", "target_loss_ratio", 0, 1.5),
     *_key("stg_customers", "customer_id"),
-    Accepted("stg_customers", "customer_type", CUSTOMER_TYPES),
+    Accepted("stg_customers", "customer_type", codes.CUSTOMER_TYPES),
     NotNull("stg_customers", "state_code"),
     Expression("stg_customers", "state_code", "length(state_code) = 2"),
     *_key("stg_policies", "policy_id"),
@@ -120,10 +110,10 @@ POLICY_FEED_CHECKS = (
     NotNull("stg_policies", "expiration_date"),
     Expression("stg_policies", "expiration_date", "expiration_date > effective_date"),
     *_amount("stg_policies", "bound_annual_premium"),
-    Accepted("stg_policies", "sales_channel", SALES_CHANNELS),
+    Accepted("stg_policies", "sales_channel", codes.SALES_CHANNELS),
     *_key("stg_policy_changes", "change_id"),
     Relationship("stg_policy_changes", "policy_id", "stg_policies"),
-    Accepted("stg_policy_changes", "change_type", CHANGE_TYPES),
+    Accepted("stg_policy_changes", "change_type", codes.CHANGE_TYPES),
 )
 
 TRANSACTION_FEED_CHECKS = (
@@ -137,11 +127,11 @@ TRANSACTION_FEED_CHECKS = (
     NotNull("stg_claims", "loss_date"),
     NotNull("stg_claims", "reported_date"),
     Expression("stg_claims", "reported_date", "reported_date >= loss_date"),
-    Accepted("stg_claims", "claim_status", CLAIM_STATUSES),
+    Accepted("stg_claims", "claim_status", codes.CLAIM_STATUSES),
     *_amount("stg_claims", "case_reserve"),
     *_key("stg_claim_payments", "payment_id"),
     Relationship("stg_claim_payments", "claim_id", "stg_claims"),
-    Accepted("stg_claim_payments", "payment_type", PAYMENT_TYPES),
+    Accepted("stg_claim_payments", "payment_type", codes.PAYMENT_TYPES),
     Expression(
         "stg_claim_payments",
         "payment_amount",
@@ -154,9 +144,9 @@ INTERMEDIATE_CHECKS = (
     Combination("policy_versions", "policy_id+version_start_date+event_order"),
     *_key("policy_versions", "policy_event_sk"),
     *_amount("policy_versions", "annual_premium"),
-    Accepted("policy_versions", "event_type", ("BIND", *CHANGE_TYPES)),
+    Accepted("policy_versions", "event_type", ("BIND", *codes.CHANGE_TYPES)),
     *_key("policy_state_as_of", "policy_id"),
-    Accepted("policy_state_as_of", "policy_status", POLICY_STATUSES),
+    Accepted("policy_state_as_of", "policy_status", codes.POLICY_STATUSES),
     NotNull("policy_state_as_of", "state_updated_at"),
     NotNull(_HISTORY, "policy_id"),
     *_key(_HISTORY, "version_id"),
@@ -179,7 +169,7 @@ DIMENSION_CHECKS = (
     *_key("dim_policy", "policy_version_sk"),
     NotNull("dim_policy", "policy_id"),
     Relationship("dim_policy", "customer_sk", "dim_customer"),
-    Accepted("dim_policy", "policy_status", POLICY_STATUSES),
+    Accepted("dim_policy", "policy_status", codes.POLICY_STATUSES),
     *_amount("dim_policy", "annual_premium"),
     NotNull("dim_policy", "effective_from"),
     Expression("dim_policy", "effective_to", "effective_to > effective_from"),
@@ -193,7 +183,7 @@ FACT_CHECKS = (
     Relationship("fct_claims", "policy_version_sk", "dim_policy"),
     Relationship("fct_claims", "customer_sk", "dim_customer"),
     Relationship("fct_claims", "loss_date_key", "dim_date", "date_key"),
-    Accepted("fct_claims", "claim_status", CLAIM_STATUSES),
+    Accepted("fct_claims", "claim_status", codes.CLAIM_STATUSES),
     *_amount("fct_claims", "case_reserve"),
     NotNull("fct_claims", "incurred_loss"),
     Expression(
@@ -205,7 +195,7 @@ FACT_CHECKS = (
     *_key("fct_claim_payments", "payment_sk"),
     *_key("fct_claim_payments", "payment_id"),
     Relationship("fct_claim_payments", "claim_id", "fct_claims"),
-    Accepted("fct_claim_payments", "payment_type", PAYMENT_TYPES),
+    Accepted("fct_claim_payments", "payment_type", codes.PAYMENT_TYPES),
     NotNull("fct_claim_payments", "payment_amount"),
     Combination("fct_premium_earned", "policy_id+calendar_month"),
     *_key("fct_premium_earned", "premium_month_sk"),

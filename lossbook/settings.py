@@ -33,6 +33,11 @@ class Settings:
         if self.calendar_end <= self.calendar_start:
             raise ValueError("calendar_end must be after calendar_start")
 
+    @property
+    def report_period(self) -> tuple[date, date]:
+        """A day in the first month, and a day in the last month, of the monthly reports."""
+        return self.report_start, self.as_of
+
     def at(self, as_of: date) -> "Settings":
         """The same settings for another reporting date."""
         return replace(self, as_of=as_of)
