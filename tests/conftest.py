@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from lossbook import Warehouse
 from lossbook.session import create_session
 from tests.awkward_feeds import write_awkward_feeds
 
@@ -22,6 +23,11 @@ def spark():
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -2,7 +2,8 @@
 
 import inspect
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
 
@@ -47,6 +48,22 @@ def texts(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in ordered.collect()]
 
 
+@contextmanager
+def session_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def queries_of(module: ModuleType) -> list[Callable]:
     """The public functions that a module defines."""
     functions = inspect.getmembers(module, inspect.isfunction)
