@@ -8,6 +8,7 @@ from pathlib import Path
 from types import ModuleType
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,6 +78,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def spec_frame(name: str, data_dir: str) -> pd.DataFrame:
+    """A statement's result for further arithmetic, with decimals as floats."""
+    table = run_sql(data_dir, spec_sql(name))
+    decimals = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(decimals, float))
+
+
 def assert_matches_spec(rows: DataFrame, name: str, data_dir: str) -> None:
     assert_same_table(rows.toArrow(), run_sql(data_dir, spec_sql(name)))
 
