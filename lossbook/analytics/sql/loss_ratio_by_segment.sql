@@ -16,6 +16,7 @@ subtotals as (
         $total(incurred_loss) as incurred_loss, count(claim_id) as claim_count
     from labelled
     group by cube (product_line_code, sales_channel, state_code, age_band)
+    having count(*) > 0
 )
 select coalesce(columns('^(product_line_code|sales_channel|state_code|age_band)$'), '(all)'),
     policy_count, earned_premium, incurred_loss, claim_count,

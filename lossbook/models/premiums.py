@@ -67,7 +67,7 @@ def fct_premium_earned(monthly: DataFrame, policies: DataFrame) -> DataFrame:
     )
     to_date = so_far(Window.partitionBy("policy_id").orderBy(F.asc_nulls_last("calendar_month")))
     cumulative = {f"cumulative_{amount}": money(F.sum(amount).over(to_date)) for amount in amounts}
-    holders = policies.select("policy_id", "customer_id", "product_line_code")
+    holders = policies.withColumn("customer_sk", surrogate_key("customer_id"))
     return (
         months.withColumns(cumulative)
         .join(holders, "policy_id")
@@ -75,7 +75,7 @@ def fct_premium_earned(monthly: DataFrame, policies: DataFrame) -> DataFrame:
             surrogate_key("policy_id", "calendar_month").alias("premium_month_sk"),
             "policy_id",
             "customer_id",
-            surrogate_key("customer_id").alias("customer_sk"),
+            "customer_sk",
             "product_line_code",
             "calendar_month",
             *amounts,

@@ -20,4 +20,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         F.max(F.struct(*order, *others)).alias("_winner")
     )
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    # Joins add a not-null filter on their key. Were it pushed below the aggregate, readers in
+    # one plan would differ and each repeat the shuffle; reading the keys this way prevents that.
+    kept = (F.when(F.isnotnull("_winner"), F.col(key)).alias(key) for key in keys)
+    return winners.select(*kept, "_winner.*").select(*rows.columns)

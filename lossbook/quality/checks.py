@@ -1,7 +1,8 @@
 """Declarative data tests, and the two ways to run them: count violations, or list them.
 
 However many tests there are, ``run_checks`` reads each relation once and shuffles once. Every
-test is reduced to counting rows by a key, and all counts share one aggregation.
+test is reduced to counting rows by a key, and all counts share one aggregation. Conditions and
+keys are SQL text, so suites can be declared without a session.
 """
 
 import json
@@ -15,7 +16,6 @@ from typing import ClassVar, NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.functions.columns import any_of
 from lossbook.operators.grids import stack
 from lossbook.operators.joins import lookup
 
@@ -42,8 +42,8 @@ class Tally(NamedTuple):
     """The rows of a relation that a test counts, and the key it counts them under."""
 
     relation: str
-    condition: Column
-    key: Column
+    condition: str
+    key: str
     is_parent: bool = False
 
 
@@ -63,7 +63,7 @@ class Check(ABC):
     subject: str
     _: KW_ONLY
     severity: str = ERROR
-    where: str | None = None
+    where: str = "true"
 
     @property
     def reads(self) -> tuple[str, ...]:
@@ -76,7 +76,7 @@ class Check(ABC):
         marked, fails = self.mark(rows, relations)
         return marked.where(fails).select(*rows.columns)
 
-    def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, Column]:
+    def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, str]:
         """The rows, with any helper column added, and the condition for failing."""
         return rows, self._in_scope()
 
@@ -84,20 +84,14 @@ class Check(ABC):
         return [Tally(self.reads[0], self._in_scope(), self._key())]
 
     @abstractmethod
-    def _suspect(self) -> Column:
+    def _suspect(self) -> str:
         """The rows that fail, or for a test on keys those that might."""
 
-    def _in_scope(self) -> Column:
-        return self._suspect() & F.expr(self.where) if self.where else self._suspect()
-
-    def _key(self) -> Column:
-        return F.lit("")
+    def _in_scope(self) -> str:
+        return f"({self._suspect()}) and ({self.where})"
 
-    def _match(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
-        found = f"_found_{len(rows.columns)}"
-        keyed = rows.withColumn("_key", self._key())
-        marked = lookup(keyed, keys.select("_key", F.lit(True).alias(found)), ["_key"])
-        return marked.drop("_key"), F.col(found).isNotNull()
+    def _key(self) -> str:
+        return "''"
 
 
 @dataclass(frozen=True)
@@ -106,8 +100,8 @@ class NotNull(Check):
 
     test = "not_null"
 
-    def _suspect(self) -> Column:
-        return F.isnull(self.subject)
+    def _suspect(self) -> str:
+        return f"{self.subject} is null"
 
 
 @dataclass(frozen=True)
@@ -116,8 +110,8 @@ class NonNegative(Check):
 
     test = "non_negative"
 
-    def _suspect(self) -> Column:
-        return F.col(self.subject) < 0
+    def _suspect(self) -> str:
+        return f"{self.subject} < 0"
 
 
 @dataclass(frozen=True)
@@ -129,9 +123,10 @@ class InRange(Check):
     low: float | None = None
     high: float | None = None
 
-    def _suspect(self) -> Column:
-        value = F.col(self.subject)
-        return any_of([value < F.lit(self.low), value > F.lit(self.high)])
+    def _suspect(self) -> str:
+        bounds = {"<": self.low, ">": self.high}
+        beyond = [f"{self.subject} {side} {at}" for side, at in bounds.items() if at is not None]
+        return " or ".join(beyond) or "false"
 
 
 @dataclass(frozen=True)
@@ -142,12 +137,43 @@ class Expression(Check):
 
     condition: str
 
-    def _suspect(self) -> Column:
-        return ~F.expr(self.condition)
+    def _suspect(self) -> str:
+        return f"not ({self.condition})"
+
+
+@dataclass(frozen=True)
+class Rule(Check):
+    """A business rule. Its subject names a relation that holds its violations."""
+
+    test = "rule"
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (self.subject,)
+
+    def _suspect(self) -> str:
+        return "true"
 
 
 @dataclass(frozen=True)
-class Accepted(Check):
+class _ValueCheck(Check):
+    """A test that counts rows by the value of its column."""
+
+    def _suspect(self) -> str:
+        return f"{self.subject} is not null"
+
+    def _key(self) -> str:
+        return f"string({self.subject})"
+
+    def _match(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, str]:
+        found = f"_found_{len(rows.columns)}"
+        keyed = rows.selectExpr("*", f"{self._key()} as _key")
+        marked = lookup(keyed, keys.selectExpr("_key", f"true as {found}"), ["_key"])
+        return marked.drop("_key"), found
+
+
+@dataclass(frozen=True)
+class Accepted(_ValueCheck):
     """The column holds only listed values. Each other value counts once."""
 
     test = "accepted"
@@ -155,31 +181,23 @@ class Accepted(Check):
 
     values: tuple[str, ...]
 
-    def _suspect(self) -> Column:
-        return ~F.col(self.subject).isin(*self.values)
-
-    def _key(self) -> Column:
-        return F.col(self.subject).cast("string")
+    def _suspect(self) -> str:
+        escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in self.values)
+        listed = "', '".join(escaped)
+        return f"{self.subject} not in ('{listed}')"
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(_ValueCheck):
     """No value of the column repeats. Each repeated value counts once."""
 
     test = "unique"
     counts = Counts.REPEATS
 
-    def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, Column]:
-        tested = relations[self.relation].where(self._in_scope())
-        repeated = tested.groupBy(self._key().alias("_key")).count().where("count > 1")
-        marked, repeats = self._match(rows, repeated)
-        return marked, self._in_scope() & repeats
-
-    def _suspect(self) -> Column:
-        return F.isnotnull(self.subject)
-
-    def _key(self) -> Column:
-        return F.col(self.subject).cast("string")
+    def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, str]:
+        keys = relations[self.relation].where(self._in_scope()).selectExpr(f"{self._key()} as _key")
+        marked, found = self._match(rows, keys.groupBy("_key").count().where("count > 1"))
+        return marked, f"{self._in_scope()} and {found}"
 
 
 @dataclass(frozen=True)
@@ -188,18 +206,20 @@ class Combination(Unique):
 
     test = "combination"
 
-    def _suspect(self) -> Column:
-        return F.lit(True)
+    def _suspect(self) -> str:
+        return "true"
 
-    def _key(self) -> Column:
-        # Each part is led by its length, so different combinations never read the same.
-        texts = (F.col(name).cast("string") for name in self.subject.split("+"))
-        parts = (F.concat_ws(":", F.octet_length(text).cast("string"), text) for text in texts)
-        return F.concat_ws(",", *parts)
+    def _key(self) -> str:
+        # Commas are escaped and values marked, so different combinations never read the same.
+        parts = (
+            f"ifnull('=' || replace(string({name}), ',', ',,'), '-')"
+            for name in self.subject.split("+")
+        )
+        return f"concat_ws(',', {', '.join(parts)})"
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(_ValueCheck):
     """Every value of the column occurs in the parent's ``field``, by default of the same name."""
 
     test = "relationship"
@@ -211,36 +231,16 @@ class Relationship(Check):
     def reads(self) -> tuple[str, ...]:
         return (self.relation, self.parent)
 
-    def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, Column]:
-        known = relations[self.parent].select(self._parent_key().alias("_key")).distinct()
-        marked, has_parent = self._match(rows, known)
-        return marked, self._in_scope() & ~has_parent
+    def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, str]:
+        known = relations[self.parent].selectExpr(f"{self._parent_key()} as _key").distinct()
+        marked, found = self._match(rows, known)
+        return marked, f"{self._in_scope()} and {found} is null"
 
     def tallies(self) -> list[Tally]:
-        return [*super().tallies(), Tally(self.parent, F.lit(True), self._parent_key(), True)]
-
-    def _suspect(self) -> Column:
-        return F.isnotnull(self.subject)
-
-    def _key(self) -> Column:
-        return F.col(self.subject).cast("string")
-
-    def _parent_key(self) -> Column:
-        return F.col(self.field or self.subject).cast("string")
-
-
-@dataclass(frozen=True)
-class Rule(Check):
-    """A business rule. Its subject names a relation that holds its violations."""
-
-    test = "rule"
-
-    @property
-    def reads(self) -> tuple[str, ...]:
-        return (self.subject,)
+        return [*super().tallies(), Tally(self.parent, "true", self._parent_key(), is_parent=True)]
 
-    def _suspect(self) -> Column:
-        return F.lit(True)
+    def _parent_key(self) -> str:
+        return f"string({self.field or self.subject})"
 
 
 def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
@@ -248,10 +248,8 @@ def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
     entries = defaultdict(list)
     for number, check in enumerate(checks):
         for relation, condition, key, is_parent in check.tallies():
-            entry = F.struct(
-                F.lit(number).alias("number"), key.alias("key"), F.lit(is_parent).alias("is_parent")
-            )
-            entries[relation].append(F.when(condition, entry))
+            entry = f"struct({number} as number, {key} as key, {is_parent} as is_parent)"
+            entries[relation].append(f"if({condition}, {entry}, null)")
     tallied = stack(_explode_present(relations[name], found) for name, found in entries.items())
     groups = tallied.groupBy("number", "key").agg(
         F.count("*").alias("n"), F.bool_or("is_parent").alias("has_parent")
@@ -291,31 +289,24 @@ def failing_records(checks: Sequence[Check], relations: Relations) -> DataFrame:
 
     A record is named by its relation's first column.
     """
-    by_relation = defaultdict(list)
-    for check in checks:
-        by_relation[check.relation].append(check)
 
     def failures(name: str) -> DataFrame:
-        rows = relations[name]
-        record_id = F.col(rows.columns[0]).cast("string").alias("record_id")
-        entries = []
-        for check in by_relation[name]:
-            rows, fails = check.mark(rows, relations)
-            entry = F.struct(
-                *(F.lit(getattr(check, field)).alias(field) for field in _IDENTITY),
-                record_id,
-                F.col(check.subject).cast("string").alias("failed_value"),
-                F.lit(check.severity).alias("severity"),
-            )
-            entries.append(F.when(fails, entry))
+        rows, entries = relations[name], []
+        record = f"string({rows.columns[0]}) as record_id"
+        for number, check in enumerate(checks):
+            if check.relation == name:
+                rows, fails = check.mark(rows, relations)
+                value = f"string({check.subject}) as failed_value"
+                entries.append(f"if({fails}, struct({number} as number, {record}, {value}), null)")
         return _explode_present(rows, entries)
 
-    return stack(failures(name) for name in by_relation)
+    found = stack(map(failures, dict.fromkeys(check.relation for check in checks)))
+    named = found.join(_catalogue(found.sparkSession, checks), "number")
+    return named.select(*_IDENTITY, "record_id", "failed_value", "severity")
 
 
-def _explode_present(rows: DataFrame, entries: Sequence[Column]) -> DataFrame:
-    exploded = rows.select(F.explode(F.array(*entries)).alias("entry"))
-    return exploded.where(F.isnotnull("entry")).select("entry.*")
+def _explode_present(rows: DataFrame, entries: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"inline(array({', '.join(entries)}))").where("number is not null")
 
 
 def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:

@@ -53,7 +53,7 @@ def test_report_counts_and_grades_every_check(relations):
 
 
 def test_combinations_that_read_alike_are_distinct(spark):
-    rows = [("a", "bc"), ("ab", "c"), (None, "a"), ("a", None), ("", "a"), ("a,1:b", ""), ("a", "b")]
+    rows = [("a", "bc"), ("ab", "c"), (None, "a"), ("a", None), ("", "a"), ("a,=b", ""), ("a", "b,=")]
     check, tables = checks.Combination("t", "x+y"), {"t": frame(spark, "x string, y string", rows)}
     assert texts(checks.run_checks([check], tables), "violations") == [("0",)]
 
