@@ -217,7 +217,8 @@ def claim_audit_sample(
         lookup(drawn, slices, [*stratum, "slice"], "inner")
         .withColumn("place", F.col("ahead") + F.row_number().over(in_slice))
         .where("place <= quota")
-        .select("claim_id", *stratum, size, "incurred_loss", (size / F.col("quota")).alias("weight"))
+        .withColumn("weight", size / F.col("quota"))
+        .select("claim_id", *stratum, size, "incurred_loss", "weight")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lossbook.analytics.premium import ALL
 from lossbook.functions.dates import in_months
-from lossbook.functions.money import money, ratio, safe_divide, total
+from lossbook.functions.money import money, ratio, safe_divide, to_cents, total
 from lossbook.models.codes import SALES_CHANNELS
 from lossbook.models.marts import LINE_MONTH
 from lossbook.operators.grids import stack
@@ -77,9 +77,10 @@ def rating_relativities(
     Spark reduces the facts to one total per line, channel and state. That table is as large as
     the code lists, whatever the size of the book, so its many sweeps need no Spark jobs.
     """
-    rated = cells.where(F.col("sales_channel").isin(*SALES_CHANNELS) & (F.length("state_code") == 2))
+    is_rated = F.col("sales_channel").isin(*SALES_CHANNELS) & (F.length("state_code") == 2)
     table = checkpoint(
-        rated.groupBy(*RATING_FACTORS)
+        cells.where(is_rated)
+        .groupBy(*RATING_FACTORS)
         .agg(
             total("earned_premium").alias("earned_premium"),
             F.greatest(total("incurred_loss"), F.lit(0)).alias("incurred_loss"),
@@ -126,7 +127,7 @@ def loss_ratio_intervals(
     )
     cores = groups.sparkSession.sparkContext.defaultParallelism
     # Whole cents add up exactly as doubles, so the order of summing does not show.
-    cents = {name: (F.col(name) * 100).cast("double") for name in ("incurred_loss", "earned_premium")}
+    cents = {name: to_cents(name).cast("double") for name in ("incurred_loss", "earned_premium")}
     resampled = safe_divide(*(F.sum(F.col("weight") * F.col(name)) for name in cents))
     ends = F.percentile("ratio", [(1 - confidence) / 2, (1 + confidence) / 2])
     intervals = (

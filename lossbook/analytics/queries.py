@@ -62,6 +62,12 @@ def reserve_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserving.reserve_uncertainty(development_factors(spark, data_dir))
 
 
+def ultimate_loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each accident month's loss ratio is heading, against the pricing target."""
+    book, factors = Book.open(spark, data_dir), development_factors(spark, data_dir)
+    return reserving.ultimate_loss_ratios(book.loss_ratio_monthly, factors, book.settings.as_of)
+
+
 def claims_aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open-claim inventory as it stood at each month-end of the reporting period."""
     book = Book.open(spark, data_dir)
@@ -87,7 +93,9 @@ def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.severity_quantiles(_claims_of_known_lines(spark, data_dir))
 
 
-def claim_audit_sample(spark: SparkSession, data_dir: str, audit_name: str = "2025-12") -> DataFrame:
+def claim_audit_sample(
+    spark: SparkSession, data_dir: str, audit_name: str = "2025-12"
+) -> DataFrame:
     """A weighted sample of claim files that an auditor can draw again from the audit's name."""
     return claims.claim_audit_sample(_claims_of_known_lines(spark, data_dir), audit_name)
 

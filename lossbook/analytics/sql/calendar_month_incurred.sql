@@ -5,9 +5,12 @@ with moves as (
 ),
 balances as (
     select product_line_code, calendar_month, earned_premium, paid_loss,
-        ifnull(sum(amount) filter (moved_in < calendar_month), 0)::decimal(18, 2) as opening_reserve,
-        ifnull(sum(amount) filter (moved_in = calendar_month), 0)::decimal(18, 2) as reserve_change,
-        ifnull(sum(amount) filter (moved_in <= calendar_month), 0)::decimal(18, 2) as closing_reserve
+        ifnull(sum(amount) filter (moved_in < calendar_month), 0)::decimal(18, 2)
+            as opening_reserve,
+        ifnull(sum(amount) filter (moved_in = calendar_month), 0)::decimal(18, 2)
+            as reserve_change,
+        ifnull(sum(amount) filter (moved_in <= calendar_month), 0)::decimal(18, 2)
+            as closing_reserve
     from loss_ratio_monthly
     left join moves using (product_line_code)
     group by all

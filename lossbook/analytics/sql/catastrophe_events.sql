@@ -4,7 +4,9 @@ with placed as (
     join stg_customers using (customer_id)
     where loss_date is not null and cause_of_loss != '' and state_code != ''
 ),
-days as (select state_code, cause_of_loss, loss_date as day, count(*) as n from placed group by all),
+days as (
+    select state_code, cause_of_loss, loss_date as day, count(*) as n from placed group by all
+),
 surges as (
     select *
     from days d

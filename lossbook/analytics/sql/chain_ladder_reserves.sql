@@ -1,21 +1,11 @@
-with links as (
-    select a.product_line_code, a.development_month as age,
-        if(least(sum(a.cumulative_paid), sum(b.cumulative_paid)) > 0,
-            sum(b.cumulative_paid) / sum(a.cumulative_paid), 1) as paid_link,
-        if(least(sum(a.cumulative_incurred), sum(b.cumulative_incurred)) > 0,
-            sum(b.cumulative_incurred) / sum(a.cumulative_incurred), 1) as incurred_link
-    from loss_triangle a
-    join loss_triangle b using (product_line_code, accident_month)
-    where b.development_month = a.development_month + 1
-    group by all
-),
-projected as (
+with projected as (
     select t.product_line_code, accident_month, development_month,
         cumulative_paid as paid_to_date, cumulative_incurred as incurred_to_date,
         ifnull(product(paid_link order by age desc), 1) as paid_factor,
         ifnull(product(incurred_link order by age desc), 1) as incurred_factor
     from loss_triangle t
-    left join links l on l.product_line_code = t.product_line_code and age >= development_month
+    left join link_ratios l
+        on l.product_line_code = t.product_line_code and age >= development_month
     where valuation_date = last_day($as_of)
     group by all
 )

@@ -1,9 +1,9 @@
 with totals as (
     select customer_id, customer_type, policy_count,
-        (select $total(earned_premium) from fct_premium_earned f where f.customer_id = c.customer_id)
+        (select $total(earned_premium) from fct_premium_earned where customer_id = c.customer_id)
             as earned_premium,
-        (select count(*) from claims_enriched f where f.customer_id = c.customer_id) as claim_count,
-        (select $total(incurred_loss) from claims_enriched f where f.customer_id = c.customer_id)
+        (select count(*) from claims_enriched where customer_id = c.customer_id) as claim_count,
+        (select $total(incurred_loss) from claims_enriched where customer_id = c.customer_id)
             as incurred_loss
     from dim_customer c
 )

@@ -1,7 +1,9 @@
 with facts as (
-    select policy_id, earned_premium from fct_premium_earned where year(calendar_month) in (2024, 2025)
+    select policy_id, earned_premium
+    from fct_premium_earned where year(calendar_month) in (2024, 2025)
     union all by name
-    select policy_id, incurred_loss, claim_id from claims_enriched where year(loss_date) in (2024, 2025)
+    select policy_id, incurred_loss, claim_id
+    from claims_enriched where year(loss_date) in (2024, 2025)
 ),
 labelled as (
     select facts.*,

@@ -1,6 +1,7 @@
 -- Lists every day on which each event is its policy's latest.
 with spans as (
-    select *, lead(version_start_date) over (partition by policy_id order by event_number) as next_day
+    select *,
+        lead(version_start_date) over (partition by policy_id order by event_number) as next_day
     from policy_versions
     where version_start_date is not null
 ),

@@ -156,7 +156,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or create_session()
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, partition_by=build.FACT_MONTHS)
     read = _READERS[args.format]
     feeds = read(spark, args.feeds) if args.feeds else ingest.stored_feeds(warehouse)
     try:

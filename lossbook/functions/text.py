@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.columns import ColumnOrName
 
 # Source systems pad fields with spaces and no-break spaces.
-PADDING = "  "
+PADDING = " \N{NO-BREAK SPACE}"
 
 
 def trimmed(text: ColumnOrName) -> Column:

@@ -68,7 +68,9 @@ def cancellation_propensity(
     return scored.select("policy_id", "split", "was_cancelled", "probability")
 
 
-def customer_segments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Each policyholder's segment. The segments' profiles are stored as a table."""
     book = Book.open(spark, data_dir)
     experience = customer_experience(book.dim_customer, book.premium_pieces, book.claims_enriched)

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.functions.dates import month_start
 from lossbook.models import claims, dimensions, marts, policies, premiums, staging
 from lossbook.session import side_by_side
 from lossbook.settings import DEFAULT_SETTINGS, Settings
@@ -49,6 +50,10 @@ class Book:
     def is_stored(self, relation: str) -> bool:
         return relation in self._stored
 
+    def stored_or(self, relation: str, source: str) -> DataFrame:
+        """A stored relation, or else its source, for readers that need nothing it adds."""
+        return self[relation if self.is_stored(relation) else source]
+
     def use_stored(self, relation: str, rows: DataFrame) -> None:
         setattr(self, relation, rows)
         self._stored.add(relation)
@@ -177,7 +182,7 @@ class Book:
 
     @cached_property
     def fct_claim_payments(self) -> DataFrame:
-        valid = self._stored_or("claims_enriched", "valid_claims")
+        valid = self.stored_or("claims_enriched", "valid_claims")
         return claims.fct_claim_payments(self.stg_claim_payments, valid)
 
     # Marts
@@ -185,22 +190,22 @@ class Book:
     @cached_property
     def loss_ratio_monthly(self) -> DataFrame:
         return marts.loss_ratio_monthly(
-            self._stored_or("fct_premium_earned", "premium_earned_monthly"),
+            self.stored_or("fct_premium_earned", "premium_earned_monthly"),
             self.fct_claim_payments,
-            self._stored_or("fct_claims", "claims_enriched"),
+            self._claim_facts(),
             self.stg_product_lines,
-            self.settings.report_start,
-            self.settings.as_of,
+            *self.settings.report_period,
         )
 
     @cached_property
     def claims_aging(self) -> DataFrame:
-        valid = self._stored_or("fct_claims", "claims_enriched")
-        return marts.claims_aging(valid, self.stg_product_lines, self.settings.as_of)
+        return marts.claims_aging(self._claim_facts(), self.stg_product_lines, self.settings.as_of)
 
     def _staged(self, feed: str) -> DataFrame:
         return staging.stage(feed, self.feeds[feed])
 
-    def _stored_or(self, relation: str, source: str) -> DataFrame:
-        """A stored relation, or else its source, for readers that need nothing it adds."""
-        return self[relation if self.is_stored(relation) else source]
+    def _claim_facts(self) -> DataFrame:
+        """The claim fact if it is stored; else just its measures, which need no policy history."""
+        if self.is_stored("fct_claims"):
+            return self.fct_claims
+        return self.claims_enriched.withColumn("accident_month", month_start("loss_date"))

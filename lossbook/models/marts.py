@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import surrogate_key
-from lossbook.functions.dates import month_start
+from lossbook.functions.dates import in_months
 from lossbook.functions.money import money, ratio, total
 from lossbook.operators.grids import Band, band_grid, band_number, month_grid, stack, zero_filled
 
@@ -44,12 +44,12 @@ def loss_ratio_monthly(
             payments.select(line, F.col("payment_month").alias("calendar_month"), "payment_amount"),
             claims.select(
                 line,
-                month_start("loss_date").alias("calendar_month"),
+                F.col("accident_month").alias("calendar_month"),
                 "incurred_loss",
                 F.lit(True).alias("is_claim"),
             ),
         ]
-    )
+    ).where(in_months("calendar_month", start, as_of))
     totals = facts.groupBy(*LINE_MONTH).agg(
         total("written_premium").alias("written_premium"),
         total("earned_premium").alias("earned_premium"),

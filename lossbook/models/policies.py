@@ -115,14 +115,16 @@ def with_cancellation_date(policies: DataFrame, changes: DataFrame) -> DataFrame
     """Add each policy's earliest dated cancellation, or null."""
     # A grouping, because Spark sizes a join as the product of its sides and would then take
     # the policies for larger than the facts that look them up.
-    cancellations = _change_events(changes).where(_cancels()).select("policy_id", "version_start_date")
+    cancellations = changes.where(F.col("change_type") == "CANCELLATION").select(
+        "policy_id", "change_effective_date"
+    )
     details = policies.drop("policy_id").columns
     return (
         stack([policies.withColumn("is_issued", F.lit(True)), cancellations])
         .groupBy("policy_id")
         .agg(
             *(F.max(name).alias(name) for name in (*details, "is_issued")),
-            F.min("version_start_date").alias("cancellation_date"),
+            F.min("change_effective_date").alias("cancellation_date"),
         )
         .where("is_issued")
         .drop("is_issued")

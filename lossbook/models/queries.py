@@ -52,6 +52,11 @@ def policy_versions(spark: SparkSession, data_dir: str, warehouse: str | None =
     return _publish(spark, data_dir, warehouse, "policy_versions")
 
 
+def policy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's exact terms as gap-free ranges of days."""
+    return Book.open(spark, data_dir).policy_timeline
+
+
 def policy_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's terms and status on the as-of date."""
     return Book.open(spark, data_dir).policy_state_as_of

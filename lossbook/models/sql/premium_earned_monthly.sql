@@ -19,15 +19,16 @@ months as (
 ),
 running as (
     select *,
+        (written_premium * 100::decimal(20, 0))::hugeint as written_cents,
         sign(written_premium) * (
-            ((abs(written_premium) * 200::decimal(20, 0))::hugeint * sum(earning) over to_date + days)
-            // (2 * days)
+            (2 * abs(written_cents) * sum(earning) over to_date + days) // (2 * days)
         ) as cents
     from months
     window to_date as (partition by premium_id order by calendar_month)
 ),
 pieces as (
-    select *, cents - lag(cents, 1, 0) over (partition by premium_id order by calendar_month) as piece
+    select *,
+        cents - lag(cents, 1, 0) over (partition by premium_id order by calendar_month) as piece
     from running
 )
 select premium_id, policy_id, product_line_code, calendar_month,

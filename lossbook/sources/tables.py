@@ -7,14 +7,15 @@ says which folders make up the table. A job that stops midway leaves the table a
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lossbook.operators.merge import merge_upsert
 from lossbook.sources.csv_files import as_report_text, read_csv, write_csv
-from lossbook.storage import ScratchFolder, SharedPath, write_parquet
+from lossbook.storage import ScratchFolder, SharedPath
 
 # Readers apply each merged batch with a join, so beyond this many the table is rewritten.
 MAX_PENDING_BATCHES = 8
@@ -30,12 +31,12 @@ class MissingTableError(LookupError):
 class Table:
     """One table, for one writer at a time. No method removes a stored file."""
 
-    def __init__(self, location: SharedPath) -> None:
+    def __init__(self, location: SharedPath, partition_by: str | None = None) -> None:
         self.location = location
-        self._versions = location / _VERSIONS
+        self._partition_by = partition_by
 
     def exists(self) -> bool:
-        return bool(self._version_files())
+        return self._latest_version() > 0
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
@@ -82,8 +83,7 @@ class Table:
         return [f"{self.location.uri}/{name}" for name in self.location.names() if name not in used]
 
     def _write(self, rows: DataFrame) -> dict:
-        files = self._version_files()
-        version = int(files[-1].removesuffix(".json")) + 1 if files else 1
+        version = self._latest_version() + 1
         folder = f"{version:08}-{uuid.uuid4().hex[:8]}"
         self._save(rows, f"{self.location.uri}/{folder}")
         return {"version": version, "folder": folder, "schema": rows.schema.jsonValue()}
@@ -93,24 +93,42 @@ class Table:
         return self._load(path, StructType.fromJson(part["schema"]))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        write_parquet(rows, path)
+        if self._partition_by is None:
+            rows.write.parquet(path)
+        else:
+            # Rebalancing gives each partition few, full files, and still splits a large one.
+            gathered = rows.hint("rebalance", self._partition_by)
+            gathered.write.partitionBy(self._partition_by).parquet(path)
 
     def _load(self, path: str, schema: StructType) -> DataFrame:
-        return self.location.spark.read.schema(schema).parquet(path)
+        rows = self.location.spark.read.schema(schema).parquet(path)
+        # A partition column is read last, wherever it was written.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
     def _commit(self, parts: list[dict], keys: Sequence[str]) -> None:
         # The number was chosen before the write, so a second writer in between is an error.
         listing = json.dumps({"keys": list(keys), "parts": parts})
-        (self._versions / f"{parts[-1]['version']:08}.json").create_text(listing)
+        self._version_file(parts[-1]["version"]).create_text(listing)
 
     def _current(self) -> dict:
-        files = self._version_files()
-        if not files:
+        version = self._latest_version()
+        if version == 0:
             raise MissingTableError(f"no table at {self.location.uri}")
-        return json.loads((self._versions / files[-1]).read_text())
+        return json.loads(self._version_file(version).read_text())
 
-    def _version_files(self) -> list[str]:
-        return [name for name in self._versions.names() if name.endswith(".json")]
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so a search replaces an ever longer listing."""
+
+        def is_unused(version: int) -> bool:
+            return not self._version_file(version).exists()
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+
+    def _version_file(self, version: int) -> SharedPath:
+        return self.location / f"{_VERSIONS}/{version:08}.json"
 
 
 class Extract(Table):
@@ -124,14 +142,25 @@ class Extract(Table):
 
 
 class Warehouse:
-    """A folder of tables. Without a location it is a scratch folder that ends with the session."""
-
-    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+    """A folder of tables.
+
+    Args:
+        location: Without one, the warehouse is a scratch folder that ends with the session.
+        partition_by: The column by which each named table is partitioned when it is written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        partition_by: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
+        self._partition_by = partition_by or {}
         self.location = SharedPath(spark, location) if location else ScratchFolder(spark)
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.location / name)
+        return Table(self.location / name, self._partition_by.get(name))
 
     def extract(self, name: str) -> Extract:
         """The CSV extract of a name, which never collides with the table of that name."""

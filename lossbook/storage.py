@@ -75,15 +75,10 @@ class ScratchFolder(SharedPath):
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` into the folder and return a scan of them."""
         path = f"{self.uri}/{uuid.uuid4().hex}"
-        write_parquet(rows, path)
+        rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write a new folder. An existing one is an error, so nothing is ever overwritten."""
-    rows.write.mode("errorifexists").parquet(path)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor cannot hurt.
 

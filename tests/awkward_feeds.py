@@ -77,7 +77,7 @@ class _Maker:
         return None if self.random.random() < 0.05 else value
 
     def padded(self, text: str) -> str:
-        return self.pick(*[text] * 8, f" {text}", f"{text}  ")
+        return self.pick(*[text] * 8, f" {text}", f"{text}\N{NO-BREAK SPACE} ")
 
     def code(self, *codes: str) -> str | None:
         code = self.pick(*codes * 8, "", "other")
@@ -93,7 +93,11 @@ class _Maker:
     def written(self, day: date) -> str | None:
         if self.random.random() < 0.05:
             return self.pick(None, "", " ", "TBD", "2025-02-30", "03/09/24", f"{day}\n", f"{day}T")
-        odd = (f"{day:%Y/%m/%d}", f"{day.month}/{day.day}/{day.year}", f"{day:%Y}-{day.month}-{day.day}")
+        odd = (
+            f"{day:%Y/%m/%d}",
+            f"{day.month}/{day.day}/{day.year}",
+            f"{day.year}-{day.month}-{day.day}",
+        )
         return self.padded(self.pick(*[str(day)] * 6, *odd))
 
     def loaded(self, day: date) -> datetime:

@@ -131,7 +131,8 @@ def test_intervals_agree_with_a_plain_bootstrap(spark, small_dir):
         if len(policies) >= 200:
             picks = draw.integers(len(policies), size=(10_000, len(policies)))
             low, high = np.quantile(loss[picks].sum(1) / earned[picks].sum(1), [0.05, 0.95])
-            assert [row.ratio_low, row.ratio_high] == pytest.approx([low, high], abs=(high - low) / 10)
+            expected = pytest.approx([low, high], abs=(high - low) / 10)
+            assert [row.ratio_low, row.ratio_high] == expected
 
 
 class TestOutliers:
@@ -154,7 +155,8 @@ class TestOutliers:
         signals = outliers.claim_signals(
             book.claims_enriched, book.claim_headers, book.policy_timeline, book.stg_customers
         )
-        ranking = texts(outliers.claim_outlier_scores(signals), "rank_in_line", "claim_id", "main_reason")
+        scores = outliers.claim_outlier_scores(signals)
+        ranking = texts(scores, "rank_in_line", "claim_id", "main_reason")
         assert ranking[:3] == [
             ("1", "huge", "large_loss"),
             ("2", "drip", "many_payments"),
@@ -164,7 +166,9 @@ class TestOutliers:
 
     def test_every_valid_claim_is_ranked_once(self, spark, awkward_dir):
         scores = queries.claim_outlier_scores(spark, awkward_dir).toPandas()
-        assert sorted(scores.claim_id) == sorted(spec_frame("claims_enriched", awkward_dir).claim_id)
-        for _, line in scores.sort_values("rank_in_line").groupby("product_line_code", dropna=False):
+        valid = spec_frame("claims_enriched", awkward_dir)
+        assert sorted(scores.claim_id) == sorted(valid.claim_id)
+        ranked = scores.sort_values("rank_in_line")
+        for _, line in ranked.groupby("product_line_code", dropna=False):
             assert list(line.rank_in_line) == list(range(1, len(line) + 1))
             assert line.outlier_score.is_monotonic_decreasing

@@ -19,7 +19,7 @@ def evaluate(spark, schema, rows, expression):
 
 
 def test_parse_date_reads_three_layouts_and_nothing_else(spark):
-    readable = ["2020-01-05", "2020-1-5", "2020/01/05", "1/5/2020", "01/05/2020", "  2020/1/5 "]
+    readable = ["2020-01-05", "2020-1-5", "2020/01/05", "1/5/2020", "01/05/2020", "\xa0 2020/1/5 "]
     unreadable = [
         *(None, "", "TBD", "2020", "2020-01", "20200105", "01/05/20", "5.1.2020", "2020-1/5"),
         *("2020-02-30", "2021-02-29", "13/01/2020", "0000-01-01", "12020-01-05", "２０２０-01-05"),
@@ -31,7 +31,7 @@ def test_parse_date_reads_three_layouts_and_nothing_else(spark):
 
 
 def test_text_loses_only_spaces_and_no_break_spaces(spark):
-    rows = [(" é b ",), ("\ta",), ("  ",), (None,)]
+    rows = [("\xa0é b ",), ("\ta",), (" \xa0",), (None,)]
     assert evaluate(spark, "x string", rows, clean_code("x")) == ["É B", "\tA", "", None]
     assert evaluate(spark, "x string", rows, blank_to_null("x")) == ["é b", "\ta", None, None]
 
@@ -82,7 +82,8 @@ def test_share_of_cents_equals_exact_fractions(spark):
 def test_ratio_takes_halves_away_from_zero_and_never_fails(spark):
     schema = "a decimal(18,2), b decimal(18,2)"
     rows = [("1.00", "32.00"), ("-1.00", "32.00"), ("1.00", "0"), ("10000.00", "0.01"), (None, "1")]
-    assert evaluate(spark, schema, rows, money.ratio("a", "b")) == ["0.0313", "-0.0313", *[None] * 3]
+    ratios = evaluate(spark, schema, rows, money.ratio("a", "b"))
+    assert ratios == ["0.0313", "-0.0313", None, None, None]
     assert evaluate(spark, schema, rows[:1], money.ratio("a", "b", F.expr("0.5"))) == ["-0.4688"]
     assert evaluate(spark, schema, rows[1:3], money.safe_divide("a", "b")) == ["-0.03125", None]
 

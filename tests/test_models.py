@@ -18,9 +18,8 @@ def test_staging_corrects_and_flags_keying_errors(spark):
     header = claim(" L1", reported_date="3/1/2025", loss_date="2025/03/05", case_reserve_cents=-5)
     stale = claim("L1", _loaded_at="2024-01-01 00:00:00")
     staged = book_of(spark, claims=[header, stale]).stg_claims
-    assert texts(
-        staged, "reported_date", "is_reported_date_corrected", "case_reserve", "is_reserve_corrected"
-    ) == [("2025-03-05", "true", "0.00", "true")]
+    assert texts(staged, "reported_date", "is_reported_date_corrected") == [("2025-03-05", "true")]
+    assert texts(staged, "case_reserve", "is_reserve_corrected") == [("0.00", "true")]
 
 
 def test_terms_carry_forward_and_a_cancellation_sticks(spark):
@@ -109,7 +108,8 @@ def test_installments_count_from_the_effective_date(spark):
         policies=[policy(effective_date="2024-01-31", annual_premium_cents=120_006)],
         policy_changes=[cancellation("E1", "2024-04-30")],
     )
-    assert texts(book.installment_schedule, "premium_id", "coverage_start_date", "written_premium") == [
+    schedule = book.installment_schedule
+    assert texts(schedule, "premium_id", "coverage_start_date", "written_premium") == [
         ("P1-01", "2024-01-31", "100.01"),
         ("P1-02", "2024-02-29", "100.01"),
         ("P1-03", "2024-03-31", "100.01"),

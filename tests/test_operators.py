@@ -97,9 +97,10 @@ class TestScan:
             sequences.HOT_KEY_ROWS: hot_key_rows,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
+        table = frame(spark, "k string, t int, x int", rows)
+        results = ("t", "number", "sum", "x", "flag", "before.t", "after.t")
         with session_conf(spark, conf):
-            scanned = sequences.scan(frame(spark, "k string, t int, x int", rows), keys, ["t"], folds)
-            actual = scanned.select("t", "number", "sum", "x", "flag", "before.t", "after.t").collect()
+            actual = sequences.scan(table, keys, ["t"], folds).select(*results).collect()
         groups = [[row for row in rows if row[0] == key] for key in {row[0] for row in rows}]
         expected = [row for group in (groups if keys else [rows]) for row in self.one_by_one(group)]
         assert Counter(map(tuple, actual)) == Counter(expected)
@@ -165,10 +166,10 @@ class TestScd2:
 
     def test_replay_equals_one_step_after_another(self, spark):
         draw = random.Random(5)
-        states = [
-            self.state(spark, month, **{k: draw.choice([None, 1, 2]) for k in draw.sample("abcdef", 4)})
-            for month in range(1, 7)
-        ]
+        states = []
+        for month in range(1, 7):
+            values = {key: draw.choice([None, 1, 2]) for key in draw.sample("abcdef", 4)}
+            states.append(self.state(spark, month, **values))
         history, observations = self.RULES.start(states[0]), states[0]
         for state in states[1:]:
             history = checkpoint(self.RULES.apply(history, state))
@@ -177,8 +178,8 @@ class TestScd2:
 
     def test_untracked_missing_repeated_and_older_states_change_nothing(self, spark):
         history = self.RULES.start(self.state(spark, 2, a=None, b=1))
-        for state in (self.state(spark, 3, a=None), self.state(spark, 2, b=1), self.state(spark, 1, b=7)):
-            assert self.RULES.changes(history, state).isEmpty()
+        for month, values in ((3, {"a": None}), (2, {"b": 1}), (1, {"b": 7})):
+            assert self.RULES.changes(history, self.state(spark, month, **values)).isEmpty()
 
     def test_several_changes_on_one_day_keep_ids_distinct(self, spark):
         history = self.RULES.start(self.state(spark, 2, a=1))
@@ -206,7 +207,7 @@ class TestGraphs:
 
     def test_chain_positions(self, spark):
         lengths = {0: 2, 100: 3, 200: 37}
-        places = [(root + depth, root, depth) for root, n in lengths.items() for depth in range(1, n)]
+        places = [(root + n, root, n) for root, length in lengths.items() for n in range(1, length)]
         links = frame(spark, "node int, previous int", [(node, node - 1) for node, _, _ in places])
         actual = chain_positions(links).select("node", "root", "depth").collect()
         assert sorted(map(tuple, actual)) == places

@@ -53,7 +53,8 @@ def test_report_counts_and_grades_every_check(relations):
 
 
 def test_combinations_that_read_alike_are_distinct(spark):
-    rows = [("a", "bc"), ("ab", "c"), (None, "a"), ("a", None), ("", "a"), ("a,=b", ""), ("a", "b,=")]
+    rows = [("a", "bc"), ("ab", "c"), (None, "a"), ("a", None), ("", "a")]
+    rows += [("a,=b", ""), ("a", "b,=")]
     check, tables = checks.Combination("t", "x+y"), {"t": frame(spark, "x string, y string", rows)}
     assert texts(checks.run_checks([check], tables), "violations") == [("0",)]
 
@@ -104,15 +105,15 @@ def test_written_premium_reconciles_to_a_cent(spark, in_fact, verdict):
     schema = "policy_id string, written_premium decimal(18,2)"
     staged = frame(spark, schema, [("P1", "10.00"), ("P2", "3.00"), (None, "4.00")])
     fact, policies = frame(spark, schema, [("P1", in_fact)]), staged.where("policy_id = 'P1'")
-    result = rules.written_reconciliation(fact, staged, policies)
-    assert texts(result, "source_total", "excluded_total", "verdict") == [("10.00", "7.00", verdict)]
+    row = rules.written_reconciliation(fact, staged, policies)
+    assert texts(row, "source_total", "excluded_total", "verdict") == [("10.00", "7.00", verdict)]
 
 
 def test_loss_ratios_are_judged_only_on_credible_premium(spark):
     rows = [("24999.99", "9"), ("25000", "3"), ("25001", "3.0001"), ("25002", "-0.0001")]
-    mart = frame(
-        spark, "rolling_12m_earned_premium decimal(18,2), rolling_12m_loss_ratio decimal(10,4)", rows
-    ).selectExpr("*", "1 product_line_code", "1 calendar_month", "1 rolling_12m_incurred_loss")
+    schema = "rolling_12m_earned_premium decimal(18,2), rolling_12m_loss_ratio decimal(10,4)"
+    others = ("1 product_line_code", "1 calendar_month", "1 rolling_12m_incurred_loss")
+    mart = frame(spark, schema, rows).selectExpr("*", *others)
     verdicts = rules.loss_ratio_verdicts(mart, Decimal(25000))
     assert [row[-1] for row in texts(verdicts)] == ["NOT_CREDIBLE", "PASS", "FAIL", "FAIL"]
 

@@ -37,8 +37,8 @@ def test_model_is_fully_distributed(spark, tiny_dir, plan_of, model):
 
 def test_history_and_dimension_reuse_the_timeline_shuffle(spark, tiny_dir, plan_of):
     book = Book.open(spark, tiny_dir)
-    shuffles = [plan_of(book[n]).count("hashpartitioning") for n in ("policy_timeline", "dim_policy")]
-    assert shuffles[0] == shuffles[1]
+    timeline, dimension = plan_of(book.policy_timeline), plan_of(book.dim_policy)
+    assert dimension.count("hashpartitioning") == timeline.count("hashpartitioning")
 
 
 def test_lookback_reaches_the_scan(spark, large_dir, plan_of):
@@ -57,7 +57,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
     }
 
     def is_split(joined):
-        totals = joined.groupBy("k").agg(F.sum("x").alias("x"), F.max("y").alias("y")).where("x < y")
+        totals = joined.groupBy("k").agg((F.sum("x") < F.max("y")).alias("odd")).where("odd")
         totals.collect()
         return "skew=true" in plan_of(totals)
 
