@@ -1,34 +1,34 @@
-"""The analyses as queries over a folder of Parquet feeds."""
+"""The analyses as queries over a ``Source``."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.analytics import claims, customers, outliers, premium, pricing, reserving
-from lossbook.models.book import Book
+from lossbook.models.book import Book, Source
 from lossbook.sources.tables import Warehouse
 from lossbook.storage import checkpoint
 
 
 def claim_reserve_history(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """The type 2 history of each claim's status and case reserve, stored as a table."""
-    history = reserving.claim_reserve_history(Book.open(spark, data_dir).claim_headers)
+    history = reserving.claim_reserve_history(Book.open(spark, source).claim_headers)
     return Warehouse(spark, warehouse)["claim_reserve_history"].replace(history)
 
 
-def calendar_month_incurred(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_month_incurred(spark: SparkSession, source: Source) -> DataFrame:
     """Payments plus reserve changes by the month they were booked in, against earned premium."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return reserving.calendar_month_incurred(
         book.loss_ratio_monthly, book.claim_headers, book.valid_claims, book.settings.report_start
     )
 
 
-def reserving_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reserving_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Claim-level payment development for the actuaries, also delivered as CSV to ``output``."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     extract = checkpoint(
         reserving.reserving_extract(book.fct_claims, book.stg_claim_payments, book.settings.as_of)
     )
@@ -36,9 +36,9 @@ def reserving_extract(spark: SparkSession, data_dir: str, output: str | None = N
     return extract
 
 
-def loss_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_triangle(spark: SparkSession, source: Source) -> DataFrame:
     """Paid, incurred and reported-count triangles by product line and accident month."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return reserving.loss_triangle(
         book.in_known_lines(book.valid_claims),
         book.stg_claim_payments,
@@ -47,158 +47,159 @@ def loss_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def development_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def development_factors(spark: SparkSession, source: Source) -> DataFrame:
     """The link ratios and factors to ultimate behind the chain-ladder reserves."""
-    return reserving.development_factors(loss_triangle(spark, data_dir))
+    return reserving.development_factors(loss_triangle(spark, source))
 
 
-def chain_ladder_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_ladder_reserves(spark: SparkSession, source: Source) -> DataFrame:
     """Ultimate loss and the reserve for unreported loss, by line and accident month."""
-    return reserving.chain_ladder_reserves(development_factors(spark, data_dir))
+    return reserving.chain_ladder_reserves(development_factors(spark, source))
 
 
-def reserve_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+def reserve_uncertainty(spark: SparkSession, source: Source) -> DataFrame:
     """Prediction error and percentiles of each line's chain-ladder reserve."""
-    return reserving.reserve_uncertainty(development_factors(spark, data_dir))
+    return reserving.reserve_uncertainty(development_factors(spark, source))
 
 
-def ultimate_loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def ultimate_loss_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """Where each accident month's loss ratio is heading, against the pricing target."""
-    book, factors = Book.open(spark, data_dir), development_factors(spark, data_dir)
+    book = Book.open(spark, source)
+    factors = development_factors(spark, book)
     return reserving.ultimate_loss_ratios(book.loss_ratio_monthly, factors, book.settings.as_of)
 
 
-def claims_aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_aging_history(spark: SparkSession, source: Source) -> DataFrame:
     """The open-claim inventory as it stood at each month-end of the reporting period."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return claims.claims_aging_history(
         book.claim_headers, book.stg_policies, book.stg_product_lines, *book.settings.report_period
     )
 
 
-def claim_settlement_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_settlement_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each line's claims still open after each number of days."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     valid = book.in_known_lines(book.valid_claims)
     return claims.claim_settlement_curve(valid, book.settings.as_of)
 
 
-def large_losses(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def large_losses(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
     """The largest claims of each line and accident year."""
-    return claims.large_losses(_claims_of_known_lines(spark, data_dir), top)
+    return claims.large_losses(_claims_of_known_lines(spark, source), top)
 
 
-def approx_severity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_severity_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median and tail of claim size by line and accident year."""
-    return claims.severity_quantiles(_claims_of_known_lines(spark, data_dir))
+    return claims.severity_quantiles(_claims_of_known_lines(spark, source))
 
 
 def claim_audit_sample(
-    spark: SparkSession, data_dir: str, audit_name: str = "2025-12"
+    spark: SparkSession, source: Source, audit_name: str = "2025-12"
 ) -> DataFrame:
     """A weighted sample of claim files that an auditor can draw again from the audit's name."""
-    return claims.claim_audit_sample(_claims_of_known_lines(spark, data_dir), audit_name)
+    return claims.claim_audit_sample(_claims_of_known_lines(spark, source), audit_name)
 
 
-def catastrophe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def catastrophe_events(spark: SparkSession, source: Source) -> DataFrame:
     """Surges of claims with one cause in one state."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return claims.catastrophe_events(book.claims_enriched, book.stg_customers)
 
 
-def claim_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_outlier_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Claims ranked for investigation, with what makes each unusual."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     signals = outliers.claim_signals(
         book.claims_enriched, book.claim_headers, book.policy_timeline, book.stg_customers
     )
     return outliers.claim_outlier_scores(signals)
 
 
-def unearned_premium_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def unearned_premium_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The unearned premium balance by line and month."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return premium.unearned_premium_monthly(
         book.premium_pieces, book.stg_product_lines, *book.settings.report_period
     )
 
 
-def policies_in_force_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def policies_in_force_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Policies, premium and limits in force on every day of the calendar."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     start, end = book.settings.calendar_start, book.settings.calendar_end
     return premium.policies_in_force_daily(book.policy_timeline, book.stg_product_lines, start, end)
 
 
-def premium_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """From each month's opening premium in force to its closing one."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return premium.premium_bridge(
         book.policy_timeline, book.stg_product_lines, *book.settings.report_period
     )
 
 
-def approx_insured_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_insured_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct customers and policies by line and month, year and all time."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return premium.insured_customers(book.in_known_lines(book.fct_premium_earned))
 
 
-def loss_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_ratio_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Loss ratios by line, channel, state and age band, with every subtotal."""
-    return pricing.loss_ratio_by_segment(_segment_cells(Book.open(spark, data_dir)))
+    return pricing.loss_ratio_by_segment(_segment_cells(Book.open(spark, source)))
 
 
-def rating_relativities(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_relativities(spark: SparkSession, source: Source) -> DataFrame:
     """Loss ratio factors for line, channel and state, each net of the other two."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return pricing.rating_relativities(book.in_known_lines(_segment_cells(book)))
 
 
-def loss_ratio_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def loss_ratio_intervals(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """A 90 percent interval around each line's loss ratio, to tell a missed target from noise."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return pricing.loss_ratio_intervals(_experience(book), book.stg_product_lines, seed=seed)
 
 
 def loss_ratio_restatement(
-    spark: SparkSession, data_dir: str, earlier: date = date(2025, 6, 30)
+    spark: SparkSession, source: Source, earlier: date = date(2025, 6, 30)
 ) -> DataFrame:
     """How late rows, corrections and development changed the figures known on an earlier day."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return pricing.loss_ratio_restatement(
         book.as_seen_on(earlier).loss_ratio_monthly, book.loss_ratio_monthly
     )
 
 
-def customer_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profitability(spark: SparkSession, source: Source) -> DataFrame:
     """All customers ranked by earned premium less incurred loss."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return customers.customer_profitability(
         customers.customer_experience(book.dim_customer, book.premium_pieces, book.claims_enriched)
     )
 
 
-def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Each policy traced through its renewals back to the first term."""
-    book = Book.open(spark, data_dir).checkpoint("policy_cover")
+    book = Book.open(spark, source).checkpoint("policy_cover")
     return customers.renewal_chains(book.policy_cover, customers.renewal_links(book.policy_cover))
 
 
-def renewal_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many expiring policies renew, and at what change in premium."""
-    book = Book.open(spark, data_dir).checkpoint("policy_cover")
+    book = Book.open(spark, source).checkpoint("policy_cover")
     links = customers.renewal_links(book.policy_cover)
     return book.in_known_lines(customers.renewal_retention(links, book.settings.as_of))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Customers held under several ids."""
-    return customers.customer_identity_clusters(Book.open(spark, data_dir).stg_customers)
+    return customers.customer_identity_clusters(Book.open(spark, source).stg_customers)
 
 
-def _claims_of_known_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    book = Book.open(spark, data_dir)
+def _claims_of_known_lines(spark: SparkSession, source: Source) -> DataFrame:
+    book = Book.open(spark, source)
     return book.in_known_lines(book.claims_enriched)
 
 

@@ -1,17 +1,22 @@
 """Run the warehouse jobs from the command line: ``python -m lossbook COMMAND``."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.analytics import queries as analytics
+from lossbook.learning import queries as learning
 from lossbook.models.book import Book
 from lossbook.models.reports import table_summary
 from lossbook.plans import build, export, history, ingest, payments
 from lossbook.plans.run import StageError, run_all
+from lossbook.quality import queries as quality
 from lossbook.quality.monitoring import source_freshness
 from lossbook.session import create_session
 from lossbook.settings import Settings
@@ -23,6 +28,12 @@ from lossbook.streaming.jobs import STREAMING_JOBS, start_from_landing
 log = logging.getLogger("lossbook")
 
 _READERS = {"parquet": Feeds.from_parquet, "csv": Feeds.from_csv, "catalog": Feeds.from_catalog}
+_REPORTS = {
+    name: query
+    for module in (quality, analytics, learning)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 _ROWS_SHOWN = 200
 
 _OPTIONS = {
@@ -34,6 +45,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder with one subfolder per streamed feed"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files that one batch takes from a feed"},
+    "--stored": {"action": "store_true", "help": "read the last build's tables where possible"},
+    "name": {"choices": sorted(_REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "job": {"choices": list(STREAMING_JOBS)},
     "statement": {"help": "a SELECT over the warehouse's tables"},
 }
@@ -113,6 +126,12 @@ def export_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     _show_folders(export.export_reports(warehouse, Warehouse(book.spark, args.output)))
 
 
+def report_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
+    """Store an audit, an analysis or a model's scores as the table of its name."""
+    source = build.stored_book(book, warehouse) if args.stored else book
+    _show(warehouse[args.name].replace(_REPORTS[args.name](book.spark, source)))
+
+
 def stream_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Start or resume a streaming job."""
     start_from_landing(
@@ -139,6 +158,7 @@ _COMMANDS: dict[Callable[[Namespace, Book, Warehouse], None], tuple[str, ...]] =
     check_command: (),
     freshness_command: ("--now",),
     export_command: ("--output",),
+    report_command: ("name", "--stored"),
     stream_command: ("job", "--landing", "--every", "--files-per-batch"),
     sql_command: ("statement",),
 }
@@ -161,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     feeds = read(spark, args.feeds) if args.feeds else ingest.stored_feeds(warehouse)
     try:
         args.command(args, Book(feeds, settings), warehouse)
-    except (MissingTableError, build.DataTestError, StageError) as error:
+    except (AnalysisException, MissingTableError, build.DataTestError, StageError) as error:
         log.error("%s", error)
         return 1
     return 0

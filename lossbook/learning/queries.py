@@ -1,4 +1,4 @@
-"""The models as queries over a folder of Parquet feeds: fit, save the model, score every row.
+"""The models as queries over a ``Source``: fit, save the model, score every row.
 
 ``model_path`` must not exist yet. Without one the model is saved to a scratch folder.
 """
@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 from lossbook.analytics.customers import customer_experience
 from lossbook.analytics.pricing import SEGMENT, policy_segments
 from lossbook.learning import cancellation, frequency, segments, severity
-from lossbook.models.book import Book
+from lossbook.models.book import Book, Source
 from lossbook.sources.tables import Warehouse
 from lossbook.storage import ScratchFolder, checkpoint
 
 
 def claim_frequency_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     model_path: str | None = None,
     test_from: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Expected claims of each policy, learned from those that took effect before ``test_from``."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     rated = policy_segments(book.stg_policies, book.dim_customer)
     rows = checkpoint(
         frequency.frequency_rows(
@@ -37,12 +37,12 @@ def claim_frequency_model(
 
 def claim_severity_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     model_path: str | None = None,
     test_from: date = date(2025, 7, 1),
 ) -> DataFrame:
     """Typical final cost of each claim, learned from those closed before ``test_from``."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     rows = checkpoint(severity.severity_rows(book.claims_enriched, book.stg_policies, test_from))
     model = _saved(spark, severity.fit_severity(rows), model_path)
     return severity.score_severity(model, rows).select(
@@ -52,12 +52,12 @@ def claim_severity_model(
 
 def cancellation_propensity(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     model_path: str | None = None,
     test_from: date = date(2025, 7, 1),
 ) -> DataFrame:
     """Each policy's chance of cancellation, learned from terms that ended before ``test_from``."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     rows = checkpoint(
         cancellation.cancellation_rows(
             book.policy_cover, book.stg_customers, book.settings.as_of, test_from
@@ -69,10 +69,10 @@ def cancellation_propensity(
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """Each policyholder's segment. The segments' profiles are stored as a table."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     experience = customer_experience(book.dim_customer, book.premium_pieces, book.claims_enriched)
     rows = checkpoint(segments.segment_rows(experience))
     if rows.isEmpty():

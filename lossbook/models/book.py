@@ -28,11 +28,11 @@ class Book:
         self._stored: set[str] = set()
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
-    ) -> "Book":
-        """The book over a folder of Parquet feeds."""
-        return cls(Feeds.from_parquet(spark, data_dir), settings)
+    def open(cls, spark: SparkSession, source: "Source", spread: bool = True) -> "Book":
+        """The source itself if it is a book, else the default book over ``Feeds.from_parquet``."""
+        if isinstance(source, Book):
+            return source
+        return cls(Feeds.from_parquet(spark, source, spread))
 
     def __getitem__(self, relation: str) -> DataFrame:
         """A raw feed or a model, by name."""
@@ -60,8 +60,9 @@ class Book:
 
     def checkpoint(self, *relations: str) -> "Book":
         """Compute these relations once, for plans that would otherwise repeat them."""
-        copies = side_by_side(self.spark, checkpoint, [self[name] for name in relations])
-        for relation, rows in zip(relations, copies, strict=True):
+        pending = [name for name in relations if not self.is_stored(name)]
+        copies = side_by_side(self.spark, checkpoint, [self[name] for name in pending])
+        for relation, rows in zip(pending, copies, strict=True):
             self.use_stored(relation, rows)
         return self
 
@@ -209,3 +210,7 @@ class Book:
         if self.is_stored("fct_claims"):
             return self.fct_claims
         return self.claims_enriched.withColumn("accident_month", month_start("loss_date"))
+
+
+# What a query runs on: a folder of Parquet feeds under the default settings, or any book.
+Source = str | Book

@@ -136,18 +136,22 @@ def policy_state_as_of(timeline: DataFrame, as_of: date) -> DataFrame:
     return _observed_state(timeline.withColumn("as_of_date", F.lit(as_of)))
 
 
-def policy_history(timeline: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """The type 2 history that a snapshot at each month-end of the range would have recorded.
+def policy_history(timeline: DataFrame, first_month: date, through: date) -> DataFrame:
+    """The type 2 history from a snapshot at each month-end and, last of all, on ``through``.
 
-    A range of the timeline can show something new at two month-ends at most: the first that it
-    covers, and the first after the policy expires. Only those are looked at, so the cost does
-    not depend on the number of months, and the timeline's partitioning is reused throughout.
+    A range of the timeline can show something new in two snapshots at most: the first that it
+    covers, and the first after the policy expires. Only those are taken, so the cost does not
+    depend on the number of months, and the timeline's partitioning is reused throughout.
     """
-    first_look = F.last_day(F.greatest("version_start_date", F.lit(first_month)))
-    expiry_look = F.when(F.col("expiration_date") > first_look, F.last_day("expiration_date"))
-    looks = timeline.withColumn("as_of_date", F.explode(F.array(first_look, expiry_look)))
-    in_range = looks.where(F.col("as_of_date") <= F.last_day(F.lit(last_month)))
-    return POLICY_HISTORY.replay(_observed_state(in_range))
+
+    def next_snapshot(day: Column) -> Column:
+        return F.when(day <= F.lit(through), F.least(F.last_day(day), F.lit(through)))
+
+    first_look = next_snapshot(F.greatest("version_start_date", F.lit(min(first_month, through))))
+    expiry = F.col("expiration_date")
+    looks = F.array(first_look, F.when(expiry > first_look, next_snapshot(expiry)))
+    observations = _observed_state(timeline.withColumn("as_of_date", F.explode(looks)))
+    return POLICY_HISTORY.replay(observations)
 
 
 def dim_policy(history: DataFrame, product_lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models and reports as queries over a folder of Parquet feeds.
+"""The models and reports as queries over a ``Source``.
 
 Queries that take a ``warehouse`` location replace the table of their name there and return it
 as stored. Without one they publish to a scratch warehouse that ends with the session.
@@ -7,143 +7,143 @@ as stored. Without one they publish to a scratch warehouse that ends with the se
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.models import reports
-from lossbook.models.book import Book
+from lossbook.models.book import Book, Source
 from lossbook.models.claims import PROCESSED_AT, stamped
 from lossbook.sources.tables import Warehouse
 
 
-def stg_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_product_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The product lines with clean codes and names."""
-    return Book.open(spark, data_dir).stg_product_lines
+    return Book.open(spark, source).stg_product_lines
 
 
-def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The latest clean version of each customer."""
-    return Book.open(spark, data_dir).stg_customers
+    return Book.open(spark, source).stg_customers
 
 
-def stg_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_policies(spark: SparkSession, source: Source) -> DataFrame:
     """The latest clean version of each policy's terms at issue."""
-    return Book.open(spark, data_dir).stg_policies
+    return Book.open(spark, source).stg_policies
 
 
-def stg_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_policy_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The latest clean version of each endorsement and cancellation."""
-    return Book.open(spark, data_dir).stg_policy_changes
+    return Book.open(spark, source).stg_policy_changes
 
 
-def stg_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_premiums(spark: SparkSession, source: Source) -> DataFrame:
     """The latest clean version of each billed installment."""
-    return Book.open(spark, data_dir).stg_premiums
+    return Book.open(spark, source).stg_premiums
 
 
-def stg_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_claims(spark: SparkSession, source: Source) -> DataFrame:
     """The latest header of each claim, with keying errors corrected and flagged."""
-    return Book.open(spark, data_dir).stg_claims
+    return Book.open(spark, source).stg_claims
 
 
-def stg_claim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_claim_payments(spark: SparkSession, source: Source) -> DataFrame:
     """The latest clean version of each payment."""
-    return Book.open(spark, data_dir).stg_claim_payments
+    return Book.open(spark, source).stg_claim_payments
 
 
-def policy_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def policy_versions(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Every event of every policy, with its terms carried forward."""
-    return _publish(spark, data_dir, warehouse, "policy_versions")
+    return _publish(spark, source, warehouse, "policy_versions")
 
 
-def policy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Each policy's exact terms as gap-free ranges of days."""
-    return Book.open(spark, data_dir).policy_timeline
+    return Book.open(spark, source).policy_timeline
 
 
-def policy_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_state_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Each policy's terms and status on the as-of date."""
-    return Book.open(spark, data_dir).policy_state_as_of
+    return Book.open(spark, source).policy_state_as_of
 
 
-def premium_earned_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_earned_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Each installment's written and earned premium by calendar month."""
-    return Book.open(spark, data_dir).premium_earned_monthly
+    return Book.open(spark, source).premium_earned_monthly
 
 
-def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def installment_schedule(spark: SparkSession, source: Source) -> DataFrame:
     """The installments that the policies' terms call for."""
-    return Book.open(spark, data_dir).installment_schedule
+    return Book.open(spark, source).installment_schedule
 
 
-def claim_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_payment_totals(spark: SparkSession, source: Source) -> DataFrame:
     """What has been paid on each claim, by type of payment."""
-    return Book.open(spark, data_dir).claim_payment_totals
+    return Book.open(spark, source).claim_payment_totals
 
 
-def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Valid claims with their policy, payments, incurred loss and ages."""
-    return Book.open(spark, data_dir).claims_enriched
+    return Book.open(spark, source).claims_enriched
 
 
-def dim_customer(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def dim_customer(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The customer dimension."""
-    return _publish(spark, data_dir, warehouse, "dim_customer")
+    return _publish(spark, source, warehouse, "dim_customer")
 
 
-def dim_policy(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def dim_policy(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The type 2 policy dimension, on replayed month-end history."""
-    return _publish(spark, data_dir, warehouse, "dim_policy")
+    return _publish(spark, source, warehouse, "dim_policy")
 
 
 def fct_premium_earned(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """The premium fact, by policy and month."""
-    return _publish(spark, data_dir, warehouse, "fct_premium_earned")
+    return _publish(spark, source, warehouse, "fct_premium_earned")
 
 
-def fct_claims(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def fct_claims(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """The claim fact, linked to the policy version at the time of loss."""
-    return _publish(spark, data_dir, warehouse, "fct_claims")
+    return _publish(spark, source, warehouse, "fct_claims")
 
 
 def fct_claim_payments(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """A full refresh of the payment fact. The stored rows also carry their processing time."""
-    fact = stamped(Book.open(spark, data_dir).fct_claim_payments)
+    fact = stamped(Book.open(spark, source).fct_claim_payments)
     return Warehouse(spark, warehouse)["fct_claim_payments"].replace(fact).drop(PROCESSED_AT)
 
 
 def loss_ratio_monthly(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """Monthly and trailing twelve-month loss ratios by product line, against target."""
-    return _publish(spark, data_dir, warehouse, "loss_ratio_monthly")
+    return _publish(spark, source, warehouse, "loss_ratio_monthly")
 
 
-def claims_aging(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def claims_aging(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Open claims by product line and days since they were reported."""
-    return _publish(spark, data_dir, warehouse, "claims_aging")
+    return _publish(spark, source, warehouse, "claims_aging")
 
 
-def loss_ratio_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_ratio_by_line(spark: SparkSession, source: Source) -> DataFrame:
     """One summary row per product line over the whole reporting period."""
-    return reports.loss_ratio_by_line(Book.open(spark, data_dir).loss_ratio_monthly)
+    return reports.loss_ratio_by_line(Book.open(spark, source).loss_ratio_monthly)
 
 
-def loss_ratio_recent(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+def loss_ratio_recent(spark: SparkSession, source: Source, months: int = 3) -> DataFrame:
     """The loss ratios of the last months."""
-    book = Book.open(spark, data_dir).checkpoint("loss_ratio_monthly")
+    book = Book.open(spark, source).checkpoint("loss_ratio_monthly")
     return reports.loss_ratio_recent(book.loss_ratio_monthly, months)
 
 
-def aging_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+def aging_nonempty(spark: SparkSession, source: Source) -> DataFrame:
     """The aging buckets that hold open claims."""
-    return reports.aging_nonempty(Book.open(spark, data_dir).claims_aging)
+    return reports.aging_nonempty(Book.open(spark, source).claims_aging)
 
 
-def policy_history_example(spark: SparkSession, data_dir: str, versions: int = 3) -> DataFrame:
+def policy_history_example(spark: SparkSession, source: Source, versions: int = 3) -> DataFrame:
     """The history of the first policy with at least so many versions."""
-    return reports.policy_history_example(Book.open(spark, data_dir).dim_policy, versions)
+    return reports.policy_history_example(Book.open(spark, source).dim_policy, versions)
 
 
-def _publish(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> DataFrame:
-    return Warehouse(spark, warehouse)[name].replace(Book.open(spark, data_dir)[name])
+def _publish(spark: SparkSession, source: Source, warehouse: str | None, name: str) -> DataFrame:
+    return Warehouse(spark, warehouse)[name].replace(Book.open(spark, source)[name])

@@ -23,6 +23,15 @@ def lookup(
     return routed.drop(_ROUTE)
 
 
+def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in a batch.
+
+    Narrowing a large table this way before an outer join or a grouping spares it the shuffle
+    whenever the batch is small enough for Spark to broadcast.
+    """
+    return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+
+
 def point_in_time_join(
     facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, start: str, end: str
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The jobs as queries over a folder of Parquet feeds. Each starts from an empty scratch warehouse.
+"""The jobs as queries over a ``Source``. Each starts from an empty scratch warehouse.
 
 Queries about scheduled runs repeat the runs of the last months of the reporting year: each
 earlier run sees only the rows that had been loaded by its day, and the last sees them all.
@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.models.book import Book
+from lossbook.models.book import Book, Source
 from lossbook.models.claims import PROCESSED_AT
 from lossbook.models.reports import table_summary
 from lossbook.operators.grids import stack
@@ -20,30 +20,28 @@ from lossbook.plans.history import backfill_history, snapshot_policies
 from lossbook.plans.ingest import ingest_payment_files
 from lossbook.plans.payments import PAYMENT_FACT, load_payments, payment_drift, repair_payments
 from lossbook.plans.run import run_all
-from lossbook.settings import DEFAULT_SETTINGS
 from lossbook.sources.csv_files import read_records
-from lossbook.sources.feeds import Feeds
 from lossbook.sources.schemas import FILE_LINES_SCHEMA
 from lossbook.sources.tables import Warehouse
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
     """Build and test a warehouse cold; return each table's row count and control total."""
-    return table_summary(build_warehouse(Book.open(spark, data_dir), Warehouse(spark)).tables)
+    return table_summary(build_warehouse(Book.open(spark, source), Warehouse(spark)).tables)
 
 
-def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run(spark: SparkSession, source: Source) -> DataFrame:
     """Load, replay history, build, test and export; return the exported summary."""
-    output = Warehouse(spark)
-    run_all(Feeds.from_parquet(spark, data_dir), Warehouse(spark), output)
+    book, output = Book.open(spark, source), Warehouse(spark)
+    run_all(book.feeds, Warehouse(spark), output, book.settings)
     return output.extract(SUMMARY).read()
 
 
-def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """Store the marts and export their reports; return the lines that were written."""
     warehouse = Warehouse(spark)
     shared = ("stg_policies", "stg_policy_changes", "stg_claims", "stg_claim_payments")
-    store_tables(Book.open(spark, data_dir), warehouse, {*shared, *REQUIRED_TABLES})
+    store_tables(Book.open(spark, source), warehouse, {*shared, *REQUIRED_TABLES})
     return stack(
         read_records(spark, folder).select(F.lit(name).alias("extract_name"), "*")
         for name, folder in export_reports(warehouse, Warehouse(spark)).items()
@@ -51,75 +49,71 @@ def export_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def month_end_close(spark: SparkSession, data_dir: str, closes: int = 2) -> DataFrame:
+def month_end_close(spark: SparkSession, source: Source, closes: int = 2) -> DataFrame:
     """Close successive months on one warehouse; return the loss ratios each published."""
     warehouse = Warehouse(spark)
-    for book in _monthly_runs(spark, data_dir, closes):
+    for book in _monthly_runs(Book.open(spark, source), closes):
         published = close_month(book, warehouse)
     return published
 
 
-def policy_history_replay(
-    spark: SparkSession,
-    data_dir: str,
-    first_month: date = DEFAULT_SETTINGS.history_start,
-    last_month: date = DEFAULT_SETTINGS.as_of,
-) -> DataFrame:
+def policy_history_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the type 2 policy history from month-end observations; return it as stored."""
-    return backfill_history(Book.open(spark, data_dir), Warehouse(spark), first_month, last_month)
+    book = Book.open(spark, source)
+    first_month, last_month = book.settings.history_start, book.settings.as_of
+    return backfill_history(book, Warehouse(spark), first_month, last_month)
 
 
-def policy_snapshot_runs(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def policy_snapshot_runs(spark: SparkSession, source: Source, runs: int = 3) -> DataFrame:
     """Take monthly snapshots while late rows arrive; return the stored history."""
     warehouse = Warehouse(spark)
-    for book in _monthly_runs(spark, data_dir, runs):
+    for book in _monthly_runs(Book.open(spark, source), runs):
         history = snapshot_policies(book, warehouse)
     return history
 
 
-def payments_incremental_load(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+def payments_incremental_load(spark: SparkSession, source: Source, runs: int = 4) -> DataFrame:
     """Load the payment fact month by month; return it with the run that last took each row."""
-    return _load_monthly(spark, data_dir, Warehouse(spark), runs).drop(PROCESSED_AT)
+    return _load_monthly(Book.open(spark, source), Warehouse(spark), runs).drop(PROCESSED_AT)
 
 
 def payments_schema_evolution(
-    spark: SparkSession, data_dir: str, first_load: date = date(2025, 6, 30)
+    spark: SparkSession, source: Source, first_load: date = date(2025, 6, 30)
 ) -> DataFrame:
     """Load the payment fact, then load again with ``cause_of_loss`` added; return the fact."""
-    warehouse = Warehouse(spark)
-    book = Book.open(spark, data_dir)
+    book, warehouse = Book.open(spark, source), Warehouse(spark)
     early_payments = book.feeds.loaded_by(first_load)["claim_payments"]
-    load_payments(Book(book.feeds.replacing({"claim_payments": early_payments})), warehouse)
+    early_feeds = book.feeds.replacing({"claim_payments": early_payments})
+    load_payments(Book(early_feeds, book.settings), warehouse)
     return load_payments(book, warehouse, claim_columns=["cause_of_loss"]).drop(PROCESSED_AT)
 
 
-def incremental_drift_audit(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+def incremental_drift_audit(spark: SparkSession, source: Source, runs: int = 4) -> DataFrame:
     """Repair a payment fact that was loaded month by month; return what was wrong with it."""
-    warehouse = Warehouse(spark)
-    _load_monthly(spark, data_dir, warehouse, runs)
-    book = Book.open(spark, data_dir).checkpoint(PAYMENT_FACT)
-    drift = repair_payments(book, warehouse)
+    book, warehouse = Book.open(spark, source), Warehouse(spark)
+    _load_monthly(book, warehouse, runs)
+    drift = repair_payments(book.checkpoint(PAYMENT_FACT), warehouse)
     if not payment_drift(warehouse[PAYMENT_FACT].read(), book.fct_claim_payments).isEmpty():
         raise RuntimeError("the payment fact still differs from a full refresh after its repair")
     return drift
 
 
-def payment_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the delivered payment files; return each line's verdict and fields."""
-    lines = spark.read.schema(FILE_LINES_SCHEMA).parquet(f"{data_dir}/payment_file_lines.parquet")
+def payment_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the payment files kept as a table of lines; return each line's verdict and fields."""
+    lines = spark.read.schema(FILE_LINES_SCHEMA).parquet(f"{folder}/payment_file_lines.parquet")
     return ingest_payment_files(lines, Warehouse(spark))
 
 
-def _load_monthly(spark: SparkSession, data_dir: str, warehouse: Warehouse, runs: int) -> DataFrame:
-    for number, book in enumerate(_monthly_runs(spark, data_dir, runs), start=1):
-        fact = load_payments(book, warehouse, run_number=number)
+def _load_monthly(book: Book, warehouse: Warehouse, runs: int) -> DataFrame:
+    for number, as_seen in enumerate(_monthly_runs(book, runs), start=1):
+        fact = load_payments(as_seen, warehouse, run_number=number)
     return fact
 
 
-def _monthly_runs(spark: SparkSession, data_dir: str, runs: int) -> Iterator[Book]:
+def _monthly_runs(book: Book, runs: int) -> Iterator[Book]:
     """The book as each of the last month-end runs saw it, oldest first."""
-    books = [Book.open(spark, data_dir)]
+    books = [book]
     while len(books) < runs:
         month_end = books[-1].settings.as_of.replace(day=1) - timedelta(days=1)
-        books.append(books[0].as_seen_on(month_end))
+        books.append(book.as_seen_on(month_end))
     return reversed(books)

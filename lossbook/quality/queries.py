@@ -1,25 +1,23 @@
-"""The data tests, monitors and audits as queries over a folder of Parquet feeds."""
+"""The data tests, monitors and audits as queries over a ``Source``."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.models.book import Book
+from lossbook.models.book import Book, Source
 from lossbook.quality import audits, monitoring, rules, suites
 from lossbook.quality.checks import Check, failing_records, run_checks
-from lossbook.settings import DEFAULT_SETTINGS
-from lossbook.sources.feeds import Feeds
 from lossbook.sources.tables import Warehouse
 
 # The morning on which the feeds for the default as-of date are due to be complete.
 FRESHNESS_CLOCK = datetime(2026, 1, 11)
 
 
-def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def quality_report(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Every data test, graded PASS, WARN or ERROR. ``has_errors`` gives the overall verdict."""
     book = (
-        Book.open(spark, data_dir)
+        Book.open(spark, source)
         .checkpoint(
             "stg_customers",
             "stg_policies",
@@ -34,100 +32,102 @@ def quality_report(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return Warehouse(spark, warehouse)["quality_report"].replace(_run(suites.ALL_CHECKS, book))
 
 
-def tests_policy_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def tests_policy_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of product lines, customers, policies and policy changes."""
-    return _run(suites.POLICY_FEED_CHECKS, Book.open(spark, data_dir))
+    return _run(suites.POLICY_FEED_CHECKS, Book.open(spark, source))
 
 
-def tests_transaction_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def tests_transaction_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of staged premiums, claims and payments."""
-    return _run(suites.TRANSACTION_FEED_CHECKS, Book.open(spark, data_dir))
+    return _run(suites.TRANSACTION_FEED_CHECKS, Book.open(spark, source))
 
 
-def tests_intermediate(spark: SparkSession, data_dir: str) -> DataFrame:
+def tests_intermediate(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of policy events, state and history, earned premium and enriched claims."""
-    return _run(suites.INTERMEDIATE_CHECKS, _with_staged_policies(spark, data_dir))
+    return _run(suites.INTERMEDIATE_CHECKS, _with_staged_policies(spark, source))
 
 
-def tests_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tests_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of the date, customer and policy dimensions."""
-    return _run(suites.DIMENSION_CHECKS, Book.open(spark, data_dir))
+    return _run(suites.DIMENSION_CHECKS, Book.open(spark, source))
 
 
-def tests_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tests_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of the claim, payment and premium facts."""
-    return _run(suites.FACT_CHECKS, _with_staged_policies(spark, data_dir))
+    return _run(suites.FACT_CHECKS, _with_staged_policies(spark, source))
 
 
-def tests_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tests_marts(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of the loss ratio and claim aging marts."""
-    return _run(suites.MART_CHECKS, Book.open(spark, data_dir))
+    return _run(suites.MART_CHECKS, Book.open(spark, source))
 
 
 def staging_test_failures(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None
+    spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """Each staged record that fails a test, so that it can be corrected at its source."""
-    failures = failing_records(suites.STAGING_CHECKS, Book.open(spark, data_dir))
+    failures = failing_records(suites.STAGING_CHECKS, Book.open(spark, source))
     return Warehouse(spark, warehouse)["staging_test_failures"].replace(failures)
 
 
-def check_earned_within_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_earned_within_written(spark: SparkSession, source: Source) -> DataFrame:
     """Policy months by which more premium has been earned than written."""
-    return rules.earned_beyond_written(Book.open(spark, data_dir).fct_premium_earned)
+    return rules.earned_beyond_written(Book.open(spark, source).fct_premium_earned)
 
 
-def check_loss_ratio_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_loss_ratio_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each trailing loss ratio with credible premium behind it is plausible."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return rules.loss_ratio_verdicts(book.loss_ratio_monthly, book.settings.min_credible_premium)
 
 
-def check_no_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_no_orphan_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Claims in the fact that do not resolve to their policy's version and a customer."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return rules.unresolved_claims(book.fct_claims, book.dim_policy, book.dim_customer)
 
 
-def check_written_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_written_reconciles(spark: SparkSession, source: Source) -> DataFrame:
     """Total written premium in the fact against that of the staged installments."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return rules.written_reconciliation(
         book.fct_premium_earned, book.stg_premiums, book.stg_policies
     )
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, now: datetime = FRESHNESS_CLOCK
+    spark: SparkSession, source: Source, now: datetime = FRESHNESS_CLOCK
 ) -> DataFrame:
     """How stale each feed is. It informs, and never fails a build."""
-    return monitoring.source_freshness(Feeds.from_parquet(spark, data_dir, spread=False), now)
+    return monitoring.source_freshness(Book.open(spark, source, spread=False).feeds, now)
 
 
-def feed_issue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_issue_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Counts of duplicates, odd dates, unclean codes, orphans and keying errors per feed."""
-    return monitoring.feed_issue_profile(Feeds.from_parquet(spark, data_dir))
+    return monitoring.feed_issue_profile(Book.open(spark, source).feeds)
 
 
-def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that a feed sent more than once, and whether that matters."""
-    return monitoring.repeated_ids(Feeds.from_parquet(spark, data_dir))
+    return monitoring.repeated_ids(Book.open(spark, source).feeds)
 
 
-def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Daily premium and payment volumes, with spikes and drops flagged."""
-    return monitoring.feed_volume_anomalies(Feeds.from_parquet(spark, data_dir, spread=False))
+    return monitoring.feed_volume_anomalies(Book.open(spark, source, spread=False).feeds)
 
 
-def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Quantiles of how late transactions arrive, against the incremental lookback."""
-    feeds = Feeds.from_parquet(spark, data_dir, spread=False)
-    return monitoring.arrival_lag(feeds, DEFAULT_SETTINGS.lookback_days)
+    book = Book.open(spark, source, spread=False)
+    return monitoring.arrival_lag(book.feeds, book.settings.lookback_days)
 
 
-def excluded_records(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def excluded_records(
+    spark: SparkSession, source: Source, warehouse: str | None = None
+) -> DataFrame:
     """The quarantine of staged records that do not reach the facts."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     excluded = audits.excluded_records(
         book.stg_policies,
         book.stg_policy_changes,
@@ -139,28 +139,28 @@ def excluded_records(spark: SparkSession, data_dir: str, warehouse: str | None =
     return Warehouse(spark, warehouse)["excluded_records"].replace(excluded)
 
 
-def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Policies that were not billed as their terms imply."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return audits.billing_reconciliation(
         book.installment_schedule, book.stg_premiums, book.stg_policies, book.settings.as_of
     )
 
 
-def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Bills that were probably paid twice under different ids."""
-    return audits.duplicate_payments(Book.open(spark, data_dir).stg_claim_payments)
+    return audits.duplicate_payments(Book.open(spark, source).stg_claim_payments)
 
 
-def coverage_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_verification(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each claim was covered under the exact terms on its loss date."""
-    book = Book.open(spark, data_dir)
+    book = Book.open(spark, source)
     return audits.coverage_verification(book.fct_claims, book.policy_timeline)
 
 
-def marts_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def marts_tie_out(spark: SparkSession, source: Source) -> DataFrame:
     """The marts' totals against the facts', with what falls outside their grids."""
-    book = _with_staged_policies(spark, data_dir)
+    book = _with_staged_policies(spark, source)
     book.checkpoint("fct_premium_earned", "fct_claim_payments", "fct_claims")
     breakdown = audits.fact_breakdown(
         book.fct_premium_earned,
@@ -173,8 +173,8 @@ def marts_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.marts_tie_out(book.loss_ratio_monthly, book.claims_aging, breakdown)
 
 
-def _with_staged_policies(spark: SparkSession, data_dir: str) -> Book:
-    return Book.open(spark, data_dir).checkpoint("stg_policies", "stg_policy_changes")
+def _with_staged_policies(spark: SparkSession, source: Source) -> Book:
+    return Book.open(spark, source).checkpoint("stg_policies", "stg_policy_changes")
 
 
 def _run(checks: Sequence[Check], book: Book) -> DataFrame:

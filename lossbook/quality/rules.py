@@ -21,10 +21,10 @@ def earned_beyond_written(premium: DataFrame, tolerance: Decimal = CENT) -> Data
     return ahead.select("policy_id", "calendar_month", written, earned)
 
 
-def loss_ratio_verdicts(mart: DataFrame, min_credible_premium: Decimal) -> DataFrame:
+def loss_ratio_verdicts(mart: DataFrame, min_credible_premium: int) -> DataFrame:
     """PASS or FAIL for each trailing loss ratio, or NOT_CREDIBLE where premium is too thin."""
     verdict = (
-        F.when(F.col("rolling_12m_earned_premium") < F.lit(min_credible_premium), "NOT_CREDIBLE")
+        F.when(F.col("rolling_12m_earned_premium") < min_credible_premium, "NOT_CREDIBLE")
         .when(~F.col("rolling_12m_loss_ratio").between(*PLAUSIBLE_LOSS_RATIOS), "FAIL")
         .otherwise("PASS")
     )

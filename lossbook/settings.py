@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
-from decimal import Decimal
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,7 @@ class Settings:
     calendar_start: date = date(2023, 1, 1)
     calendar_end: date = date(2027, 1, 1)
     lookback_days: int = 3
-    min_credible_premium: Decimal = Decimal(25000)
+    min_credible_premium: int = 25_000
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0:

@@ -1,7 +1,6 @@
 """Every kind of data test is seen to fail on bad rows and to pass good ones."""
 
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 
@@ -114,7 +113,7 @@ def test_loss_ratios_are_judged_only_on_credible_premium(spark):
     schema = "rolling_12m_earned_premium decimal(18,2), rolling_12m_loss_ratio decimal(10,4)"
     others = ("1 product_line_code", "1 calendar_month", "1 rolling_12m_incurred_loss")
     mart = frame(spark, schema, rows).selectExpr("*", *others)
-    verdicts = rules.loss_ratio_verdicts(mart, Decimal(25000))
+    verdicts = rules.loss_ratio_verdicts(mart, 25_000)
     assert [row[-1] for row in texts(verdicts)] == ["NOT_CREDIBLE", "PASS", "FAIL", "FAIL"]
 
 
