@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.storage import estimated_bytes
+
 _ROUTE = "_route"
 
 
@@ -16,11 +18,15 @@ def lookup(
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
     downstream leans on its partitioning. A dimension that was just grouped by the key, or an
     aggregate on the key afterwards, silently turns that off and sends a hot key to one task.
-    Joining on the key's hash as well rules out both, and speeds up the sort. Spark still
-    broadcasts a side that it measures to be small.
+    Joining on the key's hash as well rules out both, and speeds up the sort.
+
+    A dimension within the session's broadcast threshold is broadcast instead. Left to itself,
+    Spark may pick a narrow fact for that, and then expands it in the dimension's few tasks.
     """
-    routed = _routed(facts, keys).join(_routed(dimension, keys), [_ROUTE, *keys], how)
-    return routed.drop(_ROUTE)
+    dimension = _routed(dimension, keys)
+    if _fits_broadcast(dimension):
+        dimension = F.broadcast(dimension)
+    return _routed(facts, keys).join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
 def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,5 +93,10 @@ def as_of_join(
     return lookup(facts, answers, [*keys, at]).select(*facts.columns, *values)
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
 def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(_ROUTE, F.xxhash64(*(F.col(key).cast("string") for key in keys)))

@@ -40,7 +40,8 @@ def merge_upsert(target: DataFrame, batches: Sequence[DataFrame], keys: Sequence
         names = [name for name in layer.columns if name != REMOVED]
         rows = layer.where(F.col(REMOVED).isNull()) if REMOVED in layer.columns else layer
         if later := layers[position + 1 :]:
-            rows = lookup(rows, stack(batch.select(*keys) for batch in later), keys, "left_anti")
+            replaced = stack(batch.select(*keys) for batch in later).distinct()
+            rows = lookup(rows, replaced, keys, "left_anti")
         visible.append(rows.select(*names))
     return stack(visible)
 

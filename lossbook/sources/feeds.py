@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from lossbook.functions.dates import local_time
 from lossbook.sources.csv_files import read_csv
 from lossbook.sources.schemas import FEED_COLUMNS, LOADED_AT, VERSIONED_FEEDS, feed_schema
-from lossbook.storage import SharedPath
+from lossbook.storage import estimated_bytes
 
 # A lone Parquet file of this size is usually one row group, which only one task can read,
 # yet holds enough rows for cleaning them to be worth sharing out.
 _SPREAD_BYTES = range(2 << 20, 32 << 20)
+_MAX_SPREAD_TASKS = 64
 
 
 class Feeds:
@@ -32,7 +33,7 @@ class Feeds:
         """Feeds stored as the files or folders ``<folder>/<feed>.parquet``.
 
         Args:
-            spread: Whether a feed that is one mid-sized file is shared out over all cores.
+            spread: Whether a feed that is one mid-sized file is shared out over many tasks.
                 That pays off for jobs that clean every row, but not for a plain count.
         """
 
@@ -77,7 +78,7 @@ class Feeds:
 
 
 def _spread(scan: DataFrame) -> DataFrame:
-    spark, files = scan.sparkSession, scan.inputFiles()
-    if len(files) != 1 or SharedPath.from_url(spark, files[0]).size() not in _SPREAD_BYTES:
+    if estimated_bytes(scan) not in _SPREAD_BYTES or len(scan.inputFiles()) > 1:
         return scan
-    return scan.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, _MAX_SPREAD_TASKS), "_metadata.row_index")

@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,21 +17,12 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_url(cls, spark: SparkSession, url: str) -> "SharedPath":
-        """The path behind a percent-encoded URL, which is how Spark names its input files."""
-        return cls(spark, unquote(url))
-
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """Length of a file in bytes."""
-        return self._files.getFileStatus(self._path).getLen()
-
     def names(self) -> list[str]:
         """Sorted names in a folder; none if it does not exist."""
         if not self.exists():
@@ -79,6 +69,11 @@ class ScratchFolder(SharedPath):
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from the files behind them. It runs no job."""
+    return rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor cannot hurt.
 

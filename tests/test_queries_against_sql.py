@@ -1,26 +1,54 @@
-"""Every query with a SQL statement returns what DuckDB makes of that statement."""
+"""Every query with a SQL statement returns what DuckDB makes of that statement.
+
+Each is run straight from feeds that are mostly edge cases, and on the stored tables of an
+ordinary book.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from lossbook import Book
+from lossbook import Book, Warehouse
 from lossbook.analytics import queries as analytics
 from lossbook.models import queries as models
 from lossbook.plans import queries as plans
+from lossbook.plans.build import stored_book
+from lossbook.plans.run import run_all
 from lossbook.quality import queries as quality
 from lossbook.specs import spec_names
 from tests.support import assert_matches_spec, queries_of
 
 QUERIES = [
     query
-    for module in (models, quality, analytics, plans)
+    for module in (plans, quality, models, analytics)
     for query in queries_of(module)
     if query.__name__ in spec_names()
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, small_dir):
+    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    book, warehouse = Book.open(spark, small_dir), Warehouse(spark)
+    run_all(book.feeds, warehouse, Warehouse(spark))
+    built = stored_book(book, warehouse)
+
+    def compare(query, feeds):
+        folder = awkward_dir if feeds == "awkward" else small_dir
+        takes_book = feeds == "ordinary" and query is not plans.payment_files_ingest
+        assert_matches_spec(query(spark, built if takes_book else folder), query.__name__, folder)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["feeds"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feeds", ["awkward", "ordinary"])
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_statement(spark, query, data_dir):
-    assert_matches_spec(query(spark, data_dir), query.__name__, data_dir)
+def test_query_matches_its_statement(comparisons, query, feeds):
+    comparisons[query, feeds].result()
 
 
 def test_calendar_matches_its_statement(spark, tiny_dir):

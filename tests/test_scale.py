@@ -47,6 +47,11 @@ def test_lookback_reaches_the_scan(spark, large_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(_loaded_at", plan)
 
 
+def test_lookup_broadcasts_the_dimension_even_if_the_facts_look_smaller(spark, plan_of):
+    joined = lookup(spark.range(10), spark.range(1000), ["id"], "inner")
+    assert "BroadcastHashJoin Inner BuildRight" in plan_of(joined)
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
     facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) k", "id x")
     dimension = spark.range(90_000).groupBy(F.col("id").alias("k")).agg(F.max("id").alias("y"))
