@@ -24,7 +24,7 @@ def lookup(
     Spark may pick a narrow fact for that, and then expands it in the dimension's few tasks.
     """
     dimension = _routed(dimension, keys)
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     return _routed(facts, keys).join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
 
@@ -93,7 +93,8 @@ def as_of_join(
     return lookup(facts, answers, [*keys, at]).select(*facts.columns, *values)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size of ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
 

@@ -11,6 +11,7 @@ from lossbook.models import queries as models
 from lossbook.operators.joins import lookup
 from lossbook.operators.merge import lookback_batch
 from lossbook.operators.sequences import HOT_KEY_ROWS
+from lossbook.plans import queries as plans
 from lossbook.plans.build import TABLE_INPUTS
 from lossbook.quality import queries as quality
 from tests.support import assert_matches_spec, session_conf
@@ -79,9 +80,10 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
         analytics.renewal_chains,
         analytics.customer_profitability,
         quality.duplicate_payments,
+        plans.payments_incremental_load,
     ],
 )
-def test_result_is_the_same_when_hot_keys_are_split(spark, awkward_dir, query):
+def test_result_is_the_same_on_the_paths_for_large_data(spark, awkward_dir, query):
     splitting = {HOT_KEY_ROWS: 1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_conf(spark, NOTHING_IS_SMALL | splitting):
         assert_matches_spec(query(spark, awkward_dir), query.__name__, awkward_dir)
