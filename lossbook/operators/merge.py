@@ -40,8 +40,7 @@ def merge_upsert(target: DataFrame, batches: Sequence[DataFrame], keys: Sequence
         names = [name for name in layer.columns if name != REMOVED]
         rows = layer.where(F.col(REMOVED).isNull()) if REMOVED in layer.columns else layer
         if later := layers[position + 1 :]:
-            replaced = stack(batch.select(*keys) for batch in later).distinct()
-            rows = lookup(rows, replaced, keys, "left_anti")
+            rows = lookup(rows, _keys_of(later, keys), keys, "left_anti")
         visible.append(rows.select(*names))
     return stack(visible)
 
@@ -49,3 +48,12 @@ def merge_upsert(target: DataFrame, batches: Sequence[DataFrame], keys: Sequence
 def with_removals(batch: DataFrame, keys: DataFrame) -> DataFrame:
     """A batch that also clears ``keys``, so that those it has no row for disappear."""
     return stack([batch, keys.withColumn(REMOVED, F.lit(True))])
+
+
+def combine_batches(batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One batch that has the same effect as several, oldest first."""
+    return with_removals(merge_upsert(batches[0], batches[1:], keys), _keys_of(batches, keys))
+
+
+def _keys_of(batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    return stack(batch.select(*keys) for batch in batches).distinct()

@@ -13,12 +13,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lossbook.operators.merge import merge_upsert
+from lossbook.operators.merge import combine_batches, merge_upsert
 from lossbook.sources.csv_files import as_report_text, read_csv, write_csv
-from lossbook.storage import ScratchFolder, SharedPath
+from lossbook.storage import ScratchFolder, SharedPath, estimated_bytes
 
-# Readers apply each merged batch with a join, so beyond this many the table is rewritten.
+# Readers apply each merged batch with a join, so this many are folded into one. The whole
+# table is rewritten only once they come to this share of its size.
 MAX_PENDING_BATCHES = 8
+MAX_PENDING_SHARE = 0.2
 
 _VERSIONS = "_versions"
 _EXTRACT_SUFFIX = ".csv"
@@ -61,10 +63,11 @@ class Table:
         if not self.exists():
             return self.replace(merge_upsert(batch, [], keys))
         version = self._current()
-        if len(version["parts"]) > MAX_PENDING_BATCHES or version["keys"] not in ([], list(keys)):
+        if version["keys"] not in ([], list(keys)):
             self.compact()
-            version = self._current()
-        self._commit([*version["parts"], self._write(batch)], keys)
+        elif len(version["parts"]) > MAX_PENDING_BATCHES:
+            self._fold(version["parts"], keys)
+        self._commit([*self._current()["parts"], self._write(batch)], keys)
         return self.read()
 
     def compact(self) -> None:
@@ -82,6 +85,13 @@ class Table:
         used = {_VERSIONS, *(part["folder"] for part in self._current()["parts"])}
         return [f"{self.location.uri}/{name}" for name in self.location.names() if name not in used]
 
+    def _fold(self, parts: list[dict], keys: Sequence[str]) -> None:
+        base, *batches = map(self._scan, parts)
+        if sum(map(estimated_bytes, batches)) > MAX_PENDING_SHARE * estimated_bytes(base):
+            self.compact()
+        else:
+            self._commit([parts[0], self._write(combine_batches(batches, keys))], keys)
+
     def _write(self, rows: DataFrame) -> dict:
         version = self._latest_version() + 1
         folder = f"{version:08}-{uuid.uuid4().hex[:8]}"
