@@ -6,11 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.functions.dates import month_start
+from lossbook.functions.text import trimmed
 from lossbook.models import claims, dimensions, marts, policies, premiums, staging
+from lossbook.operators.joins import fits_broadcast
+from lossbook.operators.skew import HotKeys, hot_keys
 from lossbook.session import side_by_side
 from lossbook.settings import DEFAULT_SETTINGS, Settings
 from lossbook.sources.feeds import Feeds
-from lossbook.sources.schemas import FEEDS
+from lossbook.sources.schemas import FEEDS, PARENT_FEEDS, id_column
 from lossbook.storage import checkpoint
 
 
@@ -26,6 +29,7 @@ class Book:
         self.feeds = feeds
         self.settings = settings
         self._stored: set[str] = set()
+        self._hot_parents: dict[str, HotKeys] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source", spread: bool = True) -> "Book":
@@ -42,6 +46,14 @@ class Book:
         """The book as of an earlier day, from only the rows that had been loaded by then."""
         return Book(self.feeds.loaded_by(day), self.settings.at(day))
 
+    def hot_parents(self, feed: str) -> HotKeys:
+        """The parents that hold much of a large feed, from a sample of just that one column."""
+        if feed not in self._hot_parents:
+            rows, parent = self.stored_or(f"stg_{feed}", feed), id_column(PARENT_FEEDS[feed])
+            ids = rows.select(trimmed(parent).alias(parent))
+            self._hot_parents[feed] = () if fits_broadcast(rows) else hot_keys(ids, [parent])
+        return self._hot_parents[feed]
+
     def in_known_lines(self, rows: DataFrame) -> DataFrame:
         """The rows whose product line is on the list."""
         known = rows.join(self.stg_product_lines, "product_line_code", "left_semi")
@@ -130,7 +142,8 @@ class Book:
 
     @cached_property
     def billed_installments(self) -> DataFrame:
-        return premiums.billed_installments(self.stg_premiums, self.policy_cover)
+        hot = self.hot_parents("premiums")
+        return premiums.billed_installments(self.stg_premiums, self.policy_cover, hot)
 
     @cached_property
     def premium_pieces(self) -> DataFrame:
@@ -148,7 +161,8 @@ class Book:
 
     @cached_property
     def valid_claims(self) -> DataFrame:
-        return claims.valid_claims(self.stg_claims, self.stg_policies, self.settings.as_of)
+        hot = self.hot_parents("claims")
+        return claims.valid_claims(self.stg_claims, self.stg_policies, self.settings.as_of, hot)
 
     @cached_property
     def claim_payment_totals(self) -> DataFrame:
@@ -179,12 +193,13 @@ class Book:
 
     @cached_property
     def fct_claims(self) -> DataFrame:
-        return claims.fct_claims(self.claims_enriched, self.dim_policy)
+        return claims.fct_claims(self.claims_enriched, self.dim_policy, self.hot_parents("claims"))
 
     @cached_property
     def fct_claim_payments(self) -> DataFrame:
         valid = self.stored_or("claims_enriched", "valid_claims")
-        return claims.fct_claim_payments(self.stg_claim_payments, valid)
+        hot = self.hot_parents("claim_payments")
+        return claims.fct_claim_payments(self.stg_claim_payments, valid, hot_claims=hot)
 
     # Marts
 

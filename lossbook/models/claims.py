@@ -10,6 +10,7 @@ from lossbook.functions.columns import surrogate_key
 from lossbook.functions.dates import date_key, local_time, month_start
 from lossbook.functions.money import money
 from lossbook.operators.joins import lookup, point_in_time_join
+from lossbook.operators.skew import HotKeys
 from lossbook.sources.schemas import LOADED_AT
 
 PROCESSED_AT = "processed_at"
@@ -41,7 +42,9 @@ def claim_payment_totals(payments: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def valid_claims(claims: DataFrame, policies: DataFrame, as_of: date) -> DataFrame:
+def valid_claims(
+    claims: DataFrame, policies: DataFrame, as_of: date, hot_policies: HotKeys = ()
+) -> DataFrame:
     """Claims of known policies reported by the as-of date, with their policy's details and ages.
 
     Status, reserve and close date are the latest known, even if they arrived after that date.
@@ -52,7 +55,7 @@ def valid_claims(claims: DataFrame, policies: DataFrame, as_of: date) -> DataFra
     reported = claims.where(F.col("reported_date") <= F.lit(as_of))
     loss = F.col("loss_date")
     within_term = (loss >= F.col("effective_date")) & (loss < F.col("expiration_date"))
-    return lookup(reported, terms, ["policy_id"], "inner").withColumns(
+    return lookup(reported, terms, ["policy_id"], "inner", hot_policies).withColumns(
         {
             "is_open": F.col("claim_status") == "OPEN",
             "days_to_report": F.datediff("reported_date", loss),
@@ -90,21 +93,21 @@ def claims_enriched(valid: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def fct_claims(enriched: DataFrame, dim_policy: DataFrame) -> DataFrame:
+def fct_claims(enriched: DataFrame, dim_policy: DataFrame, hot_policies: HotKeys = ()) -> DataFrame:
     """One row per valid claim, with the policy version in force on its loss date.
 
     The limit and deductible are shown; they are not applied to any amount.
     """
+    in_force = ("effective_from", "effective_to")
     versions = dim_policy.select(
         "policy_id",
-        "effective_from",
-        "effective_to",
+        *in_force,
         "policy_version_sk",
         F.col("coverage_limit").alias("coverage_limit_at_loss"),
         F.col("deductible").alias("deductible_at_loss"),
     )
     return point_in_time_join(
-        enriched, versions, ["policy_id"], "loss_date", "effective_from", "effective_to"
+        enriched, versions, ["policy_id"], "loss_date", *in_force, hot_policies
     ).select(
         surrogate_key("claim_id").alias("claim_sk"),
         "claim_id",
@@ -134,7 +137,10 @@ def fct_claims(enriched: DataFrame, dim_policy: DataFrame) -> DataFrame:
 
 
 def fct_claim_payments(
-    payments: DataFrame, valid: DataFrame, claim_columns: Sequence[str] = ()
+    payments: DataFrame,
+    valid: DataFrame,
+    claim_columns: Sequence[str] = (),
+    hot_claims: HotKeys = (),
 ) -> DataFrame:
     """All payments of valid claims, whatever their date.
 
@@ -142,7 +148,7 @@ def fct_claim_payments(
         claim_columns: Further columns of the claim to append to each of its payments.
     """
     claims = valid.select("claim_id", "policy_id", "product_line_code", *claim_columns)
-    return lookup(payments, claims, ["claim_id"], "inner").select(
+    return lookup(payments, claims, ["claim_id"], "inner", hot_claims).select(
         surrogate_key("payment_id").alias("payment_sk"),
         "payment_id",
         "claim_id",

@@ -10,14 +10,8 @@ from lossbook.functions.dates import OPEN_END
 from lossbook.operators.grids import stack
 from lossbook.operators.joins import lookup
 from lossbook.operators.scd2 import Scd2
-from lossbook.operators.sequences import (
-    forward_fill,
-    hot_keys,
-    row_number,
-    scan,
-    so_far,
-    sticky_flag,
-)
+from lossbook.operators.sequences import forward_fill, row_number, scan, so_far, sticky_flag
+from lossbook.operators.skew import hot_keys
 
 # What an endorsement can change, and what is fixed at issue.
 TERMS = ("annual_premium", "coverage_limit", "deductible")
@@ -113,8 +107,8 @@ def policy_timeline(policies: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_cancellation_date(policies: DataFrame, changes: DataFrame) -> DataFrame:
     """Add each policy's earliest dated cancellation, or null."""
-    # A grouping, because Spark sizes a join as the product of its sides and would then take
-    # the policies for larger than the facts that look them up.
+    # A grouping, because Spark sizes a join as the product of its sides, and the result would
+    # then never count as small enough to broadcast.
     cancellations = changes.where(F.col("change_type") == "CANCELLATION").select(
         "policy_id", "change_effective_date"
     )

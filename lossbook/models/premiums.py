@@ -15,18 +15,21 @@ from lossbook.models.policies import covers
 from lossbook.operators.joins import lookup
 from lossbook.operators.proration import accrued_days, prorate_by_month
 from lossbook.operators.sequences import so_far
+from lossbook.operators.skew import HotKeys
 
 INSTALLMENTS_PER_YEAR = 12
 
 _PERIOD = ("coverage_start_date", "coverage_end_date")
 
 
-def billed_installments(premiums: DataFrame, policy_cover: DataFrame) -> DataFrame:
+def billed_installments(
+    premiums: DataFrame, policy_cover: DataFrame, hot_policies: HotKeys = ()
+) -> DataFrame:
     """Installments of known policies, with the policy's holder, line and cancellation date."""
     cover = policy_cover.select(
         "policy_id", "customer_id", "product_line_code", "cancellation_date"
     )
-    return lookup(premiums, cover, ["policy_id"], "inner")
+    return lookup(premiums, cover, ["policy_id"], "inner", hot_policies)
 
 
 def earned_days(as_of: date) -> Column:

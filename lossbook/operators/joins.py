@@ -2,31 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lossbook.operators.skew import HotKeys, is_hot
 from lossbook.storage import estimated_bytes
 
 _ROUTE = "_route"
+_SALTS = 1024
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys = (),
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always able to split.
+    """An inner or left equi-join that does not send a hot key's facts to one task.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle and nothing
-    downstream leans on its partitioning. A dimension that was just grouped by the key, or an
-    aggregate on the key afterwards, silently turns that off and sends a hot key to one task.
-    Joining on the key's hash as well rules out both, and speeds up the sort.
+    A dimension within the session's broadcast threshold is broadcast. Left to itself, Spark may
+    pick a narrow fact for that, and then expands it in the dimension's few tasks.
 
-    A dimension within the session's broadcast threshold is broadcast instead. Left to itself,
-    Spark may pick a narrow fact for that, and then expands it in the dimension's few tasks.
+    Otherwise the keys in ``hot`` are salted by the facts' first column, which should be their id.
+    Any other skew is left to adaptive execution. That splits a join only if both sides come
+    straight from a shuffle and nothing downstream leans on its partitioning, so a grouping by the
+    key just before or after would silently turn it off. Joining on a hash of the key as well
+    rules that out, and speeds up the sort.
     """
-    dimension = _routed(dimension, keys)
-    if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    return _routed(facts, keys).join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
+    facts, dimension = _routed(facts, dimension, keys, hot)
+    return facts.join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
 def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,13 +44,19 @@ def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def point_in_time_join(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    hot: HotKeys = (),
 ) -> DataFrame:
     """Add to each fact the version of its key with ``start <= at < end``, or nulls.
 
     No fact is lost or doubled: where ranges overlap, the one that ends last wins. Each fact is
     compared with every version of its key, which suits periodic snapshots. For long event
-    histories use ``as_of_join``.
+    histories use ``as_of_join``. Skew is handled as in ``lookup``.
     """
     values = [name for name in versions.columns if name not in {*keys, start, end}]
     stronger = (
@@ -59,10 +70,10 @@ def point_in_time_join(
     moment = F.col(f"fact.{at}")
     matches = [F.col(f"fact.{key}") == F.col(f"version.{key}") for key in (_ROUTE, *keys)]
     matches += [moment >= F.col(f"version.{start}"), moment < F.col(f"version.{end}")]
+    left, right = _routed(facts, disjoint, keys, hot)
     return (
-        _routed(facts, keys)
-        .alias("fact")
-        .join(_routed(disjoint, keys).alias("version"), matches, "left")
+        left.alias("fact")
+        .join(right.alias("version"), matches, "left")
         .select(*(f"fact.{name}" for name in facts.columns), *(f"version.{v}" for v in values))
     )
 
@@ -99,5 +110,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def _routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_ROUTE, F.xxhash64(*(F.col(key).cast("string") for key in keys)))
+def _routed(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column that joins them along with the keys and decides their task."""
+
+    def routed(rows: DataFrame, salt: Column | int = 0) -> DataFrame:
+        texts = (F.col(key).cast("string") for key in keys)
+        return rows.withColumn(_ROUTE, F.xxhash64(*texts).bitwiseXOR(salt))
+
+    if fits_broadcast(dimension):
+        return routed(facts), F.broadcast(routed(dimension))
+    if not hot:
+        return routed(facts), routed(dimension)
+    salts = F.when(is_hot(keys, hot), _SALTS).otherwise(1)
+    copies = dimension.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return routed(facts, F.pmod(F.xxhash64(facts.columns[0]), salts)), routed(copies, F.col(_ROUTE))

@@ -12,15 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName, as_column, is_true
+from lossbook.operators.skew import HotKeys, hot_keys, is_hot
 from lossbook.storage import checkpoint
 
-# Session setting: the number of rows above which one key is spread over several tasks.
-HOT_KEY_ROWS = "spark.lossbook.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
-
-# Any key beyond the largest thousand holds under a thousandth of the rows and stays whole.
-_MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_AT_LIMIT = 100
 _SLICE = "_slice"
 
 
@@ -95,21 +89,12 @@ def next_row(*columns: str) -> Fold:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with too many rows for one task, judged from a sample. Runs a job."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, 0).groupBy("key").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.key for row in largest.take(_MAX_HOT_KEYS)]
-
-
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     folds: Mapping[str, Fold],
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add or replace one column per fold, running through each key's rows.
 
@@ -127,9 +112,8 @@ def scan(
     if not hot:
         return rows.withColumns(running)
     rows = checkpoint(rows)
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    ordinary = rows.where(~is_hot).withColumns(running)
-    return ordinary.unionByName(_scan_in_ranges(rows.where(is_hot), keys, order, folds))
+    ordinary = rows.where(~is_hot(keys, hot)).withColumns(running)
+    return ordinary.unionByName(_scan_in_ranges(rows.where(is_hot(keys, hot)), keys, order, folds))
 
 
 def _scan_in_ranges(

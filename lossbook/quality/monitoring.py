@@ -15,7 +15,7 @@ from lossbook.operators.grids import stack
 from lossbook.operators.joins import lookup
 from lossbook.operators.sequences import so_far
 from lossbook.sources.feeds import Feeds
-from lossbook.sources.schemas import LOADED_AT, VERSIONED_FEEDS, id_column
+from lossbook.sources.schemas import LOADED_AT, PARENT_FEEDS, VERSIONED_FEEDS, id_column
 
 SECONDS_PER_DAY = 86_400
 
@@ -29,14 +29,6 @@ FRESHNESS_LIMITS = {
     "claim_payments": (1, 3),
 }
 
-PARENT_FEEDS = {
-    "policies": "customers",
-    "policy_changes": "policies",
-    "premiums": "policies",
-    "claims": "policies",
-    "claim_payments": "claims",
-}
-
 # Each feed's business dates, starting with the one that says when the event took place.
 DATE_COLUMNS = {
     "customers": ("customer_since", "date_of_birth"),

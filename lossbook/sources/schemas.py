@@ -82,6 +82,15 @@ FEEDS = tuple(FEED_COLUMNS)
 # The feeds that carry an arrival time and may send a record more than once.
 VERSIONED_FEEDS = tuple(feed for feed, columns in FEED_COLUMNS.items() if LOADED_AT in columns)
 
+# The feed that each one's rows belong to. They carry its id under the same name.
+PARENT_FEEDS = {
+    "policies": "customers",
+    "policy_changes": "policies",
+    "premiums": "policies",
+    "claims": "policies",
+    "claim_payments": "claims",
+}
+
 # Delivered text files as a table, one row per line.
 FILE_LINES_SCHEMA = "file_name string, line_number bigint, line_text string"
 

@@ -12,6 +12,7 @@ from lossbook.operators.joins import as_of_join, lookup, point_in_time_join
 from lossbook.operators.merge import lookback_batch, merge_upsert, with_removals
 from lossbook.operators.proration import prorate_by_month
 from lossbook.operators.scd2 import Scd2
+from lossbook.operators.skew import HOT_KEY_ROWS, hot_keys
 from lossbook.storage import checkpoint
 from tests.support import assert_same_rows, frame, session_conf, texts
 
@@ -35,6 +36,15 @@ class TestJoins:
         dimension = frame(spark, "k bigint, y int", [(1, 10), (3, 30), (None, 40)])
         assert texts(lookup(facts, dimension, ["k"], how)) == texts(facts.join(dimension, "k", how))
 
+    @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+    def test_salting_does_not_change_a_lookup(self, spark, how):
+        rows = [(n, ["known", "unknown", None][n % 3]) for n in range(90)] + [(90, "rare")]
+        facts = frame(spark, "id int, k string", rows)
+        dimension = frame(spark, "k string, y int", [("known", 1), ("rare", 2), (None, 3)])
+        with session_conf(spark, {HOT_KEY_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+            salted = lookup(facts, dimension, ["k"], how, hot_keys(facts, ["k"]))
+            assert texts(salted) == texts(facts.join(dimension, "k", how))
+
     @pytest.fixture
     def facts(self, spark):
         days = ["2024-12-31", "2025-01-01", "2025-02-28", "2025-03-01", "2025-06-01", None]
@@ -94,7 +104,7 @@ class TestScan:
             "after": sequences.next_row("t"),
         }
         conf = {
-            sequences.HOT_KEY_ROWS: hot_key_rows,
+            HOT_KEY_ROWS: hot_key_rows,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
         table = frame(spark, "k string, t int, x int", rows)
@@ -106,8 +116,8 @@ class TestScan:
         assert Counter(map(tuple, actual)) == Counter(expected)
 
     def test_only_keys_above_the_limit_are_hot(self, spark, rows):
-        with session_conf(spark, {sequences.HOT_KEY_ROWS: 80}):
-            assert len(sequences.hot_keys(frame(spark, "k string, t int, x int", rows), ["k"])) == 2
+        with session_conf(spark, {HOT_KEY_ROWS: 80}):
+            assert len(hot_keys(frame(spark, "k string, t int, x int", rows), ["k"])) == 2
 
 
 class TestProration:

@@ -10,12 +10,13 @@ from lossbook.analytics import queries as analytics
 from lossbook.models import queries as models
 from lossbook.operators.joins import lookup
 from lossbook.operators.merge import lookback_batch
-from lossbook.operators.sequences import HOT_KEY_ROWS
+from lossbook.operators.skew import HOT_KEY_ROWS
 from lossbook.plans import queries as plans
 from lossbook.plans.build import TABLE_INPUTS
 from lossbook.quality import queries as quality
 from tests.support import assert_matches_spec, session_conf
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
@@ -53,6 +54,14 @@ def test_lookup_broadcasts_the_dimension_even_if_the_facts_look_smaller(spark, p
     assert "BroadcastHashJoin Inner BuildRight" in plan_of(joined)
 
 
+def test_the_master_policy_is_spread_even_without_adaptive_execution(spark, small_dir):
+    with session_conf(spark, NOTHING_IS_SMALL | {HOT_KEY_ROWS: 1000, ADAPTIVE: False}):
+        billed = Book.open(spark, small_dir).billed_installments
+        placed = billed.select("policy_id", F.spark_partition_id().alias("task")).toPandas()
+    master = placed[placed.policy_id == placed.policy_id.mode()[0]]
+    assert master.task.value_counts(normalize=True).max() < 0.2
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
     facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) k", "id x")
     dimension = spark.range(90_000).groupBy(F.col("id").alias("k")).agg(F.max("id").alias("y"))
@@ -76,6 +85,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
     "query",
     [
         models.policy_versions,
+        models.fct_claims,
+        models.loss_ratio_monthly,
         analytics.claim_reserve_history,
         analytics.renewal_chains,
         analytics.customer_profitability,
