@@ -51,7 +51,7 @@ class Book:
         if feed not in self._hot_parents:
             rows, parent = self.stored_or(f"stg_{feed}", feed), id_column(PARENT_FEEDS[feed])
             ids = rows.select(trimmed(parent).alias(parent))
-            self._hot_parents[feed] = () if fits_broadcast(rows) else hot_keys(ids, [parent])
+            self._hot_parents[feed] = None if fits_broadcast(rows) else hot_keys(ids, [parent])
         return self._hot_parents[feed]
 
     def in_known_lines(self, rows: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def claim_payment_totals(payments: DataFrame, as_of: date) -> DataFrame:
 
 
 def valid_claims(
-    claims: DataFrame, policies: DataFrame, as_of: date, hot_policies: HotKeys = ()
+    claims: DataFrame, policies: DataFrame, as_of: date, hot_policies: HotKeys = None
 ) -> DataFrame:
     """Claims of known policies reported by the as-of date, with their policy's details and ages.
 
@@ -93,7 +93,9 @@ def claims_enriched(valid: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def fct_claims(enriched: DataFrame, dim_policy: DataFrame, hot_policies: HotKeys = ()) -> DataFrame:
+def fct_claims(
+    enriched: DataFrame, dim_policy: DataFrame, hot_policies: HotKeys = None
+) -> DataFrame:
     """One row per valid claim, with the policy version in force on its loss date.
 
     The limit and deductible are shown; they are not applied to any amount.
@@ -140,7 +142,7 @@ def fct_claim_payments(
     payments: DataFrame,
     valid: DataFrame,
     claim_columns: Sequence[str] = (),
-    hot_claims: HotKeys = (),
+    hot_claims: HotKeys = None,
 ) -> DataFrame:
     """All payments of valid claims, whatever their date.
 

@@ -23,7 +23,7 @@ _PERIOD = ("coverage_start_date", "coverage_end_date")
 
 
 def billed_installments(
-    premiums: DataFrame, policy_cover: DataFrame, hot_policies: HotKeys = ()
+    premiums: DataFrame, policy_cover: DataFrame, hot_policies: HotKeys = None
 ) -> DataFrame:
     """Installments of known policies, with the policy's holder, line and cancellation date."""
     cover = policy_cover.select(

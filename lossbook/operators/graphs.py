@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.grids import stack
 from lossbook.operators.joins import lookup
-from lossbook.storage import checkpoint
+from lossbook.storage import ScratchFolder, checkpoint, scratch_space
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,13 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows, and a node's neighbours are only ever reduced to their minimum, never gathered.
     """
     one, other = edges.columns
-    links = checkpoint(
+    folder = ScratchFolder(edges.sparkSession)
+    links = folder.hold(
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
         .distinct()
     )
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        finished, folder = folder, ScratchFolder(edges.sparkSession)
+        links = folder.hold(_small_star(_large_star(links)))
+        finished.discard()
     return links
 
 
@@ -34,32 +37,36 @@ def chain_positions(links: DataFrame) -> DataFrame:
     The links must not form a cycle. Each pass doubles the distance that a node can see, and
     only nodes that have not yet found their root are written again.
     """
-    known = checkpoint(
-        links.select(
-            "node",
-            "previous",
-            F.col("previous").alias("root"),
-            F.lit(1).alias("depth"),
-            F.lit(False).alias("is_settled"),
-        )
-    )
-    settled: list[DataFrame] = []
-    while not (searching := known.where("not is_settled")).isEmpty():
-        ancestors = stack([*settled, known]).select(
-            F.col("node").alias("root"), F.struct("root", "depth", "is_settled").alias("above")
-        )
-        known = checkpoint(
-            searching.join(ancestors, "root", "left").select(
+    with scratch_space(links.sparkSession) as passes:
+        known = passes.hold(
+            links.select(
                 "node",
                 "previous",
-                F.coalesce("above.root", "root").alias("root"),
-                (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
-                F.coalesce("above.is_settled", F.lit(True)).alias("is_settled"),
+                F.col("previous").alias("root"),
+                F.lit(1).alias("depth"),
+                F.lit(False).alias("is_settled"),
             )
         )
-        settled.append(known.where("is_settled"))
-        known = known.where("not is_settled")
-    return stack([*settled, known]).drop("is_settled")
+        settled: list[DataFrame] = []
+        while not known.isEmpty():
+            known = passes.hold(_look_further(known, stack([*settled, known])))
+            settled.append(known.where("is_settled"))
+            known = known.where("not is_settled")
+        return checkpoint(stack([*settled, known]).drop("is_settled"))
+
+
+def _look_further(searching: DataFrame, known: DataFrame) -> DataFrame:
+    """Move each node's root to that root's own, as far as it is known."""
+    ancestors = known.select(
+        F.col("node").alias("root"), F.struct("root", "depth", "is_settled").alias("above")
+    )
+    return searching.join(ancestors, "root", "left").select(
+        "node",
+        "previous",
+        F.coalesce("above.root", "root").alias("root"),
+        (F.col("depth") + F.zeroifnull("above.depth")).alias("depth"),
+        F.coalesce("above.is_settled", F.lit(True)).alias("is_settled"),
+    )
 
 
 def _smallest_neighbours(links: DataFrame, of: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.operators.skew import HotKeys, is_hot
+from lossbook.operators.skew import IS_HOT, HotKeys, flag_hot
 from lossbook.storage import estimated_bytes
 
 _ROUTE = "_route"
@@ -17,7 +17,7 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys = (),
+    hot: HotKeys = None,
 ) -> DataFrame:
     """An inner or left equi-join that does not send a hot key's facts to one task.
 
@@ -50,7 +50,7 @@ def point_in_time_join(
     at: str,
     start: str,
     end: str,
-    hot: HotKeys = (),
+    hot: HotKeys = None,
 ) -> DataFrame:
     """Add to each fact the version of its key with ``start <= at < end``, or nulls.
 
@@ -121,8 +121,11 @@ def _routed(
 
     if fits_broadcast(dimension):
         return routed(facts), F.broadcast(routed(dimension))
-    if not hot:
+    if hot is None:
         return routed(facts), routed(dimension)
-    salts = F.when(is_hot(keys, hot), _SALTS).otherwise(1)
-    copies = dimension.withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return routed(facts, F.pmod(F.xxhash64(facts.columns[0]), salts)), routed(copies, F.col(_ROUTE))
+    salts = F.when(F.col(IS_HOT), _SALTS).otherwise(1)
+    salted = routed(flag_hot(facts, keys, hot), F.pmod(F.xxhash64(facts.columns[0]), salts))
+    copies = flag_hot(dimension, keys, hot).withColumn(
+        _ROUTE, F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.drop(IS_HOT), routed(copies, F.col(_ROUTE)).drop(IS_HOT)

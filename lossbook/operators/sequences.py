@@ -7,12 +7,13 @@ one-row summary of the ranges next to it. The results are the same either way.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName, as_column, is_true
-from lossbook.operators.skew import HotKeys, hot_keys, is_hot
+from lossbook.operators.skew import IS_HOT, HotKeys, flag_hot, hot_keys
 from lossbook.storage import checkpoint
 
 _SLICE = "_slice"
@@ -94,7 +95,7 @@ def scan(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     folds: Mapping[str, Fold],
-    hot: HotKeys | None = None,
+    hot: HotKeys | Literal["sample"] = "sample",
 ) -> DataFrame:
     """Add or replace one column per fold, running through each key's rows.
 
@@ -105,15 +106,16 @@ def scan(
     """
     if not keys:
         return _scan_in_ranges(rows, keys, order, folds)
-    if hot is None:
+    if isinstance(hot, str):
         hot = hot_keys(rows, keys)
     whole_key = Window.partitionBy(*keys).orderBy(*order)
     running = {name: fold.local(whole_key) for name, fold in folds.items()}
-    if not hot:
+    if hot is None:
         return rows.withColumns(running)
-    rows = checkpoint(rows)
-    ordinary = rows.where(~is_hot(keys, hot)).withColumns(running)
-    return ordinary.unionByName(_scan_in_ranges(rows.where(is_hot(keys, hot)), keys, order, folds))
+    flagged = checkpoint(flag_hot(rows, keys, hot))
+    ordinary = flagged.where(~F.col(IS_HOT)).withColumns(running)
+    in_ranges = _scan_in_ranges(flagged.where(IS_HOT), keys, order, folds)
+    return ordinary.unionByName(in_ranges).drop(IS_HOT)
 
 
 def _scan_in_ranges(
@@ -132,14 +134,13 @@ def _scan_in_ranges(
     carried = (fold.carry(F.col(name), ranges).alias(name) for name, fold in folds.items())
     carries = summaries.select(_SLICE, F.struct(*carried).alias("_carry"))
 
-    # There is at most one carry per partition plus one per hot key, whatever the data.
     one_range = Window.partitionBy(_SLICE).orderBy(*order)
     local = sliced.withColumns({name: fold.local(one_range) for name, fold in folds.items()})
     corrected = {
         name: fold.combine(F.col(name), F.col("_carry")[name]).cast(local.schema[name].dataType)
         for name, fold in folds.items()
     }
-    return local.join(F.broadcast(carries), _SLICE).withColumns(corrected).drop(_SLICE, "_carry")
+    return local.join(carries, _SLICE).withColumns(corrected).drop(_SLICE, "_carry")
 
 
 def _neighbour(

@@ -2,29 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.storage import checkpoint, estimated_bytes
+
 # Session setting: the number of rows above which one key is spread over several tasks.
 HOT_KEY_ROWS = "spark.lossbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
-# Any key beyond the largest thousand holds under a thousandth of the rows and stays whole.
-_MAX_HOT_KEYS = 1000
+IS_HOT = "_is_hot"
+
+_KEY_HASH = "_key_hash"
 _SAMPLED_ROWS_AT_LIMIT = 100
+# About four million stored hashes. More than that are joined by a shuffle instead.
+_BROADCAST_BYTES = 32 << 20
 
-# Hashes of keys. They only decide how work is shared out; no result depends on them.
-HotKeys = Sequence[int]
+# A stored table of key hashes, or None if no key is hot. It only decides how work is shared
+# out; no result depends on it.
+HotKeys = DataFrame | None
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys above the session's limit, judged from a sample. Runs a job."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, 0).groupBy("key").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.key for row in largest.take(_MAX_HOT_KEYS)]
+    """Every key above the session's limit, judged from a sample. Runs a job."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / _row_limit(rows))
+    sampled = rows.select(*keys).sample(fraction, 0).groupBy(*keys)
+    return heavy_groups(sampled.agg((F.count("*") / fraction).alias("_rows")), keys, "_rows")
+
+
+def heavy_groups(groups: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
+    """The hot keys of a table whose rows are already counted, in column ``size``. Runs a job."""
+    heavy = groups.where(F.col(size) > _row_limit(groups))
+    if heavy.isEmpty():
+        return None
+    return checkpoint(heavy.select(F.xxhash64(*keys).alias(_KEY_HASH)).distinct())
+
+
+def flag_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the boolean column ``IS_HOT``."""
+    flags = hot.withColumn(IS_HOT, F.lit(True))
+    if estimated_bytes(hot) <= _BROADCAST_BYTES:
+        flags = F.broadcast(flags)
+    flagged = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(flags, _KEY_HASH, "left")
+    return flagged.withColumn(IS_HOT, F.isnotnull(IS_HOT)).drop(_KEY_HASH)
 
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
-    return F.xxhash64(*keys).isin(*hot)
+def _row_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
