@@ -15,7 +15,7 @@ from lossbook.llm.workers import ship_package, text_slices
 from lossbook.storage import ScratchFolder
 
 # A longer word also counts as its first so many letters, so that unseen inflections match.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _MIN_EXAMPLES = 3
@@ -76,7 +76,8 @@ def telling_terms(
         .where(F.col("hits") >= _MIN_EXAMPLES)
     )
     hits, misses = F.col("hits"), F.col("misses")
-    odds_ratio = (hits + 0.5) * (negatives - misses + 0.5) / (misses + 0.5) / (positives - hits + 0.5)
+    odds_without = (positives - hits + 0.5) / (negatives - misses + 0.5)
+    odds_ratio = (hits + 0.5) / (misses + 0.5) / odds_without
     statistic = 2 * (
         _log_likelihood(hits, misses)
         + _log_likelihood(positives - hits, negatives - misses)

@@ -4,6 +4,9 @@ A few words make a text toxic, and over all words they would be lost among those
 subject and language. So vectors are taken over the terms that go with the label, as is usual for
 nearest-neighbour text classifiers (Yang and Pedersen, 1997). A text without any of those terms
 has no neighbours, and gets the low score that such examples deserved.
+
+A cosine cannot tell one stray term in a long text from many in a short one. So the votes are
+calibrated together with the two lengths that it ignores, that of the vector and that of the text.
 """
 
 from dataclasses import dataclass, replace
@@ -12,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +44,7 @@ class ToxicityModel:
 
     Attributes:
         example_ids: The ``doc_id`` of each row of the index, ascending.
-        calibration: Intercept and slope from the log-odds of a vote to those of the score.
+        calibration: Intercept and slopes from the ``predictors`` to the log-odds of the score.
     """
 
     vocabulary: pa.Array
@@ -49,17 +53,18 @@ class ToxicityModel:
     example_ids: np.ndarray
     is_toxic: np.ndarray
     neighbours: int
-    calibration: tuple[float, float] = (0.0, 1.0)
+    calibration: tuple[float, ...] = (0.0, 1.0, 0.0, 0.0)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         matrix, _ = count_terms(texts, self.vocabulary)
         owners, rows, similarities = self.search(matrix)
         votes = self.vote(len(texts), owners, rows, similarities)
+        predictors = self.predictors(votes, matrix, pc.utf8_length(texts).to_numpy())
         found = record(
             doc_id=self.example_ids[rows], similarity=similarities, toxic=self.is_toxic[rows]
         )
         return record(
-            score=sigmoid(self.calibration[0] + self.calibration[1] * logit(votes)),
+            score=sigmoid(self.calibration[0] + predictors @ self.calibration[1:]),
             terms=_by_text(len(texts), matrix.rows, self.vocabulary.take(matrix.terms)),
             neighbours=_by_text(len(texts), owners, found),
         )
@@ -90,6 +95,11 @@ class ToxicityModel:
         total = np.bincount(owners, weights, n_texts)
         return (toxic + _PRIOR_WEIGHT * base_rate) / (total + _PRIOR_WEIGHT)
 
+    def predictors(self, votes: np.ndarray, matrix: TermCounts, chars: np.ndarray) -> np.ndarray:
+        """Per text, on log scales: the vote and, if it has terms, their weight and its length."""
+        lengths = np.sqrt(np.bincount(matrix.rows, tf_idf(matrix, self.idf) ** 2, len(votes)))
+        return np.column_stack([logit(votes), np.log1p(lengths), np.log1p(chars) * (lengths > 0)])
+
 
 def fit_toxicity(
     documents: DataFrame,
@@ -117,7 +127,8 @@ def fit_toxicity(
         strengths = telling_terms(examples, max_terms, min_odds_ratio, scratch)
         candidates = pa.array(list(strengths), pa.string())
         entries = _term_entries(examples, candidates).alias("entries")
-        table = examples.select("doc_id", "label", entries).toArrow().sort_by("doc_id")
+        chars = F.length("text").alias("chars")
+        table = examples.select("doc_id", "label", entries, chars).toArrow().sort_by("doc_id")
     is_toxic, lists = table["label"].to_numpy(), table["entries"].combine_chunks()
     matrix = TermCounts(
         lists.value_parent_indices().to_numpy(), *(f.to_numpy() for f in lists.flatten().flatten())
@@ -130,7 +141,8 @@ def fit_toxicity(
     idf = _inverse_frequencies(documents, vocabulary)
     index = BlockMaxIndex(matrix.rows, matrix.terms, unit_tf_idf(matrix, idf))
     ids = table["doc_id"].to_numpy().astype(np.int64)
-    return _calibrated(ToxicityModel(vocabulary, idf, index, ids, is_toxic, neighbours), matrix)
+    model = ToxicityModel(vocabulary, idf, index, ids, is_toxic, neighbours)
+    return _calibrated(model, matrix, table["chars"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
@@ -147,9 +159,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
     return with_fields(documents, verdict).withColumn("kept", F.col("score") < limit)
 
 
+def tf_idf(matrix: TermCounts, idf: np.ndarray) -> np.ndarray:
+    return (1 + np.log(matrix.counts)) * idf[matrix.terms]
+
+
 def unit_tf_idf(matrix: TermCounts, idf: np.ndarray) -> np.ndarray:
-    """Each entry as (1 + log count) * idf, with every text's vector scaled to length 1."""
-    weights = (1 + np.log(matrix.counts)) * idf[matrix.terms]
+    """The weight of each entry, with every text's vector scaled to length 1."""
+    weights = tf_idf(matrix, idf)
     return weights / np.sqrt(np.bincount(matrix.rows, weights**2))[matrix.rows]
 
 
@@ -166,22 +182,23 @@ def _needed_terms(matrix: TermCounts, is_toxic: np.ndarray, strengths: list[floa
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    counted = documents.select(F.inline(_term_entries(documents, vocabulary))).groupBy("term").count()
+    entries = documents.select(F.inline(_term_entries(documents, vocabulary)))
     frequencies = np.zeros(len(vocabulary))
-    for term, count in counted.collect():
+    for term, count in entries.groupBy("term").count().collect():
         frequencies[term] = count
     return 1 + np.log((1 + documents.count()) / (1 + frequencies))
 
 
-def _calibrated(model: ToxicityModel, matrix: TermCounts) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, matrix: TermCounts, chars: np.ndarray) -> ToxicityModel:
     size = len(model.is_toxic)
     if not size:
         return model
     stride = -(-size // _CALIBRATION_EXAMPLES)
     asked = matrix.rows % stride == 0
     queries = TermCounts(matrix.rows[asked], matrix.terms[asked], matrix.counts[asked])
-    votes = model.vote(size, *model.search(queries, skip_own_row=True))[::stride]
-    fitted = fit_logistic(logit(votes)[:, None], model.is_toxic[::stride], ridge=0.1)
+    votes = model.vote(size, *model.search(queries, skip_own_row=True))
+    predictors = model.predictors(votes, queries, chars)
+    fitted = fit_logistic(predictors[::stride], model.is_toxic[::stride], ridge=0.1)
     return replace(model, calibration=tuple(fitted))
 
 
