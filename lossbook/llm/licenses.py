@@ -78,6 +78,7 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
     * ``digest`` of the entire canonical text, and ``text_license`` if that is a known one;
     * ``licenses``, the sorted ids found anywhere, and the most restrictive ``category`` of them.
+      A document that is a licence is only that one, whatever its lines say on their own.
 
     A null or empty text matches nothing. Other columns are ignored, and an empty table gives an
     empty result. Only a digest and the matches of each document are shuffled.
@@ -103,13 +104,17 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
     is_whole = F.col("scope") == TEXT
     freedom = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
+    strictness = F.when(F.col("category").isNotNull(), F.struct(freedom, "category"))
+    own_ids = F.collect_set(F.when(is_whole, F.col("license_id")))
+    ids = F.when(F.size(own_ids) > 0, own_ids).otherwise(F.collect_set("license_id"))
+    strictest = F.coalesce(F.min(F.when(is_whole, strictness)), F.min(strictness))
     return (
         matched.where(is_whole | F.col("license_id").isNotNull())
         .groupBy("doc_id", F.lower(F.hex("whole")).alias("digest"))
         .agg(
-            F.min(F.when(is_whole, F.col("license_id"))).alias("text_license"),
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.min_by("category", F.when(freedom >= 0, F.struct(freedom, "category"))).alias("category"),
+            F.array_min(own_ids).alias("text_license"),
+            F.sort_array(ids).alias("licenses"),
+            strictest["category"].alias("category"),
         )
     )
 
