@@ -33,7 +33,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def word_windows(words: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` of each run of ``width`` words. ``words`` must be a column or bound by ``let``."""
+    """``combine`` of each run of ``width`` words. ``words`` should be bound by ``let``."""
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(0)))
     return F.transform(
         firsts, lambda first, at: combine(first, *(F.get(words, at + i) for i in range(1, width)))

@@ -89,7 +89,9 @@ class ImpactIndex:
         is_own = np.isneginf(np.take_along_axis(partial, leaders, axis=1))
         return np.where(is_own, -np.inf, exact).min(axis=1)
 
-    def _rescored(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _rescored(
+        self, rows: np.ndarray, query: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         scores = self.vectors[rows] @ query
         best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[rows[best]], scores[best]

@@ -96,7 +96,8 @@ def _search(k: int, shard: pa.Table, band: pa.Table) -> pa.Table:
         for start in range(0, len(band), at_once):
             block = slice(start, start + at_once)
             for query, found, scores in index.search(ids[block], queries[block], k):
-                hits.append(np.broadcast_arrays(ids[block][query], hashes[block][query], found, scores))
+                at = start + query
+                hits.append(np.broadcast_arrays(ids[at], hashes[at], found, scores))
     return pa.table(list(np.concatenate(hits, axis=1)), _HITS)
 
 

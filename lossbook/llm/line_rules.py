@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import WORD, let, whole_text, with_fields, word_windows, words_of
+from lossbook.llm.frames import let, whole_text, with_fields, word_windows, words_of
 
 NAVIGATION, BOILERPLATE, PUNCTUATION = "navigation", "boilerplate", "punctuation"
 

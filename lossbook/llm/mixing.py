@@ -176,7 +176,8 @@ def _with_target(
 ) -> DataFrame:
     """Add the tokens that the cell's level of one dimension should have in the mix."""
     level, target, total = F.col("key")[place], f"target_{place}", F.col("total")
-    pulled = add_total(cells, F.col("tokens"), level).withColumn(target, marginal.pull(level, total))
+    sized = add_total(cells, F.col("tokens"), level)
+    pulled = sized.withColumn(target, marginal.pull(level, total))
     summed = add_total(pulled, F.col(target) * F.col("tokens") / total, F.size("key"))
     return summed.withColumn(target, F.zeroifnull(wanted * F.try_divide(target, total)))
 

@@ -125,7 +125,8 @@ class PieceCodec:
     @cached_property
     def _surfaces(self) -> pa.Array:
         """The bytes of every id, and after them its bytes when it opens a text."""
-        surfaces = [_surface(piece, first) for first in (False, True) for piece in self._model.pieces]
+        pieces = self._model.pieces
+        surfaces = [_surface(piece, first) for first in (False, True) for piece in pieces]
         return pa.array(surfaces, pa.binary())
 
     def _search_each(self, texts: list[str]) -> pa.ListArray:

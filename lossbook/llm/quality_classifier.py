@@ -154,7 +154,7 @@ def score_quality(
 
 
 def site_of(url: ColumnOrName) -> tuple[Column, Column]:
-    """A URL's host, in lower case and without ``www.``, and its first folder. Null if unreadable."""
+    """A URL's lower-case host without ``www.``, and its first folder. Null if unreadable."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 
@@ -182,7 +182,8 @@ def _path_variances(paths: DataFrame) -> tuple[float, float]:
         (F.count("*") - 1).alias("between_freedom"),
         (F.sum(n) - F.sum(n**2) / F.sum(n)).alias("exposure"),
     )
-    totals = hosts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in hosts.columns[1:])).first()
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in hosts.columns[1:])
+    totals = hosts.agg(*sums).first()
     # If no path has two documents, assume the greatest variance that a rate can have.
     within = totals.within / totals.within_freedom if totals.within_freedom else 0.25
     within = max(within, _LEAST_VARIANCE)

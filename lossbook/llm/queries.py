@@ -59,7 +59,8 @@ def is_held_out() -> Column:
 
 def mix_to_targets(documents: DataFrame) -> DataFrame:
     """``mixing.mix`` to ``MIX_TARGETS``, with a keyword ``topic`` and words as ``n_tokens``."""
-    measures = F.struct(mixing.keyword_topic().alias("topic"), mixing.word_count().alias("n_tokens"))
+    topic, size = mixing.keyword_topic(), mixing.word_count()
+    measures = F.struct(topic.alias("topic"), size.alias("n_tokens"))
     return mixing.mix(with_fields(documents, measures), MIX_TARGETS, "n_tokens", MIX_BUDGET)
 
 

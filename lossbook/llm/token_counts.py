@@ -45,7 +45,8 @@ class WordPieces:
         pieces = PieceModel.load(path).ids(NORMAL)
         bare = {piece for piece in pieces if not piece.startswith(SPACE_MARK)}
         opening = {piece[1:] for piece in pieces.keys() - bare}
-        return cls(frozenset(opening | {piece for piece in bare if len(piece) == 1}), frozenset(bare))
+        characters = {piece for piece in bare if len(piece) == 1}
+        return cls(frozenset(opening | characters), frozenset(bare))
 
 
 class LongestMatchAutomaton:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from lossbook.llm.elias_fano import EliasFano
 from lossbook.llm.frames import whole_text
@@ -55,7 +55,8 @@ class TextEncoder:
         if self._by_word is not None:
             words = Words.split(texts)
             return words.concat_by_text(self._by_word(words.distinct))
-        return pa.array([self._encode(text).ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+        ids = (self._encode(text).ids for text in texts.to_pylist())
+        return pa.array(ids, pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -75,7 +76,7 @@ class TextEncoder:
         is_same = word_by_word == self._encode(_SPACING_PROBE).ids
         return WordCache(self._encode_words) if is_same else None
 
-    def _encode(self, text: str | list[str]):
+    def _encode(self, text: str | list[str]) -> Encoding:
         return self._tokenizer.encode(
             text, is_pretokenized=not isinstance(text, str), add_special_tokens=False
         )
@@ -214,12 +215,13 @@ def _encoded_runs(
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         encoded = encode(rows["text"].cast(pa.string()))
         lengths = encoded.value_lengths().to_numpy() + 1
-        ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths - 1), end_id)
+        unended = encoded.flatten().to_numpy().astype(id_type)
+        ids = np.insert(unended, np.cumsum(lengths - 1), end_id)
         bounds = offsets_of(lengths)
         numbers = (written + bounds[:-1]) // shard_tokens
         for a, b in _equal_runs(numbers):
             name = f"shard-{rows['partition'][0].as_py():07}-{numbers[a]:06}"
-            yield name, rows["doc_id"][a:b], lengths[a:b], ids[bounds[a] : bounds[b]].astype(id_type)
+            yield name, rows["doc_id"][a:b], lengths[a:b], ids[bounds[a] : bounds[b]]
         written += bounds[-1]
 
 
