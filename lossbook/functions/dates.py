@@ -1,5 +1,6 @@
 """Business dates and zone-free load times. Nothing here depends on the session's time zone."""
 
+from calendar import monthrange
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -52,6 +53,10 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def month_end(day: date) -> date:
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed number of month boundaries from ``start`` to ``end``."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

@@ -1,15 +1,17 @@
 """A book of business: every model, wired to its inputs, over one set of feeds."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.functions.dates import month_start
 from lossbook.functions.text import trimmed
 from lossbook.models import claims, dimensions, marts, policies, premiums, staging
+from lossbook.models.lineage import read_by
+from lossbook.operators.grids import stack
 from lossbook.operators.joins import fits_broadcast
-from lossbook.operators.skew import HotKeys, hot_keys
+from lossbook.operators.skew import IS_HOT, HotKeys, KeySet, hot_keys
 from lossbook.session import side_by_side
 from lossbook.settings import DEFAULT_SETTINGS, Settings
 from lossbook.sources.feeds import Feeds
@@ -32,11 +34,9 @@ class Book:
         self._hot_parents: dict[str, HotKeys] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, source: "Source", spread: bool = True) -> "Book":
+    def open(cls, spark: SparkSession, source: "Source") -> "Book":
         """The source itself if it is a book, else the default book over ``Feeds.from_parquet``."""
-        if isinstance(source, Book):
-            return source
-        return cls(Feeds.from_parquet(spark, source, spread))
+        return source if isinstance(source, Book) else cls(Feeds.from_parquet(spark, source))
 
     def __getitem__(self, relation: str) -> DataFrame:
         """A raw feed or a model, by name."""
@@ -46,6 +46,19 @@ class Book:
         """The book as of an earlier day, from only the rows that had been loaded by then."""
         return Book(self.feeds.loaded_by(day), self.settings.at(day))
 
+    def on_tables(self, tables: Mapping[str, DataFrame]) -> "Book":
+        """A new book that reads these stored relations, and holds none of this one's plans."""
+        book = Book(self.feeds, self.settings)
+        for name, rows in tables.items():
+            book.use_stored(name, rows)
+        return book
+
+    def staged(self, feed: str, *columns: str) -> DataFrame:
+        """The id and some columns of ``stg_<feed>``, at no more cost than those need."""
+        if self.is_stored(f"stg_{feed}"):
+            return self[f"stg_{feed}"].select(id_column(feed), *columns)
+        return staging.stage(feed, self.feeds[feed], columns)
+
     def hot_parents(self, feed: str) -> HotKeys:
         """The parents that hold much of a large feed, from a sample of just that one column."""
         if feed not in self._hot_parents:
@@ -54,6 +67,13 @@ class Book:
             self._hot_parents[feed] = None if fits_broadcast(rows) else hot_keys(ids, [parent])
         return self._hot_parents[feed]
 
+    @cached_property
+    def hot_claimants(self) -> HotKeys:
+        """The customers with many claims: those with many policies, or with a hot one."""
+        known = (self.hot_parents(feed) for feed in ("policies", "claims"))
+        held = [hot.flag(self.policy_holders).where(IS_HOT) for hot in known if hot]
+        return KeySet.of(stack(held), ["customer_id"]) if held else None
+
     def in_known_lines(self, rows: DataFrame) -> DataFrame:
         """The rows whose product line is on the list."""
         known = rows.join(self.stg_product_lines, "product_line_code", "left_semi")
@@ -71,11 +91,16 @@ class Book:
         self._stored.add(relation)
 
     def checkpoint(self, *relations: str) -> "Book":
-        """Compute these relations once, for plans that would otherwise repeat them."""
+        """Compute these relations once, for plans that would otherwise repeat them.
+
+        They are computed side by side, but a table waits for any named before it that it reads.
+        """
+
+        def store(name: str) -> None:
+            self.use_stored(name, checkpoint(self[name]))
+
         pending = [name for name in relations if not self.is_stored(name)]
-        copies = side_by_side(self.spark, checkpoint, [self[name] for name in pending])
-        for relation, rows in zip(pending, copies, strict=True):
-            self.use_stored(relation, rows)
+        side_by_side(self.spark, store, pending, after=read_by)
         return self
 
     # Staging
@@ -117,7 +142,13 @@ class Book:
 
     @cached_property
     def policy_versions(self) -> DataFrame:
-        return policies.policy_versions(self.stg_policies, self.stg_policy_changes)
+        hot = self.hot_parents("policy_changes")
+        return policies.policy_versions(self.stg_policies, self.stg_policy_changes, hot)
+
+    @cached_property
+    def policy_holders(self) -> DataFrame:
+        """Each staged policy's customer and line, which is all that most facts need of it."""
+        return self.staged("policies", "customer_id", "product_line_code")
 
     @cached_property
     def policy_timeline(self) -> DataFrame:
@@ -126,7 +157,7 @@ class Book:
     @cached_property
     def policy_cover(self) -> DataFrame:
         """Staged policies with the date on which each was cancelled."""
-        return policies.with_cancellation_date(self.stg_policies, self.stg_policy_changes)
+        return self._with_cancellation_date(self.stg_policies)
 
     @cached_property
     def policy_state_as_of(self) -> DataFrame:
@@ -142,8 +173,8 @@ class Book:
 
     @cached_property
     def billed_installments(self) -> DataFrame:
-        hot = self.hot_parents("premiums")
-        return premiums.billed_installments(self.stg_premiums, self.policy_cover, hot)
+        cover = self._with_cancellation_date(self.policy_holders)
+        return premiums.billed_installments(self.stg_premiums, cover, self.hot_parents("premiums"))
 
     @cached_property
     def premium_pieces(self) -> DataFrame:
@@ -161,8 +192,13 @@ class Book:
 
     @cached_property
     def valid_claims(self) -> DataFrame:
-        hot = self.hot_parents("claims")
-        return claims.valid_claims(self.stg_claims, self.stg_policies, self.settings.as_of, hot)
+        terms, hot = self.staged("policies", *claims.POLICY_DETAILS), self.hot_parents("claims")
+        return claims.valid_claims(self.stg_claims, terms, self.settings.as_of, hot)
+
+    @cached_property
+    def claim_lines(self) -> DataFrame:
+        """Each valid claim's policy and line, which is all that its payments need of it."""
+        return self._reported_claims()
 
     @cached_property
     def claim_payment_totals(self) -> DataFrame:
@@ -181,7 +217,8 @@ class Book:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.stg_customers, self.stg_policies, self.settings.as_of)
+        held = self.staged("policies", "customer_id", "product_line_code", "effective_date")
+        return dimensions.dim_customer(self.stg_customers, held, self.settings.as_of)
 
     @cached_property
     def dim_policy(self) -> DataFrame:
@@ -189,7 +226,10 @@ class Book:
 
     @cached_property
     def fct_premium_earned(self) -> DataFrame:
-        return premiums.fct_premium_earned(self.premium_earned_monthly, self.stg_policies)
+        months = premiums.policy_months(self.stored_or("premium_earned_monthly", "premium_pieces"))
+        if "customer_id" not in months.columns:
+            months = months.join(self.staged("policies", "customer_id"), "policy_id")
+        return premiums.fct_premium_earned(months)
 
     @cached_property
     def fct_claims(self) -> DataFrame:
@@ -197,7 +237,7 @@ class Book:
 
     @cached_property
     def fct_claim_payments(self) -> DataFrame:
-        valid = self.stored_or("claims_enriched", "valid_claims")
+        valid = self.stored_or("claims_enriched", "claim_lines")
         hot = self.hot_parents("claim_payments")
         return claims.fct_claim_payments(self.stg_claim_payments, valid, hot_claims=hot)
 
@@ -205,26 +245,31 @@ class Book:
 
     @cached_property
     def loss_ratio_monthly(self) -> DataFrame:
-        return marts.loss_ratio_monthly(
-            self.stored_or("fct_premium_earned", "premium_earned_monthly"),
-            self.fct_claim_payments,
-            self._claim_facts(),
-            self.stg_product_lines,
-            *self.settings.report_period,
-        )
+        if self.is_stored("fct_claims"):
+            losses = marts.losses_of_facts(self.fct_claim_payments, self.fct_claims)
+        else:
+            valid = self._reported_claims("loss_date", "case_reserve")
+            losses = marts.losses_of_claims(valid, self.stg_claim_payments, self.settings.as_of)
+        premium = self.stored_or("fct_premium_earned", "premium_earned_monthly")
+        period = self.settings.report_period
+        return marts.loss_ratio_monthly(premium, losses, self.stg_product_lines, *period)
 
     @cached_property
     def claims_aging(self) -> DataFrame:
-        return marts.claims_aging(self._claim_facts(), self.stg_product_lines, self.settings.as_of)
+        inventory = self.stored_or("fct_claims", "claims_enriched")
+        return marts.claims_aging(inventory, self.stg_product_lines, self.settings.as_of)
 
     def _staged(self, feed: str) -> DataFrame:
         return staging.stage(feed, self.feeds[feed])
 
-    def _claim_facts(self) -> DataFrame:
-        """The claim fact if it is stored; else just its measures, which need no policy history."""
-        if self.is_stored("fct_claims"):
-            return self.fct_claims
-        return self.claims_enriched.withColumn("accident_month", month_start("loss_date"))
+    def _with_cancellation_date(self, rows: DataFrame) -> DataFrame:
+        changes = self.staged("policy_changes", "policy_id", "change_effective_date", "change_type")
+        return policies.with_cancellation_date(rows, changes)
+
+    def _reported_claims(self, *columns: str) -> DataFrame:
+        headers = self.staged("claims", "policy_id", "reported_date", *columns)
+        hot = self.hot_parents("claims")
+        return claims.reported_claims(headers, self.policy_holders, self.settings.as_of, hot)
 
 
 # What a query runs on: a folder of Parquet feeds under the default settings, or any book.

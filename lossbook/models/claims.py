@@ -14,6 +14,7 @@ from lossbook.operators.skew import HotKeys
 from lossbook.sources.schemas import LOADED_AT
 
 PROCESSED_AT = "processed_at"
+POLICY_DETAILS = ("customer_id", "product_line_code", "effective_date", "expiration_date")
 
 # The column that totals each type of payment.
 PAID_BY_TYPE = {"INDEMNITY": "paid_indemnity", "EXPENSE": "paid_expense", "RECOVERY": "recoveries"}
@@ -42,20 +43,25 @@ def claim_payment_totals(payments: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def reported_claims(
+    claims: DataFrame, policies: DataFrame, as_of: date, hot_policies: HotKeys = None
+) -> DataFrame:
+    """The valid claims, those of known policies reported by the as-of date, with their policy."""
+    reported = claims.where(F.col("reported_date") <= F.lit(as_of))
+    return lookup(reported, policies, ["policy_id"], "inner", hot_policies)
+
+
 def valid_claims(
     claims: DataFrame, policies: DataFrame, as_of: date, hot_policies: HotKeys = None
 ) -> DataFrame:
-    """Claims of known policies reported by the as-of date, with their policy's details and ages.
+    """``reported_claims`` with their policy's ``POLICY_DETAILS`` and their ages.
 
     Status, reserve and close date are the latest known, even if they arrived after that date.
     """
-    terms = policies.select(
-        "policy_id", "customer_id", "product_line_code", "effective_date", "expiration_date"
-    )
-    reported = claims.where(F.col("reported_date") <= F.lit(as_of))
+    terms = policies.select("policy_id", *POLICY_DETAILS)
     loss = F.col("loss_date")
     within_term = (loss >= F.col("effective_date")) & (loss < F.col("expiration_date"))
-    return lookup(reported, terms, ["policy_id"], "inner", hot_policies).withColumns(
+    return reported_claims(claims, terms, as_of, hot_policies).withColumns(
         {
             "is_open": F.col("claim_status") == "OPEN",
             "days_to_report": F.datediff("reported_date", loss),

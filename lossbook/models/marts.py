@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import surrogate_key
-from lossbook.functions.dates import in_months
-from lossbook.functions.money import money, ratio, total
+from lossbook.functions.dates import in_months, month_start
+from lossbook.functions.money import money, or_zero, ratio, total
 from lossbook.operators.grids import Band, band_grid, band_number, month_grid, stack, zero_filled
 
 LINE_MONTH = ("product_line_code", "calendar_month")
@@ -23,33 +23,58 @@ AGING_BUCKETS = (
 )
 
 
+def losses_of_facts(payments: DataFrame, claims: DataFrame) -> DataFrame:
+    """Both loss facts as one: paid by the month of payment, incurred by that of the accident."""
+    line = "product_line_code"
+    paid = payments.select(line, F.col("payment_month").alias("calendar_month"), "payment_amount")
+    incurred = claims.select(line, F.col("accident_month").alias("calendar_month"), "incurred_loss")
+    return stack([paid, incurred.withColumn("is_claim", F.lit(True))])
+
+
+def losses_of_claims(valid: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """Rows with the same totals as ``losses_of_facts``, without building either fact.
+
+    A claim's payments are first folded into one row, of at most one entry per month. So claims
+    and payments are each read once, and they meet one to one however large a claim is.
+    """
+    counted = F.when(F.col("payment_date") <= F.lit(as_of), F.col("payment_amount"))
+    paid = (
+        payments.groupBy("claim_id", month_start("payment_date").alias("month"))
+        .agg(F.sum("payment_amount").alias("amount"), F.sum(counted).alias("counted"))
+        .groupBy("claim_id")
+        .agg(
+            F.collect_list(F.struct("month", "amount")).alias("months"),
+            money(F.sum("counted")).alias("net_paid"),
+        )
+    )
+    incurred = money(or_zero("net_paid") + F.col("case_reserve"))
+    own = F.array(F.struct(month_start("loss_date").alias("month"), incurred.alias("amount")))
+    entries = F.posexplode(F.coalesce(F.concat(own, "months"), own)).alias("place", "entry")
+    is_claim = F.col("place") == 0
+    return (
+        valid.join(paid, "claim_id", "left")
+        .select("product_line_code", entries)
+        .select(
+            "product_line_code",
+            F.col("entry.month").alias("calendar_month"),
+            F.when(~is_claim, F.col("entry.amount")).alias("payment_amount"),
+            F.when(is_claim, F.col("entry.amount")).alias("incurred_loss"),
+            F.when(is_claim, True).alias("is_claim"),
+        )
+    )
+
+
 def loss_ratio_monthly(
-    premium: DataFrame,
-    payments: DataFrame,
-    claims: DataFrame,
-    product_lines: DataFrame,
-    start: date,
-    as_of: date,
+    premium: DataFrame, losses: DataFrame, product_lines: DataFrame, start: date, as_of: date
 ) -> DataFrame:
     """Each line's monthly and trailing twelve-month loss ratio against its pricing target.
 
-    Paid loss belongs to the month of payment, incurred loss to the month of the accident. Every
-    line has every month from ``start`` through ``as_of``; facts outside that grid drop out.
-    The three facts share one aggregation, so only line-month totals are shuffled.
+    Every line has every month from ``start`` through ``as_of``; facts outside that grid drop out.
+    Premium and losses share one aggregation, so only line-month totals are shuffled.
     """
     line = "product_line_code"
-    facts = stack(
-        [
-            premium.select(*LINE_MONTH, "written_premium", "earned_premium"),
-            payments.select(line, F.col("payment_month").alias("calendar_month"), "payment_amount"),
-            claims.select(
-                line,
-                F.col("accident_month").alias("calendar_month"),
-                "incurred_loss",
-                F.lit(True).alias("is_claim"),
-            ),
-        ]
-    ).where(in_months("calendar_month", start, as_of))
+    booked = premium.select(*LINE_MONTH, "written_premium", "earned_premium")
+    facts = stack([booked, losses]).where(in_months("calendar_month", start, as_of))
     totals = facts.groupBy(*LINE_MONTH).agg(
         total("written_premium").alias("written_premium"),
         total("earned_premium").alias("earned_premium"),
@@ -90,17 +115,24 @@ def loss_ratio_monthly(
 
 def claims_aging(claims: DataFrame, product_lines: DataFrame, as_of: date) -> DataFrame:
     """Open claims by product line and age bucket, empty buckets included."""
+    return aging_report(claims.where("is_open"), F.lit(1), product_lines, as_of)
+
+
+def aging_report(
+    inventory: DataFrame, claims: Column, product_lines: DataFrame, as_of: date
+) -> DataFrame:
+    """``claims_aging`` from rows that each total so many open ``claims`` of one line and age."""
     cell = ("product_line_code", "bucket_order")
+    mean_days = money(F.sum(claims * F.col("days_open"))) / F.sum(claims)
     totals = (
-        claims.where("is_open")
-        .withColumn("bucket_order", band_number("days_open", AGING_BUCKETS))
+        inventory.withColumn("bucket_order", band_number("days_open", AGING_BUCKETS))
         .groupBy(*cell)
         .agg(
-            F.count("*").alias("open_claim_count"),
+            F.sum(claims).alias("open_claim_count"),
             total("case_reserve").alias("case_reserve"),
             total("net_paid").alias("net_paid_to_date"),
             total("incurred_loss").alias("incurred_loss"),
-            (money(F.sum("days_open")) / F.count("*")).cast("decimal(10,1)").alias("avg_days_open"),
+            mean_days.cast("decimal(10,1)").alias("avg_days_open"),
             F.max("days_open").alias("max_days_open"),
         )
     )

@@ -11,7 +11,7 @@ from lossbook.operators.grids import stack
 from lossbook.operators.joins import lookup
 from lossbook.operators.scd2 import Scd2
 from lossbook.operators.sequences import forward_fill, row_number, scan, so_far, sticky_flag
-from lossbook.operators.skew import hot_keys
+from lossbook.operators.skew import HotKeys
 
 # What an endorsement can change, and what is fixed at issue.
 TERMS = ("annual_premium", "coverage_limit", "deductible")
@@ -32,7 +32,9 @@ POLICY_HISTORY = Scd2(
 )
 
 
-def policy_versions(policies: DataFrame, changes: DataFrame) -> DataFrame:
+def policy_versions(
+    policies: DataFrame, changes: DataFrame, hot_policies: HotKeys = None
+) -> DataFrame:
     """One row per event of a policy, with the terms it leaves in force.
 
     The events are the issue (BIND) and every change. Terms that a change does not name are
@@ -48,10 +50,11 @@ def policy_versions(policies: DataFrame, changes: DataFrame) -> DataFrame:
             "is_cancelled": sticky_flag(_cancels()),
             **{term: forward_fill(term) for term in TERMS},
         },
-        hot=hot_keys(changes, ["policy_id"]),
+        hot=hot_policies,
     )
     issued = policies.select("policy_id", *FIXED_AT_ISSUE)
-    return lookup(numbered, issued, ["policy_id"], "inner").select(
+    events = numbered.select("event_number", *numbered.drop("event_number").columns)
+    return lookup(events, issued, ["policy_id"], "inner", hot_policies).select(
         surrogate_key("policy_id", day, "event_order").alias("policy_event_sk"),
         "policy_id",
         F.col("event_number").cast("int"),
@@ -107,22 +110,12 @@ def policy_timeline(policies: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_cancellation_date(policies: DataFrame, changes: DataFrame) -> DataFrame:
     """Add each policy's earliest dated cancellation, or null."""
-    # A grouping, because Spark sizes a join as the product of its sides, and the result would
-    # then never count as small enough to broadcast.
-    cancellations = changes.where(F.col("change_type") == "CANCELLATION").select(
-        "policy_id", "change_effective_date"
-    )
-    details = policies.drop("policy_id").columns
-    return (
-        stack([policies.withColumn("is_issued", F.lit(True)), cancellations])
+    cancellations = (
+        changes.where(F.col("change_type") == "CANCELLATION")
         .groupBy("policy_id")
-        .agg(
-            *(F.max(name).alias(name) for name in (*details, "is_issued")),
-            F.min("change_effective_date").alias("cancellation_date"),
-        )
-        .where("is_issued")
-        .drop("is_issued")
+        .agg(F.min("change_effective_date").alias("cancellation_date"))
     )
+    return policies.join(cancellations, "policy_id", "left")
 
 
 def policy_state_as_of(timeline: DataFrame, as_of: date) -> DataFrame:

@@ -18,6 +18,8 @@ from lossbook.operators.sequences import so_far
 from lossbook.operators.skew import HotKeys
 
 INSTALLMENTS_PER_YEAR = 12
+AMOUNTS = ("written_premium", "earned_premium")
+POLICY_MONTH = ("policy_id", "customer_id", "product_line_code", "calendar_month")
 
 _PERIOD = ("coverage_start_date", "coverage_end_date")
 
@@ -58,32 +60,29 @@ def premium_earned_monthly(pieces: DataFrame) -> DataFrame:
     return pieces.drop("customer_id", "cancellation_date")
 
 
-def fct_premium_earned(monthly: DataFrame, policies: DataFrame) -> DataFrame:
-    """Premium per policy and month, with running totals.
+def policy_months(pieces: DataFrame) -> DataFrame:
+    """Pieces summed by policy and month, with whichever of holder and line they carry.
 
-    Pieces are summed before they move, so a policy billed per vehicle reaches its window and
-    its join as one row per month like any other.
+    They are summed before they move, so a policy billed per vehicle goes on as one row per month
+    like any other.
     """
-    amounts = ("written_premium", "earned_premium")
-    months = monthly.groupBy("policy_id", "calendar_month").agg(
-        *(money(F.sum(amount)).alias(amount) for amount in amounts)
-    )
+    carried = (name for name in POLICY_MONTH if name in pieces.columns)
+    return pieces.groupBy(*carried).agg(*(money(F.sum(name)).alias(name) for name in AMOUNTS))
+
+
+def fct_premium_earned(months: DataFrame) -> DataFrame:
+    """Premium per policy and month, with running totals, from one row per ``POLICY_MONTH``."""
     to_date = so_far(Window.partitionBy("policy_id").orderBy(F.asc_nulls_last("calendar_month")))
-    cumulative = {f"cumulative_{amount}": money(F.sum(amount).over(to_date)) for amount in amounts}
-    holders = policies.withColumn("customer_sk", surrogate_key("customer_id"))
-    return (
-        months.withColumns(cumulative)
-        .join(holders, "policy_id")
-        .select(
-            surrogate_key("policy_id", "calendar_month").alias("premium_month_sk"),
-            "policy_id",
-            "customer_id",
-            "customer_sk",
-            "product_line_code",
-            "calendar_month",
-            *amounts,
-            *cumulative,
-        )
+    cumulative = {f"cumulative_{name}": money(F.sum(name).over(to_date)) for name in AMOUNTS}
+    return months.withColumns(cumulative).select(
+        surrogate_key("policy_id", "calendar_month").alias("premium_month_sk"),
+        "policy_id",
+        "customer_id",
+        surrogate_key("customer_id").alias("customer_sk"),
+        "product_line_code",
+        "calendar_month",
+        *AMOUNTS,
+        *cumulative,
     )
 
 

@@ -4,7 +4,7 @@ Nothing is dropped for being wrong. Orphans, unknown codes and unreadable dates
 stay, so that the data tests can report them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,9 +128,13 @@ def latest_versions(feed: str, cleaned: DataFrame) -> DataFrame:
     return latest_per_key(cleaned, [id_column(feed)], [LOADED_AT])
 
 
-def stage(feed: str, raw: DataFrame) -> DataFrame:
-    """The staged form of a feed that may send a record more than once."""
-    return latest_versions(feed, clean(feed, raw))
+def stage(feed: str, raw: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
+    """The staged form of a feed that may send a record more than once.
+
+    Args:
+        wanted: The columns to stage besides the id; by default all. Fewer cost less.
+    """
+    return latest_per_key(clean(feed, raw), [id_column(feed)], [LOADED_AT], wanted)
 
 
 def _each(convert: Callable[[str], Column], *names: str) -> list[Column]:

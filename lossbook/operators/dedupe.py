@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Sequence[str] | None = None
+) -> DataFrame:
     """Keep each key's greatest row by ``order``, on a table or on a stream.
 
     Ties go to the greatest of the remaining columns, from left to right with null lowest, so
@@ -15,12 +17,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     As an aggregate it is reduced inside every input partition before the shuffle, however
     often one key is repeated. Grouping by the key's hash first gives the sort a prefix that
     discriminates; ids usually share their leading characters.
+
+    Args:
+        wanted: The columns to return besides the keys; by default all. Those to the right of the
+            last one wanted cannot change the result, so they are neither read nor shuffled.
     """
+    if wanted is not None and not wanted:
+        return rows.select(*keys).distinct()
+    returned = rows.columns if wanted is None else [*keys, *wanted]
     others = [name for name in rows.columns if name not in {*keys, *order}]
+    while others and others[-1] not in returned:
+        others.pop()
     winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         F.max(F.struct(*order, *others)).alias("_winner")
     )
     # Joins add a not-null filter on their key. Were it pushed below the aggregate, readers in
     # one plan would differ and each repeat the shuffle; reading the keys this way prevents that.
     kept = (F.when(F.isnotnull("_winner"), F.col(key)).alias(key) for key in keys)
-    return winners.select(*kept, "_winner.*").select(*rows.columns)
+    return winners.select(*kept, "_winner.*").select(*returned)

@@ -1,11 +1,12 @@
 """Dense report grids. Facts are aggregated first and laid onto the grid afterwards."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName, as_column
@@ -55,3 +56,9 @@ def zero_filled(
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, records: Iterable[Mapping], fields: str) -> DataFrame:
+    """A small table from the application's own values, with no Python on the executors."""
+    listed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

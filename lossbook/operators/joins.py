@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.operators.skew import IS_HOT, HotKeys, flag_hot
+from lossbook.operators.skew import IS_HOT, HotKeys, hot_keys
 from lossbook.storage import estimated_bytes
 
 _ROUTE = "_route"
@@ -79,7 +79,12 @@ def point_in_time_join(
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, start: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    hot: HotKeys = None,
 ) -> DataFrame:
     """Add to each fact its key's last version starting on or before the date ``at``, or nulls.
 
@@ -101,7 +106,7 @@ def as_of_join(
         .where("_asked")
         .select(*keys, at, "_version.*")
     )
-    return lookup(facts, answers, [*keys, at]).select(*facts.columns, *values)
+    return lookup(facts, answers, [*keys, at], hot=hot).select(*facts.columns, *values)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -110,6 +115,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def hot_unless_small(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """``hot_keys`` of stored rows, without running a job if one task could take them all."""
+    return None if fits_broadcast(rows) else hot_keys(rows, keys)
+
+
 def _routed(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
@@ -124,8 +134,6 @@ def _routed(
     if hot is None:
         return routed(facts), routed(dimension)
     salts = F.when(F.col(IS_HOT), _SALTS).otherwise(1)
-    salted = routed(flag_hot(facts, keys, hot), F.pmod(F.xxhash64(facts.columns[0]), salts))
-    copies = flag_hot(dimension, keys, hot).withColumn(
-        _ROUTE, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    salted = routed(hot.flag(facts), F.pmod(F.xxhash64(facts.columns[0]), salts))
+    copies = hot.flag(dimension).withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop(IS_HOT), routed(copies, F.col(_ROUTE)).drop(IS_HOT)

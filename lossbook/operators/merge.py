@@ -1,7 +1,7 @@
 """Incremental loading: picking the next batch, and merging it into what is stored."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,13 @@ REMOVED = "_removed"
 
 
 def lookback_batch(
-    source: DataFrame, target: DataFrame | None, loaded_at: str, days: int
+    source: DataFrame, latest: datetime | None, loaded_at: str, days: int
 ) -> DataFrame:
-    """Source rows loaded strictly after the target's latest load time less ``days``.
+    """Source rows loaded strictly after the target's ``latest`` load time less ``days``.
 
-    An absent or empty target takes every row. The cutoff is read first and enters the plan as
-    a literal, so the scan of the source skips the files before it.
+    A target without one takes every row. The cutoff enters the plan as a literal, so the scan of
+    the source skips the files before it.
     """
-    latest = None if target is None else target.agg(F.max(loaded_at)).first()[0]
     if latest is None:
         return source
     return source.where(F.col(loaded_at) > local_time(latest - timedelta(days=days)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName, as_column, is_true
-from lossbook.operators.skew import IS_HOT, HotKeys, flag_hot, hot_keys
+from lossbook.operators.skew import IS_HOT, HotKeys, hot_keys
 from lossbook.storage import checkpoint
 
 _SLICE = "_slice"
@@ -106,13 +106,13 @@ def scan(
     """
     if not keys:
         return _scan_in_ranges(rows, keys, order, folds)
-    if isinstance(hot, str):
+    if hot == "sample":
         hot = hot_keys(rows, keys)
     whole_key = Window.partitionBy(*keys).orderBy(*order)
     running = {name: fold.local(whole_key) for name, fold in folds.items()}
     if hot is None:
         return rows.withColumns(running)
-    flagged = checkpoint(flag_hot(rows, keys, hot))
+    flagged = checkpoint(hot.flag(rows))
     ordinary = flagged.where(~F.col(IS_HOT)).withColumns(running)
     in_ranges = _scan_in_ranges(flagged.where(IS_HOT), keys, order, folds)
     return ordinary.unionByName(in_ranges).drop(IS_HOT)

@@ -1,8 +1,9 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.storage import checkpoint, estimated_bytes
@@ -18,9 +19,29 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 # About four million stored hashes. More than that are joined by a shuffle instead.
 _BROADCAST_BYTES = 32 << 20
 
-# A stored table of key hashes, or None if no key is hot. It only decides how work is shared
-# out; no result depends on it.
-HotKeys = DataFrame | None
+
+@dataclass(frozen=True)
+class KeySet:
+    """Any number of values of some key columns, as a stored table of their hashes."""
+
+    keys: tuple[str, ...]
+    hashes: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeySet":
+        return cls(tuple(keys), checkpoint(rows.select(_hash(keys)).distinct()))
+
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add the boolean column ``IS_HOT``: whether the row's key is in the set."""
+        flags = self.hashes.withColumn(IS_HOT, F.lit(True))
+        if estimated_bytes(self.hashes) <= _BROADCAST_BYTES:
+            flags = F.broadcast(flags)
+        flagged = rows.select("*", _hash(self.keys)).join(flags, _KEY_HASH, "left")
+        return flagged.withColumn(IS_HOT, F.isnotnull(IS_HOT)).drop(_KEY_HASH)
+
+
+# None if no key is hot. Hot keys only decide how work is shared out; no result depends on them.
+HotKeys = KeySet | None
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -33,18 +54,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def heavy_groups(groups: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
     """The hot keys of a table whose rows are already counted, in column ``size``. Runs a job."""
     heavy = groups.where(F.col(size) > _row_limit(groups))
-    if heavy.isEmpty():
-        return None
-    return checkpoint(heavy.select(F.xxhash64(*keys).alias(_KEY_HASH)).distinct())
-
-
-def flag_hot(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the boolean column ``IS_HOT``."""
-    flags = hot.withColumn(IS_HOT, F.lit(True))
-    if estimated_bytes(hot) <= _BROADCAST_BYTES:
-        flags = F.broadcast(flags)
-    flagged = rows.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(flags, _KEY_HASH, "left")
-    return flagged.withColumn(IS_HOT, F.isnotnull(IS_HOT)).drop(_KEY_HASH)
+    return None if heavy.isEmpty() else KeySet.of(heavy, keys)
+
+
+def _hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias(_KEY_HASH)
 
 
 def _row_limit(rows: DataFrame) -> int:

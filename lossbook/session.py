@@ -1,7 +1,7 @@
 """The Spark session of the command line, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Container, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 # These only affect speed. Results are the same on any session.
 RECOMMENDED_CONF = {
@@ -35,13 +35,28 @@ def create_session(conf: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    after: Callable[[Item], Container[Item]] = lambda item: (),
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so small jobs fill idle cores.
 
     The jobs inherit the caller's job group and tags. The first failure is raised once all
     of them have ended.
+
+    Args:
+        after: The earlier items that must have succeeded before an item starts.
     """
+
+    def run(item: Item, awaited: list[Future]) -> Result:
+        for job in awaited:
+            job.result()
+        return action(item)
+
+    jobs: list[tuple[Item, Future]] = []
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [job.result() for job in jobs]
+        for item in items:
+            awaited = [job for earlier, job in jobs if earlier in after(item)]
+            jobs.append((item, pool.submit(inheritable_thread_target(spark)(run), item, awaited)))
+    return [job.result() for _, job in jobs]

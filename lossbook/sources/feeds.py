@@ -1,6 +1,6 @@
 """The seven raw feeds, wherever they have landed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime, time, timedelta
 from functools import cache
 
@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.dates import local_time
 from lossbook.sources.csv_files import read_csv
-from lossbook.sources.schemas import FEED_COLUMNS, LOADED_AT, VERSIONED_FEEDS, feed_schema
-from lossbook.storage import estimated_bytes
-
-# A lone Parquet file of this size is usually one row group, which only one task can read,
-# yet holds enough rows for cleaning them to be worth sharing out.
-_SPREAD_BYTES = range(2 << 20, 32 << 20)
-_MAX_SPREAD_TASKS = 64
+from lossbook.sources.schemas import LOADED_AT, SOURCE_COLUMNS, VERSIONED_FEEDS, feed_schema
 
 
 class Feeds:
@@ -29,26 +23,28 @@ class Feeds:
         return self._read(feed)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, spread: bool = True) -> "Feeds":
-        """Feeds stored as the files or folders ``<folder>/<feed>.parquet``.
-
-        Args:
-            spread: Whether a feed that is one mid-sized file is shared out over many tasks.
-                That pays off for jobs that clean every row, but not for a plain count.
-        """
+    def from_parquet(cls, spark: SparkSession, folder: str) -> "Feeds":
+        """Feeds stored as the files or folders ``<folder>/<feed>.parquet``."""
 
         def read(feed: str) -> DataFrame:
-            rows = spark.read.schema(feed_schema(feed)).parquet(f"{folder}/{feed}.parquet")
-            return _spread(rows) if spread else rows
+            return spark.read.schema(feed_schema(feed)).parquet(f"{folder}/{feed}.parquet")
 
         return cls(spark, read)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, multiline: bool = True) -> "Feeds":
-        """Feeds landed as the files or folders ``<folder>/<feed>.csv``."""
+    def from_csv(
+        cls, spark: SparkSession, folder: str, multiline: Collection[str] | None = None
+    ) -> "Feeds":
+        """Feeds landed as the files or folders ``<folder>/<feed>.csv``.
+
+        Args:
+            multiline: The feeds whose values may hold line breaks. By default each feed is
+                searched for them; see ``read_csv``.
+        """
 
         def read(feed: str) -> DataFrame:
-            return read_csv(spark, f"{folder}/{feed}.csv", feed_schema(feed), multiline)
+            has_breaks = None if multiline is None else feed in multiline
+            return read_csv(spark, f"{folder}/{feed}.csv", feed_schema(feed), has_breaks)
 
         return cls(spark, read)
 
@@ -57,7 +53,7 @@ class Feeds:
         """Feeds kept as the catalog tables ``<database>.<feed>``."""
 
         def read(feed: str) -> DataFrame:
-            declared = (F.col(name).cast(kind) for name, kind in FEED_COLUMNS[feed].items())
+            declared = (F.col(name).cast(kind) for name, kind in SOURCE_COLUMNS[feed].items())
             return spark.table(f"{database}.{feed}").select(*declared)
 
         return cls(spark, read)
@@ -75,10 +71,3 @@ class Feeds:
             return rows.where(F.col(LOADED_AT) < midnight) if feed in VERSIONED_FEEDS else rows
 
         return Feeds(self.spark, read)
-
-
-def _spread(scan: DataFrame) -> DataFrame:
-    if estimated_bytes(scan) not in _SPREAD_BYTES or len(scan.inputFiles()) > 1:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(min(cores, _MAX_SPREAD_TASKS), "_metadata.row_index")

@@ -94,10 +94,22 @@ PARENT_FEEDS = {
 # Delivered text files as a table, one row per line.
 FILE_LINES_SCHEMA = "file_name string, line_number bigint, line_text string"
 
+# The fraud unit's findings, one row per investigation. They are read from beside the feeds, but
+# only the fraud model needs them.
+INVESTIGATIONS = "claim_investigations"
+SOURCE_COLUMNS = FEED_COLUMNS | {
+    INVESTIGATIONS: {
+        "investigation_id": "bigint",
+        "claim_id": "string",
+        "decided_date": "date",
+        "outcome": "string",
+    }
+}
+
 
 def feed_schema(feed: str) -> str:
     """The feed's schema as DDL."""
-    return ", ".join(f"{name} {kind}" for name, kind in FEED_COLUMNS[feed].items())
+    return ", ".join(f"{name} {kind}" for name, kind in SOURCE_COLUMNS[feed].items())
 
 
 def id_column(feed: str) -> str:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +12,19 @@ from lossbook.operators.joins import as_of_join, lookup, point_in_time_join
 from lossbook.operators.merge import lookback_batch, merge_upsert, with_removals
 from lossbook.operators.proration import prorate_by_month
 from lossbook.operators.scd2 import Scd2
-from lossbook.operators.skew import HOT_KEY_ROWS, hot_keys
+from lossbook.operators.skew import HOT_KEY_ROWS, IS_HOT, hot_keys
 from lossbook.storage import checkpoint
 from tests.support import assert_same_rows, frame, session_conf, texts
 
 
 class TestLatestPerKey:
+    @pytest.mark.parametrize("wanted", [[], ["t"], ["x"], ["y"], ["z", "x"]])
+    def test_fewer_columns_come_from_the_same_row(self, spark, wanted):
+        rows = [("a", 2, 1, 9, 9), ("a", 2, 2, 1, 9), ("a", 2, 2, 2, 1), ("a", 1, 9, 9, 9)]
+        versions = frame(spark, "k string, t int, x int, y int, z int", rows)
+        whole = latest_per_key(versions, ["k"], ["t"])
+        assert texts(latest_per_key(versions, ["k"], ["t"], wanted)) == texts(whole, "k", *wanted)
+
     @pytest.mark.parametrize("partitions", [1, 5])
     def test_latest_row_wins_whole_and_ties_go_to_the_greatest(self, spark, partitions):
         rows = [("a", 1, "z", 9), ("a", 2, None, 9), ("a", 2, "b", None), ("a", 2, "B", 5)]
@@ -117,7 +124,15 @@ class TestScan:
 
     def test_only_keys_above_the_limit_are_hot(self, spark, rows):
         with session_conf(spark, {HOT_KEY_ROWS: 80}):
-            assert len(hot_keys(frame(spark, "k string, t int, x int", rows), ["k"])) == 2
+            assert hot_keys(frame(spark, "k string, t int, x int", rows), ["k"]).hashes.count() == 2
+
+    def test_thousands_of_hot_keys_are_all_found_and_scanned(self, spark):
+        table = spark.range(7503).selectExpr("if(id < 7500, id % 2500, id) k", "id t")
+        with session_conf(spark, {HOT_KEY_ROWS: 2}):
+            hot = hot_keys(table, ["k"])
+        assert hot.flag(table).where(IS_HOT).count() == 7500
+        numbered = sequences.scan(table, ["k"], ["t"], {"n": sequences.row_number()}, hot)
+        assert numbered.where("n = if(t < 7500, t div 2500 + 1, 1)").count() == 7503
 
 
 class TestProration:
@@ -158,9 +173,8 @@ class TestMerge:
     def test_lookback_is_strict_and_an_empty_target_takes_everything(self, spark):
         times = [("2025-03-07 12:00:00",), ("2025-03-07 12:00:00.000001",)]
         source = frame(spark, "t timestamp_ntz", times)
-        target = frame(spark, "t timestamp_ntz", [("2025-03-10 12:00:00",)])
-        assert texts(lookback_batch(source, target, "t", 3)) == times[1:]
-        assert texts(lookback_batch(source, target.limit(0), "t", 3)) == times
+        assert texts(lookback_batch(source, datetime(2025, 3, 10, 12), "t", 3)) == times[1:]
+        assert texts(lookback_batch(source, None, "t", 3)) == times
 
 
 class TestScd2:

@@ -1,20 +1,25 @@
 """The plans keep the shapes that let them scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from lossbook import Book
+from lossbook import Book, Warehouse
+from lossbook.analytics import outliers
 from lossbook.analytics import queries as analytics
 from lossbook.models import queries as models
+from lossbook.models.lineage import TABLE_INPUTS
 from lossbook.operators.joins import lookup
 from lossbook.operators.merge import lookback_batch
 from lossbook.operators.skew import HOT_KEY_ROWS
 from lossbook.plans import queries as plans
-from lossbook.plans.build import TABLE_INPUTS
+from lossbook.quality import checks
 from lossbook.quality import queries as quality
-from tests.support import assert_matches_spec, session_conf
+from lossbook.storage import checkpoint
+from tests.records import endorsement, policy
+from tests.support import assert_matches_spec, feeds_of, session_conf, texts
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -30,6 +35,13 @@ def plan_of(capsys):
     return explain
 
 
+def largest_task_share(rows) -> float:
+    """Of the commonest policy's rows, the share that the busiest task holds."""
+    placed = rows.select("policy_id", F.spark_partition_id().alias("task")).toPandas()
+    master = placed[placed.policy_id == placed.policy_id.mode()[0]]
+    return master.task.value_counts(normalize=True).max()
+
+
 @pytest.mark.parametrize("model", TABLE_INPUTS)
 def test_model_is_fully_distributed(spark, tiny_dir, plan_of, model):
     with session_conf(spark, NOTHING_IS_SMALL):
@@ -45,7 +57,7 @@ def test_history_and_dimension_reuse_the_timeline_shuffle(spark, tiny_dir, plan_
 
 def test_lookback_reaches_the_scan(spark, large_dir, plan_of):
     premiums = Book.open(spark, large_dir).feeds["premiums"]
-    plan = plan_of(lookback_batch(premiums, premiums, "_loaded_at", 3))
+    plan = plan_of(lookback_batch(premiums, datetime(2026, 1, 1), "_loaded_at", 3))
     assert re.search(r"PushedFilters: .*GreaterThan\(_loaded_at", plan)
 
 
@@ -54,12 +66,71 @@ def test_lookup_broadcasts_the_dimension_even_if_the_facts_look_smaller(spark, p
     assert "BroadcastHashJoin Inner BuildRight" in plan_of(joined)
 
 
-def test_the_master_policy_is_spread_even_without_adaptive_execution(spark, small_dir):
-    with session_conf(spark, NOTHING_IS_SMALL | {HOT_KEY_ROWS: 1000, ADAPTIVE: False}):
-        billed = Book.open(spark, small_dir).billed_installments
-        placed = billed.select("policy_id", F.spark_partition_id().alias("task")).toPandas()
-    master = placed[placed.policy_id == placed.policy_id.mode()[0]]
-    assert master.task.value_counts(normalize=True).max() < 0.2
+@pytest.mark.parametrize(
+    ("rows_of", "limit"),
+    [
+        (lambda book: book.billed_installments, 1000),
+        (lambda book: book.valid_claims, 100),
+        (outliers.signals_of_book, 100),
+    ],
+    ids=["installments", "claims", "claims by customer"],
+)
+def test_the_master_policy_is_spread_without_adaptive_execution(spark, small_dir, rows_of, limit):
+    with session_conf(spark, NOTHING_IS_SMALL | {HOT_KEY_ROWS: limit, ADAPTIVE: False}):
+        assert largest_task_share(rows_of(Book.open(spark, small_dir))) < 0.2
+
+
+def test_the_events_of_a_hot_policy_are_spread_in_their_join(spark):
+    changes = [endorsement(f"E{number}", "2025-02-01") for number in range(800)]
+    with session_conf(spark, NOTHING_IS_SMALL | {HOT_KEY_ROWS: 100, ADAPTIVE: False}):
+        book = Book(feeds_of(spark, policies=[policy()], policy_changes=changes))
+        assert largest_task_share(book.policy_versions) < 0.2
+
+
+def test_a_reader_of_ids_scans_only_the_id(spark, tiny_dir, plan_of):
+    plan = plan_of(Book.open(spark, tiny_dir).staged("policies"))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<policy_id:string>"]
+
+
+def test_the_payment_fact_reads_no_free_text_or_policy_terms(spark, tiny_dir, plan_of):
+    plan = plan_of(Book.open(spark, tiny_dir).fct_claim_payments)
+    assert not re.search("cause_of_loss|case_reserve|annual_premium", plan)
+
+
+@pytest.mark.parametrize("model", ["fct_premium_earned", "loss_ratio_monthly"])
+def test_model_scans_each_feed_once(spark, tiny_dir, plan_of, model):
+    scans = re.findall("ReadSchema: struct<(\\w+)", plan_of(Book.open(spark, tiny_dir)[model]))
+    assert "policy_id" in scans
+    assert len(scans) == len(set(scans))
+
+
+def test_data_tests_explode_no_row_and_shuffle_a_parent_key_once(spark, plan_of, monkeypatch):
+    tables = {name: checkpoint(spark.range(9).toDF(name)) for name in ("parent", "son", "daughter")}
+    suite = [checks.Unique("parent", "parent")]
+    suite += [checks.Relationship(name, name, "parent", "parent") for name in ("son", "daughter")]
+    suite += [checks.NotNull("son", "son"), checks.NonNegative("son", "son")]
+    jobs, collect = [], type(tables["son"]).collect
+    monkeypatch.setattr(type(tables["son"]), "collect", lambda df: jobs.append(df) or collect(df))
+    assert not any(checks.count_violations(suite, tables).values())
+    plan = "".join(map(plan_of, jobs))
+    assert "Generate" not in plan
+    assert plan.count("hashpartitioning") == plan.count("ReadSchema: struct<parent") == 1
+
+
+def test_a_merge_neither_shuffles_nor_rewrites_untouched_months(spark, plan_of):
+    table = Warehouse(spark, partition_by={"fact": "month"})["fact"]
+    base = table.replace(spark.range(2400).selectExpr("id", "int(id % 24) month", "0 amount"))
+    moved = spark.range(5, 6).selectExpr("id", "23 month", "7 amount")
+    merged = table.merge(moved, ["id"])
+    assert set(base.inputFiles()) < set(merged.inputFiles())
+    assert texts(merged.where("id = 5 or amount > 0")) == [("5", "23", "7")]
+    assert merged.count() == 2400
+
+    with session_conf(spark, NOTHING_IS_SMALL | {ADAPTIVE: False}):
+        tree, _, details = plan_of(table.read()).partition("\n\n")
+    untouched, touched, *_ = re.findall("PartitionFilters: (.*)", details)
+    assert tree.index("Scan") < tree.index("Join")
+    assert "NOT" in untouched and "NOT" not in touched and "5" in touched
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
@@ -90,6 +161,10 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
         analytics.claim_reserve_history,
         analytics.renewal_chains,
         analytics.customer_profitability,
+        analytics.catastrophe_events,
+        analytics.loss_triangle,
+        quality.coverage_verification,
+        quality.excluded_records,
         quality.duplicate_payments,
         plans.payments_incremental_load,
     ],
