@@ -1,5 +1,9 @@
 """CSV in and out: UTF-8 with a header, quotes doubled, and no value trimmed or altered."""
 
+import csv
+import io
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,20 +17,35 @@ _DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, multiline: bool | None = None
 ) -> DataFrame:
     """Read files under a declared schema. Empty fields are null.
 
     A wrong header, or a value that does not fit its type, fails the job that reads it.
 
     Args:
-        multiline: Whether quoted values may hold line breaks. Such files are read one per task;
-            turn it off for feeds without them, and large files are split between tasks.
+        multiline: Whether quoted values may hold line breaks. Such files are read one per task,
+            and all others are split between tasks. By default a parallel scan finds out: a value
+            with a line break leaves a line with an odd number of quotes.
     """
+    if multiline is None:
+        is_open_ended = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multiline = not spark.read.text(path).where(is_open_ended).isEmpty()
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of any layout, with every column as text under the name in the header."""
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True)
+
+
+def header_line(columns: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(columns)
+    return line.getvalue()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_csv`` reads back unchanged."""
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -9,14 +9,26 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.operators.merge import combine_batches, merge_upsert
-from lossbook.sources.csv_files import as_report_text, read_csv, write_csv
+from lossbook.operators.grids import stack
+from lossbook.operators.joins import matching
+from lossbook.operators.merge import REMOVED, combine_batches, merge_upsert
+from lossbook.sources.extracts import Extract
+from lossbook.sources.schemas import LOADED_AT
 from lossbook.storage import ScratchFolder, SharedPath, estimated_bytes
 
+# The facts are partitioned by month, so reports and merges over some months skip the others.
+FACT_MONTHS = {
+    "fct_premium_earned": "calendar_month",
+    "fct_claims": "accident_month",
+    "fct_claim_payments": "payment_month",
+}
+
 # Readers apply each merged batch with a join, so this many are folded into one. The whole
 # table is rewritten only once they come to this share of its size.
 MAX_PENDING_BATCHES = 8
@@ -41,44 +53,85 @@ class Table:
         return self._latest_version() > 0
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the result."""
+        """The table as it is now. Later writes do not change the result.
+
+        Partitions in which no merged batch replaces a row are a plain scan, with no join.
+        """
         version = self._current()
-        base, *batches = (self._scan(part) for part in version["parts"])
-        return merge_upsert(base, batches, version["keys"]) if batches else base
+        (first, *later), keys = version["parts"], version["keys"]
+        base, batches = self._scan(first), [self._scan(part) for part in later]
+        if not later:
+            return base
+        if not first.get("partition_by"):
+            return merge_upsert(base, batches, keys)
+        values = {value for part in later for value in part["replaces_in"]}
+        partition = F.col(first["partition_by"]).cast("string")
+        is_touched = F.when(partition.isNull(), None in values).otherwise(
+            partition.isin(sorted(values - {None}))
+        )
+        return stack([base.where(~is_touched), merge_upsert(base.where(is_touched), batches, keys)])
 
     def read_or_none(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
-        part = self._write(rows)
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``wanted``, whose columns are among the merge keys.
+
+        Each stored part is narrowed before the batches are applied, so the joins follow the size
+        of the answer and not that of the table.
+        """
+        version = self._current()
+        base, *batches = (matching(self._scan(p), wanted, wanted.columns) for p in version["parts"])
+        return merge_upsert(base, batches, version["keys"])
+
+    def latest_load(self) -> datetime | None:
+        """The greatest load time of any row: as it was noted with the writes, or else by a scan."""
+        parts = self._current()["parts"]
+        if not all("latest_load" in part for part in parts):
+            return self.read().agg(F.max(LOADED_AT)).first()[0]
+        noted = filter(None, (part["latest_load"] for part in parts))
+        return max(map(datetime.fromisoformat, noted), default=None)
+
+    def replace(self, rows: DataFrame, note_load: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return it as stored.
+
+        Args:
+            note_load: Keep the rows' latest load time with the version, for ``latest_load``.
+        """
+        part = self._write(rows, self._partition_by, note_load)
         self._commit([part], keys=[])
         return self._scan(part)
 
-    def merge(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def merge(self, batch: DataFrame, keys: Sequence[str], note_load: bool = False) -> DataFrame:
         """Replace the rows of the batch's keys and add the rest, as ``merge_upsert`` does.
 
-        Only the batch is written, and merging it again changes nothing. Returns the table.
+        Only the batch is written, and merging it again changes nothing. An empty batch makes no
+        new version. Returns the table.
         """
         if not self.exists():
-            return self.replace(merge_upsert(batch, [], keys))
+            return self.replace(merge_upsert(batch, [], keys), note_load)
         version = self._current()
         if version["keys"] not in ([], list(keys)):
             self.compact()
         elif len(version["parts"]) > MAX_PENDING_BATCHES:
             self._fold(version["parts"], keys)
-        self._commit([*self._current()["parts"], self._write(batch)], keys)
+        parts, added = self._current()["parts"], self._write(batch, None, note_load)
+        known = {REMOVED, *(field["name"] for part in parts for field in part["schema"]["fields"])}
+        if not known.issuperset(batch.columns) or not self._scan(added).isEmpty():
+            added["replaces_in"] = self._partitions_holding(parts[0], self._scan(added), keys)
+            self._commit([*parts, added], keys)
         return self.read()
 
     def compact(self) -> None:
         """Rewrite the table with its merged batches applied, if it has any."""
-        if len(self._current()["parts"]) > 1:
-            self.replace(self.read())
+        first, *later = self._current()["parts"]
+        if later:
+            self.replace(self.read(), "latest_load" in first)
 
     def folder(self) -> str:
         """Path of one folder that holds the whole table, for other tools. Compacts it first."""
         self.compact()
-        return f"{self.location.uri}/{self._current()['parts'][0]['folder']}"
+        return self._path(self._current()["parts"][0])
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned writes, for the owner's retention job to clear."""
@@ -90,31 +143,51 @@ class Table:
         if sum(map(estimated_bytes, batches)) > MAX_PENDING_SHARE * estimated_bytes(base):
             self.compact()
         else:
-            self._commit([parts[0], self._write(combine_batches(batches, keys))], keys)
-
-    def _write(self, rows: DataFrame) -> dict:
+            folded = self._write(combine_batches(batches, keys))
+            folded["replaces_in"] = list({v for p in parts[1:] for v in p.get("replaces_in", ())})
+            if all("latest_load" in part for part in parts[1:]):
+                folded["latest_load"] = max(part["latest_load"] for part in parts[1:])
+            self._commit([parts[0], folded], keys)
+
+    def _partitions_holding(self, part: dict, batch: DataFrame, keys: Sequence[str]) -> list:
+        """The values, as text, of a part's partitions that have any of the batch's keys."""
+        if not part.get("partition_by"):
+            return []
+        value = F.col(part["partition_by"]).cast("string").alias("_partition")
+        found = matching(self._scan(part).select(*keys, value), batch, keys)
+        return [row["_partition"] for row in found.select("_partition").distinct().collect()]
+
+    def _write(
+        self, rows: DataFrame, partition_by: str | None = None, note_load: bool = False
+    ) -> dict:
         version = self._latest_version() + 1
-        folder = f"{version:08}-{uuid.uuid4().hex[:8]}"
-        self._save(rows, f"{self.location.uri}/{folder}")
-        return {"version": version, "folder": folder, "schema": rows.schema.jsonValue()}
-
-    def _scan(self, part: dict) -> DataFrame:
-        path = f"{self.location.uri}/{part['folder']}"
-        return self._load(path, StructType.fromJson(part["schema"]))
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        if self._partition_by is None:
-            rows.write.parquet(path)
+        part = {
+            "version": version,
+            "folder": f"{version:08}-{uuid.uuid4().hex[:8]}",
+            "schema": rows.schema.jsonValue(),
+            "partition_by": partition_by,
+        }
+        if partition_by is None:
+            rows.write.parquet(self._path(part))
         else:
             # Rebalancing gives each partition few, full files, and still splits a large one.
-            gathered = rows.hint("rebalance", self._partition_by)
-            gathered.write.partitionBy(self._partition_by).parquet(path)
+            gathered = rows.hint("rebalance", partition_by)
+            gathered.write.partitionBy(partition_by).parquet(self._path(part))
+        # A removal may take away the latest row, which only a scan can tell.
+        if note_load and REMOVED not in rows.columns:
+            latest = self._scan(part).agg(F.max(LOADED_AT)).first()[0]
+            part["latest_load"] = latest.isoformat() if latest else ""
+        return part
 
-    def _load(self, path: str, schema: StructType) -> DataFrame:
-        rows = self.location.spark.read.schema(schema).parquet(path)
+    def _scan(self, part: dict) -> DataFrame:
+        schema = StructType.fromJson(part["schema"])
+        rows = self.location.spark.read.schema(schema).parquet(self._path(part))
         # A partition column is read last, wherever it was written.
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
+    def _path(self, part: dict) -> str:
+        return f"{self.location.uri}/{part['folder']}"
+
     def _commit(self, parts: list[dict], keys: Sequence[str]) -> None:
         # The number was chosen before the write, so a second writer in between is an error.
         listing = json.dumps({"keys": list(keys), "parts": parts})
@@ -141,16 +214,6 @@ class Table:
         return self.location / f"{_VERSIONS}/{version:08}.json"
 
 
-class Extract(Table):
-    """A table delivered as CSV files with a header."""
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        write_csv(as_report_text(rows), path)
-
-    def _load(self, path: str, schema: StructType) -> DataFrame:
-        return read_csv(self.location.spark, path, schema)
-
-
 class Warehouse:
     """A folder of tables.
 
@@ -163,10 +226,10 @@ class Warehouse:
         self,
         spark: SparkSession,
         location: str | None = None,
-        partition_by: Mapping[str, str] | None = None,
+        partition_by: Mapping[str, str] = FACT_MONTHS,
     ) -> None:
         self.spark = spark
-        self._partition_by = partition_by or {}
+        self._partition_by = partition_by
         self.location = SharedPath(spark, location) if location else ScratchFolder(spark)
 
     def __getitem__(self, name: str) -> Table:

@@ -55,12 +55,23 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
+    def publish_as(self, target: "SharedPath") -> None:
+        """Make this finished file the content of ``target``, on the same file system."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(self._files, self._path, target._path, options)
+
 
 class ScratchFolder(SharedPath):
-    """A new, uniquely named folder under ``spark.checkpoint.dir`` that ends with the session."""
+    """A new, uniquely named folder that ends with the session.
+
+    It lies under ``spark.checkpoint.dir``, or else hidden from readers ``within`` another folder.
+    """
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, f"{_checkpoint_root(spark)}/lossbook-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, within: SharedPath | None = None) -> None:
+        stem = f"{within.uri}/.draft" if within else f"{_checkpoint_root(spark)}/lossbook"
+        super().__init__(spark, f"{stem}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
@@ -90,9 +101,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[ScratchFolder]:
+def scratch_space(spark: SparkSession, within: SharedPath | None = None) -> Iterator[ScratchFolder]:
     """A scratch folder for tables that are not needed after the ``with`` block."""
-    folder = ScratchFolder(spark)
+    folder = ScratchFolder(spark, within)
     try:
         yield folder
     finally:

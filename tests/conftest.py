@@ -12,7 +12,7 @@ QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any dependence on the session's clock.
     session = create_session(
         {
@@ -20,6 +20,7 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "America/New_York",
         }
     )
