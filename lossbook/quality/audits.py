@@ -1,5 +1,6 @@
 """Reconciliations that account for every record and dollar between the feeds and the marts."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from lossbook.models.marts import AGING_BUCKETS
 from lossbook.operators.grids import band_number, stack
 from lossbook.operators.joins import as_of_join, lookup
 from lossbook.operators.sequences import previous_row, scan
+from lossbook.operators.skew import HotKeys
 
 
 def excluded_records(
@@ -21,6 +23,7 @@ def excluded_records(
     claims: DataFrame,
     payments: DataFrame,
     as_of: date,
+    hot_parents: Callable[[str], HotKeys] = lambda feed: None,
 ) -> DataFrame:
     """Every staged record that does not reach the facts, with the reason and its amount."""
 
@@ -35,18 +38,20 @@ def excluded_records(
 
     known = policies.select("policy_id", F.lit(True).alias("has_policy"))
 
-    def orphans(rows: DataFrame) -> DataFrame:
-        unmatched = lookup(rows, known, ["policy_id"], "left_anti")
-        return unmatched.withColumn("reason", F.lit("NO_POLICY"))
+    def orphans(rows: DataFrame, feed: str, record: str, amount: str) -> DataFrame:
+        unmatched = lookup(rows, known, ["policy_id"], "left_anti", hot_parents(feed))
+        explained = unmatched.withColumn("reason", F.lit("NO_POLICY"))
+        return listed(explained, feed, record, "policy_id", amount)
 
-    judged_claims = lookup(claims, known, ["policy_id"]).withColumn(
+    judged_claims = lookup(claims, known, ["policy_id"], hot=hot_parents("claims")).withColumn(
         "reason",
         F.when(F.isnull("has_policy"), "NO_POLICY")
         .when(F.isnull("reported_date"), "NO_REPORT_DATE")
         .when(F.col("reported_date") > F.lit(as_of), "NOT_YET_REPORTED"),
     )
     parents = judged_claims.select("claim_id", F.isnotnull("reason").alias("claim_excluded"))
-    judged_payments = lookup(payments, parents, ["claim_id"]).withColumn(
+    hot_claims = hot_parents("claim_payments")
+    judged_payments = lookup(payments, parents, ["claim_id"], hot=hot_claims).withColumn(
         "reason",
         F.when(F.isnull("claim_excluded"), "NO_CLAIM").when(
             F.col("claim_excluded"), "CLAIM_EXCLUDED"
@@ -54,10 +59,8 @@ def excluded_records(
     )
     return stack(
         [
-            listed(
-                orphans(changes), "policy_changes", "change_id", "policy_id", "new_annual_premium"
-            ),
-            listed(orphans(premiums), "premiums", "premium_id", "policy_id", "written_premium"),
+            orphans(changes, "policy_changes", "change_id", "new_annual_premium"),
+            orphans(premiums, "premiums", "premium_id", "written_premium"),
             listed(judged_claims, "claims", "claim_id", "policy_id", "case_reserve"),
             listed(judged_payments, "claim_payments", "payment_id", "claim_id", "payment_amount"),
         ]
@@ -110,7 +113,9 @@ def duplicate_payments(payments: DataFrame, within_days: int = 7) -> DataFrame:
     ).where(F.col("days_apart") <= within_days)
 
 
-def coverage_verification(claims: DataFrame, timeline: DataFrame) -> DataFrame:
+def coverage_verification(
+    claims: DataFrame, timeline: DataFrame, hot_policies: HotKeys = None
+) -> DataFrame:
     """Judge each claim of the fact by the exact terms on its loss date.
 
     Month-end snapshots miss changes that are overtaken within the month, so the result also
@@ -133,7 +138,8 @@ def coverage_verification(claims: DataFrame, timeline: DataFrame) -> DataFrame:
     )
     other_limit = differs("coverage_limit", "coverage_limit_at_loss")
     other_deductible = differs("deductible", "deductible_at_loss")
-    return as_of_join(claims, terms, ["policy_id"], "loss_date", "version_start_date").select(
+    dates = ("loss_date", "version_start_date")
+    return as_of_join(claims, terms, ["policy_id"], *dates, hot_policies).select(
         "claim_id",
         "policy_id",
         "loss_date",

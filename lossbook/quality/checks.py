@@ -1,27 +1,29 @@
 """Declarative data tests, and the two ways to run them: count violations, or list them.
 
-However many tests there are, ``run_checks`` reads each relation once and shuffles once. Every
-test is reduced to counting rows by a key, and all counts share one aggregation. Conditions and
-keys are SQL text, so suites can be declared without a session.
+However many tests a relation has on single rows, they are the counts of one aggregate, with no
+shuffle of rows. Tests on keys are grouped by the key that they examine, so a parent's key is
+shuffled once for its uniqueness and for all its children. Conditions are SQL text, so suites can
+be declared without a session.
 """
 
-import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from enum import Enum
 from typing import ClassVar, NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.operators.grids import stack
+from lossbook.operators.grids import literal_rows, stack
 from lossbook.operators.joins import lookup
+from lossbook.session import side_by_side
+from lossbook.storage import checkpoint
 
 PASS, WARN, ERROR, SKIPPED = "PASS", "WARN", "ERROR", "SKIPPED"
 
 _IDENTITY = ("relation", "subject", "test")
+_IDENTITY_FIELDS = ", ".join(f"{field} string" for field in _IDENTITY)
 
 
 class Relations(Protocol):
@@ -30,21 +32,19 @@ class Relations(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-class Counts(Enum):
-    """What is one violation of a test."""
+class Key(NamedTuple):
+    """The columns of a relation by which some tests group rows; none for tests on single rows."""
 
-    ROWS = "each row whose key no parent row has"
-    VALUES = "each key"
-    REPEATS = "each key that occurs more than once"
+    relation: str
+    columns: tuple[str, ...] = ()
 
 
 class Tally(NamedTuple):
-    """The rows of a relation that a test counts, and the key it counts them under."""
+    """The rows of a relation that are counted for each value of a key, as the column ``name``."""
 
-    relation: str
+    name: str
+    source: Key
     condition: str
-    key: str
-    is_parent: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,6 @@ class Check(ABC):
     """
 
     test: ClassVar[str]
-    counts: ClassVar[Counts] = Counts.ROWS
 
     relation: str
     subject: str
@@ -65,6 +64,15 @@ class Check(ABC):
     severity: str = ERROR
     where: str = "true"
 
+    @property
+    def name(self) -> str:
+        return f"{self.relation}.{self.subject}.{self.test}"
+
+    @property
+    def key(self) -> Key:
+        """Tests with the same key share one aggregation."""
+        return Key(self.reads[0])
+
     @property
     def reads(self) -> tuple[str, ...]:
         """The relations that the test needs, starting with the one it judges."""
@@ -80,8 +88,13 @@ class Check(ABC):
         """The rows, with any helper column added, and the condition for failing."""
         return rows, self._in_scope()
 
-    def tallies(self) -> list[Tally]:
-        return [Tally(self.reads[0], self._in_scope(), self._key())]
+    def tallies(self, name: str) -> list[Tally]:
+        """What to count for each value of the key; the test's own rows go under ``name``."""
+        return [Tally(name, self.key, self._in_scope())]
+
+    def violations_in(self, name: str) -> str:
+        """The violations at one value of the key, as SQL over its tallies."""
+        return name
 
     @abstractmethod
     def _suspect(self) -> str:
@@ -90,9 +103,6 @@ class Check(ABC):
     def _in_scope(self) -> str:
         return f"({self._suspect()}) and ({self.where})"
 
-    def _key(self) -> str:
-        return "''"
-
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -159,6 +169,10 @@ class Rule(Check):
 class _ValueCheck(Check):
     """A test that counts rows by the value of its column."""
 
+    @property
+    def key(self) -> Key:
+        return Key(self.relation, tuple(self.subject.split("+")))
+
     def _suspect(self) -> str:
         return f"{self.subject} is not null"
 
@@ -168,7 +182,7 @@ class _ValueCheck(Check):
     def _match(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, str]:
         found = f"_found_{len(rows.columns)}"
         keyed = rows.selectExpr("*", f"{self._key()} as _key")
-        marked = lookup(keyed, keys.selectExpr("_key", f"true as {found}"), ["_key"])
+        marked = lookup(keyed, checkpoint(keys.selectExpr("_key", f"true as {found}")), ["_key"])
         return marked.drop("_key"), found
 
 
@@ -177,10 +191,12 @@ class Accepted(_ValueCheck):
     """The column holds only listed values. Each other value counts once."""
 
     test = "accepted"
-    counts = Counts.VALUES
 
     values: tuple[str, ...]
 
+    def violations_in(self, name: str) -> str:
+        return f"int({name} > 0)"
+
     def _suspect(self) -> str:
         escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in self.values)
         listed = "', '".join(escaped)
@@ -192,7 +208,9 @@ class Unique(_ValueCheck):
     """No value of the column repeats. Each repeated value counts once."""
 
     test = "unique"
-    counts = Counts.REPEATS
+
+    def violations_in(self, name: str) -> str:
+        return f"int({name} > 1)"
 
     def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, str]:
         keys = relations[self.relation].where(self._in_scope()).selectExpr(f"{self._key()} as _key")
@@ -231,52 +249,63 @@ class Relationship(_ValueCheck):
     def reads(self) -> tuple[str, ...]:
         return (self.relation, self.parent)
 
+    @property
+    def key(self) -> Key:
+        return Key(self.parent, (self.field or self.subject,))
+
     def mark(self, rows: DataFrame, relations: Relations) -> tuple[DataFrame, str]:
-        known = relations[self.parent].selectExpr(f"{self._parent_key()} as _key").distinct()
-        marked, found = self._match(rows, known)
-        return marked, f"{self._in_scope()} and {found} is null"
+        # Joining back only the unknown values keeps the rows of a hot parent out of any shuffle
+        # for as long as those values are few enough to broadcast.
+        known = relations[self.parent].selectExpr(f"string({self.key.columns[0]}) as _key")
+        used = relations[self.relation].selectExpr(f"{self._key()} as _key").distinct()
+        marked, found = self._match(rows, used.join(known, "_key", "left_anti"))
+        return marked, f"{self._in_scope()} and {found}"
 
-    def tallies(self) -> list[Tally]:
-        return [*super().tallies(), Tally(self.parent, "true", self._parent_key(), is_parent=True)]
+    def tallies(self, name: str) -> list[Tally]:
+        children = Tally(name, Key(self.relation, (self.subject,)), self._in_scope())
+        return [Tally("parents", self.key, "true"), children]
 
-    def _parent_key(self) -> str:
-        return f"string({self.field or self.subject})"
+    def violations_in(self, name: str) -> str:
+        return f"if(parents = 0, {name}, 0)"
 
 
 def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
     """One row per test, with its number of violations and its status."""
-    entries = defaultdict(list)
-    for number, check in enumerate(checks):
-        for relation, condition, key, is_parent in check.tallies():
-            entry = f"struct({number} as number, {key} as key, {is_parent} as is_parent)"
-            entries[relation].append(f"if({condition}, {entry}, null)")
-    tallied = stack(_explode_present(relations[name], found) for name, found in entries.items())
-    groups = tallied.groupBy("number", "key").agg(
-        F.count("*").alias("n"), F.bool_or("is_parent").alias("has_parent")
-    )
+    spark = relations[checks[0].reads[0]].sparkSession
+    return report_of(spark, checks, count_violations(checks, relations))
 
-    def counting(counts: Counts) -> Column:
-        return F.col("number").isin([n for n, check in enumerate(checks) if check.counts is counts])
 
-    in_group = (
-        F.when(counting(Counts.VALUES), 1)
-        .when(counting(Counts.REPEATS), F.when(F.col("n") > 1, 1))
-        .when(~F.col("has_parent"), F.col("n"))
-    )
-    totals = groups.groupBy("number").agg(F.sum(in_group).alias("violations"))
-    status = F.when(F.col("violations") > 0, F.col("severity")).otherwise(PASS)
-    return (
-        _catalogue(tallied.sparkSession, checks)
-        .join(totals, "number", "left")
-        .select(*_IDENTITY, F.zeroifnull("violations").alias("violations"), status.alias("status"))
-    )
+def count_violations(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
+    """Run the tests, as one job for each key. The relations should be stored, not plans."""
+    by_key = defaultdict(list)
+    for check in checks:
+        by_key[check.key].append(check)
+    if not by_key:
+        return {}
 
+    def count(key: Key) -> dict[Check, int]:
+        named = {f"test_{number}": check for number, check in enumerate(by_key[key])}
+        tallies = {tally for name, check in named.items() for tally in check.tallies(name)}
+        totals = (f"ifnull(sum({check.violations_in(name)}), 0)" for name, check in named.items())
+        (found,) = _tallied(sorted(tallies), relations).selectExpr(*totals).collect()
+        return dict(zip(by_key[key], found, strict=True))
 
-def skipped_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    """Report rows for tests that could not be run."""
-    return _catalogue(spark, checks).select(
-        *_IDENTITY, F.lit(None).cast("long").alias("violations"), F.lit(SKIPPED).alias("status")
-    )
+    spark = relations[checks[0].reads[0]].sparkSession
+    return {check: n for found in side_by_side(spark, count, by_key) for check, n in found.items()}
+
+
+def report_of(
+    spark: SparkSession, checks: Sequence[Check], violations: Mapping[Check, int]
+) -> DataFrame:
+    """The rows of ``run_checks``. A test without a count is SKIPPED."""
+
+    def graded(check: Check) -> dict:
+        count = violations.get(check)
+        status = SKIPPED if count is None else check.severity if count else PASS
+        return _identity(check) | {"violations": count, "status": status}
+
+    fields = f"{_IDENTITY_FIELDS}, violations bigint, status string"
+    return literal_rows(spark, map(graded, checks), fields)
 
 
 def has_errors(report: DataFrame) -> bool:
@@ -298,20 +327,36 @@ def failing_records(checks: Sequence[Check], relations: Relations) -> DataFrame:
                 rows, fails = check.mark(rows, relations)
                 value = f"string({check.subject}) as failed_value"
                 entries.append(f"if({fails}, struct({number} as number, {record}, {value}), null)")
-        return _explode_present(rows, entries)
+        return rows.selectExpr(f"inline(array({', '.join(entries)}))").where("number is not null")
+
+    spark = relations[checks[0].relation].sparkSession
+    found = stack(side_by_side(spark, failures, dict.fromkeys(c.relation for c in checks)))
+    names = literal_rows(
+        spark,
+        (_identity(c) | {"number": n, "severity": c.severity} for n, c in enumerate(checks)),
+        f"{_IDENTITY_FIELDS}, number int, severity string",
+    )
+    return found.join(names, "number").select(*_IDENTITY, "record_id", "failed_value", "severity")
+
 
-    found = stack(map(failures, dict.fromkeys(check.relation for check in checks)))
-    named = found.join(_catalogue(found.sparkSession, checks), "number")
-    return named.select(*_IDENTITY, "record_id", "failed_value", "severity")
+def _tallied(tallies: Sequence[Tally], relations: Relations) -> DataFrame:
+    """One row per value of the key, with the count of each tally. Each source is read once."""
+    by_source = defaultdict(list)
+    for tally in tallies:
+        by_source[tally.source].append(tally)
+    keys = [f"key_{place}" for place in range(len(tallies[0].source.columns))]
 
+    def flagged(source: Key) -> DataFrame:
+        own = by_source[source]
+        # Keys from several relations are compared as text, since their types may differ.
+        layout = "string({}) as {}" if len(by_source) > 1 else "{} as {}"
+        counted = relations[source.relation].where(" or ".join(f"({t.condition})" for t in own))
+        flags = (f"{tally.condition} as {tally.name}" for tally in own)
+        return counted.selectExpr(*map(layout.format, source.columns, keys), *flags)
 
-def _explode_present(rows: DataFrame, entries: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(f"inline(array({', '.join(entries)}))").where("number is not null")
+    counts = (F.count_if(tally.name).alias(tally.name) for tally in tallies)
+    return stack(map(flagged, by_source)).groupBy(*keys).agg(*counts)
 
 
-def _catalogue(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
-    fields = (*_IDENTITY, "severity")
-    records = [{field: getattr(check, field) for field in fields} for check in checks]
-    schema = f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
-    listed = F.posexplode(F.from_json(F.lit(json.dumps(records)), schema)).alias("number", "check")
-    return spark.range(1, numPartitions=1).select(listed).select("number", "check.*")
+def _identity(check: Check) -> dict[str, str]:
+    return {field: getattr(check, field) for field in _IDENTITY}

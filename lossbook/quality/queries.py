@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.models.book import Book, Source
+from lossbook.models.lineage import TABLE_INPUTS, ancestors
 from lossbook.quality import audits, monitoring, rules, suites
 from lossbook.quality.checks import Check, failing_records, run_checks
 from lossbook.sources.tables import Warehouse
@@ -13,23 +14,14 @@ from lossbook.sources.tables import Warehouse
 # The morning on which the feeds for the default as-of date are due to be complete.
 FRESHNESS_CLOCK = datetime(2026, 1, 11)
 
+# Nearly every model rests on these two.
+_POLICY_STAGING = ("stg_policies", "stg_policy_changes")
+
 
 def quality_report(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Every data test, graded PASS, WARN or ERROR. ``has_errors`` gives the overall verdict."""
-    book = (
-        Book.open(spark, source)
-        .checkpoint(
-            "stg_customers",
-            "stg_policies",
-            "stg_policy_changes",
-            "stg_premiums",
-            "stg_claims",
-            "stg_claim_payments",
-        )
-        .checkpoint("dim_customer", "dim_policy", "claims_enriched", "fct_premium_earned")
-        .checkpoint("fct_claims", "loss_ratio_monthly")
-    )
-    return Warehouse(spark, warehouse)["quality_report"].replace(_run(suites.ALL_CHECKS, book))
+    report = _run(suites.ALL_CHECKS, Book.open(spark, source))
+    return Warehouse(spark, warehouse)["quality_report"].replace(report)
 
 
 def tests_policy_feeds(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +36,7 @@ def tests_transaction_feeds(spark: SparkSession, source: Source) -> DataFrame:
 
 def tests_intermediate(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of policy events, state and history, earned premium and enriched claims."""
-    return _run(suites.INTERMEDIATE_CHECKS, _with_staged_policies(spark, source))
+    return _run(suites.INTERMEDIATE_CHECKS, Book.open(spark, source))
 
 
 def tests_dimensions(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +46,7 @@ def tests_dimensions(spark: SparkSession, source: Source) -> DataFrame:
 
 def tests_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The tests of the claim, payment and premium facts."""
-    return _run(suites.FACT_CHECKS, _with_staged_policies(spark, source))
+    return _run(suites.FACT_CHECKS, Book.open(spark, source))
 
 
 def tests_marts(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,7 +58,8 @@ def staging_test_failures(
     spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
     """Each staged record that fails a test, so that it can be corrected at its source."""
-    failures = failing_records(suites.STAGING_CHECKS, Book.open(spark, source))
+    checks = suites.STAGING_CHECKS
+    failures = failing_records(checks, _stored_for(checks, Book.open(spark, source)))
     return Warehouse(spark, warehouse)["staging_test_failures"].replace(failures)
 
 
@@ -83,7 +76,7 @@ def check_loss_ratio_bounds(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_no_orphan_claims(spark: SparkSession, source: Source) -> DataFrame:
     """Claims in the fact that do not resolve to their policy's version and a customer."""
-    book = Book.open(spark, source)
+    book = Book.open(spark, source).checkpoint("dim_policy", "fct_claims")
     return rules.unresolved_claims(book.fct_claims, book.dim_policy, book.dim_customer)
 
 
@@ -91,7 +84,7 @@ def check_written_reconciles(spark: SparkSession, source: Source) -> DataFrame:
     """Total written premium in the fact against that of the staged installments."""
     book = Book.open(spark, source)
     return rules.written_reconciliation(
-        book.fct_premium_earned, book.stg_premiums, book.stg_policies
+        book.fct_premium_earned, book.stg_premiums, book.staged("policies")
     )
 
 
@@ -99,7 +92,7 @@ def source_freshness(
     spark: SparkSession, source: Source, now: datetime = FRESHNESS_CLOCK
 ) -> DataFrame:
     """How stale each feed is. It informs, and never fails a build."""
-    return monitoring.source_freshness(Book.open(spark, source, spread=False).feeds, now)
+    return monitoring.source_freshness(Book.open(spark, source).feeds, now)
 
 
 def feed_issue_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,12 +107,12 @@ def repeated_ids(spark: SparkSession, source: Source) -> DataFrame:
 
 def feed_volume_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Daily premium and payment volumes, with spikes and drops flagged."""
-    return monitoring.feed_volume_anomalies(Book.open(spark, source, spread=False).feeds)
+    return monitoring.feed_volume_anomalies(Book.open(spark, source).feeds)
 
 
 def approx_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Quantiles of how late transactions arrive, against the incremental lookback."""
-    book = Book.open(spark, source, spread=False)
+    book = Book.open(spark, source)
     return monitoring.arrival_lag(book.feeds, book.settings.lookback_days)
 
 
@@ -129,12 +122,13 @@ def excluded_records(
     """The quarantine of staged records that do not reach the facts."""
     book = Book.open(spark, source)
     excluded = audits.excluded_records(
-        book.stg_policies,
+        book.staged("policies"),
         book.stg_policy_changes,
         book.stg_premiums,
         book.stg_claims,
         book.stg_claim_payments,
         book.settings.as_of,
+        book.hot_parents,
     )
     return Warehouse(spark, warehouse)["excluded_records"].replace(excluded)
 
@@ -143,7 +137,7 @@ def billing_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Policies that were not billed as their terms imply."""
     book = Book.open(spark, source)
     return audits.billing_reconciliation(
-        book.installment_schedule, book.stg_premiums, book.stg_policies, book.settings.as_of
+        book.installment_schedule, book.stg_premiums, book.staged("policies"), book.settings.as_of
     )
 
 
@@ -155,13 +149,14 @@ def duplicate_payments(spark: SparkSession, source: Source) -> DataFrame:
 def coverage_verification(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each claim was covered under the exact terms on its loss date."""
     book = Book.open(spark, source)
-    return audits.coverage_verification(book.fct_claims, book.policy_timeline)
+    hot = book.hot_parents("claims")
+    return audits.coverage_verification(book.fct_claims, book.policy_timeline, hot)
 
 
 def marts_tie_out(spark: SparkSession, source: Source) -> DataFrame:
     """The marts' totals against the facts', with what falls outside their grids."""
-    book = _with_staged_policies(spark, source)
-    book.checkpoint("fct_premium_earned", "fct_claim_payments", "fct_claims")
+    facts = ("fct_premium_earned", "fct_claim_payments", "fct_claims")
+    book = Book.open(spark, source).checkpoint(*_POLICY_STAGING, *facts)
     breakdown = audits.fact_breakdown(
         book.fct_premium_earned,
         book.fct_claim_payments,
@@ -173,9 +168,12 @@ def marts_tie_out(spark: SparkSession, source: Source) -> DataFrame:
     return audits.marts_tie_out(book.loss_ratio_monthly, book.claims_aging, breakdown)
 
 
-def _with_staged_policies(spark: SparkSession, source: Source) -> Book:
-    return Book.open(spark, source).checkpoint("stg_policies", "stg_policy_changes")
+def _stored_for(checks: Sequence[Check], book: Book) -> Book:
+    """The book with every tested table computed once, since several jobs read each."""
+    tested = {name for check in checks for name in suites.tables_read(check)}
+    shared = {name for name in _POLICY_STAGING if any(name in ancestors(t) for t in tested)}
+    return book.checkpoint(*(name for name in TABLE_INPUTS if name in tested | shared))
 
 
 def _run(checks: Sequence[Check], book: Book) -> DataFrame:
-    return run_checks(checks, suites.BookUnderTest(book))
+    return run_checks(checks, suites.BookUnderTest(_stored_for(checks, book)))

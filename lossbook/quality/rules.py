@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossbook.functions.columns import is_true
 from lossbook.functions.money import CENT, money, total
 from lossbook.operators.grids import stack
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import hot_unless_small, lookup
 
 # A trailing loss ratio outside these bounds points to a broken join or unit, not a bad year.
 PLAUSIBLE_LOSS_RATIOS = (0, 3)
@@ -41,12 +41,18 @@ def loss_ratio_verdicts(mart: DataFrame, min_credible_premium: int) -> DataFrame
 def unresolved_claims(
     claims: DataFrame, dim_policy: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
-    """Claims that lack a policy version or a customer, or point at another policy's version."""
+    """Claims that lack a policy version or a customer, or point at another policy's version.
+
+    ``claims`` is sampled for hot keys, so it should be stored.
+    """
     owners = dim_policy.groupBy("policy_version_sk").agg(
         F.struct(F.min("policy_id").alias("first"), F.max("policy_id").alias("last")).alias("owner")
     )
     customers = dim_customer.select("customer_sk", F.lit(True).alias("is_customer")).distinct()
-    linked = lookup(lookup(claims, owners, ["policy_version_sk"]), customers, ["customer_sk"])
+    linked = claims
+    for dimension, key in ((owners, "policy_version_sk"), (customers, "customer_sk")):
+        joined = lookup(linked, dimension, [key], hot=hot_unless_small(claims, [key]))
+        linked = joined.select(*linked.columns, *dimension.drop(key).columns)
     policy = F.col("policy_id")
     flagged = linked.select(
         "claim_id",

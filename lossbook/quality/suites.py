@@ -1,6 +1,7 @@
 """The data tests of the warehouse, layer by layer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from lossbook.models.dimensions import AGE_BANDS
 from lossbook.models.marts import AGING_BUCKETS
 from lossbook.quality import rules
 from lossbook.quality.checks import (
+    ERROR,
     WARN,
     Accepted,
     Check,
@@ -231,3 +233,19 @@ ALL_CHECKS = (
 )
 
 STAGING_CHECKS = tuple(check for check in ALL_CHECKS if check.relation.startswith("stg_"))
+
+
+def checks_with(severities: Mapping[str, str]) -> list[Check]:
+    """All tests, some with another severity.
+
+    Args:
+        severities: ERROR or WARN by relation, or by one test's ``relation.subject.test``, which
+            goes before its relation.
+    """
+    known = {name for check in ALL_CHECKS for name in (check.relation, check.name)}
+    if unknown := (severities.keys() - known) | ({*severities.values()} - {ERROR, WARN}):
+        raise ValueError(f"unknown relation, test or severity: {', '.join(sorted(unknown))}")
+    return [
+        replace(c, severity=severities.get(c.name, severities.get(c.relation, c.severity)))
+        for c in ALL_CHECKS
+    ]
