@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,17 @@ from lossbook.analytics import queries as analytics
 from lossbook.learning import queries as learning
 from lossbook.models.book import Book
 from lossbook.models.reports import table_summary
-from lossbook.plans import build, export, history, ingest, payments
+from lossbook.plans import build, export, history, ingest, payments, release
 from lossbook.plans.run import StageError, run_all
 from lossbook.quality import queries as quality
+from lossbook.quality.checks import WARN
 from lossbook.quality.monitoring import source_freshness
+from lossbook.quality.suites import checks_with
 from lossbook.session import create_session
 from lossbook.settings import Settings
 from lossbook.sources.feeds import Feeds
 from lossbook.sources.payment_files import read_file_lines
+from lossbook.sources.schemas import FEEDS
 from lossbook.sources.tables import MissingTableError, Warehouse
 from lossbook.streaming.jobs import STREAMING_JOBS, start_from_landing
 
@@ -34,11 +38,25 @@ _REPORTS = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+# These also leave a model, profiles or an extract in the folder that their third argument names.
+_WITH_BY_PRODUCTS = {
+    name
+    for name, query in _REPORTS.items()
+    if query.__module__ == learning.__name__ or query is analytics.reserving_extract
+}
 _ROWS_SHOWN = 200
 
 _OPTIONS = {
     "--output": {"required": True, "help": "folder for the CSV extracts"},
     "--strict": {"action": "store_true", "help": "build nothing on a table that fails a test"},
+    "--warn": {
+        "nargs": "+",
+        "default": [],
+        "metavar": "TEST",
+        "help": "relations, or single tests as relation.subject.test, whose failures only warn",
+    },
+    "--schema": {"required": True, "help": "catalog schema in which to register the marts"},
+    "--save-as": {"metavar": "TABLE", "help": "also store every row as this warehouse table"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the payment fact from scratch"},
     "--files": {"required": True, "help": "folder of delivered payment files"},
     "--now": {"type": datetime.fromisoformat, "help": "the clock (default: this machine's)"},
@@ -55,9 +73,10 @@ _OPTIONS = {
 def run_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Load the feeds, replay policy history, build and test the marts, and export."""
     output = Warehouse(book.spark, args.output)
-    result, folders = run_all(book.feeds, warehouse, output, book.settings, args.strict)
+    gates = (args.strict, args.severities)
+    result, folders = run_all(book.feeds, warehouse, output, book.settings, *gates)
     _show_findings(result)
-    _show_folders(folders)
+    _show_places(folders)
 
 
 def load_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
@@ -75,7 +94,7 @@ def ingest_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
 def history_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Replace the policy history with month-end snapshots from --history-start to --as-of."""
     first, last = book.settings.history_start, book.settings.as_of
-    stored = history.backfill_history(book, warehouse, first, last)
+    stored = history.backfill_history(book, warehouse, first, last, stop_on=last)
     _show(table_summary({history.HISTORY_TABLE: stored}))
 
 
@@ -97,7 +116,7 @@ def repair_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
 
 def build_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Build and test every table."""
-    result = build.build_warehouse(book, warehouse, args.strict, args.full_refresh)
+    result = build.build_warehouse(book, warehouse, args.strict, args.full_refresh, args.severities)
     _show_findings(result)
     if args.strict:
         result.raise_for_errors()
@@ -105,13 +124,13 @@ def build_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
 
 def close_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Build for a month-end and keep its loss ratios beside earlier closes."""
-    closes = build.close_month(book, warehouse, args.strict)
+    closes = build.close_month(book, warehouse, args.strict, args.severities)
     _show(closes.groupBy("close_date").count().orderBy("close_date"))
 
 
 def check_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Run the data tests on the stored tables. Fails on errors, but not on warnings."""
-    result = build.retest_warehouse(book, warehouse)
+    result = build.retest_warehouse(book, warehouse, args.severities)
     _show_findings(result)
     result.raise_for_errors()
 
@@ -123,13 +142,27 @@ def freshness_command(args: Namespace, book: Book, warehouse: Warehouse) -> None
 
 def export_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Write the reports as CSV."""
-    _show_folders(export.export_reports(warehouse, Warehouse(book.spark, args.output)))
+    _show_places(export.export_reports(warehouse, Warehouse(book.spark, args.output)))
+
+
+def release_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
+    """Rebuild for the end of the month of --as-of, register the marts and deliver the extracts."""
+    output = Warehouse(book.spark, args.output)
+    released = release.release_month(book, book.settings.as_of, args.schema, output, warehouse)
+    _show_places(released.tables)
+    _show_places(released.extracts)
+
+
+def register_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
+    """Register the last build's dimensions, facts and marts as catalog tables."""
+    _show_places(release.register_marts(warehouse, args.schema))
 
 
 def report_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Store an audit, an analysis or a model's scores as the table of its name."""
     source = build.stored_book(book, warehouse) if args.stored else book
-    _show(warehouse[args.name].replace(_REPORTS[args.name](book.spark, source)))
+    keep_in = [args.warehouse] if args.name in _WITH_BY_PRODUCTS else []
+    _show(warehouse[args.name].replace(_REPORTS[args.name](book.spark, source, *keep_in)))
 
 
 def stream_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
@@ -140,27 +173,30 @@ def stream_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
 
 
 def sql_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
-    """Show the first rows of a query on the warehouse."""
+    """Show the first rows of a query on the warehouse, and store all of them if asked."""
     warehouse.create_views()
-    _show(book.spark.sql(args.statement))
+    rows = book.spark.sql(args.statement)
+    _show(warehouse[args.save_as].replace(rows) if args.save_as else rows)
 
 
 _COMMANDS: dict[Callable[[Namespace, Book, Warehouse], None], tuple[str, ...]] = {
-    run_command: ("--output", "--strict"),
+    run_command: ("--output", "--strict", "--warn"),
     load_command: (),
     ingest_command: ("--files",),
     history_command: (),
     snapshot_command: (),
     payments_command: ("--full-refresh",),
     repair_command: (),
-    build_command: ("--strict", "--full-refresh"),
-    close_command: ("--strict",),
-    check_command: (),
+    build_command: ("--strict", "--warn", "--full-refresh"),
+    close_command: ("--strict", "--warn"),
+    check_command: ("--warn",),
     freshness_command: ("--now",),
     export_command: ("--output",),
+    release_command: ("--schema", "--output"),
+    register_command: ("--schema",),
     report_command: ("name", "--stored"),
     stream_command: ("job", "--landing", "--every", "--files-per-batch"),
-    sql_command: ("statement",),
+    sql_command: ("statement", "--save-as"),
 }
 
 
@@ -168,7 +204,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     parser = _parser()
     args = parser.parse_args(argv)
+    args.severities = dict.fromkeys(getattr(args, "warn", ()), WARN)
     try:
+        checks_with(args.severities)
         settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
     except ValueError as error:
         parser.error(str(error))
@@ -176,8 +214,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or create_session()
-    warehouse = Warehouse(spark, args.warehouse, partition_by=build.FACT_MONTHS)
+    warehouse = Warehouse(spark, args.warehouse)
     read = _READERS[args.format]
+    if args.format == "csv":
+        read = partial(read, multiline=args.multiline)
     feeds = read(spark, args.feeds) if args.feeds else ingest.stored_feeds(warehouse)
     try:
         args.command(args, Book(feeds, settings), warehouse)
@@ -194,6 +234,13 @@ def _parser() -> ArgumentParser:
         "--feeds", help="folder or database of the raw feeds (default: the warehouse's raw tables)"
     )
     shared.add_argument("--format", choices=list(_READERS), default="parquet", help="of --feeds")
+    shared.add_argument(
+        "--multiline",
+        nargs="*",
+        choices=FEEDS,
+        metavar="FEED",
+        help="the CSV feeds whose values may hold line breaks (default: search each for them)",
+    )
     for field in fields(Settings):
         shared.add_argument(
             f"--{field.name.replace('_', '-')}",
@@ -222,6 +269,6 @@ def _show_findings(result: build.Build) -> None:
     _show(result.report.groupBy("status").count().orderBy("status"))
 
 
-def _show_folders(folders: dict[str, str]) -> None:
-    for name, folder in folders.items():
-        print(f"{name}: {folder}")
+def _show_places(places: dict[str, str]) -> None:
+    for name, place in places.items():
+        print(f"{name}: {place}")

@@ -4,7 +4,8 @@ Queries about scheduled runs repeat the runs of the last months of the reporting
 earlier run sees only the rows that had been loaded by its day, and the last sees them all.
 """
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,31 @@ from pyspark.sql import functions as F
 
 from lossbook.models.book import Book, Source
 from lossbook.models.claims import PROCESSED_AT
+from lossbook.models.lineage import TABLE_INPUTS
 from lossbook.models.reports import table_summary
-from lossbook.operators.grids import stack
-from lossbook.plans.build import build_warehouse, close_month, store_tables
+from lossbook.operators.grids import literal_rows, stack
+from lossbook.plans.build import Build, build_warehouse, close_month
 from lossbook.plans.export import REQUIRED_TABLES, SUMMARY, export_reports
 from lossbook.plans.history import backfill_history, snapshot_policies
 from lossbook.plans.ingest import ingest_payment_files
 from lossbook.plans.payments import PAYMENT_FACT, load_payments, payment_drift, repair_payments
+from lossbook.plans.release import release_month
 from lossbook.plans.run import run_all
-from lossbook.sources.csv_files import read_records
+from lossbook.quality import suites
+from lossbook.quality.checks import WARN
+from lossbook.session import side_by_side
+from lossbook.sources.csv_files import read_csv, read_records
 from lossbook.sources.schemas import FILE_LINES_SCHEMA
 from lossbook.sources.tables import Warehouse
+from lossbook.storage import ScratchFolder, checkpoint
+
+# The gates of a strict build, each with the tests before it, which only warn.
+_FEED_CHECKS = (*suites.POLICY_FEED_CHECKS, *suites.TRANSACTION_FEED_CHECKS)
+GATES = {
+    "staging": (),
+    "intermediate": _FEED_CHECKS,
+    "marts": (*_FEED_CHECKS, *suites.INTERMEDIATE_CHECKS),
+}
 
 
 def warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,18 +45,70 @@ def warehouse_build(spark: SparkSession, source: Source) -> DataFrame:
     return table_summary(build_warehouse(Book.open(spark, source), Warehouse(spark)).tables)
 
 
+def strict_build(spark: SparkSession, source: Source) -> DataFrame:
+    """Build strictly under each of the ``GATES``; return what each published and skipped."""
+    book = Book.open(spark, source)
+
+    def outcome(gate: str) -> DataFrame:
+        severities = {check.name: WARN for check in GATES[gate]}
+        build = build_warehouse(book, Warehouse(spark), strict=True, severities=severities)
+        verdicts = (
+            {
+                "gate": gate,
+                "relation": name,
+                "status": "PUBLISHED" if name in build.tables else "SKIPPED",
+                "blocking_tests": len(build.blocking(name)),
+            }
+            for name in TABLE_INPUTS
+        )
+        fields = "gate string, relation string, status string, blocking_tests bigint"
+        relations = literal_rows(spark, verdicts, fields)
+        measured = relations.join(checkpoint(table_summary(build.tables)), "relation", "left")
+        return measured.select(*relations.columns, "row_count", "control_total")
+
+    return stack(side_by_side(spark, outcome, GATES))
+
+
 def full_run(spark: SparkSession, source: Source) -> DataFrame:
     """Load, replay history, build, test and export; return the exported summary."""
     book, output = Book.open(spark, source), Warehouse(spark)
     run_all(book.feeds, Warehouse(spark), output, book.settings)
-    return output.extract(SUMMARY).read()
+    types = "relation string, row_count bigint, control_total decimal(18,2)"
+    return read_csv(spark, output.extract(SUMMARY).location.uri, types, multiline=False)
+
+
+def publish_marts(
+    spark: SparkSession,
+    source: Source,
+    months: Sequence[date] = (date(2025, 11, 5), date(2025, 12, 1)),
+) -> DataFrame:
+    """Release months in turn to one schema and folder; return what a consumer read after each."""
+    book, warehouse, output = Book.open(spark, source), Warehouse(spark), Warehouse(spark)
+    schema, seen = f"lossbook_{uuid.uuid4().hex}", []
+    spark.sql(f"create schema {schema} location :folder", {"folder": ScratchFolder(spark).uri})
+    try:
+        for month in months:
+            release = release_month(book, month, schema, output, warehouse)
+            objects = {
+                "table": {name: spark.table(f"{schema}.{name}") for name in release.tables},
+                "extract": {name: output.extract(name).read() for name in release.extracts},
+            }
+            as_of = F.lit(release.as_of).alias("as_of_date")
+            measured = stack(
+                table_summary(tables).select(as_of, F.lit(kind).alias("kind"), "*")
+                for kind, tables in objects.items()
+            )
+            seen.append(checkpoint(measured))
+    finally:
+        spark.sql(f"drop schema {schema} cascade")
+    return stack(seen).withColumnRenamed("relation", "name")
 
 
 def export_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """Store the marts and export their reports; return the lines that were written."""
     warehouse = Warehouse(spark)
     shared = ("stg_policies", "stg_policy_changes", "stg_claims", "stg_claim_payments")
-    store_tables(Book.open(spark, source), warehouse, {*shared, *REQUIRED_TABLES})
+    Build(Book.open(spark, source), warehouse).publish({*shared, *REQUIRED_TABLES})
     return stack(
         read_records(spark, folder).select(F.lit(name).alias("extract_name"), "*")
         for name, folder in export_reports(warehouse, Warehouse(spark)).items()
@@ -60,8 +127,8 @@ def month_end_close(spark: SparkSession, source: Source, closes: int = 2) -> Dat
 def policy_history_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Backfill the type 2 policy history from month-end observations; return it as stored."""
     book = Book.open(spark, source)
-    first_month, last_month = book.settings.history_start, book.settings.as_of
-    return backfill_history(book, Warehouse(spark), first_month, last_month)
+    first_month, as_of = book.settings.history_start, book.settings.as_of
+    return backfill_history(book, Warehouse(spark), first_month, as_of, stop_on=as_of)
 
 
 def policy_snapshot_runs(spark: SparkSession, source: Source, runs: int = 3) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each package keeps one DuckDB ``SELECT`` per result in its ``sql`` folder. The statements are
 written for clarity, not speed, and share no code with the Spark plans. One may read another by
-its name, and may use ``$as_of``, the shorthands below as ``$name(argument, ...)``, and
-``$seen_on(result, day)`` for a result as it stood on that day, from the rows loaded by then.
+its name, and may use ``$as_of``, the shorthands below as ``$name(argument, ...)``,
+``$as_on(result, day)`` for a result with another as-of date, and ``$seen_on(result, day)`` for
+that from only the rows loaded by then.
 """
 
 import re
@@ -53,8 +54,8 @@ _ROWS = {
         select count(child.{1}) from {0} child anti join {2} parent on child.{1} = parent.{3}))""",
     "summary": "('{0}', (select count(*) from {0}), (select sum({1})::decimal(18, 2) from {0}))",
 }
-_SHORTHAND = re.compile(r"\$(?!seen_on)(\w+)\(((?:'[^']*'|[^()])*)\)")
-_SEEN_ON = re.compile(r"\$seen_on\((\w+), ([\d-]+)\)")
+_SHORTHAND = re.compile(r"\$(?!seen_on|as_on)(\w+)\(((?:'[^']*'|[^()])*)\)")
+_ON_DAY = re.compile(r"\$(seen|as)_on\((\w+), ([\d-]+)\)")
 _RELATION = re.compile(r"\b(?:from|join)\s+(\w+)")
 _RAW_FEED = re.compile(rf"\bfrom ({'|'.join(VERSIONED_FEEDS)})\b")
 
@@ -88,7 +89,7 @@ def _assemble(name: str, statements: Mapping[str, str]) -> str:
         for used in _RELATION.findall(sql):
             if used in statements and used not in steps:
                 include(used)
-        steps[relation] = _SEEN_ON.sub(_seen_on, sql)
+        steps[relation] = _ON_DAY.sub(_on_day, sql)
 
     include(name)
     clauses = ",\n".join(f"{step} as materialized (\n{sql})" for step, sql in steps.items())
@@ -102,8 +103,9 @@ def _expand(call: re.Match) -> str:
     return _SHORTHANDS[call[1]].format(*(f"({argument})" for argument in arguments))
 
 
-def _seen_on(call: re.Match) -> str:
-    name, day = call.groups()
-    loaded = r"from (select * from \1 where _loaded_at::date <= $as_of)"
-    sql = _RAW_FEED.sub(loaded, _assemble(name, _statements()))
+def _on_day(call: re.Match) -> str:
+    view, name, day = call.groups()
+    sql = _assemble(name, _statements())
+    if view == "seen":
+        sql = _RAW_FEED.sub(r"from (select * from \1 where _loaded_at::date <= $as_of)", sql)
     return f"({sql})".replace("$as_of", f"date '{day}'")

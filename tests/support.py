@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lossbook.sources.feeds import Feeds
+from lossbook import Book, Feeds
 from lossbook.sources.schemas import FEED_COLUMNS, LOADED_AT, feed_schema
 from lossbook.specs import spec_sql
 from tests.awkward_feeds import TABLES
+from tests.records import CUSTOMER, HOME, claim, installment, payment, policy
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
@@ -42,6 +43,19 @@ def feeds_of(spark: SparkSession, **records: Sequence[dict]) -> Feeds:
     return Feeds(spark, lambda feed: raw_feed(spark, feed, records.get(feed, [])))
 
 
+def sound_book(spark: SparkSession, **records: Sequence[dict]) -> Book:
+    """A book with one faultless record in each feed but the changes, or else those given."""
+    sound = {
+        "product_lines": [HOME],
+        "customers": [CUSTOMER],
+        "policies": [policy()],
+        "premiums": [installment("P1-01", "2025-01-01", "2025-02-01")],
+        "claims": [claim("L1")],
+        "claim_payments": [payment("T1")],
+    }
+    return Book(feeds_of(spark, **sound | records))
+
+
 def texts(rows: DataFrame, *columns: str) -> list[tuple]:
     """The columns as text, sorted by their values from left to right."""
     names = columns or rows.columns
