@@ -14,6 +14,7 @@ from lossbook.models.marts import AGING_BUCKETS
 from lossbook.operators.grids import band_grid, band_number, zero_filled
 from lossbook.operators.joins import lookup
 from lossbook.operators.sequences import before, so_far
+from lossbook.operators.skew import HotKeys
 
 LINE_YEAR = ("product_line_code", "accident_year")
 SEVERITY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -25,7 +26,12 @@ _SLICE_DIGITS = 3
 
 
 def claims_aging_history(
-    headers: DataFrame, policies: DataFrame, product_lines: DataFrame, start: date, end: date
+    headers: DataFrame,
+    policies: DataFrame,
+    product_lines: DataFrame,
+    start: date,
+    end: date,
+    hot_policies: HotKeys = None,
 ) -> DataFrame:
     """The aging inventory at each month-end, from the headers that had arrived by then.
 
@@ -42,8 +48,9 @@ def claims_aging_history(
     )
     cell = ("as_of_date", "product_line_code", "bucket_order")
     days_open = F.datediff(F.coalesce("closed_date", "as_of_date"), "reported_date")
+    lines = policies.select("policy_id", "product_line_code")
     totals = (
-        lookup(spells, policies.select("policy_id", "product_line_code"), ["policy_id"], "inner")
+        lookup(spells, lines, ["policy_id"], "inner", hot_policies)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), months_apart(first, last))))
         .withColumn("as_of_date", F.last_day(F.add_months(first, "offset")))
         .withColumn("bucket_order", band_number(days_open, AGING_BUCKETS))
@@ -141,6 +148,7 @@ def catastrophe_events(
     surge_factor: int = 10,
     baseline_days: int = 90,
     max_gap_days: int = 2,
+    hot_customers: HotKeys = None,
 ) -> DataFrame:
     """Runs of days on which one cause struck one state far more often than usual.
 
@@ -155,6 +163,7 @@ def catastrophe_events(
         states,
         ["customer_id"],
         "inner",
+        hot_customers,
     )
     by_day = Window.partitionBy(*peril).orderBy(F.unix_date("loss_date"))
     usual = F.zeroifnull(F.sum("count").over(by_day.rangeBetween(-baseline_days, -1)))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.models.book import Book
 from lossbook.operators.joins import as_of_join, lookup
 from lossbook.operators.sequences import row_number, scan
+from lossbook.operators.skew import HotKeys
 from lossbook.storage import checkpoint
 
 SIGNALS = (
@@ -25,7 +27,12 @@ _SKETCH_ACCURACY = 1000
 
 
 def claim_signals(
-    claims: DataFrame, headers: DataFrame, timeline: DataFrame, customers: DataFrame
+    claims: DataFrame,
+    headers: DataFrame,
+    timeline: DataFrame,
+    customers: DataFrame,
+    hot_policies: HotKeys = None,
+    hot_customers: HotKeys = None,
 ) -> DataFrame:
     """Each valid claim's warning signals, on log scales on which higher is more suspect.
 
@@ -40,9 +47,10 @@ def claim_signals(
         "policy_id", "version_start_date", F.col("version_start_date").alias("terms_since")
     )
     detailed = claims.join(swings, "claim_id", "left")
-    detailed = as_of_join(detailed, terms, ["policy_id"], "loss_date", "version_start_date")
+    dates = ("loss_date", "version_start_date")
+    detailed = as_of_join(detailed, terms, ["policy_id"], *dates, hot_policies)
     joined_on = customers.select("customer_id", "customer_since_date")
-    return lookup(detailed, joined_on, ["customer_id"]).select(
+    return lookup(detailed, joined_on, ["customer_id"], hot=hot_customers).select(
         "claim_id",
         "policy_id",
         "product_line_code",
@@ -57,6 +65,12 @@ def claim_signals(
     )
 
 
+def signals_of_book(book: Book) -> DataFrame:
+    """``claim_signals`` of a book's valid claims."""
+    tables = (book.claims_enriched, book.claim_headers, book.policy_timeline, book.stg_customers)
+    return claim_signals(*tables, book.hot_parents("claims"), book.hot_claimants)
+
+
 def claim_outlier_scores(signals: DataFrame, min_peers: int = 30) -> DataFrame:
     """Score every claim against those of its line and cause, and rank it within its line.
 

@@ -13,16 +13,15 @@ from lossbook.functions.dates import in_months
 from lossbook.functions.money import money, ratio, safe_divide, to_cents, total
 from lossbook.models.codes import SALES_CHANNELS
 from lossbook.models.marts import LINE_MONTH
-from lossbook.operators.grids import stack
+from lossbook.operators.grids import literal_rows, stack
 from lossbook.operators.joins import lookup
+from lossbook.operators.skew import HotKeys
 from lossbook.storage import checkpoint
 
 UNKNOWN = "(unknown)"
 RATING_FACTORS = ("product_line_code", "sales_channel", "state_code")
 SEGMENT = (*RATING_FACTORS, "age_band")
 
-# Far more than lines times channels times states can come to, unless a code list is corrupt.
-_MAX_RATING_CELLS = 1_000_000
 _BOOTSTRAP_GROUPS = 1024
 _POISSON_CDF = tuple(accumulate(1 / (math.e * math.factorial(k)) for k in range(9)))
 
@@ -46,10 +45,12 @@ def policy_experience(premium: DataFrame, claims: DataFrame, start: date, end: d
     )
 
 
-def policy_segments(policies: DataFrame, customers: DataFrame) -> DataFrame:
+def policy_segments(
+    policies: DataFrame, customers: DataFrame, hot_customers: HotKeys = None
+) -> DataFrame:
     """Each staged policy with its holder's state and age band from the customer dimension."""
     holders = customers.select("customer_id", "state_code", "age_band")
-    return lookup(policies, holders, ["customer_id"])
+    return lookup(policies, holders, ["customer_id"], hot=hot_customers)
 
 
 def segment_cells(experience: DataFrame, segments: DataFrame) -> DataFrame:
@@ -74,8 +75,9 @@ def rating_relativities(
     level's fitted losses equal its actual ones. Channel and state factors average 1 by earned
     premium, so a line's factor reads as its base loss ratio.
 
-    Spark reduces the facts to one total per line, channel and state. That table is as large as
-    the code lists, whatever the size of the book, so its many sweeps need no Spark jobs.
+    Spark reduces the facts to one total per line, channel and state. That table is bounded by
+    the known lines times three channels times the two-character state codes, whatever the size of
+    the book, so its many sweeps need no Spark jobs.
     """
     is_rated = F.col("sales_channel").isin(*SALES_CHANNELS) & (F.length("state_code") == 2)
     table = checkpoint(
@@ -87,18 +89,14 @@ def rating_relativities(
         )
         .where("earned_premium > 0")
     )
-    rows = table.orderBy(*RATING_FACTORS).take(_MAX_RATING_CELLS + 1)
-    if len(rows) > _MAX_RATING_CELLS:
-        raise ValueError(f"more than {_MAX_RATING_CELLS} combinations of line, channel and state")
-    fitted = _balance(rows, tolerance, max_sweeps)
-    by_level = F.create_map(*(F.lit(part) for entry in fitted.items() for part in entry))
-    relativity = by_level.cast("map<string,double>")[F.concat_ws("=", "factor", "level")]
+    fitted = _balance(table.orderBy(*RATING_FACTORS).collect(), tolerance, max_sweeps)
+    fields = "factor string, level string, relativity double"
     amounts = ["earned_premium", "incurred_loss"]
     return (
         table.unpivot(amounts, list(RATING_FACTORS), "factor", "level")
         .groupBy("factor", "level")
         .agg(*(total(amount).alias(amount) for amount in amounts))
-        .withColumn("relativity", relativity)
+        .join(literal_rows(cells.sparkSession, fitted, fields), ["factor", "level"])
     )
 
 
@@ -186,8 +184,8 @@ def _experience_sums() -> list[Column]:
     ]
 
 
-def _balance(cells: list, tolerance: float, max_sweeps: int) -> dict[str, float]:
-    """Relativities by ``factor=level``."""
+def _balance(cells: list, tolerance: float, max_sweeps: int) -> list[dict]:
+    """The ``relativity`` of each ``factor`` and ``level``."""
     earned = np.array([float(cell.earned_premium) for cell in cells])
     losses = np.array([float(cell.incurred_loss) for cell in cells])
     levels, level_of, relativity = {}, {}, {}
@@ -214,11 +212,11 @@ def _balance(cells: list, tolerance: float, max_sweeps: int) -> dict[str, float]
             mean = np.average(relativity[factor][level_of[factor]], weights=earned)
             relativity[factor] /= mean
             relativity[base] *= mean
-    return {
-        f"{factor}={level}": float(value)
+    return [
+        {"factor": factor, "level": level, "relativity": float(value)}
         for factor in levels
         for level, value in zip(levels[factor], relativity[factor], strict=True)
-    }
+    ]
 
 
 def _poisson_count(uniform: Column) -> Column:

@@ -22,17 +22,17 @@ def calendar_month_incurred(spark: SparkSession, source: Source) -> DataFrame:
     """Payments plus reserve changes by the month they were booked in, against earned premium."""
     book = Book.open(spark, source)
     return reserving.calendar_month_incurred(
-        book.loss_ratio_monthly, book.claim_headers, book.valid_claims, book.settings.report_start
+        book.loss_ratio_monthly, book.claim_headers, book.claim_lines, book.settings.report_start
     )
 
 
 def reserving_extract(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Claim-level payment development for the actuaries, also delivered as CSV to ``output``."""
+    """Claim-level payment development, also delivered to ``<output>/reserving_extract.csv``."""
     book = Book.open(spark, source)
     extract = checkpoint(
         reserving.reserving_extract(book.fct_claims, book.stg_claim_payments, book.settings.as_of)
     )
-    Warehouse(spark, output).extract("reserving_extract").replace(extract)
+    Warehouse(spark, output).extract(reserving.RESERVING_EXTRACT).replace(extract)
     return extract
 
 
@@ -44,6 +44,7 @@ def loss_triangle(spark: SparkSession, source: Source) -> DataFrame:
         book.stg_claim_payments,
         book.claim_headers,
         book.settings.as_of,
+        book.hot_parents("claim_payments"),
     )
 
 
@@ -73,7 +74,11 @@ def claims_aging_history(spark: SparkSession, source: Source) -> DataFrame:
     """The open-claim inventory as it stood at each month-end of the reporting period."""
     book = Book.open(spark, source)
     return claims.claims_aging_history(
-        book.claim_headers, book.stg_policies, book.stg_product_lines, *book.settings.report_period
+        book.claim_headers,
+        book.policy_holders,
+        book.stg_product_lines,
+        *book.settings.report_period,
+        book.hot_parents("claims"),
     )
 
 
@@ -104,16 +109,13 @@ def claim_audit_sample(
 def catastrophe_events(spark: SparkSession, source: Source) -> DataFrame:
     """Surges of claims with one cause in one state."""
     book = Book.open(spark, source)
-    return claims.catastrophe_events(book.claims_enriched, book.stg_customers)
+    states = book.staged("customers", "state_code")
+    return claims.catastrophe_events(book.claims_enriched, states, hot_customers=book.hot_claimants)
 
 
 def claim_outlier_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Claims ranked for investigation, with what makes each unusual."""
-    book = Book.open(spark, source)
-    signals = outliers.claim_signals(
-        book.claims_enriched, book.claim_headers, book.policy_timeline, book.stg_customers
-    )
-    return outliers.claim_outlier_scores(signals)
+    return outliers.claim_outlier_scores(outliers.signals_of_book(Book.open(spark, source)))
 
 
 def unearned_premium_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -209,5 +211,6 @@ def _experience(book: Book) -> DataFrame:
 
 
 def _segment_cells(book: Book) -> DataFrame:
-    segments = pricing.policy_segments(book.stg_policies, book.dim_customer)
+    hot = book.hot_parents("policies")
+    segments = pricing.policy_segments(book.stg_policies, book.dim_customer, hot)
     return pricing.segment_cells(_experience(book), segments)

@@ -26,6 +26,22 @@ TAYLOR_ASHE = [
 
 
 class TestReserveUncertainty:
+    def test_the_last_variance_continues_the_decay_of_the_two_before_it(self, spark):
+        # The ratios are 1, 1 and 4 at the first age, and 1.1 and 1.3 at the second.
+        cohorts = [[100, 100, 110, 121], [100, 100, 130], [100, 400], [100]]
+        cells = [
+            ("HOME", month, age, amount, amount)
+            for month, amounts in enumerate(cohorts)
+            for age, amount in enumerate(amounts)
+        ]
+        schema = (
+            "product_line_code string, accident_month int, development_month int,"
+            " cumulative_paid int, cumulative_incurred int"
+        )
+        factors = reserving.development_factors(frame(spark, schema, cells))
+        paid = factors.where("basis = 'paid' and cohort_count > 0").orderBy("development_month")
+        assert [row.link_variance for row in paid.collect()] == pytest.approx([300, 2, 2 * 2 / 300])
+
     def test_reproduces_the_published_example(self, spark):
         cells = [
             ("HOME", f"2025-{cohort + 1:02}-01", age, str(amount))
