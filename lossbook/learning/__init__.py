@@ -1,6 +1,6 @@
 """Predictive models, fitted with Spark MLlib.
 
-Each model has a function that builds its rows, one that fits a ``PipelineModel`` on the TRAIN
-rows among them, and one that scores rows. A saved model is read with ``PipelineModel.load``.
-Splits are by time, so a model is judged on business that came after what it learned from.
+Each regression has a function that builds its rows, one that fits a table of terms on the TRAIN
+rows among them, and one that scores rows with such a table. Splits are by time, so a model is
+judged on business that came after what it learned from.
 """

@@ -2,32 +2,37 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import is_true
 from lossbook.functions.dates import DAYS_PER_YEAR
-from lossbook.learning.features import SCORE, TEST, TRAIN, fit, level_tokens, log_size, with_prior
+from lossbook.learning.features import SCORE, TEST, TRAIN, indicator, size_features
+from lossbook.learning.outcomes import fit_outcome, with_probability
 from lossbook.operators.joins import lookup
+from lossbook.operators.skew import HotKeys
 
 _HOLDER = ("customer_type", "state_code", "date_of_birth", "customer_since_date")
 _CATEGORIES = ("product_line_code", "sales_channel", "customer_type", "state_code")
 _BOUND = ("bound_annual_premium", "bound_coverage_limit", "bound_deductible")
 
-_PRIORS = tuple({"was_cancelled": outcome, "weight": 0.001} for outcome in (False, True))
+_HALF_CREDIBLE_TERMS = 200
 
 
 def cancellation_rows(
-    policy_cover: DataFrame, customers: DataFrame, as_of: date, test_from: date
+    policy_cover: DataFrame,
+    customers: DataFrame,
+    as_of: date,
+    test_from: date,
+    hot_customers: HotKeys = None,
 ) -> DataFrame:
     """Finished terms with their outcome, to learn from and test on, and running terms to score."""
     expires = F.col("expiration_date")
     is_finished = expires <= F.lit(as_of)
     split = F.when(~is_finished, SCORE).when(expires < F.lit(test_from), TRAIN).otherwise(TEST)
     terms = policy_cover.where(F.col("effective_date") < expires)
-    return lookup(terms, customers.select("customer_id", *_HOLDER), ["customer_id"]).select(
+    holders = customers.select("customer_id", *_HOLDER)
+    return lookup(terms, holders, ["customer_id"], hot=hot_customers).select(
         "policy_id",
         split.alias("split"),
         F.when(is_finished, is_true(F.col("cancellation_date") < expires)).alias("was_cancelled"),
@@ -39,31 +44,20 @@ def cancellation_rows(
     )
 
 
-def fit_cancellation(rows: DataFrame) -> PipelineModel:
-    """Fit by reweighted least squares, which needs only a handful of passes over the rows."""
-    observed = rows.where(F.col("split") == TRAIN).withColumn("weight", F.lit(1.0))
-    train = _with_features(with_prior(observed, *_PRIORS))
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=0.1, tol=1e-3
-    )
-    labelled = train.withColumn("label", F.col("was_cancelled").cast("double"))
-    return fit(labelled, [f"log_{name}" for name in _BOUND], regression)
+def fit_cancellation(rows: DataFrame) -> DataFrame:
+    """The terms of the model, from the TRAIN rows."""
+    return fit_outcome(rows, "was_cancelled", _CATEGORIES, _numbers(), _HALF_CREDIBLE_TERMS)
 
 
-def score_cancellation(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_cancellation(terms: DataFrame, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` of a cancellation before the term ends."""
-    scored = model.transform(_with_features(rows))
-    return scored.select(*rows.columns, F.col("prediction").alias("probability"))
+    return with_probability(terms, rows, _CATEGORIES, _numbers())
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    def years_before_issue(day: str, step: int, cap: int) -> Column:
-        years = F.datediff("effective_date", day) / DAYS_PER_YEAR
-        return F.width_bucket(years, F.lit(0), F.lit(cap), F.lit(cap // step))
+def _numbers() -> dict[str, Column]:
+    def steps(name: str, day: str, years: range) -> dict[str, Column]:
+        before_issue = F.datediff("effective_date", day) / DAYS_PER_YEAR
+        return {f"{name}_from_{least}": indicator(before_issue >= least) for least in years}
 
-    categories = {name: name for name in _CATEGORIES}
-    categories |= {f"has_{name}": F.col(name) > 0 for name in _BOUND}
-    categories["age"] = years_before_issue("date_of_birth", step=10, cap=80)
-    categories["tenure"] = years_before_issue("customer_since_date", step=1, cap=6)
-    sizes = {f"log_{name}": log_size(name) for name in _BOUND}
-    return rows.withColumns({"levels": level_tokens(categories), **sizes})
+    ages = steps("age", "date_of_birth", range(10, 80, 10))
+    return size_features(_BOUND) | ages | steps("tenure", "customer_since_date", range(7))

@@ -1,29 +1,28 @@
-"""Turning categories and numbers into feature vectors that survive nulls and unseen values."""
+"""Regressions on categories and numbers that survive nulls, unseen values and any number of levels.
 
-from collections.abc import Mapping, Sequence
+A level enters a regression as one number: how far its TRAIN rows stand from the rest, weighted by
+their credibility. That is a plain aggregate, so free text with millions of values needs no
+vocabulary on one machine. The fitted model is a table of additive terms, with the columns
+``kind``, ``feature``, ``level`` and ``effect``, which is stored like any other and joined to the
+rows that it scores.
+"""
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.ml import Estimator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName, as_column
+from lossbook.operators.grids import literal_rows
+from lossbook.operators.joins import lookup
+from lossbook.storage import checkpoint, scratch_space
 
 TRAIN, TEST, SCORE = "TRAIN", "TEST", "SCORE"
+INTERCEPT, NUMBER, LEVEL = "INTERCEPT", "NUMBER", "LEVEL"
 
-# The most frequent levels get a coefficient each. Rarer and unseen ones, such as free text,
-# are scored at the baseline, which keeps the model small whatever the data holds.
-MAX_LEVELS = 500
-
-
-def level_tokens(categories: Mapping[str, ColumnOrName]) -> Column:
-    """One token per category, such as ``state=CA``. Null is a level of its own."""
-    return F.array(
-        *(
-            F.concat_ws("=", F.lit(name), as_column(value).cast("string"))
-            for name, value in categories.items()
-        )
-    )
+_TERM_FIELDS = "kind string, feature string, level string, effect double"
 
 
 def log_size(value: ColumnOrName) -> Column:
@@ -31,6 +30,21 @@ def log_size(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(as_column(value).cast("double"), F.lit(0.0)))
 
 
+def indicator(condition: Column) -> Column:
+    """1 where the condition is true, and 0 where it is false or null."""
+    return F.when(condition, 1.0).otherwise(0.0)
+
+
+def size_features(names: Sequence[str]) -> dict[str, Column]:
+    """For each amount, whether it is positive and its logarithm."""
+    positive = {f"has_{name}": indicator(F.col(name) > 0) for name in names}
+    return positive | {f"log_{name}": log_size(name) for name in names}
+
+
+def log_odds(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
 def with_prior(rows: DataFrame, *priors: Mapping[str, float | bool]) -> DataFrame:
     """Add pseudo-observations that keep a fit defined on little, one-sided or no data."""
     single = rows.sparkSession.range(1, numPartitions=1)
@@ -40,14 +54,69 @@ def with_prior(rows: DataFrame, *priors: Mapping[str, float | bool]) -> DataFram
     return rows
 
 
-def fit(train: DataFrame, numbers: Sequence[str], estimator: Estimator) -> PipelineModel:
-    """Fit the estimator on the columns ``levels``, ``label``, ``weight`` and ``numbers``."""
-    encoded = "level_vector" if numbers else "features"
-    stages = [CountVectorizer(inputCol="levels", outputCol=encoded, vocabSize=MAX_LEVELS)]
-    if numbers:
-        stages.append(VectorAssembler(inputCols=[encoded, *numbers], outputCol="features"))
-    train = train.select("levels", "label", "weight", *numbers).persist()
-    try:
-        return Pipeline(stages=[*stages, estimator]).fit(train)
-    finally:
-        train.unpersist()
+def fit(
+    train: DataFrame,
+    categories: Sequence[str],
+    numbers: Mapping[str, Column],
+    estimator: Estimator,
+    link: Callable[[Column], Column],
+    half_credibility: float,
+) -> DataFrame:
+    """The terms of a linear estimator fitted on the columns ``label`` and ``weight``.
+
+    Args:
+        link: Takes a mean of the label to the scale on which the terms add up.
+        half_credibility: The weight at which a level's own mean counts as much as the overall one.
+    """
+    total, weight = F.sum(F.col("weight") * F.col("label")), F.sum("weight")
+    overall = F.lit(train.agg(total / weight).first()[0])
+    shrunk = (total + half_credibility * overall) / (weight + half_credibility)
+    texts = [F.col(name).cast("string").alias(name) for name in categories]
+    features = [*map(_effect_of, categories), *numbers]
+    with scratch_space(train.sparkSession) as scratch:
+        levels = scratch.hold(
+            train.unpivot(["label", "weight"], texts, "feature", "level")
+            .groupBy(F.lit(LEVEL).alias("kind"), "feature", "level")
+            .agg(F.round(link(shrunk) - link(overall), 12).alias("effect"))
+        )
+        encoded = _with_effects(train, levels, categories).withColumns(dict(numbers))
+        stored = scratch.hold(encoded.select("label", "weight", *features))
+        assembler = VectorAssembler(inputCols=features, outputCol="features")
+        model = estimator.fit(assembler.transform(stored))
+
+        slopes = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+        slope = F.coalesce(
+            *(F.when(F.col("feature") == name, slopes[_effect_of(name)]) for name in categories)
+        )
+        others = [
+            {"kind": INTERCEPT, "effect": model.intercept},
+            *({"kind": NUMBER, "feature": name, "effect": slopes[name]} for name in numbers),
+        ]
+        terms = literal_rows(train.sparkSession, others, _TERM_FIELDS)
+        return checkpoint(terms.unionByName(levels.withColumn("effect", slope * F.col("effect"))))
+
+
+def with_linear_score(
+    terms: DataFrame, rows: DataFrame, categories: Sequence[str], numbers: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``linear_score``, the sum of each row's terms. An unseen level adds nothing."""
+    slopes = dict(terms.where(F.col("kind") != LEVEL).select("feature", "effect").collect())
+    parts = [F.col(_effect_of(name)) for name in categories]
+    parts += [slopes[name] * value for name, value in numbers.items()]
+    score = sum(parts, F.lit(slopes[None])).alias("linear_score")
+    return _with_effects(rows, terms, categories).select(*rows.columns, score)
+
+
+def _effect_of(category: str) -> str:
+    return f"{category}_effect"
+
+
+def _with_effects(rows: DataFrame, terms: DataFrame, categories: Sequence[str]) -> DataFrame:
+    # Inside an array, null joins like any other level.
+    for name in categories:
+        effects = terms.where((F.col("kind") == LEVEL) & (F.col("feature") == name)).select(
+            F.array("level").alias("_level"), F.col("effect").alias(_effect_of(name))
+        )
+        keyed = rows.withColumn("_level", F.array(F.col(name).cast("string")))
+        rows = lookup(keyed, effects, ["_level"]).drop("_level")
+    return rows.fillna(0.0, list(map(_effect_of, categories)))

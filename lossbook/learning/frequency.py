@@ -2,18 +2,19 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.analytics.pricing import SEGMENT
 from lossbook.functions.dates import DAYS_PER_YEAR
-from lossbook.learning.features import TEST, TRAIN, fit, level_tokens, with_prior
+from lossbook.learning.features import TEST, TRAIN, fit, with_linear_score, with_prior
 from lossbook.models.premiums import earned_days
 from lossbook.operators.grids import stack
+from lossbook.storage import checkpoint
 
 _PRIOR = {"claims": 0.001, "years": 0.01}
+_HALF_CREDIBLE_YEARS = 100
 
 
 def frequency_rows(
@@ -38,28 +39,24 @@ def frequency_rows(
     )
 
 
-def fit_frequency(rows: DataFrame) -> PipelineModel:
+def fit_frequency(rows: DataFrame) -> DataFrame:
     """Fit on the totals of each rating cell, which hold all that a Poisson likelihood needs."""
     cells = (
         rows.where(F.col("split") == TRAIN)
         .groupBy(*SEGMENT)
         .agg(F.sum("claim_count").alias("claims"), F.sum("exposure_years").alias("years"))
     )
-    train = _with_levels(with_prior(cells, _PRIOR)).withColumns(
+    train = with_prior(checkpoint(cells), _PRIOR).withColumns(
         {"label": F.col("claims") / F.col("years"), "weight": F.col("years")}
     )
     regression = GeneralizedLinearRegression(
         family="poisson", weightCol="weight", regParam=0.02, tol=1e-4
     )
-    return fit(train, [], regression)
+    return fit(train, SEGMENT, {}, regression, F.log, _HALF_CREDIBLE_YEARS)
 
 
-def score_frequency(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_frequency(terms: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``expected_claims``: the row's exposure times the rate of its cell."""
-    expected = F.col("exposure_years") * F.col("prediction")
-    scored = model.transform(_with_levels(rows))
+    expected = F.col("exposure_years") * F.exp("linear_score")
+    scored = with_linear_score(terms, rows, SEGMENT, {})
     return scored.select(*rows.columns, expected.alias("expected_claims"))
-
-
-def _with_levels(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("levels", level_tokens({name: name for name in SEGMENT}))

@@ -1,51 +1,56 @@
-"""The models as queries over a ``Source``: fit, save the model, score every row.
+"""The models as queries over a ``Source``: fit, store the model, score every row.
 
-``model_path`` must not exist yet. Without one the model is saved to a scratch folder.
+A regression's terms become a new version of the table ``<query>_terms`` in ``warehouse``, from
+which its ``score_`` function scores new rows. Without a warehouse they go to a scratch folder.
 """
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.analytics.customers import customer_experience
+from lossbook.analytics.outliers import signals_of_book
 from lossbook.analytics.pricing import SEGMENT, policy_segments
-from lossbook.learning import cancellation, frequency, segments, severity
+from lossbook.learning import cancellation, fraud, frequency, segments, severity
 from lossbook.models.book import Book, Source
+from lossbook.sources.schemas import INVESTIGATIONS
 from lossbook.sources.tables import Warehouse
-from lossbook.storage import ScratchFolder, checkpoint
+from lossbook.storage import checkpoint
 
 
 def claim_frequency_model(
     spark: SparkSession,
     source: Source,
-    model_path: str | None = None,
+    warehouse: str | None = None,
     test_from: date = date(2025, 1, 1),
 ) -> DataFrame:
     """Expected claims of each policy, learned from those that took effect before ``test_from``."""
     book = Book.open(spark, source)
-    rated = policy_segments(book.stg_policies, book.dim_customer)
+    rated = policy_segments(book.stg_policies, book.dim_customer, book.hot_parents("policies"))
     rows = checkpoint(
         frequency.frequency_rows(
-            rated, book.billed_installments, book.valid_claims, book.settings.as_of, test_from
+            rated, book.billed_installments, book.claim_lines, book.settings.as_of, test_from
         )
     )
-    model = _saved(spark, frequency.fit_frequency(rows), model_path)
-    return frequency.score_frequency(model, rows).drop(*SEGMENT)
+    table = Warehouse(spark, warehouse)["claim_frequency_model_terms"]
+    terms = table.replace(frequency.fit_frequency(rows))
+    return frequency.score_frequency(terms, rows).drop(*SEGMENT)
 
 
 def claim_severity_model(
     spark: SparkSession,
     source: Source,
-    model_path: str | None = None,
+    warehouse: str | None = None,
     test_from: date = date(2025, 7, 1),
 ) -> DataFrame:
     """Typical final cost of each claim, learned from those closed before ``test_from``."""
     book = Book.open(spark, source)
-    rows = checkpoint(severity.severity_rows(book.claims_enriched, book.stg_policies, test_from))
-    model = _saved(spark, severity.fit_severity(rows), model_path)
-    return severity.score_severity(model, rows).select(
+    claims, hot = book.claims_enriched, book.hot_parents("claims")
+    rows = checkpoint(severity.severity_rows(claims, book.stg_policies, test_from, hot))
+    table = Warehouse(spark, warehouse)["claim_severity_model_terms"]
+    terms = table.replace(severity.fit_severity(rows))
+    return severity.score_severity(terms, rows).select(
         "claim_id", "product_line_code", "split", "actual_cost", "predicted_cost"
     )
 
@@ -53,21 +58,38 @@ def claim_severity_model(
 def cancellation_propensity(
     spark: SparkSession,
     source: Source,
-    model_path: str | None = None,
+    warehouse: str | None = None,
     test_from: date = date(2025, 7, 1),
 ) -> DataFrame:
     """Each policy's chance of cancellation, learned from terms that ended before ``test_from``."""
     book = Book.open(spark, source)
+    as_of, hot = book.settings.as_of, book.hot_parents("policies")
     rows = checkpoint(
-        cancellation.cancellation_rows(
-            book.policy_cover, book.stg_customers, book.settings.as_of, test_from
-        )
+        cancellation.cancellation_rows(book.policy_cover, book.stg_customers, as_of, test_from, hot)
     )
-    model = _saved(spark, cancellation.fit_cancellation(rows), model_path)
-    scored = cancellation.score_cancellation(model, rows)
+    table = Warehouse(spark, warehouse)["cancellation_propensity_terms"]
+    terms = table.replace(cancellation.fit_cancellation(rows))
+    scored = cancellation.score_cancellation(terms, rows)
     return scored.select("policy_id", "split", "was_cancelled", "probability")
 
 
+def claim_fraud_model(
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    test_from: date = date(2025, 7, 1),
+) -> DataFrame:
+    """Each claim's chance of a finding of fraud, learned from those decided before ``test_from``.
+
+    It needs the fraud unit's findings beside the feeds, as ``claim_investigations``.
+    """
+    book = Book.open(spark, source)
+    findings = fraud.latest_findings(book.feeds[INVESTIGATIONS])
+    rows = checkpoint(fraud.fraud_rows(signals_of_book(book), findings, test_from))
+    terms = Warehouse(spark, warehouse)["claim_fraud_model_terms"].replace(fraud.fit_fraud(rows))
+    return fraud.score_fraud(terms, rows).select("claim_id", "split", "is_fraud", "probability")
+
+
 def customer_segments(
     spark: SparkSession, source: Source, warehouse: str | None = None
 ) -> DataFrame:
@@ -82,8 +104,3 @@ def customer_segments(
     profiles = segments.segment_profiles(assigned)
     Warehouse(spark, warehouse)["customer_segment_profiles"].replace(profiles)
     return assigned
-
-
-def _saved(spark: SparkSession, model: PipelineModel, path: str | None) -> PipelineModel:
-    model.save(path or f"{ScratchFolder(spark).uri}/model")
-    return model

@@ -6,23 +6,34 @@ It uses only what is known when a claim is reported, so it is a second opinion o
 import math
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.learning.features import SCORE, TEST, TRAIN, fit, level_tokens, log_size, with_prior
+from lossbook.learning.features import (
+    SCORE,
+    TEST,
+    TRAIN,
+    fit,
+    size_features,
+    with_linear_score,
+    with_prior,
+)
 from lossbook.operators.joins import lookup
+from lossbook.operators.skew import HotKeys
 
 _CATEGORIES = ("product_line_code", "cause_of_loss", "sales_channel")
 _BOUND = ("bound_annual_premium", "bound_coverage_limit", "bound_deductible")
 _SIZES = ("days_to_report", *_BOUND)
 
 _PRIORS = ({"actual_cost": 100.0, "weight": 0.001}, {"actual_cost": 10_000.0, "weight": 0.001})
+_HALF_CREDIBLE_CLAIMS = 5
 _LOG_COST_BOUNDS = (math.log(0.01), math.log(1e16))
 
 
-def severity_rows(claims: DataFrame, policies: DataFrame, test_from: date) -> DataFrame:
+def severity_rows(
+    claims: DataFrame, policies: DataFrame, test_from: date, hot_policies: HotKeys = None
+) -> DataFrame:
     """Settled claims with their cost, to learn from and test on, and open claims to score."""
     closed_on = F.col("closed_date")
     is_settled = (F.col("claim_status") == "CLOSED") & (F.col("net_paid") > 0)
@@ -32,7 +43,7 @@ def severity_rows(claims: DataFrame, policies: DataFrame, test_from: date) -> Da
         .when(is_settled & closed_on.isNotNull(), TEST)
     )
     terms = policies.select("policy_id", "sales_channel", *_BOUND)
-    return lookup(claims.where(split.isNotNull()), terms, ["policy_id"]).select(
+    return lookup(claims.where(split.isNotNull()), terms, ["policy_id"], hot=hot_policies).select(
         "claim_id",
         split.alias("split"),
         F.when(is_settled, F.col("net_paid")).alias("actual_cost"),
@@ -41,23 +52,18 @@ def severity_rows(claims: DataFrame, policies: DataFrame, test_from: date) -> Da
     )
 
 
-def fit_severity(rows: DataFrame) -> PipelineModel:
-    """Fit in one pass over the TRAIN rows, through the normal equations."""
+def fit_severity(rows: DataFrame) -> DataFrame:
+    """The terms of the model, from the TRAIN rows, through the normal equations."""
     observed = rows.where(F.col("split") == TRAIN).withColumn("weight", F.lit(1.0))
-    train = _with_features(with_prior(observed, *_PRIORS)).withColumn("label", F.log("actual_cost"))
+    train = with_prior(observed, *_PRIORS).withColumn("label", F.log("actual_cost"))
     regression = LinearRegression(weightCol="weight", regParam=0.02, solver="normal")
-    return fit(train, [f"log_{name}" for name in _SIZES], regression)
+    numbers = size_features(_SIZES)
+    return fit(train, _CATEGORIES, numbers, regression, lambda mean: mean, _HALF_CREDIBLE_CLAIMS)
 
 
-def score_severity(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_severity(terms: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``predicted_cost`` in dollars. It estimates the median cost, not the mean."""
     low, high = map(F.lit, _LOG_COST_BOUNDS)
-    cost = F.exp(F.least(F.greatest("prediction", low), high))
-    return model.transform(_with_features(rows)).select(*rows.columns, cost.alias("predicted_cost"))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    categories = {name: name for name in _CATEGORIES}
-    categories |= {f"has_{name}": F.col(name) > 0 for name in _SIZES}
-    sizes = {f"log_{name}": log_size(name) for name in _SIZES}
-    return rows.withColumns({"levels": level_tokens(categories), **sizes})
+    cost = F.exp(F.least(F.greatest("linear_score", low), high))
+    scored = with_linear_score(terms, rows, _CATEGORIES, size_features(_SIZES))
+    return scored.select(*rows.columns, cost.alias("predicted_cost"))

@@ -12,18 +12,19 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lossbook.sources.schemas import FEED_COLUMNS
+from lossbook.sources.schemas import FEED_COLUMNS, INVESTIGATIONS, SOURCE_COLUMNS
 
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "decimal(5,3)": pa.decimal128(5, 3),
     "timestamp_ntz": pa.timestamp("us"),
 }
 TABLES = {
-    **FEED_COLUMNS,
+    **SOURCE_COLUMNS,
     "payment_file_lines": {"file_name": "string", "line_number": "bigint", "line_text": "string"},
 }
 PRODUCT_LINES = [
@@ -51,6 +52,7 @@ def write_awkward_feeds(folder: Path, seed: int = 7) -> None:
     write_table(folder, "claims", maker.feed(maker.claim, 240))
     write_table(folder, "claim_payments", maker.feed(maker.payment, 600))
     write_table(folder, "payment_file_lines", maker.file_lines())
+    write_table(folder, INVESTIGATIONS, [maker.investigation(number) for number in range(200)])
 
 
 class _Maker:
@@ -193,6 +195,10 @@ class _Maker:
             self.loaded(day),
         )
 
+    def investigation(self, number: int) -> tuple:
+        outcome = self.code("FRAUD", "CLEARED", "CLEARED", "INCONCLUSIVE")
+        return (number, self.parent("L", 240), self.pick(*self.anchors, None), outcome)
+
     def file_lines(self) -> list[tuple]:
         rows = []
         for file in range(7):

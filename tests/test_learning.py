@@ -1,15 +1,28 @@
 """The models are judged on rows that they did not learn from."""
 
+from datetime import date
+
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lossbook import Book
-from lossbook.learning import queries, severity
+from lossbook.analytics.outliers import signals_of_book
+from lossbook.analytics.pricing import policy_segments
+from lossbook.analytics.queries import claim_outlier_scores
+from lossbook.learning import cancellation, fraud, frequency, queries, severity
+from lossbook.sources.schemas import INVESTIGATIONS
 from lossbook.storage import checkpoint
 from tests.support import assert_matches_spec, assert_same_rows
 
+AS_OF, TEST_FROM = date(2025, 12, 31), date(2025, 1, 1)
+
+
+def area_under_curve(scores, outcomes) -> float:
+    is_true = outcomes.astype(bool)
+    ranks = scores.rank()[is_true]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (~is_true).sum()
+
 
 def test_frequency_balances_on_train_and_separates_test(spark, large_dir):
     rows = queries.claim_frequency_model(spark, large_dir).toPandas()
@@ -35,10 +48,31 @@ def test_cancellation_is_calibrated_and_ranks_test(spark, large_dir):
     rows = queries.cancellation_propensity(spark, large_dir).toPandas()
     train, test = rows[rows.split == "TRAIN"], rows[rows.split == "TEST"]
     assert train.probability.mean() == pytest.approx(train.was_cancelled.mean(), abs=0.005)
-    cancelled = test.was_cancelled.astype(bool)
-    ranks = test.probability.rank()[cancelled]
-    area_under_curve = (ranks.mean() - (len(ranks) + 1) / 2) / (~cancelled).sum()
-    assert area_under_curve >= 0.6
+    assert area_under_curve(test.probability, test.was_cancelled) >= 0.6
+
+
+def test_fraud_model_and_outlier_scores_rank_later_findings(spark, large_dir):
+    book = Book.open(spark, large_dir).checkpoint("claims_enriched")
+    decided = queries.claim_fraud_model(spark, book).where("split = 'TEST'")
+    test = decided.join(claim_outlier_scores(spark, book), "claim_id").toPandas()
+    unlabelled = area_under_curve(test.outlier_score, test.is_fraud)
+    print(unlabelled, area_under_curve(test.probability, test.is_fraud))
+    assert 0.55 < unlabelled < area_under_curve(test.probability, test.is_fraud)
+
+
+def test_each_of_thousands_of_causes_is_predicted_near_its_own_cost(spark):
+    sizes = ("days_to_report", "bound_annual_premium", "bound_coverage_limit", "bound_deductible")
+    rows = spark.range(20 * 6000).selectExpr(
+        "'TRAIN' split",
+        "concat('CAUSE ', id % 6000) cause_of_loss",
+        "'HOME' product_line_code",
+        "string(null) sales_channel",
+        "100 * exp(id % 6000 % 7) typical",
+        "typical * exp(sin(id div 6000) / 4) actual_cost",
+        *(f"pmod(hash(id, '{name}'), 50) {name}" for name in sizes),
+    )
+    scored = severity.score_severity(severity.fit_severity(rows), rows)
+    assert scored.where("predicted_cost / typical not between 0.9 and 1.1").isEmpty()
 
 
 def test_segments_are_compact_and_profiled(spark, small_dir, warehouse):
@@ -61,6 +95,7 @@ def test_segments_are_compact_and_profiled(spark, small_dir, warehouse):
         (queries.claim_frequency_model, "policy_exposure", "expected_claims", np.inf),
         (queries.claim_severity_model, "claim_costs", "predicted_cost", np.inf),
         (queries.cancellation_propensity, "term_outcomes", "probability", 1),
+        (queries.claim_fraud_model, "claim_findings", "probability", 1),
         (queries.customer_segments, "policyholder_features", "segment", 7),
     ],
 )
@@ -70,11 +105,42 @@ def test_awkward_rows_are_all_chosen_and_scored(spark, awkward_dir, query, state
     assert rows.toPandas()[score].between(0, high, inclusive="neither").all()
 
 
-def test_a_saved_model_scores_alike_and_test_costs_do_not_leak(spark, awkward_dir, tmp_path):
-    book = Book.open(spark, awkward_dir)
-    path, test_from = str(tmp_path / "model"), book.settings.as_of.replace(month=1)
-    scored = queries.claim_severity_model(spark, awkward_dir, path, test_from)
-    rows = checkpoint(severity.severity_rows(book.claims_enriched, book.stg_policies, test_from))
-    inflated = rows.withColumn("actual_cost", F.expr("if(split = 'TRAIN', 1, 50) * actual_cost"))
-    for model in (PipelineModel.load(path), severity.fit_severity(inflated)):
-        assert_same_rows(severity.score_severity(model, rows).select(*scored.columns), scored)
+def frequency_rows(book):
+    rated = policy_segments(book.stg_policies, book.dim_customer)
+    facts = (book.billed_installments, book.valid_claims)
+    return frequency.frequency_rows(rated, *facts, AS_OF, TEST_FROM)
+
+
+def severity_rows(book):
+    return severity.severity_rows(book.claims_enriched, book.stg_policies, TEST_FROM)
+
+
+def cancellation_rows(book):
+    return cancellation.cancellation_rows(book.policy_cover, book.stg_customers, AS_OF, TEST_FROM)
+
+
+def fraud_rows(book):
+    findings = fraud.latest_findings(book.feeds[INVESTIGATIONS])
+    return fraud.fraud_rows(signals_of_book(book), findings, TEST_FROM)
+
+
+@pytest.mark.parametrize(
+    ("query", "module", "rows_of", "outcome", "altered"),
+    [
+        (queries.claim_frequency_model, frequency, frequency_rows, "claim_count", "99"),
+        (queries.claim_severity_model, severity, severity_rows, "actual_cost", "99999"),
+        (queries.cancellation_propensity, cancellation, cancellation_rows, "was_cancelled", "true"),
+        (queries.claim_fraud_model, fraud, fraud_rows, "is_fraud", "true"),
+    ],
+)
+def test_a_stored_model_scores_alike_and_later_outcomes_do_not_leak(
+    spark, awkward_dir, warehouse, query, module, rows_of, outcome, altered
+):
+    subject = module.__name__.rpartition(".")[2]
+    fit, score = getattr(module, f"fit_{subject}"), getattr(module, f"score_{subject}")
+    scored = query(spark, awkward_dir, warehouse.location.uri, TEST_FROM)
+    rows = checkpoint(rows_of(Book.open(spark, awkward_dir)))
+    assert not rows.where("split = 'TEST'").isEmpty()
+    tampered = rows.withColumn(outcome, F.expr(f"if(split = 'TRAIN', {outcome}, {altered})"))
+    for terms in (warehouse[f"{query.__name__}_terms"].read(), fit(tampered)):
+        assert_same_rows(score(terms, rows).select(*scored.columns), scored)
