@@ -98,12 +98,15 @@ class ImpactIndex:
 
 
 def _tiers(vectors: np.ndarray) -> Iterator[Tier]:
-    """Segments by descending impact. A tier ends when what is unseen has shrunk to a quarter."""
+    """Segments by descending impact. Tiers end whenever the unseen squares have halved.
+
+    No proof is tried while more than an eighth of them remains, as it would hardly ever succeed.
+    """
     step = max(-(-int(np.abs(vectors).max(initial=0)) // _IMPACT_LEVELS), 1)
     levels = ((vectors + step // 2) // step).astype(np.int8)
     unseen = vectors.astype(np.float64)
     remaining, segments = np.sum(unseen**2), []
-    target = remaining / 4
+    target = remaining / 8
     for size in range(_IMPACT_LEVELS, 0, -1):
         for level in (size, -size):
             dimensions, rows = np.nonzero(levels.T == level)
@@ -114,7 +117,7 @@ def _tiers(vectors: np.ndarray) -> Iterator[Tier]:
             unseen[rows, dimensions] -= level * step
         if remaining < target and size > 1:
             yield Tier(segments, _lengths(unseen))
-            target, segments = remaining / 4, []
+            target, segments = remaining / 2, []
     yield Tier(segments, _lengths(unseen))
 
 
