@@ -72,7 +72,13 @@ def signals_of_book(book: Book) -> DataFrame:
 
 
 def claim_outlier_scores(signals: DataFrame, min_peers: int = 30) -> DataFrame:
-    """Score every claim against those of its line and cause, and rank it within its line.
+    """``excess_over_peers``, with each claim's rank by score within its line."""
+    scored, by_score = excess_over_peers(signals, min_peers), [-F.col("outlier_score"), "claim_id"]
+    return scan(checkpoint(scored), ["product_line_code"], by_score, {"rank_in_line": row_number()})
+
+
+def excess_over_peers(signals: DataFrame, min_peers: int = 30) -> DataFrame:
+    """Score every claim against those of its line and cause.
 
     Each signal becomes a robust z-score, from its peers' median and interquartile range, so the
     outliers do not shift the yardstick. Where a cause has fewer than ``min_peers`` claims, the
@@ -99,7 +105,7 @@ def claim_outlier_scores(signals: DataFrame, min_peers: int = 30) -> DataFrame:
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in SIGNALS)
     )
-    scored = (
+    return (
         lookup(lookup(claims, common_causes, ["cause"]), norms("line"), ["line"])
         .withColumn("norms", F.coalesce("cause_norms", "line_norms"))
         .withColumns({name: excess(name) for name in SIGNALS})
@@ -110,8 +116,6 @@ def claim_outlier_scores(signals: DataFrame, min_peers: int = 30) -> DataFrame:
             F.when(strongest["z"] > 0, strongest["name"]).alias("main_reason"),
         )
     )
-    by_score = [-F.col("outlier_score"), "claim_id"]
-    return scan(scored, ["product_line_code"], by_score, {"rank_in_line": row_number()})
 
 
 def _log_scale(value: Column) -> Column:

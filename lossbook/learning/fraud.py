@@ -1,17 +1,18 @@
-"""How likely an investigation is to find fraud, by a logistic regression on a claim's signals."""
+"""How likely an investigation is to find fraud, from how a claim stands out from its peers."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.analytics.outliers import SIGNALS
+from lossbook.analytics.outliers import SIGNALS, excess_over_peers
 from lossbook.functions.text import clean_code, trimmed
-from lossbook.learning.features import SCORE, TEST, TRAIN, indicator
+from lossbook.learning.features import SCORE, TEST, TRAIN
 from lossbook.learning.outcomes import fit_outcome, with_probability
 from lossbook.operators.dedupe import latest_per_key
 
 _CATEGORIES = ("product_line_code", "cause_of_loss")
+_EXCESSES = (*SIGNALS, "outlier_score")
 
 
 def latest_findings(investigations: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def fraud_rows(signals: DataFrame, findings: DataFrame, test_from: date) -> Data
     """Decided claims with their finding, to learn from and test on, and all others to score."""
     decided = F.col("decided_date")
     split = F.when(decided.isNull(), SCORE).when(decided < F.lit(test_from), TRAIN).otherwise(TEST)
-    return signals.join(findings, "claim_id", "left").select(
-        "claim_id", split.alias("split"), "is_fraud", *_CATEGORIES, *SIGNALS
+    return excess_over_peers(signals).join(findings, "claim_id", "left").select(
+        "claim_id", split.alias("split"), "is_fraud", *_CATEGORIES, *_EXCESSES
     )
 
 
@@ -54,5 +55,4 @@ def score_fraud(terms: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _numbers() -> dict[str, Column]:
-    known = {f"has_{name}": indicator(F.isnotnull(name)) for name in SIGNALS}
-    return known | {f"{name}_level": F.zeroifnull(name) for name in SIGNALS}
+    return {name: F.zeroifnull(name) for name in _EXCESSES}

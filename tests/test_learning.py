@@ -56,8 +56,7 @@ def test_fraud_model_and_outlier_scores_rank_later_findings(spark, large_dir):
     decided = queries.claim_fraud_model(spark, book).where("split = 'TEST'")
     test = decided.join(claim_outlier_scores(spark, book), "claim_id").toPandas()
     unlabelled = area_under_curve(test.outlier_score, test.is_fraud)
-    print(unlabelled, area_under_curve(test.probability, test.is_fraud))
-    assert 0.55 < unlabelled < area_under_curve(test.probability, test.is_fraud)
+    assert 0.7 < unlabelled < area_under_curve(test.probability, test.is_fraud)
 
 
 def test_each_of_thousands_of_causes_is_predicted_near_its_own_cost(spark):
