@@ -4,7 +4,8 @@ Each package keeps one DuckDB ``SELECT`` per result in its ``sql`` folder. The s
 written for clarity, not speed, and share no code with the Spark plans. One may read another by
 its name, and may use ``$as_of``, the shorthands below as ``$name(argument, ...)``,
 ``$as_on(result, day)`` for a result with another as-of date, and ``$seen_on(result, day)`` for
-that from only the rows loaded by then.
+that from only the rows loaded by then. ``$swapping(result, relation, other)`` is a result with
+one statement in the place of another.
 """
 
 import re
@@ -54,8 +55,9 @@ _ROWS = {
         select count(child.{1}) from {0} child anti join {2} parent on child.{1} = parent.{3}))""",
     "summary": "('{0}', (select count(*) from {0}), (select sum({1})::decimal(18, 2) from {0}))",
 }
-_SHORTHAND = re.compile(r"\$(?!seen_on|as_on)(\w+)\(((?:'[^']*'|[^()])*)\)")
+_SHORTHAND = re.compile(r"\$(?!seen_on|as_on|swapping)(\w+)\(((?:'[^']*'|[^()])*)\)")
 _ON_DAY = re.compile(r"\$(seen|as)_on\((\w+), ([\d-]+)\)")
+_SWAPPING = re.compile(r"\$swapping\((\w+), (\w+), (\w+)\)")
 _RELATION = re.compile(r"\b(?:from|join)\s+(\w+)")
 _RAW_FEED = re.compile(rf"\bfrom ({'|'.join(VERSIONED_FEEDS)})\b")
 
@@ -89,7 +91,7 @@ def _assemble(name: str, statements: Mapping[str, str]) -> str:
         for used in _RELATION.findall(sql):
             if used in statements and used not in steps:
                 include(used)
-        steps[relation] = _ON_DAY.sub(_on_day, sql)
+        steps[relation] = _SWAPPING.sub(_swapping, _ON_DAY.sub(_on_day, sql))
 
     include(name)
     clauses = ",\n".join(f"{step} as materialized (\n{sql})" for step, sql in steps.items())
@@ -109,3 +111,8 @@ def _on_day(call: re.Match) -> str:
     if view == "seen":
         sql = _RAW_FEED.sub(r"from (select * from \1 where _loaded_at::date <= $as_of)", sql)
     return f"({sql})".replace("$as_of", f"date '{day}'")
+
+
+def _swapping(call: re.Match) -> str:
+    name, relation, other = call.groups()
+    return f"({_assemble(name, _statements() | {relation: _statements()[other]})})"

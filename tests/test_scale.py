@@ -99,7 +99,8 @@ def test_the_payment_fact_reads_no_free_text_or_policy_terms(spark, tiny_dir, pl
 
 @pytest.mark.parametrize("model", ["fct_premium_earned", "loss_ratio_monthly"])
 def test_model_scans_each_feed_once(spark, tiny_dir, plan_of, model):
-    scans = re.findall("ReadSchema: struct<(\\w+)", plan_of(Book.open(spark, tiny_dir)[model]))
+    with session_conf(spark, {ADAPTIVE: False}):
+        scans = re.findall(r"ReadSchema: struct<(\w+)", plan_of(Book.open(spark, tiny_dir)[model]))
     assert "policy_id" in scans
     assert len(scans) == len(set(scans))
 
@@ -111,7 +112,8 @@ def test_data_tests_explode_no_row_and_shuffle_a_parent_key_once(spark, plan_of,
     suite += [checks.NotNull("son", "son"), checks.NonNegative("son", "son")]
     jobs, collect = [], type(tables["son"]).collect
     monkeypatch.setattr(type(tables["son"]), "collect", lambda df: jobs.append(df) or collect(df))
-    assert not any(checks.count_violations(suite, tables).values())
+    with session_conf(spark, {ADAPTIVE: False}):
+        assert not any(checks.count_violations(suite, tables).values())
     plan = "".join(map(plan_of, jobs))
     assert "Generate" not in plan
     assert plan.count("hashpartitioning") == plan.count("ReadSchema: struct<parent") == 1
