@@ -82,8 +82,7 @@ def quality_posteriors(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.fit_quality(documents, labels)
     judged = quality_classifier.with_evidence(documents, model)
     narrow = checkpoint(judged.select("doc_id", *SITE_LEVELS, "evidence"))
-    scored = quality_classifier.with_posteriors(narrow, model.base_rate, *SITE_LEVELS)
-    return scored.withColumn("held_out", is_held_out())
+    return quality_classifier.with_posteriors(narrow, model.base_rate, *SITE_LEVELS)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
