@@ -48,8 +48,8 @@ def read_by(name: str) -> frozenset[str]:
 
 
 def layers() -> Iterator[tuple[str, ...]]:
-    """The tables in groups, each resting only on the groups before it."""
-    order = TopologicalSorter({name: ancestors(name) - set(FEEDS) for name in TABLE_INPUTS})
+    """The feeds and tables in groups, each resting only on the groups before it."""
+    order = TopologicalSorter(TABLE_INPUTS)
     order.prepare()
     while layer := order.get_ready():
         yield layer

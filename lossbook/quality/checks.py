@@ -7,7 +7,7 @@ be declared without a session.
 """
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar, NamedTuple, Protocol
@@ -277,21 +277,26 @@ def run_checks(checks: Sequence[Check], relations: Relations) -> DataFrame:
 
 def count_violations(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
     """Run the tests, as one job for each key. The relations should be stored, not plans."""
-    by_key = defaultdict(list)
+    spark = relations[checks[0].reads[0]].sparkSession
+    counted = side_by_side(spark, lambda group: count_group(group, relations), by_key(checks))
+    return dict(ChainMap(*counted))
+
+
+def by_key(checks: Sequence[Check]) -> list[tuple[Check, ...]]:
+    """The tests in groups that share one aggregation."""
+    groups = defaultdict(list)
     for check in checks:
-        by_key[check.key].append(check)
-    if not by_key:
-        return {}
+        groups[check.key].append(check)
+    return list(map(tuple, groups.values()))
 
-    def count(key: Key) -> dict[Check, int]:
-        named = {f"test_{number}": check for number, check in enumerate(by_key[key])}
-        tallies = {tally for name, check in named.items() for tally in check.tallies(name)}
-        totals = (f"ifnull(sum({check.violations_in(name)}), 0)" for name, check in named.items())
-        (found,) = _tallied(sorted(tallies), relations).selectExpr(*totals).collect()
-        return dict(zip(by_key[key], found, strict=True))
 
-    spark = relations[checks[0].reads[0]].sparkSession
-    return {check: n for found in side_by_side(spark, count, by_key) for check, n in found.items()}
+def count_group(group: Sequence[Check], relations: Relations) -> dict[Check, int]:
+    """The violations of tests with one key."""
+    named = {f"test_{number}": check for number, check in enumerate(group)}
+    tallies = {tally for name, check in named.items() for tally in check.tallies(name)}
+    totals = (f"ifnull(sum({check.violations_in(name)}), 0)" for name, check in named.items())
+    (found,) = _tallied(sorted(tallies), relations).selectExpr(*totals).collect()
+    return dict(zip(group, found, strict=True))
 
 
 def report_of(

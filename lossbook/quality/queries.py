@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossbook.models.book import Book, Source
 from lossbook.models.lineage import TABLE_INPUTS, ancestors
 from lossbook.quality import audits, monitoring, rules, suites
-from lossbook.quality.checks import Check, failing_records, run_checks
+from lossbook.quality.checks import Check, failing_records, report_of
 from lossbook.sources.tables import Warehouse
 
 # The morning on which the feeds for the default as-of date are due to be complete.
@@ -59,7 +59,7 @@ def staging_test_failures(
 ) -> DataFrame:
     """Each staged record that fails a test, so that it can be corrected at its source."""
     checks = suites.STAGING_CHECKS
-    failures = failing_records(checks, _stored_for(checks, Book.open(spark, source)))
+    failures = failing_records(checks, Book.open(spark, source).checkpoint(*_worth_storing(checks)))
     return Warehouse(spark, warehouse)["staging_test_failures"].replace(failures)
 
 
@@ -168,12 +168,13 @@ def marts_tie_out(spark: SparkSession, source: Source) -> DataFrame:
     return audits.marts_tie_out(book.loss_ratio_monthly, book.claims_aging, breakdown)
 
 
-def _stored_for(checks: Sequence[Check], book: Book) -> Book:
-    """The book with every tested table computed once, since several jobs read each."""
+def _worth_storing(checks: Sequence[Check]) -> list[str]:
+    """The tested tables, since several jobs read each, and the staging that they share."""
     tested = {name for check in checks for name in suites.tables_read(check)}
     shared = {name for name in _POLICY_STAGING if any(name in ancestors(t) for t in tested)}
-    return book.checkpoint(*(name for name in TABLE_INPUTS if name in tested | shared))
+    return [name for name in TABLE_INPUTS if name in tested | shared]
 
 
 def _run(checks: Sequence[Check], book: Book) -> DataFrame:
-    return run_checks(checks, suites.BookUnderTest(_stored_for(checks, book)))
+    violations = suites.store_and_test(book, _worth_storing(checks), book.checkpoint, checks)
+    return report_of(book.spark, checks, violations)

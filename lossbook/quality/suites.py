@@ -1,6 +1,7 @@
 """The data tests of the warehouse, layer by layer."""
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from lossbook.models import codes
 from lossbook.models.book import Book
 from lossbook.models.dimensions import AGE_BANDS
+from lossbook.models.lineage import read_by
 from lossbook.models.marts import AGING_BUCKETS
 from lossbook.quality import rules
 from lossbook.quality.checks import (
@@ -24,7 +26,10 @@ from lossbook.quality.checks import (
     Relationship,
     Rule,
     Unique,
+    by_key,
+    count_group,
 )
+from lossbook.session import side_by_side
 
 # The report lists the policy history under the name of the job that backfills it.
 _HISTORY = "policy_history_replay"
@@ -78,6 +83,28 @@ def tables_read(check: Check) -> list[str]:
     return [table for name in check.reads for table in _tables_behind(name)]
 
 
+def store_and_test(
+    book: Book, tables: Sequence[str], store: Callable[[str], object], checks: Sequence[Check]
+) -> dict[Check, int]:
+    """Store some of a book's tables and count the violations of some tests.
+
+    Each step starts as soon as the tables that it reads are stored, so tests of early tables use
+    the cores that the chain of later ones leaves idle.
+    """
+
+    def run(step: str | tuple[Check, ...]) -> object:
+        return store(step) if isinstance(step, str) else count_group(step, BookUnderTest(book))
+
+    def inputs(step: str | tuple[Check, ...]) -> Container[str]:
+        if isinstance(step, str):
+            return read_by(step)
+        return {table for check in step for table in tables_read(check)}
+
+    results = side_by_side(book.spark, run, [*tables, *by_key(checks)], after=inputs)
+    found = ChainMap(*results[len(tables) :])
+    return {check: found[check] for check in checks}
+
+
 def _tables_behind(name: str) -> tuple[str, ...]:
     if name in _BUSINESS_RULES:
         return _BUSINESS_RULES[name].tables

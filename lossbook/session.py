@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Container, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Semaphore
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Listing a few years of monthly partitions is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,15 +51,18 @@ def side_by_side(
     Args:
         after: The earlier items that must have succeeded before an item starts.
     """
+    items, running = list(items), Semaphore(MAX_CONCURRENT_JOBS)
 
-    def run(item: Item, awaited: list[Future]) -> Result:
+    def run(item: Item, awaited: list[Future], start: Callable[[Item], Result]) -> Result:
         for job in awaited:
             job.result()
-        return action(item)
+        with running:
+            return start(item)
 
     jobs: list[tuple[Item, Future]] = []
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(len(items) or 1) as pool:
         for item in items:
-            awaited = [job for earlier, job in jobs if earlier in after(item)]
-            jobs.append((item, pool.submit(inheritable_thread_target(spark)(run), item, awaited)))
+            needed, start = after(item), inheritable_thread_target(spark)(action)
+            awaited = [job for earlier, job in jobs if earlier in needed]
+            jobs.append((item, pool.submit(run, item, awaited, start)))
     return [job.result() for _, job in jobs]
