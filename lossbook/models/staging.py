@@ -123,18 +123,20 @@ def clean(feed: str, raw: DataFrame) -> DataFrame:
     return _CLEANERS[feed](raw)
 
 
-def latest_versions(feed: str, cleaned: DataFrame) -> DataFrame:
-    """One cleaned row per id: the one loaded last."""
-    return latest_per_key(cleaned, [id_column(feed)], [LOADED_AT])
-
-
-def stage(feed: str, raw: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
-    """The staged form of a feed that may send a record more than once.
+def latest_versions(
+    feed: str, cleaned: DataFrame, wanted: Sequence[str] | None = None
+) -> DataFrame:
+    """One cleaned row per id: the one loaded last.
 
     Args:
-        wanted: The columns to stage besides the id; by default all. Fewer cost less.
+        wanted: The columns to keep besides the id; by default all. Fewer cost less.
     """
-    return latest_per_key(clean(feed, raw), [id_column(feed)], [LOADED_AT], wanted)
+    return latest_per_key(cleaned, [id_column(feed)], [LOADED_AT], wanted)
+
+
+def stage(feed: str, raw: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
+    """The staged form of a feed that may send a record more than once."""
+    return latest_versions(feed, clean(feed, raw), wanted)
 
 
 def _each(convert: Callable[[str], Column], *names: str) -> list[Column]:

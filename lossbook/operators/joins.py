@@ -40,7 +40,10 @@ def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     Narrowing a large table this way before an outer join or a grouping spares it the shuffle
     whenever the batch is small enough for Spark to broadcast.
     """
-    return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    wanted = batch.select(*keys)
+    if not fits_broadcast(wanted):
+        wanted = wanted.distinct()
+    return lookup(rows, wanted, keys, "left_semi").select(*rows.columns)
 
 
 def point_in_time_join(

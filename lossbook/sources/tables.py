@@ -117,8 +117,9 @@ class Table:
             self._fold(version["parts"], keys)
         parts, added = self._current()["parts"], self._write(batch, None, note_load)
         known = {REMOVED, *(field["name"] for part in parts for field in part["schema"]["fields"])}
-        if not known.issuperset(batch.columns) or not self._scan(added).isEmpty():
-            added["replaces_in"] = self._partitions_holding(parts[0], self._scan(added), keys)
+        stored = self._scan(added)
+        if added.get("latest_load") or not known.issuperset(batch.columns) or not stored.isEmpty():
+            added["replaces_in"] = self._partitions_holding(parts[0], stored, keys)
             self._commit([*parts, added], keys)
         return self.read()
 
