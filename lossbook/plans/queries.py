@@ -17,7 +17,7 @@ from lossbook.models.lineage import TABLE_INPUTS
 from lossbook.models.reports import table_summary
 from lossbook.operators.grids import literal_rows, stack
 from lossbook.plans.build import Build, build_warehouse, close_month
-from lossbook.plans.export import REQUIRED_TABLES, SUMMARY, export_reports
+from lossbook.plans.export import REQUIRED_TABLES, SUMMARY, SUMMARY_SCHEMA, export_reports
 from lossbook.plans.history import backfill_history, snapshot_policies
 from lossbook.plans.ingest import ingest_payment_files
 from lossbook.plans.payments import PAYMENT_FACT, load_payments, payment_drift, repair_payments
@@ -26,7 +26,7 @@ from lossbook.plans.run import run_all
 from lossbook.quality import suites
 from lossbook.quality.checks import WARN
 from lossbook.session import side_by_side
-from lossbook.sources.csv_files import read_csv, read_records
+from lossbook.sources.csv_files import read_records
 from lossbook.sources.schemas import FILE_LINES_SCHEMA
 from lossbook.sources.tables import Warehouse
 from lossbook.storage import ScratchFolder, checkpoint
@@ -73,8 +73,7 @@ def full_run(spark: SparkSession, source: Source) -> DataFrame:
     """Load, replay history, build, test and export; return the exported summary."""
     book, output = Book.open(spark, source), Warehouse(spark)
     run_all(book.feeds, Warehouse(spark), output, book.settings)
-    types = "relation string, row_count bigint, control_total decimal(18,2)"
-    return read_csv(spark, output.extract(SUMMARY).location.uri, types, multiline=False)
+    return output.extract(SUMMARY).read(SUMMARY_SCHEMA)
 
 
 def publish_marts(

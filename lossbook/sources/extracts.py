@@ -4,7 +4,13 @@ import re
 
 from pyspark.sql import DataFrame
 
-from lossbook.sources.csv_files import as_report_text, header_line, read_csv_text, write_csv
+from lossbook.sources.csv_files import (
+    as_report_text,
+    header_line,
+    read_csv,
+    read_csv_text,
+    write_csv,
+)
 from lossbook.storage import SharedPath, scratch_space
 
 _PART = "part-{:05}.csv"
@@ -35,6 +41,7 @@ class Extract:
             for number, file in enumerate(files):
                 file.publish_as(self.location / _PART.format(number))
 
-    def read(self) -> DataFrame:
-        """The rows as any reader of the path sees them: every column as text."""
-        return read_csv_text(self.location.spark, self.location.uri)
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The rows as any reader of the path sees them. Without a schema all columns are text."""
+        spark, path = self.location.spark, self.location.uri
+        return read_csv(spark, path, schema, True) if schema else read_csv_text(spark, path)
