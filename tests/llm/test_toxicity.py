@@ -66,6 +66,7 @@ def test_terms_are_lower_case_runs_and_their_stems():
         "va": 1,
         "winters": 1,
         "wint*": 1,
+        "winte*": 1,
         "winter*": 1,
     }
 
