@@ -94,8 +94,7 @@ class PieceCodec:
         flat = np.where((flat >= 0) & (flat < size), flat, self._unknown_id)
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         if self._model.adds_leading_space:
-            spoken = np.append(np.flatnonzero(self._is_spoken[flat]), len(flat))
-            firsts = spoken[np.searchsorted(spoken, bounds[:-1])]
+            firsts = _skipping(bounds[:-1], np.flatnonzero(self._is_control[flat]))
             flat[firsts[firsts < bounds[1:]]] += size
         parts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self._surfaces.take(flat))
         joined = pc.binary_join(parts, b"").to_pylist()
@@ -119,8 +118,8 @@ class PieceCodec:
         return WordCache(self._search_each)
 
     @cached_property
-    def _is_spoken(self) -> np.ndarray:
-        return np.array([piece.kind != kinds.CONTROL for piece in self._model.pieces])
+    def _is_control(self) -> np.ndarray:
+        return np.array([piece.kind == kinds.CONTROL for piece in self._model.pieces])
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -171,6 +170,13 @@ def _surface(piece: Piece, opens_text: bool) -> bytes:
     return UNKNOWN_TEXT.encode() if piece.kind == kinds.UNKNOWN else b""
 
 
+def _skipping(starts: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    """For each start, the first position from there that is not among the sorted ``skipped``."""
+    others_before = starts - np.searchsorted(skipped, starts)
+    others_before_skipped = skipped - np.arange(len(skipped))
+    return others_before + np.searchsorted(others_before_skipped, others_before, side="right")
+
+
 def _one_per_run(lists: pa.ListArray, value: int) -> pa.ListArray:
     """The lists with each run of ``value`` cut to one."""
     flat, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()

@@ -15,7 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -29,7 +29,7 @@ from tokenizers import Encoding, Tokenizer
 from lossbook.llm.elias_fano import EliasFano
 from lossbook.llm.frames import whole_text
 from lossbook.llm.words import WordCache, Words, int_lists, offsets_of
-from lossbook.llm.workers import ship_package, text_slices
+from lossbook.llm.workers import equal_runs, ship_package, text_slices
 from lossbook.operators.sequences import before
 from lossbook.storage import SharedPath
 
@@ -219,7 +219,7 @@ def _encoded_runs(
         ids = np.insert(unended, np.cumsum(lengths - 1), end_id)
         bounds = offsets_of(lengths)
         numbers = (written + bounds[:-1]) // shard_tokens
-        for a, b in _equal_runs(numbers):
+        for a, b in equal_runs(numbers):
             name = f"shard-{rows['partition'][0].as_py():07}-{numbers[a]:06}"
             yield name, rows["doc_id"][a:b], lengths[a:b], ids[bounds[a] : bounds[b]]
         written += bounds[-1]
@@ -248,7 +248,7 @@ def _documents_of(shard: TokenShard, start: int, packed: bool) -> Iterator[pa.Re
     for first in range(0, len(shard), _READ_DOCUMENTS):
         last = min(first + _READ_DOCUMENTS, len(shard))
         bounds = shard.boundaries.select(np.arange(first, last + 1))
-        for a, b in _equal_runs(bounds[:-1] // _READ_TOKENS):
+        for a, b in equal_runs(bounds[:-1] // _READ_TOKENS):
             lengths = np.diff(bounds[a : b + 1])
             ids = shard.tokens(bounds[a], bounds[b])
             yield pa.record_batch(
@@ -265,7 +265,3 @@ def _packed(lengths: np.ndarray, ids: np.ndarray) -> pa.Array:
     offsets, content = offsets_of(4 * lengths).astype(np.int32), ids.astype("<u4")
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def _equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    return pairwise([0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)])

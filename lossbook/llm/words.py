@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The words in one cache take at most this much; about a million and a half ordinary ones.
-CACHE_BYTES = 16 << 20
+# Besides its newest chunk, a cache holds this much of words; some 1.4 million ordinary ones.
+CACHE_BYTES = 20 << 20
+_CACHE_CHUNKS = 32
 
 
 @dataclass(frozen=True)
@@ -64,28 +65,30 @@ class Words:
 
 
 class WordCache:
-    """Remembers what a function gave for the most recently used words, in two Arrow arrays."""
+    """Remembers what a function gave for words, in Arrow chunks of which the oldest goes first."""
 
     def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
-        self._words = pa.array([], pa.string())
-        self._values = compute([])
+        self._words, self._values = [pa.array([], pa.string())], [compute([])]
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's value for each of these distinct words."""
-        places = pc.index_in(self._words, value_set=words)
+        places = pc.index_in(pa.chunked_array(self._words), value_set=words)
+        known = pa.chunked_array(self._values).filter(places.is_valid())
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), found)
-        computed = self._compute(words.take(missing).to_pylist())
+        new_words = words.take(missing)
+        computed = self._compute(new_words.to_pylist())
+        self._remember(new_words, computed)
         order = np.argsort(np.concatenate([found, missing]))
-        values = pa.concat_arrays([self._values.filter(places.is_valid()), computed]).take(order)
-
-        unused = places.is_null()
-        recent = pa.concat_arrays([words, self._words.filter(unused)])
-        room = np.searchsorted(np.cumsum(pc.binary_length(recent).to_numpy()), CACHE_BYTES)
-        self._words = recent[:room]
-        self._values = pa.concat_arrays([values, self._values.filter(unused)])[:room]
-        return values
+        return pa.concat_arrays([*known.chunks, computed]).take(order)
+
+    def _remember(self, words: pa.Array, values: pa.Array) -> None:
+        has_room = self._words[-1].nbytes < CACHE_BYTES / _CACHE_CHUNKS
+        for chunks, added in ((self._words, words), (self._values, values)):
+            chunks.append(pa.concat_arrays([chunks.pop(), added]) if has_room else added)
+        while sum(chunk.nbytes for chunk in self._words[:-1]) > CACHE_BYTES:
+            del self._words[0], self._values[0]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

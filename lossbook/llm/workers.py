@@ -35,11 +35,21 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(shared.qualified())
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Cut a batch between texts into parts of about ``SLICE_BYTES``."""
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch between texts into parts of about ``SLICE_BYTES``.
+
+    After each part, Arrow's allocator is made to give back what was freed, which it would
+    otherwise keep for as long as the worker lives.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(texts)]) if a < b]
+    for start, stop in equal_runs(ends // SLICE_BYTES):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
+
+
+def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values starts and stops. The values must not be negative."""
+    return pairwise([*np.flatnonzero(np.diff(values, prepend=-1)).tolist(), len(values)])
 
 
 def apply_to_texts(

@@ -55,8 +55,8 @@ def test_counts_equal_those_of_a_bert_tokenizer(spark, tmp_path):
     assert [row.n_tokens for row in counted] == [len(bert.encode(text)) for text in texts]
 
 
-def test_a_full_word_cache_forgets_the_least_recent_and_stays_right(monkeypatch):
-    monkeypatch.setattr(words, "CACHE_BYTES", 7)
+def test_a_full_word_cache_forgets_its_oldest_words_and_stays_right(monkeypatch):
+    monkeypatch.setattr(words, "CACHE_BYTES", pa.array(["aa", "bb"]).nbytes)
     asked = []
 
     def shout(missing):
@@ -66,4 +66,4 @@ def test_a_full_word_cache_forgets_the_least_recent_and_stays_right(monkeypatch)
     cache = words.WordCache(shout)
     for batch in ("aa bb", "cc aa", "dd", "cc bb aa"):
         assert cache(pa.array(batch.split())).to_pylist() == batch.upper().split()
-    assert asked == ["aa", "bb", "cc", "dd", "bb"]
+    assert asked == ["aa", "bb", "cc", "dd", "bb", "aa"]
