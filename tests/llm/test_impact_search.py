@@ -8,7 +8,7 @@ from lossbook.llm.impact_index import ImpactIndex
 from lossbook.llm.impact_search import quantise, top_k
 from lossbook.llm.statements import NEAREST_VECTORS_SQL
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_table
+from tests.support import assert_same_table, session_conf
 
 SHAPES = {
     "dense": lambda draw: draw.normal(0, 32, (3000, 64)),
@@ -52,12 +52,13 @@ def test_the_proof_spares_many_postings():
     assert impacts == sorted(impacts, reverse=True)
 
 
-def test_many_shards_and_bands_give_the_same_result(spark):
+def test_many_shards_bands_and_batches_give_the_same_result(spark):
     vectors = SHAPES["copies"](np.random.default_rng(1)).astype(np.int64)
     table = quantise(embeddings_of(spark, enumerate(vectors.tolist())), scale=1)
     asked = table.where("vec_id % 7 = 0")
-    found = top_k(table, asked, 3, shard_components=900, band_components=400)
-    assert sorted(map(tuple, found.collect())) == [
+    with session_conf(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 500}):
+        found = top_k(table, asked, 3, shard_components=900, band_components=400).collect()
+    assert sorted(map(tuple, found)) == [
         (query, rank, *hit)
         for query in range(0, len(vectors), 7)
         for rank, hit in enumerate(brute_force(vectors, query, 3), start=1)
