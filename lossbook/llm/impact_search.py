@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm.impact_index import ImpactIndex
-from lossbook.llm.workers import ship_package
+from lossbook.llm.workers import prepare_workers
 
 # Below this squared length, no score or partial score can overflow 64 bits.
 MAX_SQUARED_LENGTH = 2.0**61
@@ -59,7 +59,7 @@ def top_k(
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vectors, shards = _dealt(vectors, "shard", shard_components)
     queries, bands = _dealt(queries, "band", band_components)
     tasks = min(4 * shards * bands, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -16,7 +16,7 @@ from lossbook.llm.frames import whole_text, with_fields
 from lossbook.llm.piece_model import SPACE_MARK, Piece, PieceModel
 from lossbook.llm.viterbi import BpeViterbi, StreamingViterbi, UnigramViterbi
 from lossbook.llm.words import WordCache, Words, int_lists, offsets_of, record
-from lossbook.llm.workers import apply_to_texts, ship_package
+from lossbook.llm.workers import apply_to_texts, prepare_workers
 
 UNKNOWN_TEXT = " ⁇ "
 
@@ -49,7 +49,7 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     null id and an id outside the vocabulary give ``UNKNOWN_TEXT``. Bytes that are not UTF-8 give
     U+FFFD.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     codec = rows.sparkSession.sparkContext.broadcast(PieceCodec(PieceModel.load(model_file)))
 
     @F.arrow_udf("string")

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from lossbook.llm.frames import whole_text, with_group_values
 from lossbook.llm.words import offsets_of
-from lossbook.llm.workers import apply_to_texts, ship_package
+from lossbook.llm.workers import apply_to_texts, prepare_workers
 from lossbook.operators.graphs import connected_components
 from lossbook.operators.grids import stack
 from lossbook.operators.joins import lookup
@@ -126,7 +126,7 @@ def covering_links(
     """
     if not 0 <= max_distance <= MAX_RADIUS:
         raise ValueError(f"max_distance must be from 0 to {MAX_RADIUS}, got {max_distance}")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     finer = partial(_finer_buckets, radius=max_distance)
     forests = partial(_spanning_forests, radius=max_distance)
     bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.llm.words import Words
-from lossbook.llm.workers import ship_package, text_slices
+from lossbook.llm.workers import prepare_workers, row_slices
 from lossbook.storage import ScratchFolder
 
 # A longer word also counts as its first so many letters, so that unseen inflections match.
@@ -67,7 +67,7 @@ def telling_terms(
     A term's strength is its likelihood-ratio statistic over the largest that chance would give
     among so many terms, so every strength returned is at least 1.
     """
-    ship_package(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     positives, negatives = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     tested = scratch.hold(
         examples.mapInArrow(_texts_per_term, "term string, hits long, misses long")
@@ -89,7 +89,7 @@ def telling_terms(
 
 
 def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for examples in row_slices(batches):
         matrix, terms = count_terms(examples["text"].cast(pa.string()))
         is_hit = examples["label"].to_numpy(zero_copy_only=False)[matrix.rows]
         hits = np.bincount(matrix.terms[is_hit], minlength=len(terms))

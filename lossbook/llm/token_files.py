@@ -29,7 +29,7 @@ from tokenizers import Encoding, Tokenizer
 from lossbook.llm.elias_fano import EliasFano
 from lossbook.llm.frames import whole_text
 from lossbook.llm.words import WordCache, Words, int_lists, offsets_of
-from lossbook.llm.workers import equal_runs, ship_package, text_slices
+from lossbook.llm.workers import equal_runs, prepare_workers, row_slices
 from lossbook.operators.sequences import before
 from lossbook.storage import SharedPath
 
@@ -154,7 +154,7 @@ def write_token_files(
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
     uri = SharedPath(spark, folder).qualified()
-    ship_package(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(TextEncoder(definition))
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +188,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     """
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
     uri = SharedPath(spark, folder).qualified()
-    ship_package(spark)
+    prepare_workers(spark)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +212,7 @@ def _encoded_runs(
     A document's shard follows from the ids before it alone, however the rows were batched.
     """
     written = 0
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for rows in row_slices(batches):
         encoded = encode(rows["text"].cast(pa.string()))
         lengths = encoded.value_lengths().to_numpy() + 1
         unended = encoded.flatten().to_numpy().astype(id_type)

@@ -1,5 +1,6 @@
 """Running Arrow kernels on executors, in slices of bounded size."""
 
+import gc
 import io
 import uuid
 import zipfile
@@ -19,9 +20,22 @@ from lossbook.storage import ScratchFolder
 # A kernel sees about this much text at once, or one whole text if that is longer.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Arrow kernels.
+
+    Unless the session has its own limit, Arrow batches are limited to one slice. A batch is held
+    several times over, outside the executor's heap, so Spark's default costs hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    _ship_package(spark)
+
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make lossbook importable on the executors, whether or not it is installed there."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -36,17 +50,32 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into parts of about ``SLICE_BYTES``.
+    """Cut a batch between texts into even parts of about ``SLICE_BYTES``.
 
     After each part, Arrow's allocator is made to give back what was freed, which it would
     otherwise keep for as long as the worker lives.
     """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    for start, stop in equal_runs(ends // SLICE_BYTES):
+    total = ends.max(initial=0) + 1
+    for start, stop in equal_runs(ends * round(total / SLICE_BYTES) // total):
         yield slice(start, stop)
         pa.default_memory_pool().release_unused()
 
 
+def drop_earlier_kernels() -> None:
+    """Free the caches of the kernels that a reused worker ran before, which refer to themselves."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+def row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in ``text_slices`` of their column ``text``."""
+    drop_earlier_kernels()
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            yield batch[part]
+
+
 def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Where each run of equal values starts and stops. The values must not be negative."""
     return pairwise([*np.flatnonzero(np.diff(values, prepend=-1)).tolist(), len(values)])
@@ -60,10 +89,11 @@ def apply_to_texts(
     The kernel is broadcast, so a worker unpacks it once and keeps its caches from task to task.
     It must be of bounded size, as a model or a vocabulary is.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        drop_earlier_kernels()
         for batch in batches:
             for part in text_slices(batch):
                 yield shared.value(batch[part].cast(pa.string()))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from lossbook.llm import words
+from lossbook.llm import words, workers
 from lossbook.llm.frames import WORD
 from lossbook.llm.token_counts import LongestMatchAutomaton, WordPieces, count_tokens
 from tests.llm.corpus import documents_of
@@ -67,3 +67,11 @@ def test_a_full_word_cache_forgets_its_oldest_words_and_stays_right(monkeypatch)
     for batch in ("aa bb", "cc aa", "dd", "cc bb aa"):
         assert cache(pa.array(batch.split())).to_pylist() == batch.upper().split()
     assert asked == ["aa", "bb", "cc", "dd", "bb", "aa"]
+
+
+def test_slices_cover_a_batch_in_order_and_never_cut_a_text(monkeypatch):
+    monkeypatch.setattr(workers, "SLICE_BYTES", 10)
+    texts = pa.array(["abcde", None, "fghij", "k" * 30, "", "lmnop"])
+    parts = [texts[part].to_pylist() for part in workers.text_slices(texts)]
+    assert len(parts) > 1 and sum(parts, []) == texts.to_pylist()
+    assert not list(workers.text_slices(texts[:0]))
