@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.operators.grids import stack
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import hot_unless_small, lookup
+from lossbook.operators.skew import HotKeys
 from lossbook.storage import ScratchFolder, checkpoint, scratch_space
 
 
@@ -15,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until each component is a star. The number of edges never
-    grows, and a node's neighbours are only ever reduced to their minimum, never gathered.
+    grows, and a node's neighbours are only ever reduced to their minimum, never gathered. The links
+    of a hub are salted, so a component may hold any share of them.
     """
     one, other = edges.columns
     folder = ScratchFolder(edges.sparkSession)
@@ -26,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while not _is_star_forest(links):
         finished, folder = folder, ScratchFolder(edges.sparkSession)
-        links = folder.hold(_small_star(_large_star(links)))
+        # The large step changes only roots, so the hot nodes are the same after it.
+        hot_roots, hot_nodes = (hot_unless_small(links, [end]) for end in ("root", "node"))
+        links = folder.hold(_small_star(_large_star(links, hot_roots), hot_nodes))
         finished.discard()
     return links
 
@@ -73,16 +77,17 @@ def _smallest_neighbours(links: DataFrame, of: str) -> DataFrame:
     return links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot_roots: HotKeys) -> DataFrame:
     """Move each link from its smaller end to that end's smallest neighbour."""
-    moved = lookup(links, _smallest_neighbours(links, "root"), ["root"])
+    moved = lookup(links, _smallest_neighbours(links, "root"), ["root"], hot=hot_roots)
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Tie each node, and its smaller neighbours, to the smallest of them."""
     tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    moved = lookup(links, _smallest_neighbours(links, "node"), ["node"])
+    smallest = _smallest_neighbours(links, "node")
+    moved = lookup(links.select("root", "node"), smallest, ["node"], hot=hot_nodes)
     return moved.select(tied.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

@@ -11,6 +11,7 @@ from lossbook.analytics import outliers
 from lossbook.analytics import queries as analytics
 from lossbook.models import queries as models
 from lossbook.models.lineage import TABLE_INPUTS
+from lossbook.operators import graphs
 from lossbook.operators.joins import lookup
 from lossbook.operators.merge import lookback_batch
 from lossbook.operators.skew import HOT_KEY_ROWS
@@ -175,3 +176,20 @@ def test_result_is_the_same_on_the_paths_for_large_data(spark, awkward_dir, quer
     splitting = {HOT_KEY_ROWS: 1, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_conf(spark, NOTHING_IS_SMALL | splitting):
         assert_matches_spec(query(spark, awkward_dir), query.__name__, awkward_dir)
+
+
+def test_the_links_of_a_hub_are_spread_over_tasks(spark, monkeypatch):
+    busiest = []
+
+    def watched_lookup(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        tasks = joined.select("smallest", F.spark_partition_id().alias("task")).toPandas().task
+        busiest.append(tasks.value_counts(normalize=True).max())
+        return joined
+
+    monkeypatch.setattr(graphs, "lookup", watched_lookup)
+    spokes = spark.range(2000).select("id", F.lit(1000).cast("long").alias("hub"))
+    with session_conf(spark, {**NOTHING_IS_SMALL, ADAPTIVE: False, HOT_KEY_ROWS: 100}):
+        stars = graphs.connected_components(spokes).collect()
+    assert sorted(stars) == [(node, 0) for node in range(1, 2000)]
+    assert max(busiest) < 0.25
