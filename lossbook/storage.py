@@ -34,9 +34,12 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -45,14 +48,15 @@ class SharedPath:
 
     def create_bytes(self, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        folder, _, name = self.uri.rpartition("/")
-        draft = SharedPath(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        folder, slash, name = self.uri.rpartition("/")
+        draft = SharedPath(self.spark, f"{folder}{slash}.{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):
+            self._files.delete(draft._path, False)
             raise FileExistsError(self.uri)
 
     def publish_as(self, target: "SharedPath") -> None:
