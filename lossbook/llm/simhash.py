@@ -20,7 +20,7 @@ from lossbook.llm.words import offsets_of
 from lossbook.llm.workers import apply_to_texts, prepare_workers
 from lossbook.operators.graphs import connected_components
 from lossbook.operators.grids import stack
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import hot_unless_small, lookup
 from lossbook.storage import checkpoint, scratch_space
 
 HASH_SEED = 42
@@ -185,7 +185,7 @@ def _leaders(prints: DataFrame, max_distance: int, bucket_limit: int) -> DataFra
             .withColumn("root", F.coalesce("root", "fingerprint"))
         )
         best = grouped.groupBy("root").agg(F.min("first").alias("leader"))
-        led = lookup(grouped, best, ["root"])
+        led = lookup(grouped, best, ["root"], hot=hot_unless_small(grouped, ["root"]))
         return checkpoint(led.select(F.col("fingerprint").alias("key"), "n_rows", "leader"))
 
 
