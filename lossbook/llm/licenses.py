@@ -1,5 +1,6 @@
 """Licence scans: canonical digests of texts, hash-joined to those of known licences."""
 
+import csv
 from collections.abc import Iterator
 from importlib.resources import files
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lossbook.llm.frames import BROADCAST_BYTES, whole_text
 from lossbook.llm.license_text import TEXT, digests_of_licenses, digests_of_units
 from lossbook.llm.workers import apply_to_texts
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import hot_unless_small, lookup
 from lossbook.storage import checkpoint, estimated_bytes
 
 # From the fewest conditions on reuse to the most.
@@ -29,10 +30,17 @@ KNOWN_LICENSES = {
     "MIT": ("permissive",),
     "Zlib": ("permissive",),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "AGPL v3"),
+    "Artistic-1.0-Perl": ("copyleft", "Perl Artistic"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GPL v2", "GNU GPL v2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GPL v3", "GNU GPL v3"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "LGPL v2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "LGPL v3"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, Version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0 International"),
@@ -51,11 +59,29 @@ NOTICE_OPENINGS = (
     "This software is released under",
 )
 
+# The paragraph that opens a file under a GNU licence, and each licence's name and version in it.
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU {name} Public License as published by the Free Software Foundation, either version "
+    "{version} of the License, or (at your option) any later version."
+)
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """``license_id``, ``category`` and ``text`` of common short licences and one-line notices.
+    """``license_id``, ``category`` and the ``text`` or ``digest`` of common licences and notices.
 
-    Add any other texts, such as long licences, as rows of the same columns.
+    Short licences, file headers and one-line notices are listed as texts. Long ones, such as the
+    GPL, are listed by the digests of their published texts, with and without the appendix on how
+    to apply them. Add any others as rows with a text, or with the ``digest`` that
+    ``scan_licenses`` reports for it.
     """
     entries = [
         {"license_id": license_id, "category": category, "text": text}
@@ -65,7 +91,11 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
     entries.append(
         {"license_id": RIGHTS_RESERVED, "category": "proprietary", "text": "All rights reserved."}
     )
-    return spark.createDataFrame(pa.Table.from_pylist(entries))
+    listed = (files(__package__) / "license_texts" / "digests.csv").read_text(encoding="utf-8")
+    for entry in csv.DictReader(listed.splitlines()):
+        entries.append(entry | {"category": KNOWN_LICENSES[entry["license_id"]][0]})
+    schema = pa.schema(dict.fromkeys(("license_id", "category", "text", "digest"), pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(entries, schema))
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -89,8 +119,10 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
             outside ``CATEGORIES`` counts as the most restrictive.
     """
     spark = documents.sparkSession
-    digest = apply_to_texts(spark, digests_of_licenses, whole_text(), "binary").alias("digest")
-    known = checkpoint(catalog.select(digest, "license_id", "category").distinct())
+    digest = apply_to_texts(spark, digests_of_licenses, whole_text(), "binary")
+    if "digest" in catalog.columns:
+        digest = F.coalesce(digest, F.unhex("digest"))
+    known = checkpoint(catalog.select(digest.alias("digest"), "license_id", "category").distinct())
 
     unit_list = "array<struct<scope: string, digest: binary>>"
     digested = documents.select(
@@ -100,7 +132,9 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     if estimated_bytes(known) <= BROADCAST_BYTES:
         matched = units.join(F.broadcast(known), "digest", "left")
     else:
-        matched = lookup(units, known, ["digest"])
+        # One line may be in a large share of all documents, so its digest is salted.
+        units = checkpoint(units)
+        matched = lookup(units, known, ["digest"], hot=hot_unless_small(units, ["digest"]))
 
     is_whole = F.col("scope") == TEXT
     freedom = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
@@ -130,7 +164,13 @@ def _full_texts(license_id: str, names: list[str]) -> Iterator[str]:
 
 
 def _notices(license_id: str, names: list[str]) -> Iterator[str]:
-    yield f"SPDX-License-Identifier: {license_id}"
+    is_gnu = license_id.startswith(("AGPL", "GFDL", "GPL", "LGPL"))
+    for suffix in ("", "-only", "-or-later") if is_gnu else ("",):
+        yield f"SPDX-License-Identifier: {license_id}{suffix}"
+    if license_id in GNU_LICENSES:
+        name, version = GNU_LICENSES[license_id]
+        for work in ("program", "library", "file"):
+            yield GNU_HEADER.format(work=work, name=name, version=version)
     for opening in NOTICE_OPENINGS:
         for name in (license_id, *names):
             for wording in ("{}", "the {}", "the {} License", "a {} License"):

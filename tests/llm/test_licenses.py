@@ -1,5 +1,6 @@
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -7,8 +8,11 @@ import pytest
 from lossbook.llm import licenses, queries
 from lossbook.llm.license_text import canonical_line
 from lossbook.llm.licenses import RIGHTS_RESERVED, builtin_catalog, scan_licenses
+from lossbook.operators.skew import HOT_KEY_ROWS
 from tests.llm.corpus import documents_of, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, session_conf
+
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +23,8 @@ def catalog(spark):
 @pytest.fixture(scope="module")
 def full_text(catalog):
     """The packaged text of each licence that has one, without a title."""
-    return {row.license_id: row.text for row in reversed(catalog.collect()) if "\n" in row.text}
+    rows = catalog.where("text is not null").collect()
+    return {row.license_id: row.text for row in reversed(rows) if "\n" in row.text}
 
 
 def findings(spark, catalog, texts) -> list[tuple]:
@@ -99,3 +104,33 @@ def test_every_notice_line_of_a_corpus_is_found(spark, small_dir):
     assert len(rows) == len(documents)
     mentions = rows.text.str.contains("licensed under|released under|rights reserved", case=False)
     assert mentions.any() and rows.category.notna().equals(mentions)
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licences_are_known_by_their_digests(spark, catalog):
+    gpl, apache = ((SYSTEM_LICENSES / name).read_text() for name in ("GPL-3", "Apache-2.0"))
+    header = next(part for part in gpl.split("\n\n") if "This program is free software" in part)
+    texts = [
+        textwrap.indent(gpl.upper().replace("HTTPS:", "HTTP:"), "# "),
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Made-Up Ltd."),
+        apache.partition("APPENDIX")[0],
+        gpl.replace("free, copyleft", "costly, copyleft"),
+        f"{header}\n\n{prose(1)}\n# SPDX-License-Identifier: LGPL-2.1-or-later",
+    ]
+    assert findings(spark, catalog, texts) == [
+        ("GPL-3.0", ["GPL-3.0"], "copyleft"),
+        *[("Apache-2.0", ["Apache-2.0"], "permissive")] * 2,
+        # The altered text is no longer the licence, but its appendix still has the file header.
+        (None, ["GPL-3.0"], "copyleft"),
+        (None, ["GPL-3.0", "LGPL-2.1"], "copyleft"),
+    ]
+
+
+def test_a_line_in_every_document_is_found_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "BROADCAST_BYTES", 0)
+    entry = ("A", "permissive", None, hashlib.sha256(b"useit").hexdigest())
+    columns = "license_id string, category string, text string, digest string"
+    texts = [f"{prose(number, 20)}\nUse it." for number in range(60)]
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS: 10}):
+        found = findings(spark, frame(spark, columns, [entry]), texts)
+    assert found == [(None, ["A"], "permissive")] * 60
