@@ -12,6 +12,9 @@ SPACE_MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# The kinds of piece that stand for their own text.
+SPELLED = (NORMAL, USER_DEFINED)
+
 
 @dataclass(frozen=True)
 class Piece:
@@ -42,9 +45,9 @@ class PieceModel:
         training, normalising = (dict(sections).get(number, {}) for number in (2, 3))
         return cls(content, pieces, training.get(3, UNIGRAM), bool(normalising.get(3, True)))
 
-    def ids(self, kind: int) -> dict[str, int]:
-        """The id of each piece of one kind."""
-        return {piece.text: id_ for id_, piece in enumerate(self.pieces) if piece.kind == kind}
+    def ids(self, *kinds: int) -> dict[str, int]:
+        """The id of each piece of these kinds."""
+        return {piece.text: id_ for id_, piece in enumerate(self.pieces) if piece.kind in kinds}
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

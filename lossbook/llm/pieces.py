@@ -1,6 +1,7 @@
 """SentencePiece encoding, by streaming Viterbi search, and decoding."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from itertools import chain
 
@@ -14,22 +15,26 @@ from sentencepiece import SentencePieceProcessor
 from lossbook.llm import piece_model as kinds
 from lossbook.llm.frames import whole_text, with_fields
 from lossbook.llm.piece_model import SPACE_MARK, Piece, PieceModel
-from lossbook.llm.viterbi import BpeViterbi, StreamingViterbi, UnigramViterbi
+from lossbook.llm.viterbi import BpeViterbi, UnigramViterbi
 from lossbook.llm.words import WordCache, Words, int_lists, offsets_of, record
 from lossbook.llm.workers import apply_to_texts, prepare_workers
 
 UNKNOWN_TEXT = " ⁇ "
 
-_SEARCHES = {kinds.UNIGRAM: UnigramViterbi, kinds.BPE: BpeViterbi}
+# A unigram model scores a user-defined piece this much for each of its bytes after the first.
+_SYMBOL_BONUS = 0.1
 _DECODED_ROWS = 1024
 
 
 def encode_pieces(documents: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     """Add each text's piece ``ids`` and their number ``n_tokens``, with no start or end id.
 
-    The ids are those that the sentencepiece library gives, for unigram and BPE models. Every row
-    is encoded on its own and whole, without a shuffle. A null or empty text has no ids. Columns
-    with the names of the new ones are replaced, and an empty table stays empty.
+    The ids are those that the sentencepiece library gives, for unigram and BPE models, with or
+    without user-defined pieces. Only where two unigram paths score the same to single precision
+    may the library take the other, as the rounding of its running total then decides.
+
+    Every row is encoded on its own and whole, without a shuffle. A null or empty text has no ids.
+    Columns with the names of the new ones are replaced, and an empty table stays empty.
 
     Args:
         model_file: A SentencePiece model on the machine that submits the job.
@@ -65,16 +70,16 @@ class PieceCodec:
     """Encodes and decodes Arrow arrays. Its tables are built on first use, in the worker."""
 
     def __init__(self, model: PieceModel) -> None:
-        if model.algorithm not in _SEARCHES:
+        if model.algorithm not in (kinds.UNIGRAM, kinds.BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if model.ids(kinds.USER_DEFINED) or model.ids(kinds.UNUSED):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if model.algorithm == kinds.BPE and model.ids(kinds.UNUSED):
+            raise ValueError("BPE models with unused pieces are not supported")
         self._model = model
         self._has_bytes = bool(model.ids(kinds.BYTE))
         (self._unknown_id,) = model.ids(kinds.UNKNOWN).values()
         self._keeps_words_apart = not any(
             SPACE_MARK in piece.lstrip(SPACE_MARK) or " " in piece
-            for piece in model.ids(kinds.NORMAL)
+            for piece in model.ids(*kinds.SPELLED)
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -105,9 +110,17 @@ class PieceCodec:
         return SentencePieceProcessor(model_proto=self._model.content)
 
     @cached_property
-    def _search(self) -> StreamingViterbi:
+    def _search(self) -> Callable[[str], Iterator[str]]:
         normal = (piece for piece in self._model.pieces if piece.kind == kinds.NORMAL)
-        return _SEARCHES[self._model.algorithm]({piece.text: piece.score for piece in normal})
+        scores = {piece.text: piece.score for piece in normal}
+        symbols = sorted(self._model.ids(kinds.USER_DEFINED), key=len, reverse=True)
+        if self._model.algorithm == kinds.UNIGRAM:
+            bonuses = {symbol: _SYMBOL_BONUS * (len(symbol.encode()) - 1) for symbol in symbols}
+            return UnigramViterbi(scores | bonuses).pieces
+        search = BpeViterbi(scores).pieces
+        if not symbols:
+            return search
+        return partial(_around, re.compile(f"({'|'.join(map(re.escape, symbols))})"), search)
 
     @cached_property
     def _piece_ids(self) -> "_PieceIds":
@@ -129,7 +142,7 @@ class PieceCodec:
         return pa.array(surfaces, pa.binary())
 
     def _search_each(self, texts: list[str]) -> pa.ListArray:
-        pieces, ids_of = self._search.pieces, self._piece_ids.__getitem__
+        pieces, ids_of = self._search, self._piece_ids.__getitem__
         ids, ends = [], [0]
         for text in texts:
             ids += chain.from_iterable(map(ids_of, pieces(text)))
@@ -141,7 +154,7 @@ class _PieceIds(dict):
     """The ids of a piece. A character outside the vocabulary is spelled in bytes, or unknown."""
 
     def __init__(self, model: PieceModel, unknown_id: int) -> None:
-        super().__init__({piece: (id_,) for piece, id_ in model.ids(kinds.NORMAL).items()})
+        super().__init__({piece: (id_,) for piece, id_ in model.ids(*kinds.SPELLED).items()})
         self._bytes, self._unknown_id = model.ids(kinds.BYTE), unknown_id
 
     def __missing__(self, character: str) -> list[int]:
@@ -156,6 +169,14 @@ def _encoded(codec: PieceCodec, verify: bool, texts: pa.Array) -> pa.StructArray
     return record(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), **checks)
 
 
+def _around(
+    symbols: re.Pattern, search: Callable[[str], Iterator[str]], text: str
+) -> Iterator[str]:
+    """User-defined pieces, which BPE never merges, and the pieces of the text between them."""
+    for place, part in enumerate(symbols.split(text)):
+        yield from (part,) if place % 2 else search(part)
+
+
 def _space_before_words(normalised: str) -> str:
     """Put a space before each run of space marks."""
     return normalised.replace(SPACE_MARK, f" {SPACE_MARK}").replace(f"{SPACE_MARK} ", SPACE_MARK)
@@ -164,7 +185,7 @@ def _space_before_words(normalised: str) -> str:
 def _surface(piece: Piece, opens_text: bool) -> bytes:
     if piece.kind == kinds.BYTE:
         return bytes.fromhex(piece.text[3:5])
-    if piece.kind == kinds.NORMAL:
+    if piece.kind in kinds.SPELLED:
         text = piece.text.removeprefix(SPACE_MARK) if opens_text else piece.text
         return text.replace(SPACE_MARK, " ").encode()
     return UNKNOWN_TEXT.encode() if piece.kind == kinds.UNKNOWN else b""

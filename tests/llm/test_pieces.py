@@ -14,6 +14,8 @@ from lossbook.llm.piece_model import PieceModel
 from lossbook.llm.pieces import UNKNOWN_TEXT, PieceCodec, decode_pieces, encode_pieces
 from lossbook.llm.viterbi import BpeViterbi, UnigramViterbi
 
+SYMBOLS = ["<br>", "<b", "<br><br>", "(é*)", "ababa", "▁<c>"]
+
 
 def field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, len(content)]) + content
@@ -96,9 +98,38 @@ def test_no_documents_stay_none(no_documents, piece_model_file):
     assert decode_pieces(encode_pieces(no_documents, piece_model_file), piece_model_file).isEmpty()
 
 
-def test_a_model_with_user_defined_pieces_is_refused(tmp_path):
-    extra = [("<br>", 0, piece_model.USER_DEFINED)]
-    with pytest.raises(ValueError, match="user-defined"):
+def with_symbols(path, algorithm: int, seed: int):
+    """A codec and the library on a model that has ``SYMBOLS``, and texts that are full of them."""
+    extra = [(symbol, 0, piece_model.USER_DEFINED) for symbol in SYMBOLS]
+    file, draw = made_up_model(path, algorithm, seed, extra), random.Random(seed)
+    texts = ["".join(draw.choices([*"aabc <", "<c>", *SYMBOLS[:5]], k=8)) for _ in range(300)]
+    return PieceCodec(PieceModel.load(file)), SentencePieceProcessor(model_file=file), texts
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_bpe_keeps_user_defined_pieces_whole_as_the_library_does(tmp_path, seed):
+    codec, library, texts = with_symbols(tmp_path / "model", piece_model.BPE, seed)
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_unigram_paths_with_user_defined_pieces_differ_only_in_ties(tmp_path, seed):
+    codec, library, texts = with_symbols(tmp_path / "model", piece_model.UNIGRAM, seed)
+    bonus = {library.piece_to_id(symbol): 0.1 * (len(symbol.encode()) - 1) for symbol in SYMBOLS}
+
+    def scores(paths):
+        return [sum(bonus.get(id_, library.get_score(id_)) for id_ in path) for path in paths]
+
+    ids, expected = codec.encode(pa.array(texts)), library.encode(texts)
+    assert scores(ids.to_pylist()) == pytest.approx(scores(expected), abs=1e-9)
+    assert codec.decode(ids).to_pylist() == list(map(library.decode, expected))
+
+
+def test_a_bpe_model_with_unused_pieces_is_refused(tmp_path):
+    extra = [("<br>", 0, piece_model.UNUSED)]
+    with pytest.raises(ValueError, match="unused"):
         PieceCodec(PieceModel.load(made_up_model(tmp_path / "model", piece_model.BPE, 0, extra)))
 
 
