@@ -38,6 +38,10 @@ class BlockMaxIndex:
         self._terms, self._blocks = keys.T.copy()
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, terms and weights from which an equal index can be built."""
+        return self._rows[self._slots], np.repeat(self._terms, self._sizes), self._weights
+
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -7,17 +7,17 @@ from the spread between paths and between hosts, as in Jewell's hierarchical cre
 So a sparse site gets the global prior, and sites that do not differ change nothing.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName
 from lossbook.llm.frames import cell_key, whole_text, with_fields, with_group_values
 from lossbook.llm.text_shape import N_MEASURES, shape_lists, text_shape
-from lossbook.llm.training import fit_logistic, labelled_examples, logit
+from lossbook.llm.training import fit_logistic, labelled_examples, load_arrays, logit, save_arrays
 from lossbook.llm.workers import apply_to_texts
 from lossbook.operators.joins import lookup
 from lossbook.operators.skew import heavy_groups
@@ -47,6 +47,15 @@ class QualityModel:
         features = _hinges(text_shape(texts), self.knots, self.scales)
         return pa.array(self.weights[0] + features @ self.weights[1:] - logit(self.base_rate))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new file. Site priors always come from the corpus scored."""
+        save_arrays(spark, path, "quality", **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = load_arrays(spark, path, "quality")
+        return cls(saved["knots"], saved["scales"], saved["weights"], float(saved["base_rate"]))
+
 
 @dataclass(frozen=True)
 class Spread:

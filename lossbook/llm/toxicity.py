@@ -16,13 +16,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.block_max import BlockMaxIndex
 from lossbook.llm.frames import whole_text, with_fields
 from lossbook.llm.terms import TermCounts, count_terms, telling_terms
-from lossbook.llm.training import fit_logistic, labelled_examples, logit, sigmoid
+from lossbook.llm.training import (
+    fit_logistic,
+    labelled_examples,
+    load_arrays,
+    logit,
+    save_arrays,
+    sigmoid,
+)
 from lossbook.llm.words import offsets_of, record
 from lossbook.llm.workers import apply_to_texts
 from lossbook.storage import scratch_space
@@ -69,6 +76,37 @@ class ToxicityModel:
             neighbours=_by_text(len(texts), owners, found),
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later documents are scored without a refit."""
+        rows, terms, weights = self.index.entries()
+        save_arrays(
+            spark,
+            path,
+            "toxicity",
+            vocabulary=np.array(self.vocabulary.to_pylist(), str),
+            idf=self.idf,
+            rows=rows,
+            terms=terms,
+            weights=weights,
+            example_ids=self.example_ids,
+            is_toxic=self.is_toxic,
+            neighbours=self.neighbours,
+            calibration=self.calibration,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = load_arrays(spark, path, "toxicity")
+        return cls(
+            pa.array(saved["vocabulary"].tolist(), pa.string()),
+            saved["idf"],
+            BlockMaxIndex(saved["rows"], saved["terms"], saved["weights"]),
+            saved["example_ids"],
+            saved["is_toxic"],
+            int(saved["neighbours"]),
+            tuple(saved["calibration"]),
+        )
+
     def search(
         self, matrix: TermCounts, skip_own_row: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

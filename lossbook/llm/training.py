@@ -1,11 +1,15 @@
-"""Choosing labelled examples, and fitting a logistic model to them."""
+"""Choosing labelled examples, fitting a logistic model to them, and keeping what was fitted."""
+
+import io
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.frames import let, uniform, whole_text, word_windows, words_of
-from lossbook.storage import ScratchFolder
+from lossbook.storage import ScratchFolder, SharedPath
 
 _PASSAGE_WORDS = 5
 
@@ -72,6 +76,21 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float) -> np.n
     return weights
 
 
+def save_arrays(spark: SparkSession, path: str, kind: str, **arrays: ArrayLike) -> None:
+    """Write a model's arrays to a new ``.npz`` file on shared storage, whole or not at all."""
+    content = io.BytesIO()
+    np.savez_compressed(content, kind=kind, **arrays)
+    SharedPath(spark, path).create_bytes(content.getvalue())
+
+
+def load_arrays(spark: SparkSession, path: str, kind: str) -> Mapping[str, np.ndarray]:
+    """What ``save_arrays`` wrote. The file holds only data, so reading it runs no code."""
+    arrays = np.load(io.BytesIO(SharedPath(spark, path).read_bytes()), allow_pickle=False)
+    if arrays.get("kind") != kind:
+        raise ValueError(f"{path} is not a {kind} model")
+    return arrays
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 

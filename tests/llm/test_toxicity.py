@@ -10,7 +10,7 @@ import pytest
 from lossbook.llm import queries
 from lossbook.llm.block_max import BlockMaxIndex
 from lossbook.llm.terms import count_terms
-from lossbook.llm.toxicity import fit_toxicity, score_toxicity
+from lossbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from lossbook.llm.training import labelled_examples
 from lossbook.storage import scratch_space
 from tests.llm.corpus import documents_of, prose
@@ -131,3 +131,11 @@ def test_held_out_documents_are_classified_and_calibrated(spark, large_dir):
     assert test.predicted[(test.toxic == 1) & (test.quality == 1)].mean() > 0.95
     assert test.predicted[test.toxic == 0].mean() < 0.005
     assert ((test.score - test.toxic) ** 2).mean() < 0.01
+
+
+def test_a_saved_model_gives_the_same_verdicts_and_is_not_replaced(spark, corpus, model, tmp_path):
+    file, texts = str(tmp_path / "toxicity.npz"), pa.array(corpus.values())
+    model.save(spark, file)
+    assert ToxicityModel.load(spark, file)(texts).equals(model(texts))
+    with pytest.raises(FileExistsError):
+        model.save(spark, file)
