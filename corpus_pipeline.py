@@ -6,6 +6,9 @@ their rows unchanged, with all their columns, whatever those are named. Null tex
 empty, texts are read whole, and an empty table passes through as empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.llm import queries
@@ -13,8 +16,10 @@ from lossbook.llm.frames import keep_rows
 from lossbook.llm.pieces import encode_pieces
 from lossbook.llm.quality_classifier import fit_quality, score_quality
 from lossbook.llm.simhash import drop_near_duplicates
+from lossbook.llm.stages import resume_stages, run_stages, stage_yields
 from lossbook.llm.toxicity import fit_toxicity, score_toxicity
-from lossbook.storage import ScratchFolder
+from lossbook.session import create_session
+from lossbook.sources.tables import Warehouse
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +68,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again by the next
     stage, after which the one before it is released.
     """
-    docs, earlier = queries.read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        folder = ScratchFolder(spark)
-        docs = folder.hold(stage(spark, docs, sf_dir))
-        if earlier is not None:
-            earlier.discard()
-        earlier = folder
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Keep every stage's result in a warehouse. Started again, it goes on where it stopped."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of documents and labels as Parquet")
+    parser.add_argument("--warehouse", required=True, help="folder for the results of the stages")
+    args = parser.parse_args(arguments)
+    warehouse = Warehouse(create_session(), args.warehouse)
+    resume_stages(warehouse, STAGES, args.tables)
+    stage_yields(warehouse, STAGES, args.tables).orderBy("step").show(truncate=False)
+    print(f"piece ids: {warehouse[STAGES[-1][0]].folder()}")
+
+
+if __name__ == "__main__":
+    main()
