@@ -1,6 +1,7 @@
 """Exact top-k search by inner product, over impact-ordered shards of an integer vector table."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,8 @@ MAX_SQUARED_LENGTH = 2.0**61
 
 _HITS = ("query_id", "query_hash", "vec_id", "score")
 _ACCUMULATORS = 1 << 20
+# A shard is indexed in parts of about this many numbers, one after another.
+_INDEX_COMPONENTS = 1 << 19
 # A row takes about as much memory as this many components, besides its own.
 _ROW_COMPONENTS = 8
 
@@ -39,7 +42,7 @@ def top_k(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    shard_components: int = 1 << 19,
+    shard_components: int = 1 << 22,
     band_components: int = 1 << 22,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -49,7 +52,9 @@ def top_k(
     count once. Shorter vectors, empty ones too, are padded with zeros. Other columns are ignored.
 
     Rows are dealt into shards and queries into bands by hash, so copies of a vector are spread
-    like any others. A task searches one shard for one band and passes on only its top k.
+    like any others. A task searches one shard for one band and passes on only its top k. Each
+    side is copied once for every part of the other, so once all tasks have a shard, shards grow
+    instead of multiplying, up to the size of a band.
 
     Args:
         vectors, queries: Results of ``quantise``.
@@ -60,9 +65,11 @@ def top_k(
         raise ValueError(f"k must be positive, got {k}")
     spark = vectors.sparkSession
     prepare_workers(spark)
-    vectors, shards = _dealt(vectors, "shard", shard_components)
-    queries, bands = _dealt(queries, "band", band_components)
-    tasks = min(4 * shards * bands, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions, size = int(spark.conf.get("spark.sql.shuffle.partitions")), _components(vectors)
+    shards = math.ceil(max(size / shard_components, min(size / _INDEX_COMPONENTS, partitions)))
+    bands = math.ceil(_components(queries) / band_components)
+    vectors, queries = _dealt(vectors, "shard", shards), _dealt(queries, "band", bands)
+    tasks = min(4 * shards * bands, partitions)
 
     def paired(side: DataFrame, other: str, count: int):
         copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
@@ -75,30 +82,50 @@ def top_k(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
-    """The distinct rows with the number of their part, and how many parts there are."""
-    size = rows.agg(F.sum(F.size("vector") + _ROW_COMPONENTS)).first()[0]
-    parts = math.ceil((size or 1) / components)
+def _components(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.size("vector") + _ROW_COMPONENTS)).first()[0] or 1
+
+
+def _dealt(rows: DataFrame, name: str, parts: int) -> DataFrame:
+    """The distinct rows with the number of their part."""
     # New names keep the two sides apart when both come from one table.
     distinct = rows.select(F.col("vec_id").alias("id"), F.col("vector").alias("values")).distinct()
     hashed = distinct.withColumn("hash", F.xxhash64("id", "values"))
-    return hashed.withColumn(name, F.pmod("hash", F.lit(parts)).cast("int")), parts
+    return hashed.withColumn(name, F.pmod("hash", F.lit(parts)).cast("int"))
 
 
 def _search(k: int, shard: pa.Table, band: pa.Table) -> pa.Table:
-    hits = [np.zeros((len(_HITS), 0), np.int64)]
+    best = np.zeros((len(_HITS), 0), np.int64)
     if len(shard) and len(band):
         shard = shard.sort_by("id")
         width = max(pc.max(pc.list_value_length(side["values"])).as_py() for side in (shard, band))
-        index = ImpactIndex(shard["id"].to_numpy(), _matrix(shard, width))
-        ids, hashes, queries = band["id"].to_numpy(), band["hash"].to_numpy(), _matrix(band, width)
-        at_once = max(_ACCUMULATORS // len(shard), 1)
-        for start in range(0, len(band), at_once):
-            block = slice(start, start + at_once)
-            for query, found, scores in index.search(ids[block], queries[block], k):
-                at = start + query
-                hits.append(np.broadcast_arrays(ids[at], hashes[at], found, scores))
-    return pa.table(list(np.concatenate(hits, axis=1)), _HITS)
+        queries = _matrix(band, width)
+        step = math.ceil(len(shard) / max(round(len(shard) * width / _INDEX_COMPONENTS), 1))
+        for start in range(0, len(shard), step):
+            part = shard[start : start + step]
+            index = ImpactIndex(part["id"].to_numpy(), _matrix(part, width))
+            best = _best(np.concatenate([best, *_hits(index, band, queries, k)], axis=1), k)
+    return pa.table(list(best), _HITS)
+
+
+def _hits(index: ImpactIndex, band: pa.Table, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Each query's top k in one index, with a row for each of ``_HITS``."""
+    ids, hashes = band["id"].to_numpy(), band["hash"].to_numpy()
+    at_once = max(_ACCUMULATORS // len(index.ids), 1)
+    for start in range(0, len(band), at_once):
+        block = slice(start, start + at_once)
+        for query, found, scores in index.search(ids[block], queries[block], k):
+            at = start + query
+            yield np.stack(np.broadcast_arrays(ids[at], hashes[at], found, scores))
+
+
+def _best(hits: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best hits."""
+    ids, hashes, found, scores = hits
+    hits = hits[:, np.lexsort((found, -scores, hashes, ids))]
+    is_beyond = np.zeros(hits.shape[1], bool)
+    is_beyond[k:] = (hits[:2, k:] == hits[:2, :-k]).all(axis=0)
+    return hits.compress(~is_beyond, axis=1)
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

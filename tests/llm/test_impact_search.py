@@ -3,7 +3,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lossbook.llm import queries
+from lossbook.llm import impact_search, queries
 from lossbook.llm.impact_index import ImpactIndex
 from lossbook.llm.impact_search import quantise, top_k
 from lossbook.llm.statements import NEAREST_VECTORS_SQL
@@ -81,3 +81,15 @@ def test_a_table_matches_its_statement(spark, large_dir):
         database.sql(f"create view embeddings as from '{large_dir}/embeddings.parquet'")
         expected = pa.table(database.sql(NEAREST_VECTORS_SQL))
     assert_same_table(queries.nearest_vectors(spark, large_dir).toArrow(), expected)
+
+
+def test_a_shard_indexed_in_parts_passes_on_only_the_top_k(monkeypatch):
+    monkeypatch.setattr(impact_search, "_INDEX_COMPONENTS", 100)
+    vectors, ids = np.random.default_rng(0).integers(-2, 3, (203, 4)), np.arange(203)
+    shard = pa.table({"id": ids, "values": vectors.tolist(), "hash": -ids})
+    expected = [
+        {"query_id": query, "query_hash": -query, "vec_id": row, "score": scores[row]}
+        for query, scores in enumerate(vectors[:20] @ vectors.T)
+        for row in [row for row in np.argsort(-scores, kind="stable") if row != query][:3]
+    ]
+    assert impact_search._search(3, shard, shard[:20]).to_pylist() == expected
