@@ -119,10 +119,10 @@ def covering_links(
     Fingerprints that agree under a mask share a bucket, which gives a spanning forest of its
     near pairs and never the pairs themselves. A bucket over the limit is not gathered: it is
     covered again with masks over its remaining bits, until it fits or so few bits remain that it
-    cannot be large.
+    cannot be large. A link may come from several buckets, and is then given more than once.
 
     Args:
-        fingerprints: Distinct values in a column ``fingerprint``.
+        fingerprints: A stored table of distinct values in a column ``fingerprint``.
     """
     if not 0 <= max_distance <= MAX_RADIUS:
         raise ValueError(f"max_distance must be from 0 to {MAX_RADIUS}, got {max_distance}")
@@ -130,22 +130,25 @@ def covering_links(
     finer = partial(_finer_buckets, radius=max_distance)
     forests = partial(_spanning_forests, radius=max_distance)
     bucket = F.struct("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
-    pending, links = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
-    with scratch_space(fingerprints.sparkSession) as scratch:
-        while pending is not None:
-            placed = pending.mapInArrow(finer, "fingerprint long, mask long")
-            sizes = placed.groupBy(bucket.alias("key")).agg(F.count("*").alias("n_rows"))
-            can_split = 64 - F.bit_count("key.mask") > max_distance
-            crowded = scratch.hold(sizes.where((F.col("n_rows") > bucket_limit) & can_split))
-            pending = None
-            if not crowded.isEmpty():
-                placed = with_group_values(placed, bucket, crowded.withColumn("full", F.lit(True)))
-                pending = scratch.hold(placed.where("full").drop("full").distinct())
-                placed = placed.where("full is null")
-            buckets = placed.groupBy(bucket).agg(F.collect_set("fingerprint").alias("members"))
-            shared = buckets.select("members").where(F.size("members") > 1)
-            links.append(shared.mapInArrow(forests, "one long, other long"))
-        return checkpoint(stack(links))
+    can_split = 64 - F.bit_count("key.mask") > max_distance
+
+    def links_within(placed: DataFrame) -> DataFrame:
+        buckets = placed.groupBy(bucket).agg(F.collect_set("fingerprint").alias("members"))
+        shared = buckets.select("members").where(F.size("members") > 1)
+        return shared.mapInArrow(forests, "one long, other long")
+
+    masks = np.array(covering_masks(0, max_distance), np.uint64).view(np.int64).tolist()
+    each_mask = F.explode(F.lit(masks).cast("array<long>")).alias("mask")
+    placed, links = fingerprints.select("fingerprint", each_mask), []
+    while True:
+        sizes = placed.groupBy(bucket.alias("key")).agg(F.count("*").alias("n_rows"))
+        crowded = checkpoint(sizes.where((F.col("n_rows") > bucket_limit) & can_split))
+        if crowded.isEmpty():
+            return stack([*links, links_within(placed)])
+        marked = with_group_values(placed, bucket, crowded.withColumn("full", F.lit(True)))
+        links.append(links_within(marked.where("full is null")))
+        pending = checkpoint(marked.where("full").drop("full").distinct())
+        placed = pending.mapInArrow(finer, "fingerprint long, mask long")
 
 
 def _identity() -> Column:

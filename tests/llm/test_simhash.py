@@ -59,7 +59,7 @@ def test_some_mask_misses_any_bits_within_the_radius(radius):
         assert not all(mask & sum(bits) for mask in masks)
 
 
-@pytest.mark.parametrize(("radius", "bucket_limit"), [(2, 2048), (2, 2), (3, 40)])
+@pytest.mark.parametrize(("radius", "bucket_limit"), [(0, 2048), (2, 2048), (2, 2), (3, 40)])
 def test_links_connect_exactly_what_all_near_pairs_do(spark, radius, bucket_limit):
     draw, values = random.Random(radius), {0, -1, -(2**63)}
     for bits in ([*range(64)], [0, 7, 14, 21, 28, 35, 42, 49, 56, 63]):
