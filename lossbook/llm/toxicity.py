@@ -40,7 +40,6 @@ _VERDICT = (
 )
 # The base rate votes with this weight, against at most 1 for a neighbour.
 _PRIOR_WEIGHT = 0.1
-_CALIBRATION_EXAMPLES = 20_000
 # A term this strong is used even if stronger ones already account for all its toxic examples.
 _UNDOUBTED_STRENGTH = 2.0
 
@@ -146,6 +145,7 @@ def fit_toxicity(
     max_examples: int = 50_000,
     max_terms: int = 2_000,
     min_odds_ratio: float = 10.0,
+    calibration_examples: int = 20_000,
 ) -> ToxicityModel:
     """Index the labelled documents, and calibrate their votes by leaving out one at a time.
 
@@ -159,7 +159,11 @@ def fit_toxicity(
         max_terms: Bound on the terms of the model. With ``max_examples`` it bounds the index,
             which is broadcast.
         min_odds_ratio: How much a term must raise the odds of the label to be used.
+        calibration_examples: Bound on the examples, evenly spaced by ``doc_id``, whose votes the
+            calibration is fitted on. Each is searched against the whole index.
     """
+    if min(neighbours, calibration_examples) < 1:
+        raise ValueError("neighbours and calibration_examples must be positive")
     with scratch_space(documents.sparkSession) as scratch:
         examples = labelled_examples(documents, labels, "toxic", max_examples, scratch)
         strengths = telling_terms(examples, max_terms, min_odds_ratio, scratch)
@@ -180,7 +184,7 @@ def fit_toxicity(
     index = BlockMaxIndex(matrix.rows, matrix.terms, unit_tf_idf(matrix, idf))
     ids = table["doc_id"].to_numpy().astype(np.int64)
     model = ToxicityModel(vocabulary, idf, index, ids, is_toxic, neighbours)
-    return _calibrated(model, matrix, table["chars"].to_numpy())
+    return _calibrated(model, matrix, table["chars"].to_numpy(), calibration_examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
@@ -227,11 +231,13 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarr
     return 1 + np.log((1 + documents.count()) / (1 + frequencies))
 
 
-def _calibrated(model: ToxicityModel, matrix: TermCounts, chars: np.ndarray) -> ToxicityModel:
+def _calibrated(
+    model: ToxicityModel, matrix: TermCounts, chars: np.ndarray, limit: int
+) -> ToxicityModel:
     size = len(model.is_toxic)
     if not size:
         return model
-    stride = -(-size // _CALIBRATION_EXAMPLES)
+    stride = -(-size // limit)
     asked = matrix.rows % stride == 0
     queries = TermCounts(matrix.rows[asked], matrix.terms[asked], matrix.counts[asked])
     votes = model.vote(size, *model.search(queries, skip_own_row=True))

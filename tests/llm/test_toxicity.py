@@ -113,6 +113,12 @@ def test_without_toxic_examples_everything_is_kept(spark, odd_documents, labels)
     assert score_toxicity(odd_documents, model).where("not kept").isEmpty()
 
 
+@pytest.mark.parametrize("bound", ["neighbours", "calibration_examples"])
+def test_a_model_without_votes_or_calibration_is_refused(spark, no_documents, bound):
+    with pytest.raises(ValueError, match=bound):
+        fit_toxicity(no_documents, frame(spark, LABELS, []), **{bound: 0})
+
+
 def test_examples_are_bounded_and_copies_and_conflicts_are_settled(spark, odd_documents):
     rows = [(50, 1), (50, 0), (3, 0), (3, 0), (3, 1), (0, 1), (1, 0), (4, None), (None, 1)]
     labels = frame(spark, LABELS, rows)
