@@ -6,6 +6,7 @@ of every dimension at once, and each document is then drawn at its cell's rate.
 made of Spark's own functions.
 """
 
+import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -85,16 +86,16 @@ def rake(
         tokens: A document's size. Null or less than 1 counts as 1.
         budget: The share of all tokens to keep.
         tolerance: Raking ends when a sweep changes no probability by more than this.
+        max_sweeps: If raking has not ended by then, the last rates are given with a warning.
         one_task_cells: Up to so many cells are raked in one task, without a shuffle. More are
             raked by aggregations and joins, with the same result.
     """
     if not 0 < budget <= 1:
         raise ValueError(f"budget must be above 0 and at most 1, got {budget}")
-    size = F.greatest(as_column(tokens).cast("double"), F.lit(1.0))
     with scratch_space(documents.sparkSession) as scratch:
         cells = scratch.hold(
             documents.groupBy(_cell(marginals).alias("key")).agg(
-                F.count("*").alias("n_rows"), F.sum(size).alias("tokens")
+                F.count("*").alias("n_rows"), F.sum(_size(tokens)).alias("tokens")
             )
         )
         n_cells, all_tokens = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
@@ -114,6 +115,8 @@ def rake(
             cells = stored(cells)
             if cells.where(F.abs(_probability() - F.col("earlier")) > tolerance).isEmpty():
                 break
+        else:
+            warnings.warn(f"raking has not settled after {max_sweeps} sweeps", stacklevel=2)
         return checkpoint(cells.select("key", "n_rows", "tokens", _probability()))
 
 
@@ -137,6 +140,32 @@ def mix(
     return rated.withColumn("kept", uniform(F.lit(seed), "doc_id", "text") < F.col("probability"))
 
 
+def mix_report(mixed: DataFrame, marginals: Sequence[Marginal], tokens: ColumnOrName) -> DataFrame:
+    """How near all the rows that ``mix`` returned, drawn or not, come to their targets.
+
+    There is one row per ``dimension``, the place of a marginal, and ``level``, null included. An
+    ``expected_share`` of tokens that is off its ``target_share`` means that the target cannot be
+    met; ``drawn_share`` differs from it by chance only, and ``corpus_share`` is the share before
+    mixing. A share of no tokens at all is null, and an empty table gives no rows.
+    """
+    size, kinds = _size(tokens), ("corpus", "target", "expected", "drawn")
+    cells = mixed.groupBy(_cell(marginals).alias("key")).agg(
+        F.sum(size).alias("corpus"),
+        F.sum(size * F.col("probability")).alias("expected"),
+        F.sum(size * F.col("kept").cast("int")).alias("drawn"),
+    )
+    pulls = F.array(*(marginal.pull(F.col("level"), F.col("corpus")) for marginal in marginals))
+    levels = checkpoint(
+        cells.select(F.posexplode("key").alias("dimension", "level"), "*")
+        .groupBy("dimension", "level")
+        .agg(*(F.sum(kind).alias(kind) for kind in cells.columns[1:]))
+        .withColumn("target", F.get(pulls, "dimension"))
+    )
+    totals = levels.groupBy("dimension").agg(*(F.sum(kind).alias(f"all_{kind}") for kind in kinds))
+    shares = (F.try_divide(kind, f"all_{kind}").alias(f"{kind}_share") for kind in kinds)
+    return levels.join(F.broadcast(totals), "dimension").select("dimension", "level", *shares)
+
+
 def word_count(column: str = "text") -> Column:
     """A size that needs no tokenizer: the words of a text, and one for its end."""
     return F.size(words_of(whole_text(column))) + 1
@@ -167,6 +196,10 @@ def _cell(marginals: Sequence[Marginal]) -> Column:
     return cell_key(*(marginal.level for marginal in marginals))
 
 
+def _size(tokens: ColumnOrName) -> Column:
+    return F.greatest(as_column(tokens).cast("double"), F.lit(1.0))
+
+
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0)).alias("probability")
 

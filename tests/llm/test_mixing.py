@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.llm import queries
-from lossbook.llm.mixing import Marginal, keyword_topic, mix, rake, word_count
+from lossbook.llm.mixing import Marginal, keyword_topic, mix, mix_report, rake, word_count
 from lossbook.storage import checkpoint
 from tests.llm.corpus import documents_of
 from tests.support import texts
@@ -72,6 +72,24 @@ def test_a_level_short_of_its_target_is_kept_whole_and_an_unnamed_one_gets_nothi
     assert rates == pytest.approx({"web": 0.1 / 0.7, "books": 1, None: 0})
 
 
+def test_the_report_shows_a_target_that_cannot_be_met(corpus):
+    wanted, size = [Marginal("source", {"web": 1, "books": 3})], F.lit(1)
+    mixed = mix(corpus, wanted, size, budget=0.4)
+    reported = [*wanted, Marginal("topic")]
+    report = {row[:2]: row[2:] for row in mix_report(mixed, reported, size).collect()}
+    assert len(report) == 6
+    assert report[0, "web"] == pytest.approx((0.7, 0.25, 1 / 3, 1 / 3), abs=0.01)
+    assert report[0, "books"] == pytest.approx((0.2, 0.75, 2 / 3, 2 / 3), abs=0.01)
+    assert report[0, None] == pytest.approx((0.1, 0, 0, 0))
+    assert report[1, "2"] == pytest.approx([1 / 3] * 4, abs=0.01)
+    assert mix_report(mixed.limit(0), reported, size).isEmpty()
+
+
+def test_raking_that_is_cut_short_warns(corpus):
+    with pytest.warns(UserWarning, match="not settled after 4 sweeps"):
+        rake(corpus, MARGINALS[:2], "tokens", tolerance=1e-12, max_sweeps=4)
+
+
 def test_an_exponent_evens_out_the_shares(corpus):
     cells = rake(corpus, [Marginal("source", exponent=0.5)], F.lit(1), budget=0.1).collect()
     drawn = {row.key[0]: row.tokens * row.probability for row in cells}
