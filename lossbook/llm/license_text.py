@@ -3,8 +3,8 @@
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 
 import pyarrow as pa
 
@@ -46,6 +46,7 @@ EQUIVALENT_WORDS = {
 
 _RIGHTS_RESERVED = "allrightsreserved"
 _LETTERS_AND_DIGITS = re.compile(r"[^\W_]+")
+_SENTENCE_BREAK = re.compile(r"[.;|]\s")
 _LIST_MARKER = re.compile(r"[^\w(]*+(?:\d{1,2}[.)]|\(?[a-z]\)|\(\d{1,2}\))\s+(?=\S)")
 _COPYRIGHT_LINE = re.compile(
     r"[^\w(©]*+(?:copyright:?\s*+(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\)\s*+\d{4})"
@@ -60,11 +61,10 @@ def canonical_line(line: str) -> str:
     The number of a list item is dropped. Of a copyright line only a reservation of rights stays.
     """
     line = unicodedata.normalize("NFKC", line).casefold().replace("&", " and ")
-    is_copyright = len(line) <= _COPYRIGHT_LINE_CHARS and _COPYRIGHT_LINE.match(line)
     marker = _LIST_MARKER.match(line)
     words = _LETTERS_AND_DIGITS.findall(line, marker.end() if marker else 0)
     canonical = "".join(map(EQUIVALENT_WORDS.get, words, words))
-    if is_copyright:
+    if _is_copyright(line):
         return _RIGHTS_RESERVED if canonical.endswith(_RIGHTS_RESERVED) else ""
     return canonical
 
@@ -72,17 +72,19 @@ def canonical_line(line: str) -> str:
 def unit_digests(text: str) -> Iterator[tuple[str, bytes]]:
     """The scope and SHA-256 of the entire text, then of its paragraphs and lines that differ.
 
-    A reservation of rights belongs to the copyright notice, so it counts only as a line.
+    A comment block is a paragraph, and so is each part of it between lines of comment marks
+    alone. Each further sentence of a copyright line is a line of its own. A reservation of rights
+    belongs to the copyright notice, so it counts only as a line.
     """
-    lines = [(not line.strip(), canonical_line(line)) for line in text.splitlines()]
-    paragraphs = [
-        "".join(line for _, line in run if line != _RIGHTS_RESERVED)
-        for _, run in groupby(lines, lambda line: line[0])
-    ]
-    whole = "".join(paragraphs)
+    written = text.splitlines()
+    lines = list(map(canonical_line, written))
+    blocks = _paragraphs(lines, (not line.strip() for line in written))
+    parts = _paragraphs(lines, (not line for line in lines))
+    remarks = chain.from_iterable(map(_after_copyright, written))
+    whole = "".join(blocks)
     yield TEXT, _digest(whole)
     seen = {whole, ""}
-    for scope, units in ((PARAGRAPH, paragraphs), (LINE, (line for _, line in lines))):
+    for scope, units in ((PARAGRAPH, blocks + parts), (LINE, chain(lines, remarks))):
         for unit in units:
             if unit not in seen:
                 seen.add(unit)
@@ -102,5 +104,20 @@ def digests_of_licenses(texts: pa.Array) -> pa.Array:
     return pa.array(firsts, pa.binary())
 
 
+def _paragraphs(lines: list[str], breaks: Iterable[bool]) -> list[str]:
+    runs = groupby(zip(breaks, lines, strict=True), lambda line: line[0])
+    return ["".join(line for _, line in run if line != _RIGHTS_RESERVED) for _, run in runs]
+
+
+def _is_copyright(folded: str) -> bool:
+    return len(folded) <= _COPYRIGHT_LINE_CHARS and bool(_COPYRIGHT_LINE.match(folded))
+
+
+def _after_copyright(line: str) -> Iterator[str]:
+    """The canonical sentences of a copyright line but the first; none for any other line."""
+    if _is_copyright(line.casefold()):
+        yield from map(canonical_line, _SENTENCE_BREAK.split(line)[1:])
+
+
 def _digest(canonical: str) -> bytes:
     return hashlib.sha256(canonical.encode()).digest()

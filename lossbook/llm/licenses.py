@@ -102,7 +102,8 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """Find the documents that are a known licence, or have one as a whole paragraph or line.
 
     Texts match if they differ only in case, punctuation, spacing, list numbers, copyright lines
-    and equivalent spellings. Any other change, of even one word, is no match.
+    and equivalent spellings. Any other change, of even one word, is no match. ``unit_digests``
+    says what counts as a paragraph or a line in comments and copyright notices.
 
     There is one row for each distinct ``doc_id`` and canonical text, null ids included, with:
 
