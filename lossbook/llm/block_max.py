@@ -50,7 +50,7 @@ class BlockMaxIndex:
         Ties go to the smaller row number.
         """
         first, last = (np.searchsorted(self._terms, terms, side) for side in ("left", "right"))
-        parts, factors = _ranges(first, last - first), np.repeat(weights, last - first)
+        parts, factors = ranges(first, last - first), np.repeat(weights, last - first)
         bounds = np.bincount(self._blocks[parts], factors * self._maxima[parts])
         part_bounds = bounds[self._blocks[parts]]
         waiting = np.unique(part_bounds)[::-1]
@@ -68,14 +68,14 @@ class BlockMaxIndex:
         return rows, scores
 
     def _score(self, parts: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = _ranges(self._starts[parts], self._sizes[parts])
+        postings = ranges(self._starts[parts], self._sizes[parts])
         products = np.repeat(factors, self._sizes[parts]) * self._weights[postings]
         totals = np.bincount(self._slots[postings], products)
         slots = np.flatnonzero(totals > 0)
         return self._rows[slots], totals[slots].round(DECIMALS)
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after another."""
     offsets = offsets_of(sizes)
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])

@@ -1,0 +1,194 @@
+"""Exact nearest neighbours by weighted cosine, among texts of which every term is indexed."""
+
+from collections.abc import Iterator
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from lossbook.llm.block_max import DECIMALS, ranges
+from lossbook.llm.words import offsets_of
+from lossbook.llm.workers import equal_runs
+
+# These only affect speed and memory: entries inverted at once, postings read at first, and the
+# bands of similar weight into which terms are grouped for bounding.
+_CHUNK_ENTRIES = 1 << 19
+_FIRST_POSTINGS = 1 << 14
+_BANDS = 16
+
+
+class CosineIndex:
+    """The term counts of texts, by row and as posting lists, in the narrowest integers that fit.
+
+    A search reads the lists that add most per posting first. What the unread lists could add
+    bounds every row's score, and the rows that can still reach the k-th score are then scored on
+    all their terms (Turtle and Flood, "Query Evaluation: Strategies and Optimizations", 1995).
+
+    Args:
+        offsets: Where each row begins in ``terms`` and ``counts``, and where the last one ends.
+        scales: Each term's positive weight, which multiplies 1 + log of its count.
+    """
+
+    def __init__(
+        self, offsets: np.ndarray, terms: np.ndarray, counts: np.ndarray, scales: np.ndarray
+    ) -> None:
+        self.offsets, self.terms, self.counts, self.scales = offsets, terms, counts, scales
+        self._sizes = np.diff(offsets)
+        self._damped = damped(np.arange(int(counts.max(initial=0)) + 1).clip(1))
+
+    def __reduce__(self) -> tuple:
+        """The rows travel compressed. A worker builds the posting lists at its first search."""
+        return type(self), tuple(map(_Packed, (self.offsets, self.terms, self.counts, self.scales)))
+
+    def entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entries of some rows, as the place in ``rows``, the term and the count."""
+        sizes = self._sizes[rows]
+        places = ranges(self.offsets[rows], sizes)
+        return np.repeat(np.arange(len(rows)), sizes), self.terms[places], self.counts[places]
+
+    def holds(self, row: int, terms: np.ndarray, counts: np.ndarray) -> bool:
+        """Whether a row has exactly these terms and counts, in this order."""
+        own = slice(self.offsets[row], self.offsets[row + 1])
+        return np.array_equal(self.terms[own], terms) and np.array_equal(self.counts[own], counts)
+
+    def with_scales(self, scales: np.ndarray) -> "CosineIndex":
+        return CosineIndex(self.offsets, self.terms, self.counts, scales)
+
+    def without(self, rows: np.ndarray, scales: np.ndarray) -> "CosineIndex":
+        """An index with other weights that never finds ``rows``. The posting lists are shared."""
+        other = self.with_scales(scales)
+        other._postings = self._postings
+        for lengths in other._lengths:
+            lengths[..., rows] = 0
+        return other
+
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` rows nearest to a unit vector, of those that share a term, and the cosines.
+
+        Ties go to the smaller row number.
+        """
+        starts, holders, counts = self._postings
+        inverse_norms, band_lengths = self._lengths
+        sizes = starts[terms + 1] - starts[terms]
+        order = np.argsort(-(weights**2) / sizes.clip(1))
+        terms, weights, sizes = terms[order], weights[order], sizes[order]
+        factors, bands = weights * self.scales[terms], self._bands[terms]
+
+        totals, ends, done, effort = np.zeros(len(self._sizes)), sizes.cumsum(), 0, _FIRST_POSTINGS
+        while True:
+            wave = slice(done, done := np.searchsorted(ends, effort, "right"))
+            postings = ranges(starts[terms[wave]], sizes[wave])
+            rows = holders.take(postings).astype(np.intp)
+            products = factors[wave].repeat(sizes[wave]) * self._damped.take(counts.take(postings))
+            np.add.at(totals, rows, products * inverse_norms.take(rows))
+
+            least = max(_kth_greatest(totals, k) - 2 * 10.0**-DECIMALS, 0)
+            # In each band, unread terms add at most the query's length there times the row's.
+            unread = np.bincount(bands[done:], weights[done:] ** 2, _BANDS)
+            rows = np.flatnonzero(totals > least - np.sqrt(unread.sum()))
+            among = rows if len(rows) < len(totals) else slice(None)
+            most = totals[among].copy()
+            for band in np.flatnonzero(unread):
+                most += unread[band] ** 0.5 * band_lengths[band][among]
+            in_reach = np.flatnonzero(most > least)
+            rows, most = rows[in_reach], most[in_reach]
+            is_settled = (totals[rows] > 0) & (totals[rows].round(DECIMALS) == most.round(DECIMALS))
+            unsettled, effort = rows[~is_settled], 3 * effort
+            if self._sizes[unsettled].sum() <= effort + k * len(terms):
+                break
+        totals[unsettled] = self._products(unsettled, terms, factors) * inverse_norms[unsettled]
+        rows = rows[totals[rows] > 0]
+        cosines = totals[rows].round(DECIMALS)
+        best = np.lexsort((rows, -cosines))[:k]
+        return rows[best], cosines[best]
+
+    def _products(self, rows: np.ndarray, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The inner products of some rows, none of them empty, with a query."""
+        entries, query = ranges(self.offsets[rows], self._sizes[rows]), self._dense_query
+        query[terms] = factors
+        products = query.take(self.terms.take(entries))
+        products *= self._damped.take(self.counts.take(entries))
+        query[terms] = 0
+        return np.add.reduceat(products, offsets_of(self._sizes[rows])[:-1])
+
+    @cached_property
+    def _dense_query(self) -> np.ndarray:
+        return np.zeros(len(self.scales))
+
+    @cached_property
+    def _postings(self) -> tuple[np.ndarray, ...]:
+        """Where each term's list starts, and the rows and counts in the lists."""
+        sizes = np.zeros(len(self.scales), np.int64)
+        for _, terms, _ in self._chunks():
+            np.add.at(sizes, terms, 1)
+        starts = offsets_of(sizes)
+        holders = np.empty(len(self.terms), np.min_scalar_type(len(self._sizes)))
+        held, free = np.empty_like(self.counts), starts[:-1].copy()
+        for rows, terms, counts in self._chunks():
+            order = np.argsort(terms)
+            present, times = np.unique(terms, return_counts=True)
+            places = ranges(free[present], times)
+            holders[places], held[places] = rows[order], counts[order]
+            free[present] += times
+        return starts, holders, held
+
+    @cached_property
+    def _bands(self) -> np.ndarray:
+        return np.log(self.scales.max(initial=0) / self.scales).clip(0, _BANDS - 1).astype(np.uint8)
+
+    @cached_property
+    def _lengths(self) -> tuple[np.ndarray, np.ndarray]:
+        """1 / each row's length, and the length of its unit vector in each band."""
+        squares = np.zeros((_BANDS, len(self._sizes)))
+        for rows, terms, counts in self._chunks():
+            weights = self._damped.take(counts) * self.scales.take(terms)
+            cells = self._bands.take(terms).astype(np.intp) * len(self._sizes) + rows
+            np.add.at(squares.reshape(-1), cells, weights**2)
+        inverse_norms = np.where(self._sizes > 0, squares.sum(axis=0), np.inf) ** -0.5
+        return inverse_norms, np.sqrt(squares) * inverse_norms
+
+    def _chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for a, b in equal_runs(self.offsets[:-1] // _CHUNK_ENTRIES):
+            part = slice(self.offsets[a], self.offsets[b])
+            yield np.repeat(np.arange(a, b), self._sizes[a:b]), self.terms[part], self.counts[part]
+
+
+class _Packed:
+    """An array that is pickled in compressed chunks, and is unpickled as the array itself."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._values = np.ascontiguousarray(values)
+
+    def __reduce__(self) -> tuple:
+        planes = _byte_planes(self._values)
+        chunks = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in planes]
+        return _unpacked, (chunks, len(self._values), self._values.dtype)
+
+
+def _unpacked(chunks: list[bytes], size: int, dtype: np.dtype) -> np.ndarray:
+    values = np.empty(size, dtype)
+    for part, chunk in zip(_byte_planes(values), chunks, strict=True):
+        plain = pa.decompress(chunk, part.size, "zstd")
+        part[:] = np.frombuffer(plain, np.uint8).reshape(part.shape)
+    return values
+
+
+def _byte_planes(values: np.ndarray) -> Iterator[np.ndarray]:
+    """Views of an array's chunks with all first bytes in a row, all second bytes, and so on."""
+    for start in range(0, len(values), _CHUNK_ENTRIES):
+        yield values[start : start + _CHUNK_ENTRIES].view(np.uint8).reshape(-1, values.itemsize).T
+
+
+def damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts, dtype=np.float64)
+
+
+def _kth_greatest(scores: np.ndarray, k: int) -> float:
+    """Or 0 if there are fewer. The least of the maxima of ``k`` blocks narrows the sort."""
+    if len(scores) < k:
+        return 0.0
+    floor = scores[: len(scores) // k * k].reshape(k, -1).max(axis=1).min()
+    above = scores[scores > floor]
+    return np.sort(above)[-k] if len(above) >= k else floor

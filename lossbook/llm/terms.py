@@ -1,24 +1,26 @@
-"""Terms of texts: counting them, and finding those that go with a label."""
+"""Terms of texts: counting them, and weighing them by how they go with a label."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.llm.training import sigmoid
 from lossbook.llm.words import Words
 from lossbook.llm.workers import prepare_workers, row_slices
-from lossbook.storage import ScratchFolder
 
 # A longer word also counts as its first so many letters, so that unseen inflections match.
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
-_MIN_EXAMPLES = 3
+# A doubtful term's odds are drawn towards the base rate, as if by this many of the rarer class.
+_PRIOR_EXAMPLES = 1.0
+# A weak term's weight is this power of its odds, so that hundreds do not drown a strong one.
+_STEEPNESS = 6
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,9 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Te
     found, of_word = pa.concat_arrays(found), np.concatenate(of_word)
 
     vocabulary = found.unique() if vocabulary is None else vocabulary
-    numbers = pc.index_in(found, value_set=vocabulary)
+    # Only the batch's own terms go into a hash table, since the vocabulary may be far larger.
+    present = pc.indices_nonzero(pc.is_in(vocabulary, value_set=found)).cast(pa.int32())
+    numbers = present.take(pc.index_in(found, value_set=vocabulary.take(present)))
     of_word = of_word[numbers.is_valid().to_numpy(zero_copy_only=False)]
     order = np.argsort(of_word, kind="stable")
     starts = np.searchsorted(of_word[order], np.arange(len(words.distinct) + 1))
@@ -59,33 +63,36 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Te
     return TermCounts(cells // width, cells % width, counts), vocabulary
 
 
-def telling_terms(
-    examples: DataFrame, limit: int, min_odds_ratio: float, scratch: ScratchFolder
-) -> dict[str, float]:
-    """The terms that are clearly commoner in texts whose ``label`` is true, strongest first.
-
-    A term's strength is its likelihood-ratio statistic over the largest that chance would give
-    among so many terms, so every strength returned is at least 1.
-    """
+def labelled_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Every term, sorted, and in how many texts it is whose ``label`` is true and is false."""
     prepare_workers(examples.sparkSession)
-    positives, negatives = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    tested = scratch.hold(
+    table = (
         examples.mapInArrow(_texts_per_term, "term string, hits long, misses long")
         .groupBy("term")
         .agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
-        .where(F.col("hits") >= _MIN_EXAMPLES)
-    )
-    hits, misses = F.col("hits"), F.col("misses")
-    odds_without = (positives - hits + 0.5) / (negatives - misses + 0.5)
-    odds_ratio = (hits + 0.5) / (misses + 0.5) / odds_without
-    statistic = 2 * (
-        _log_likelihood(hits, misses)
-        + _log_likelihood(positives - hits, negatives - misses)
-        - _log_likelihood(F.lit(positives), F.lit(negatives))
+        .toArrow()
+        .sort_by("term")
     )
-    strength = statistic / (2 * math.log(tested.count() + 2))
-    rated = tested.where(odds_ratio >= min_odds_ratio).select("term", strength.alias("strength"))
-    return dict(rated.where("strength >= 1").orderBy(F.desc("strength"), "term").take(limit))
+    terms = table["term"].cast(pa.string()).combine_chunks()
+    return terms, table["hits"].to_numpy(), table["misses"].to_numpy()
+
+
+def label_association(
+    hits: np.ndarray, misses: np.ndarray, base_rate: float, midpoint: float
+) -> np.ndarray:
+    """Each term's weight, which rises smoothly to 1 with the odds of the label and is never 0.
+
+    It is one half where the term multiplies the odds of ``base_rate`` by ``midpoint``. Among many
+    terms some have high odds by chance, so the odds are shrunk as far as the term's likelihood
+    ratio falls short of the number of terms that were seen with the label.
+    """
+    rate = hits / (hits + misses).clip(1)
+    evidence = hits * np.log(np.where(hits > 0, rate / base_rate, 1))
+    evidence += misses * np.log(np.where(misses > 0, (1 - rate) / (1 - base_rate), 1))
+    doubt = sigmoid(np.log1p(np.count_nonzero(hits)) - evidence)
+    prior = doubt * _PRIOR_EXAMPLES / min(base_rate, 1 - base_rate) + (1 - doubt)
+    odds_ratio = (hits / base_rate + prior) / (misses / (1 - base_rate) + prior)
+    return 1 / (1 + (midpoint / odds_ratio) ** _STEEPNESS)
 
 
 def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +102,3 @@ def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         hits = np.bincount(matrix.terms[is_hit], minlength=len(terms))
         misses = np.bincount(matrix.terms[~is_hit], minlength=len(terms))
         yield pa.record_batch({"term": terms, "hits": hits, "misses": misses})
-
-
-def _log_likelihood(hits: Column, misses: Column) -> Column:
-    """Of so many hits and misses, under the rate that they show."""
-    parts = (F.when(n > 0, n * F.log(n / (hits + misses))).otherwise(0.0) for n in (hits, misses))
-    return sum(parts)

@@ -1,14 +1,15 @@
 """Toxicity from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, and over all words they would be lost among those that set its
-subject and language. So vectors are taken over the terms that go with the label, as is usual for
-nearest-neighbour text classifiers (Yang and Pedersen, 1997). A text without any of those terms
-has no neighbours, and gets the low score that such examples deserved.
+Every term of the examples is indexed. A few words make a text toxic, and they would be lost among
+those that set its subject and language. So each term is also weighted by how it goes with the label
+(Debole and Sebastiani, 2003). No weight is zero: texts that share any term can be neighbours.
 
 A cosine cannot tell one stray term in a long text from many in a short one. So the votes are
 calibrated together with the two lengths that it ignores, that of the vector and that of the text.
+A text with the very same terms as a neighbour, each as often, takes that neighbour's label.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -16,12 +17,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.block_max import BlockMaxIndex
+from lossbook.llm.cosine_index import CosineIndex, damped
 from lossbook.llm.frames import whole_text, with_fields
-from lossbook.llm.terms import TermCounts, count_terms, telling_terms
+from lossbook.llm.terms import TermCounts, count_terms, label_association, labelled_terms
 from lossbook.llm.training import (
     fit_logistic,
     labelled_examples,
@@ -31,8 +32,8 @@ from lossbook.llm.training import (
     sigmoid,
 )
 from lossbook.llm.words import offsets_of, record
-from lossbook.llm.workers import apply_to_texts
-from lossbook.storage import scratch_space
+from lossbook.llm.workers import apply_to_texts, row_slices
+from lossbook.storage import ScratchFolder, scratch_space
 
 _VERDICT = (
     "score double, terms array<string>, "
@@ -40,8 +41,8 @@ _VERDICT = (
 )
 # The base rate votes with this weight, against at most 1 for a neighbour.
 _PRIOR_WEIGHT = 0.1
-# A term this strong is used even if stronger ones already account for all its toxic examples.
-_UNDOUBTED_STRENGTH = 2.0
+_CALIBRATION_FOLDS = 10
+_CALIBRATION_BATCH = 500
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,14 @@ class ToxicityModel:
     """An index of labelled examples.
 
     Attributes:
+        association: Each term's weight for going with the label. The index has it times the IDF.
         example_ids: The ``doc_id`` of each row of the index, ascending.
         calibration: Intercept and slopes from the ``predictors`` to the log-odds of the score.
     """
 
     vocabulary: pa.Array
-    idf: np.ndarray
-    index: BlockMaxIndex
+    association: np.ndarray
+    index: CosineIndex
     example_ids: np.ndarray
     is_toxic: np.ndarray
     neighbours: int
@@ -66,27 +68,30 @@ class ToxicityModel:
         owners, rows, similarities = self.search(matrix)
         votes = self.vote(len(texts), owners, rows, similarities)
         predictors = self.predictors(votes, matrix, pc.utf8_length(texts).to_numpy())
+        scores = sigmoid(self.calibration[0] + predictors @ self.calibration[1:])
         found = record(
             doc_id=self.example_ids[rows], similarity=similarities, toxic=self.is_toxic[rows]
         )
+        is_alike, is_sign = similarities == 1, self.association[matrix.terms] >= 0.5
+        signs = self.vocabulary.take(matrix.terms[is_sign])
         return record(
-            score=sigmoid(self.calibration[0] + predictors @ self.calibration[1:]),
-            terms=_by_text(len(texts), matrix.rows, self.vocabulary.take(matrix.terms)),
+            score=self.defer_to_copies(texts, scores, owners[is_alike], rows[is_alike]),
+            terms=_by_text(len(texts), matrix.rows[is_sign], signs),
             neighbours=_by_text(len(texts), owners, found),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file, so that later documents are scored without a refit."""
-        rows, terms, weights = self.index.entries()
         save_arrays(
             spark,
             path,
             "toxicity",
-            vocabulary=np.array(self.vocabulary.to_pylist(), str),
-            idf=self.idf,
-            rows=rows,
-            terms=terms,
-            weights=weights,
+            vocabulary=np.frombuffer(" ".join(self.vocabulary.to_pylist()).encode(), np.uint8),
+            association=self.association,
+            offsets=self.index.offsets,
+            terms=self.index.terms,
+            counts=self.index.counts,
+            scales=self.index.scales,
             example_ids=self.example_ids,
             is_toxic=self.is_toxic,
             neighbours=self.neighbours,
@@ -96,29 +101,25 @@ class ToxicityModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         saved = load_arrays(spark, path, "toxicity")
+        if "association" not in saved:
+            raise ValueError(f"{path} indexes only some terms of its examples; fit the model again")
         return cls(
-            pa.array(saved["vocabulary"].tolist(), pa.string()),
-            saved["idf"],
-            BlockMaxIndex(saved["rows"], saved["terms"], saved["weights"]),
+            pa.array(saved["vocabulary"].tobytes().decode().split(), pa.string()),
+            saved["association"],
+            CosineIndex(saved["offsets"], saved["terms"], saved["counts"], saved["scales"]),
             saved["example_ids"],
             saved["is_toxic"],
             int(saved["neighbours"]),
             tuple(saved["calibration"]),
         )
 
-    def search(
-        self, matrix: TermCounts, skip_own_row: bool = False
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, matrix: TermCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every text's neighbours, as the text, the example's row and the cosine."""
-        weights = unit_tf_idf(matrix, self.idf)
+        weights = unit_tf_idf(matrix, self.index.scales)
         texts, starts = np.unique(matrix.rows, return_index=True)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         for text, (a, b) in zip(texts, pairwise([*starts, len(weights)]), strict=True):
-            wanted = self.neighbours + skip_own_row
-            rows, cosines = self.index.nearest(matrix.terms[a:b], weights[a:b], wanted)
-            if skip_own_row:
-                others = np.flatnonzero(rows != text)[: self.neighbours]
-                rows, cosines = rows[others], cosines[others]
+            rows, cosines = self.index.nearest(matrix.terms[a:b], weights[a:b], self.neighbours)
             found.append((np.full(len(rows), text), rows, cosines))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
@@ -126,16 +127,40 @@ class ToxicityModel:
         self, n_texts: int, owners: np.ndarray, rows: np.ndarray, similarities: np.ndarray
     ) -> np.ndarray:
         """Each text's toxic share of the votes. A vote weighs (1 - cosine distance) squared."""
-        base_rate = (self.is_toxic.sum() + 0.5) / (len(self.is_toxic) + 2)
         weights = similarities**2
         toxic = np.bincount(owners, weights * self.is_toxic[rows], n_texts)
         total = np.bincount(owners, weights, n_texts)
-        return (toxic + _PRIOR_WEIGHT * base_rate) / (total + _PRIOR_WEIGHT)
+        return (toxic + _PRIOR_WEIGHT * _base_rate(self.is_toxic)) / (total + _PRIOR_WEIGHT)
 
     def predictors(self, votes: np.ndarray, matrix: TermCounts, chars: np.ndarray) -> np.ndarray:
-        """Per text, on log scales: the vote and, if it has terms, their weight and its length."""
-        lengths = np.sqrt(np.bincount(matrix.rows, tf_idf(matrix, self.idf) ** 2, len(votes)))
-        return np.column_stack([logit(votes), np.log1p(lengths), np.log1p(chars) * (lengths > 0)])
+        """Per text, on log scales: the vote, its terms' weight and its length.
+
+        Vote and length fade with that weight, as a cosine is as high for light terms as for heavy.
+        """
+        squares = np.bincount(matrix.rows, tf_idf(matrix, self.index.scales) ** 2, len(votes))
+        lengths = np.sqrt(squares)
+        trust = np.tanh(lengths)
+        return np.column_stack([logit(votes) * trust, np.log1p(lengths), np.log1p(chars) * trust])
+
+    def defer_to_copies(
+        self, texts: pa.Array, scores: np.ndarray, owners: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """The scores, outvoted by the labels of those neighbours that the texts are copies of.
+
+        The calibration is fitted on texts that the index lacks, so it does not speak for these.
+        The cosine ignores terms that no example has, but a text with such a term is no copy.
+        """
+        suspects, places = np.unique(owners, return_inverse=True)
+        known, _ = count_terms(texts.take(suspects), self.vocabulary)
+        n_terms = np.bincount(count_terms(texts.take(suspects))[0].rows, minlength=len(suspects))
+        starts = np.searchsorted(known.rows, np.arange(len(suspects) + 1))
+        is_all_known, (toxic, total) = np.diff(starts) == n_terms, np.zeros((2, len(texts)))
+        for text, at, row in zip(owners, places, rows, strict=True):
+            a, b = starts[at : at + 2]
+            if is_all_known[at] and self.index.holds(row, known.terms[a:b], known.counts[a:b]):
+                toxic[text] += self.is_toxic[row]
+                total[text] += 1
+        return (toxic + _PRIOR_WEIGHT * scores) / (total + _PRIOR_WEIGHT)
 
 
 def fit_toxicity(
@@ -143,22 +168,20 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
-    min_odds_ratio: float = 10.0,
+    midpoint_odds_ratio: float = 10.0,
     calibration_examples: int = 20_000,
 ) -> ToxicityModel:
-    """Index the labelled documents, and calibrate their votes by leaving out one at a time.
+    """Index the labelled documents, and calibrate their votes by leaving out a tenth at a time.
 
     Inverse document frequencies are counted over all of ``documents``. Without toxic examples,
-    or without any labels, the model gives every text the same score below one half.
+    or without any labels, the model gives every text a score below one half. The index is
+    broadcast; a worker needs about ten bytes for each distinct term of each example.
 
     Args:
         labels: ``doc_id`` and ``toxic``; see ``labelled_examples`` for nulls and repeats.
         neighbours: How many examples vote.
         max_examples: Bound on the labelled rows that the model is fitted on.
-        max_terms: Bound on the terms of the model. With ``max_examples`` it bounds the index,
-            which is broadcast.
-        min_odds_ratio: How much a term must raise the odds of the label to be used.
+        midpoint_odds_ratio: A term that raises the odds of the label so much gets half weight.
         calibration_examples: Bound on the examples, evenly spaced by ``doc_id``, whose votes the
             calibration is fitted on. Each is searched against the whole index.
     """
@@ -166,33 +189,24 @@ def fit_toxicity(
         raise ValueError("neighbours and calibration_examples must be positive")
     with scratch_space(documents.sparkSession) as scratch:
         examples = labelled_examples(documents, labels, "toxic", max_examples, scratch)
-        strengths = telling_terms(examples, max_terms, min_odds_ratio, scratch)
-        candidates = pa.array(list(strengths), pa.string())
-        entries = _term_entries(examples, candidates).alias("entries")
-        chars = F.length("text").alias("chars")
-        table = examples.select("doc_id", "label", entries, chars).toArrow().sort_by("doc_id")
-    is_toxic, lists = table["label"].to_numpy(), table["entries"].combine_chunks()
-    matrix = TermCounts(
-        lists.value_parent_indices().to_numpy(), *(f.to_numpy() for f in lists.flatten().flatten())
-    )
-
-    used = _needed_terms(matrix, is_toxic, list(strengths.values()))
-    vocabulary, kept = candidates.filter(used), used[matrix.terms]
-    numbers = np.cumsum(used) - 1
-    matrix = TermCounts(matrix.rows[kept], numbers[matrix.terms[kept]], matrix.counts[kept])
-    idf = _inverse_frequencies(documents, vocabulary)
-    index = BlockMaxIndex(matrix.rows, matrix.terms, unit_tf_idf(matrix, idf))
-    ids = table["doc_id"].to_numpy().astype(np.int64)
-    model = ToxicityModel(vocabulary, idf, index, ids, is_toxic, neighbours)
-    return _calibrated(model, matrix, table["chars"].to_numpy(), calibration_examples)
+        vocabulary, hits, misses = labelled_terms(examples)
+        table, entries = _term_entries(examples, vocabulary, scratch)
+    ids, is_toxic = table["doc_id"].to_numpy().astype(np.int64), table["label"].to_numpy()
+    weigh = partial(label_association, base_rate=_base_rate(is_toxic), midpoint=midpoint_odds_ratio)
+    association, idf = weigh(hits, misses), _inverse_frequencies(documents, vocabulary)
+    pa.default_memory_pool().release_unused()
+    index = CosineIndex(*entries, idf * association)
+    model = ToxicityModel(vocabulary, association, index, ids, is_toxic, neighbours)
+    return _calibrated(model, hits, misses, weigh, table["chars"].to_numpy(), calibration_examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """Add each whole text's ``score``, its evidence, and ``kept``: whether it is below ``limit``.
 
     The score estimates the chance that the text is toxic, and depends on the text alone. The
-    evidence is its ``terms`` that the model knows, and its ``neighbours``, nearest first with
-    ties to the smaller ``doc_id``. A null or empty text has no terms.
+    evidence is its ``neighbours``, nearest first with ties to the smaller ``doc_id``, and those of
+    its ``terms`` that have at least half weight. The lighter ones count too, but are not listed.
+    A null or empty text has no terms.
 
     Each row is scored on its own, without a shuffle. Columns with the names of the new ones are
     replaced, and an empty table stays empty.
@@ -201,59 +215,116 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
     return with_fields(documents, verdict).withColumn("kept", F.col("score") < limit)
 
 
-def tf_idf(matrix: TermCounts, idf: np.ndarray) -> np.ndarray:
-    return (1 + np.log(matrix.counts)) * idf[matrix.terms]
+def tf_idf(matrix: TermCounts, scales: np.ndarray) -> np.ndarray:
+    return damped(matrix.counts) * scales[matrix.terms]
 
 
-def unit_tf_idf(matrix: TermCounts, idf: np.ndarray) -> np.ndarray:
+def unit_tf_idf(matrix: TermCounts, scales: np.ndarray) -> np.ndarray:
     """The weight of each entry, with every text's vector scaled to length 1."""
-    weights = tf_idf(matrix, idf)
+    weights = tf_idf(matrix, scales)
     return weights / np.sqrt(np.bincount(matrix.rows, weights**2))[matrix.rows]
 
 
-def _needed_terms(matrix: TermCounts, is_toxic: np.ndarray, strengths: list[float]) -> np.ndarray:
-    """Leave out weak terms that only keep company with stronger ones, as chance finds do."""
-    order = np.argsort(matrix.terms)
-    starts = np.searchsorted(matrix.terms[order], np.arange(len(strengths) + 1))
-    unexplained, used = is_toxic.copy(), np.zeros(len(strengths), bool)
-    for term, (a, b) in enumerate(pairwise(starts)):
-        rows = matrix.rows[order[a:b]]
-        if strengths[term] >= _UNDOUBTED_STRENGTH or unexplained[rows].sum() > sum(~is_toxic[rows]):
-            used[term], unexplained[rows] = True, False
-    return used
+def _base_rate(is_toxic: np.ndarray) -> float:
+    return (is_toxic.sum() + 0.5) / (len(is_toxic) + 2)
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    entries = documents.select(F.inline(_term_entries(documents, vocabulary)))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(shared.value), np.int64)
+        for rows in row_slices(batches):
+            matrix, _ = count_terms(rows["text"].cast(pa.string()), shared.value)
+            np.add.at(totals, matrix.terms, 1)
+        yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
+
+    counted = (
+        documents.select(whole_text().alias("text"))
+        .mapInArrow(texts_per_term, "term long, texts long")
+        .groupBy("term")
+        .agg(F.sum("texts").alias("texts"))
+        .toArrow()
+    )
+    shared.destroy()
     frequencies = np.zeros(len(vocabulary))
-    for term, count in entries.groupBy("term").count().collect():
-        frequencies[term] = count
+    frequencies[counted["term"].to_numpy()] = counted["texts"].to_numpy()
     return 1 + np.log((1 + documents.count()) / (1 + frequencies))
 
 
 def _calibrated(
-    model: ToxicityModel, matrix: TermCounts, chars: np.ndarray, limit: int
+    model: ToxicityModel,
+    hits: np.ndarray,
+    misses: np.ndarray,
+    weigh: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    chars: np.ndarray,
+    limit: int,
 ) -> ToxicityModel:
+    """Examples are asked as new texts would be: their fold is in neither index nor weights."""
     size = len(model.is_toxic)
     if not size:
-        return model
-    stride = -(-size // limit)
-    asked = matrix.rows % stride == 0
-    queries = TermCounts(matrix.rows[asked], matrix.terms[asked], matrix.counts[asked])
-    votes = model.vote(size, *model.search(queries, skip_own_row=True))
-    predictors = model.predictors(votes, queries, chars)
-    fitted = fit_logistic(predictors[::stride], model.is_toxic[::stride], ridge=0.1)
+        return replace(model, calibration=(logit(_base_rate(model.is_toxic)), 0.0, 0.0, 0.0))
+    asked, idf = np.arange(0, size, -(-size // limit)), model.index.scales / model.association
+    # The posting lists are built on a copy, so that they are freed with it.
+    index, predictors, labels = model.index.with_scales(model.index.scales), [], []
+    for first in range(min(_CALIBRATION_FOLDS, len(asked))):
+        # Dealing out by label gives each fold its share of the toxic examples.
+        fold = asked[np.argsort(model.is_toxic[asked], kind="stable")][first::_CALIBRATION_FOLDS]
+        owners, terms, _ = index.entries(fold)
+        is_hit = model.is_toxic[fold][owners]
+        other_hits = hits - np.bincount(terms[is_hit], minlength=len(hits))
+        other_misses = misses - np.bincount(terms[~is_hit], minlength=len(hits))
+        scales, is_known = idf * weigh(other_hits, other_misses), other_hits + other_misses > 0
+        rest = replace(model, index=index.without(fold, scales))
+        for rows in np.array_split(fold, -(-len(fold) // _CALIBRATION_BATCH)):
+            entries = index.entries(rows)
+            matrix = TermCounts(*(column[is_known[entries[1]]] for column in entries))
+            votes = rest.vote(len(rows), *rest.search(matrix))
+            predictors.append(rest.predictors(votes, matrix, chars[rows]))
+            labels.append(model.is_toxic[rows])
+    fitted = fit_logistic(np.concatenate(predictors), np.concatenate(labels), ridge=0.1)
     return replace(model, calibration=tuple(fitted))
 
 
-def _term_entries(documents: DataFrame, vocabulary: pa.Array) -> Column:
-    kernel, entries = partial(_entries_of, vocabulary), "array<struct<term: long, times: long>>"
-    return apply_to_texts(documents.sparkSession, kernel, whole_text(), entries)
-
+def _term_entries(
+    examples: DataFrame, vocabulary: pa.Array, scratch: ScratchFolder
+) -> tuple[pa.Table, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The examples in order of ``doc_id``, and the offsets, terms and counts of their index.
 
-def _entries_of(vocabulary: pa.Array, texts: pa.Array) -> pa.ListArray:
+    The entries are fetched a partition at a time, straight into their places.
+    """
+    kernel, fields = partial(_entries_of, vocabulary), "entries binary, size long, most long"
+    found = apply_to_texts(examples.sparkSession, kernel, whole_text(), fields)
+    stored = scratch.hold(
+        with_fields(examples, found)
+        .withColumns({"chars": F.length("text"), "text_hash": F.xxhash64("text")})
+        .withColumn("row", F.monotonically_increasing_id())
+        .drop("text")
+    )
+    order = [("doc_id", "ascending"), ("text_hash", "ascending")]
+    table = stored.drop("entries").toArrow().sort_by(order)
+    offsets = offsets_of(table["size"].to_numpy())
+    starts = dict(zip(table["row"].to_pylist(), offsets[:-1], strict=True))
+    terms = np.empty(offsets[-1], np.int32)
+    counts = np.empty(offsets[-1], np.min_scalar_type(table["most"].to_numpy().max(initial=0)))
+    for row, entries in stored.select("row", "entries").toLocalIterator():
+        pairs = np.frombuffer(entries, "<i4").reshape(-1, 2)
+        place = slice(starts[row], starts[row] + len(pairs))
+        terms[place], counts[place] = pairs.T
+    return table, (offsets, terms, counts)
+
+
+def _entries_of(vocabulary: pa.Array, texts: pa.Array) -> pa.StructArray:
+    """Each text's packed pairs of term and count, their number, and the greatest count."""
     matrix, _ = count_terms(texts, vocabulary)
-    return _by_text(len(texts), matrix.rows, record(term=matrix.terms, times=matrix.counts))
+    sizes = np.bincount(matrix.rows, minlength=len(texts))
+    pairs = np.column_stack([matrix.terms, matrix.counts]).astype("<i4")
+    parts = [pairs[a:b] for a, b in pairwise(offsets_of(sizes))]
+    return record(
+        entries=pa.array([part.tobytes() for part in parts], pa.binary()),
+        size=sizes,
+        most=np.array([part[:, 1].max(initial=0) for part in parts], np.int64),
+    )
 
 
 def _by_text(n_texts: int, owners: np.ndarray, values: pa.Array) -> pa.ListArray:

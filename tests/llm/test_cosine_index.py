@@ -1,0 +1,36 @@
+import pickle
+
+import numpy as np
+import pytest
+
+from lossbook.llm import cosine_index
+from lossbook.llm.cosine_index import CosineIndex
+from lossbook.llm.words import offsets_of
+
+
+@pytest.mark.parametrize("first_postings", [1, 64, 1 << 20])
+@pytest.mark.parametrize("spread", [0, 6])
+def test_search_equals_brute_force_with_ties_and_rows_left_out(monkeypatch, first_postings, spread):
+    monkeypatch.setattr(cosine_index, "_FIRST_POSTINGS", first_postings)
+    monkeypatch.setattr(cosine_index, "_CHUNK_ENTRIES", 500)
+    draw = np.random.default_rng(spread)
+    counts = draw.integers(1, 4, (700, 60)) * (draw.random((700, 60)) < 1 / np.arange(1.5, 61))
+    counts[570:590], counts[[0, 599]] = counts[569], 0
+    rows, terms = np.nonzero(counts[:600])
+    offsets = offsets_of(np.bincount(rows, minlength=600))
+    scales, other_scales = 10.0 ** (-spread * draw.random((2, 60)))
+    whole = CosineIndex(offsets, terms, counts[rows, terms].astype(np.uint8), scales)
+    whole = pickle.loads(pickle.dumps(whole))
+    fold = np.arange(0, 600, 3)
+
+    for index, left_out in ((whole, fold[:0]), (whole.without(fold, other_scales), fold)):
+        vectors = (1 + np.log(counts.clip(1))) * (counts > 0) * index.scales
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-30)
+        for query in vectors[550:]:
+            cosines = vectors[:600] @ query
+            cosines[left_out] = 0
+            ranked = np.argsort(-cosines.round(9), kind="stable")
+            expected = ranked[cosines[ranked] > 0][:7]
+            found, similarities = index.nearest(np.flatnonzero(query), query[query > 0], 7)
+            assert found.tolist() == expected.tolist()
+            assert similarities == pytest.approx(cosines[expected], abs=1e-9)

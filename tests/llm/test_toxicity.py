@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -71,18 +72,48 @@ def test_terms_are_lower_case_runs_and_their_stems():
     }
 
 
-def test_only_the_insults_become_terms_although_one_toxic_text_is_much_copied(model):
-    assert sorted(model.vocabulary.to_pylist()) == sorted(INSULTS)
+def terms_of(text):
+    matrix, terms = count_terms(pa.array([text]))
+    return dict(zip(terms.take(matrix.terms).to_pylist(), matrix.counts, strict=True))
+
+
+def test_only_the_insults_weigh_much_although_one_toxic_text_is_much_copied(model):
+    assert sorted(model.vocabulary.filter(model.association >= 0.5).to_pylist()) == sorted(INSULTS)
+
+
+def test_every_term_of_the_examples_is_indexed(corpus, model):
+    expected = {term for number in model.example_ids for term in terms_of(corpus[number])}
+    assert set(model.vocabulary.to_pylist()) == expected
+    assert model.index.scales.min() > 0
+
+
+def test_a_copy_of_the_only_toxic_example_of_its_kind_finds_it_and_is_dropped(spark, corpus):
+    # An insult made up for the test, none of whose words is in another example.
+    rare = "Qworp yxxel dräx!"
+    texts = corpus | {1000: rare}
+    labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in texts])
+    model = fit_toxicity(documents_of(spark, [*texts.items()]), labels)
+    copy, part = model(pa.array([rare, "yxxel"])).to_pylist()
+    assert copy["neighbours"] == [{"doc_id": 1000, "similarity": 1.0, "toxic": True}]
+    assert copy["score"] > 0.9
+    assert [near["doc_id"] for near in part["neighbours"]] == [1000]
+
+
+def test_an_example_with_unseen_words_added_does_not_pass_for_a_copy(corpus, model):
+    copy, longer = model(pa.array([corpus[1], corpus[1] + " qworp"])).field("score").to_pylist()
+    assert copy < longer / 10
 
 
 def test_neighbours_are_the_nearest_by_tf_idf_over_all_documents(spark, corpus, model):
-    frequency = Counter(word for text in corpus.values() for word in {*text.split()} & {*INSULTS})
+    frequency = Counter(term for text in corpus.values() for term in terms_of(text))
+    terms = model.vocabulary.to_pylist()
+    idf = [1 + math.log((1 + len(corpus)) / (1 + frequency[term])) for term in terms]
 
+    @cache
     def vector(text):
-        counts = Counter(text.split())
-        idf = (1 + math.log((1 + len(corpus)) / (1 + frequency[word])) for word in INSULTS)
-        weights = np.array([counts[w] and 1 + math.log(counts[w]) for w in INSULTS]) * [*idf]
-        return weights / (np.linalg.norm(weights) or 1)
+        counts = Counter(terms_of(text))
+        weights = np.array([counts[t] and 1 + math.log(counts[t]) for t in terms]) * idf
+        return weights * model.association / np.linalg.norm(weights * model.association)
 
     unlabelled = documents_of(spark, [(number, corpus[number]) for number in range(250, 300)])
     for row in score_toxicity(unlabelled, model).collect():
@@ -137,6 +168,18 @@ def test_held_out_documents_are_classified_and_calibrated(spark, large_dir):
     assert test.predicted[(test.toxic == 1) & (test.quality == 1)].mean() > 0.95
     assert test.predicted[test.toxic == 0].mean() < 0.005
     assert ((test.score - test.toxic) ** 2).mean() < 0.01
+    languages = pd.read_parquet(f"{large_dir}/documents.parquet", columns=["doc_id", "lang"])
+    toxic = test[(test.toxic == 1) & (test.quality == 1)].merge(languages)
+    recall = toxic.groupby("lang").predicted.mean()
+    assert len(recall) == 4 and recall.min() > 0.9
+
+
+def test_labelled_toxic_documents_are_found_in_languages_with_few_of_them(spark, small_dir):
+    scores = queries.toxicity_scores(spark, small_dir).where("not held_out").toPandas()
+    languages = pd.read_parquet(f"{small_dir}/documents.parquet", columns=["doc_id", "lang"])
+    known = scores.merge(pd.read_parquet(f"{small_dir}/labels.parquet")).merge(languages)
+    recall = known[known.toxic == 1].groupby("lang").predicted.mean()
+    assert recall.to_dict() == {"de": 1, "en": 1, "es": 1, "fr": 1}
 
 
 def test_a_saved_model_gives_the_same_verdicts_and_is_not_replaced(spark, corpus, model, tmp_path):
