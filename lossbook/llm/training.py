@@ -12,6 +12,7 @@ from lossbook.llm.frames import let, uniform, whole_text, word_windows, words_of
 from lossbook.storage import ScratchFolder, SharedPath
 
 _PASSAGE_WORDS = 5
+_COPY_SIMILARITY = 0.8
 
 
 def labelled_examples(
@@ -20,8 +21,10 @@ def labelled_examples(
     """At most ``limit`` rows of ``doc_id``, ``text`` and a boolean ``label``, chosen by hash.
 
     Null labels are ignored, and an id with several labels takes that of at least half of them.
-    Texts with the same MinHash of five-word shingles count once, or else the words of one much
-    copied text would pass for signs of its label. The corpus is scanned once and not shuffled.
+    Copies with the same label count once, or else the words of one much copied text would pass for
+    signs of its label. A copy is an equal text, or one whose five-word shingles have a Jaccard
+    similarity of at least 0.8 with the first text of its label and MinHash, which stays. The corpus
+    is scanned once and not shuffled.
     """
     known = (
         labels.where(F.col(label).isNotNull())
@@ -35,16 +38,20 @@ def labelled_examples(
         .join(F.broadcast(chosen), "doc_id")
         .withColumns(
             {
-                "passage": let(words_of(F.col("text")), _min_hash),
-                "text_hash": F.xxhash64("text"),
+                "passage": F.array_min(let(words_of(F.col("text")), _shingles)),
+                "text_hash": F.sha2("text", 256),
                 "row": F.monotonically_increasing_id(),
             }
         )
     )
-    firsts = texts.groupBy("passage").agg(
-        F.min_by("row", F.struct("doc_id", "text_hash", "row")).alias("row")
-    )
-    distinct = _at_most(scratch.hold(firsts), "passage", limit).select("row")
+    first = F.min_by("row", F.struct("doc_id", "text_hash", "row"))
+    unequal = texts.groupBy("label", "passage", "text_hash").agg(first.alias("row"))
+    leaders = texts.groupBy("label", "passage").agg(first.alias("leader"))
+    candidates = scratch.hold(unequal.join(F.broadcast(leaders), ["label", "passage"]))
+    copies = _near_copies(texts, candidates.where("row != leader").select("row", "leader"))
+    originals = scratch.hold(candidates.join(F.broadcast(copies), "row", "left_anti"))
+    keyed = originals.withColumn("key", F.struct("text_hash", "label"))
+    distinct = _at_most(keyed, "key", limit).select("row")
     return texts.join(F.broadcast(distinct), "row").select("doc_id", "text", "label")
 
 
@@ -105,6 +112,22 @@ def _at_most(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(uniform(key) < share).orderBy(uniform(key), key).limit(limit)
 
 
-def _min_hash(words: Column) -> Column:
-    shingles = word_windows(words, _PASSAGE_WORDS, F.xxhash64)
-    return F.coalesce(F.array_min(shingles), F.xxhash64(words))
+def _near_copies(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of the pairs of ``row`` and ``leader``, the rows whose text is nearly their leader's."""
+
+    def side(name: str) -> DataFrame:
+        rows = texts.select(F.col("row").alias(name), "text")
+        wanted = rows.join(F.broadcast(pairs.select(name)), name, "left_semi")
+        shingles = F.array_distinct(let(words_of(F.col("text")), _shingles))
+        return wanted.select(name, shingles.alias(f"of_{name}"))
+
+    both = side("row").join(F.broadcast(pairs), "row").join(side("leader"), "leader")
+    shared = F.size(F.array_intersect("of_row", "of_leader"))
+    similarity = F.try_divide(shared, F.size(F.array_union("of_row", "of_leader")))
+    return both.where(similarity >= _COPY_SIMILARITY).select("row")
+
+
+def _shingles(words: Column) -> Column:
+    """The hash of each run of five words, or of all the words if they are fewer."""
+    windows = word_windows(words, _PASSAGE_WORDS, F.xxhash64)
+    return F.when(F.size(words) < _PASSAGE_WORDS, F.array(F.xxhash64(words))).otherwise(windows)

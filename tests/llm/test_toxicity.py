@@ -156,10 +156,21 @@ def test_examples_are_bounded_and_copies_and_conflicts_are_settled(spark, odd_do
     with scratch_space(spark) as scratch:
         examples = labelled_examples(odd_documents, labels, "toxic", 100, scratch)
         chosen = sorted((row.doc_id, row.label) for row in examples.collect())
-        assert chosen == [(0, True), (3, False), (50, True), (50, True)]
+        assert chosen == [(0, True), (1, False), (3, False), (50, True), (50, True)]
         assert labelled_examples(odd_documents, labels, "toxic", 1, scratch).count() == 1
 
 
+def test_examples_are_merged_only_if_they_are_copies_with_the_same_label(spark):
+    sharing = {number: f"{prose(100, 60)}\n{prose(number, 40)}" for number in range(20)}
+    original = prose(101, 400)
+    texts = sharing | {20: original, 21: original, 22: f"{original} more", 23: original}
+    documents = documents_of(spark, [*texts.items(), (24, sharing[19])])
+    labels = frame(spark, LABELS, [(number, int(number == 23)) for number in range(25)])
+    with scratch_space(spark) as scratch:
+        examples = labelled_examples(documents, labels, "toxic", 100, scratch)
+        assert sorted(row.doc_id for row in examples.collect()) == [*sharing, 20, 23]
+
+
 def test_held_out_documents_are_classified_and_calibrated(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir).toPandas()
     assert scores.predicted.equals((scores.score >= 0.5).astype("int32"))
