@@ -1,81 +1,210 @@
-"""Exact nearest neighbours among sparse non-negative vectors, with a block-max inverted index."""
+"""Exact nearest neighbours by weighted cosine, with a block-max inverted index.
+
+Rows are cut into blocks, and every long posting list notes its greatest count in each block. A
+search reads the lists that add most per posting. The maxima of the unread lists then bound what
+any row of a block can still gain, and a block whose bound misses the k-th score stays closed. The
+rows that are left are scored on all their terms (Ding and Suel, "Faster Top-k Document Retrieval
+Using Block-Max Indexes", 2011; Dimopoulos, Nepomnyachiy and Suel, 2013).
+
+The index holds counts and no weights, so one index serves any weighting of its terms.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-from lossbook.llm.words import offsets_of
+from lossbook.llm.words import narrowed, offsets_of, ranges
+from lossbook.llm.workers import equal_runs
 
 # Similarities are compared at this many decimals, so that rounding noise does not break ties.
 DECIMALS = 9
 
+# The rest only affects speed and memory. A short list is cheaper to read than to bound.
+BLOCK_ROWS = 64
+_SHORT_LIST = 8
+_FIRST_POSTINGS = 1 << 12
+_CHUNK_ENTRIES = 1 << 19
+# Maxima are damped counts, rounded up to this fraction so that any of them fits a byte.
+_MAXIMUM_STEP = 1 / 8
+
+
+@dataclass(frozen=True)
+class Rows:
+    """The ascending ``terms`` of each row and their ``counts``, cut into rows at ``offsets``."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The row, term and count of all entries, a few whole blocks at a time."""
+        for a, b in equal_runs(self.offsets[:-1:BLOCK_ROWS] // _CHUNK_ENTRIES):
+            cuts = self.offsets[a * BLOCK_ROWS : b * BLOCK_ROWS + 1]
+            rows = np.repeat(a * BLOCK_ROWS + np.arange(len(cuts) - 1), np.diff(cuts))
+            yield rows, self.terms[cuts[0] : cuts[-1]], self.counts[cuts[0] : cuts[-1]]
+
+    def norms(self, scales: np.ndarray) -> np.ndarray:
+        """Each row's length, if a term weighs its scale times its damped count."""
+        squares = np.zeros(len(self))
+        for rows, terms, counts in self.chunks():
+            squares += np.bincount(rows, (damped(counts) * scales[terms]) ** 2, len(self))
+        return np.sqrt(squares)
+
+    def take(self, rows: np.ndarray) -> "Rows":
+        """Some rows, of which there must be at least one."""
+        starts, stops = self.offsets[rows], self.offsets[rows + 1]
+        parts = list(map(slice, starts.tolist(), stops.tolist()))
+        terms = np.concatenate([self.terms[part] for part in parts])
+        counts = np.concatenate([self.counts[part] for part in parts])
+        return Rows(offsets_of(stops - starts), terms, counts)
+
+
+@dataclass(frozen=True)
+class BlockMaxIndex(Rows):
+    """Rows with their posting lists.
+
+    Attributes:
+        starts: Where each term's list begins in ``holders``, its rows, and ``held``, their counts.
+        places: Each term's row of ``maxima``, which has a byte per block; -1 for a short list.
+    """
 
-class BlockMaxIndex:
-    """Posting lists cut at common block boundaries, each part with its greatest weight.
-
-    Summing those maxima over a query's terms bounds the score of every row in a block. Blocks are
-    opened best bound first, and the search ends when no bound reaches the k-th score (Ding and
-    Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011). Rows are grouped by
-    their heaviest term, which keeps the bounds tight.
+    starts: np.ndarray
+    holders: np.ndarray
+    held: np.ndarray
+    places: np.ndarray
+    maxima: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Rows, n_terms: int) -> "BlockMaxIndex":
+        """Invert the rows. The bounds are tightest if they come in the order of their norms."""
+        sizes = np.zeros(n_terms, np.int64)
+        for _, terms, _ in rows.chunks():
+            sizes += np.bincount(terms, minlength=n_terms)
+        starts, is_long = offsets_of(sizes), sizes > _SHORT_LIST
+        places = np.where(is_long, is_long.cumsum() - 1, -1).astype(np.int32)
+        maxima = np.zeros((is_long.sum(), _blocks(len(rows))), np.uint8)
+        holders = np.empty(len(rows.terms), np.min_scalar_type(len(rows)))
+        held, free = np.empty_like(rows.counts), starts[:-1].copy()
+        for owners, terms, counts in rows.chunks():
+            order = np.argsort(terms, kind="stable")
+            present, times = np.unique(terms, return_counts=True)
+            slots = ranges(free[present], times)
+            holders[slots], held[slots] = owners[order], counts[order]
+            free[present] += times
+            bounded = is_long[terms]
+            cells = places[terms[bounded]], owners[bounded] // BLOCK_ROWS
+            steps = narrowed(np.ceil(damped(counts[bounded]) / _MAXIMUM_STEP).astype(np.int64))
+            np.maximum.at(maxima.reshape(-1), np.ravel_multi_index(cells, maxima.shape), steps)
+        arrays = rows.offsets, rows.terms, rows.counts, starts, holders, held, places
+        return cls(*arrays, maxima.reshape(-1))
+
+
+class Search:
+    """Queries against one index under one weighting.
 
     Args:
-        rows, terms, weights: The non-zero entries of the vectors, in any order.
+        norms: Each row's length under that weighting. A row of length 0 is never found.
+
+    Attributes:
+        blocks_opened, blocks_closed: Totals over the queries so far.
     """
 
-    def __init__(
-        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_size: int = 64
-    ) -> None:
-        by_weight = np.lexsort((-weights, rows))
-        heaviest = by_weight[np.unique(rows[by_weight], return_index=True)[1]]
-        self._rows = rows[heaviest[np.lexsort((weights[heaviest], terms[heaviest]))]]
-        slot_of = np.zeros(rows.max(initial=0) + 1, np.int64)
-        slot_of[self._rows] = np.arange(len(self._rows))
-
-        order = np.lexsort((slot_of[rows], terms))
-        self._slots, self._weights = slot_of[rows][order], weights[order]
-        parts = np.column_stack([terms[order], self._slots // block_size])
-        keys, self._starts, self._sizes = np.unique(
-            parts, axis=0, return_index=True, return_counts=True
-        )
-        self._terms, self._blocks = keys.T.copy()
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-
-    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, terms and weights from which an equal index can be built."""
-        return self._rows[self._slots], np.repeat(self._terms, self._sizes), self._weights
+    def __init__(self, index: BlockMaxIndex, norms: np.ndarray) -> None:
+        self.index, self.blocks_opened, self.blocks_closed = index, 0, 0
+        self._maxima = index.maxima.reshape(-1, _blocks(len(index)))
+        self._inverse_norms = np.zeros(_blocks(len(index)) * BLOCK_ROWS)
+        self._inverse_norms[: len(index)] = 1 / np.where(norms > 0, norms, np.inf)
+        self._block_scales = self._inverse_norms.reshape(-1, BLOCK_ROWS).max(axis=1) * _MAXIMUM_STEP
+        self._damped = damped(np.arange(int(index.counts.max(initial=0)) + 1).clip(1))
+        self._query = np.zeros(len(index.places))
 
     def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
+        self, terms: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, floor: float = 0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the greatest positive inner product, and the products.
+        """Rows and their cosines, among which are the ``k`` nearest and all that tie with those.
+
+        Only rows that share a term with the query count.
+
+        Args:
+            weights: The query's unit vector at its ``terms``, whose ``scales`` are given too.
+            floor: A cosine that ``k`` rows elsewhere reach, so that lesser ones are of no use.
+        """
+        index = self.index
+        starts, places = index.starts[terms], index.places[terms]
+        sizes = index.starts[terms + 1] - starts
+        order = np.argsort(np.where(places < 0, -np.inf, -(weights**2) / sizes.clip(1)))
+        starts, places, sizes = starts[order], places[order], sizes[order]
+        terms, factors = terms[order], (weights * scales)[order]
+
+        totals, ends = np.zeros(len(self._inverse_norms)), (sizes * (places >= 0)).cumsum()
+        done, effort = 0, _FIRST_POSTINGS
+        while True:
+            wave = slice(done, done := ends.searchsorted(effort, "right"))
+            self._read_lists(starts[wave], sizes[wave], factors[wave], totals)
+            gains = self._block_gains(places[done:], factors[done:])
+            opened, rows = self._in_reach(totals, gains, k, floor)
+            effort *= 4
+            entries = (index.offsets[rows + 1] - index.offsets[rows]).sum()
+            if done == len(terms) or entries * (len(rows) - k) <= 2 * effort * len(rows):
+                break
+        self.blocks_opened += opened
+        self.blocks_closed += len(gains) - opened
+        is_exact = done == len(terms) or not len(rows)
+        cosines = totals[rows] if is_exact else self._cosines(rows, terms, factors)
+        return rows[cosines > 0], cosines[cosines > 0].round(DECIMALS)
+
+    def _read_lists(
+        self, starts: np.ndarray, sizes: np.ndarray, factors: np.ndarray, totals: np.ndarray
+    ) -> None:
+        postings = ranges(starts, sizes)
+        rows = self.index.holders.take(postings).astype(np.intp)
+        products = factors.repeat(sizes) * self._damped.take(self.index.held.take(postings))
+        np.add.at(totals, rows, products * self._inverse_norms.take(rows))
+
+    def _block_gains(self, places: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """The most that some lists add to a row of each block.
 
-        Ties go to the smaller row number.
+        The sum is taken in single precision, with room for its underflow and rounding.
         """
-        first, last = (np.searchsorted(self._terms, terms, side) for side in ("left", "right"))
-        parts, factors = ranges(first, last - first), np.repeat(weights, last - first)
-        bounds = np.bincount(self._blocks[parts], factors * self._maxima[parts])
-        part_bounds = bounds[self._blocks[parts]]
-        waiting = np.unique(part_bounds)[::-1]
-
-        rows, scores, at_once = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(waiting):
-            wave, waiting = waiting[:at_once], waiting[at_once:]
-            opened = (part_bounds <= wave[0]) & (part_bounds >= wave[-1])
-            new_rows, new_scores = self._score(parts[opened], factors[opened])
-            rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, at_once = rows[best], scores[best], 4 * at_once
-            if len(rows) == k:
-                waiting = waiting[waiting >= scores[-1] - 10.0**-DECIMALS]
-        return rows, scores
-
-    def _score(self, parts: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = ranges(self._starts[parts], self._sizes[parts])
-        products = np.repeat(factors, self._sizes[parts]) * self._weights[postings]
-        totals = np.bincount(self._slots[postings], products)
-        slots = np.flatnonzero(totals > 0)
-        return self._rows[slots], totals[slots].round(DECIMALS)
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, one range after another."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+        unit = factors.max(initial=np.finfo(float).tiny)
+        shares = np.maximum(factors / unit, 1e-30).astype(np.float32)
+        sums = shares @ self._maxima.take(places, axis=0).astype(np.float32)
+        return sums * self._block_scales * (unit * (1 + (len(places) + 1) * 2.0**-22))
+
+    def _in_reach(
+        self, totals: np.ndarray, gains: np.ndarray, k: int, floor: float
+    ) -> tuple[int, np.ndarray]:
+        """The number of blocks that may hold one of the nearest rows, and the rows that may be."""
+        grid = totals.reshape(-1, BLOCK_ROWS)
+        bests = grid.max(axis=1)
+        leading = _kth_greatest(bests, k)
+        sure = max(_kth_greatest(totals[totals > leading], k), leading, floor)
+        least = max(sure - 2 * 10.0**-DECIMALS, 0)
+        blocks = np.flatnonzero(bests + gains > least)
+        at, slots = np.nonzero(grid[blocks] + gains[blocks, None] > least)
+        rows = blocks[at] * BLOCK_ROWS + slots
+        return len(blocks), rows[self._inverse_norms[rows] > 0]
+
+    def _cosines(self, rows: np.ndarray, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        theirs = self.index.take(rows)
+        self._query[terms] = factors
+        products = self._query.take(theirs.terms) * self._damped.take(theirs.counts)
+        self._query[terms] = 0
+        return np.add.reduceat(products, theirs.offsets[:-1]) * self._inverse_norms[rows]
+
+
+def damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts, dtype=np.float64)
+
+
+def _blocks(n_rows: int) -> int:
+    return max(-(-n_rows // BLOCK_ROWS), 1)
+
+
+def _kth_greatest(scores: np.ndarray, k: int) -> float:
+    """Or 0 if there are fewer."""
+    return np.sort(scores)[-k] if len(scores) >= k else 0.0

@@ -1,17 +1,13 @@
 """Terms of texts: counting them, and weighing them by how they go with a label."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lossbook.llm.training import sigmoid
-from lossbook.llm.words import Words
-from lossbook.llm.workers import prepare_workers, row_slices
+from lossbook.llm.words import Words, lists_by_owner
 
 # A longer word also counts as its first so many letters, so that unseen inflections match.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -32,8 +28,47 @@ class TermCounts:
     counts: np.ndarray
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:
-    """How often each term is in each text, and the terms: those given, or else all that occur.
+@dataclass(frozen=True)
+class Weighting:
+    """What the weight of a term depends on besides its own counts.
+
+    Attributes:
+        n_texts: The size of the corpus.
+        base_rate: The share of the examples that have the label.
+        n_hit_terms: How many terms were seen with the label.
+        midpoint: A term that multiplies the odds of the label by this much gets half weight.
+    """
+
+    n_texts: int
+    base_rate: float
+    n_hit_terms: int
+    midpoint: float
+
+    def inverse_frequency(self, texts: np.ndarray) -> np.ndarray:
+        """The IDF of terms that are in so many texts of the corpus, taken as at least one."""
+        return 1 + np.log((1 + self.n_texts) / (1.0 + texts.clip(1)))
+
+    def association(self, hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
+        """Each term's weight, which rises smoothly to 1 with the odds of the label and is never 0.
+
+        Among many terms some have high odds by chance, so the odds are shrunk as far as the term's
+        likelihood ratio falls short of the number of terms that were seen with the label.
+
+        Args:
+            hits, misses: The examples with and without the label that have each term.
+        """
+        hits, misses, base = hits.astype(float), misses.astype(float), self.base_rate
+        rate = hits / (hits + misses).clip(1)
+        evidence = hits * np.log(np.where(hits > 0, rate / base, 1))
+        evidence += misses * np.log(np.where(misses > 0, (1 - rate) / (1 - base), 1))
+        doubt = sigmoid(np.log1p(self.n_hit_terms) - evidence)
+        prior = doubt * _PRIOR_EXAMPLES / min(base, 1 - base) + (1 - doubt)
+        odds_ratio = (hits / base + prior) / (misses / (1 - base) + prior)
+        return 1 / (1 + (self.midpoint / odds_ratio) ** _STEEPNESS)
+
+
+def count_terms(texts: pa.Array) -> tuple[TermCounts, pa.Array]:
+    """How often each term is in each text, and the terms.
 
     Terms are lower-cased runs of letters and digits, and their stems, which end in ``*``.
     """
@@ -46,59 +81,12 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Te
         stems = pc.utf8_slice_codeunits(whole.filter(lengths > length), 0, length)
         found.append(pc.binary_join_element_wise(stems, "*", ""))
         of_word.append(owners[lengths > length])
-    found, of_word = pa.concat_arrays(found), np.concatenate(of_word)
-
-    vocabulary = found.unique() if vocabulary is None else vocabulary
-    # Only the batch's own terms go into a hash table, since the vocabulary may be far larger.
-    present = pc.indices_nonzero(pc.is_in(vocabulary, value_set=found)).cast(pa.int32())
-    numbers = present.take(pc.index_in(found, value_set=vocabulary.take(present)))
-    of_word = of_word[numbers.is_valid().to_numpy(zero_copy_only=False)]
+    terms, of_word = pa.concat_arrays(found).dictionary_encode(), np.concatenate(of_word)
     order = np.argsort(of_word, kind="stable")
-    starts = np.searchsorted(of_word[order], np.arange(len(words.distinct) + 1))
-    per_word = pa.ListArray.from_arrays(starts.astype(np.int32), numbers.drop_null().take(order))
-
-    per_text, width = words.concat_by_text(per_word), max(len(vocabulary), 1)
-    cells = per_text.value_parent_indices().to_numpy() * width + per_text.flatten().to_numpy()
-    cells, counts = np.unique(cells, return_counts=True)
-    return TermCounts(cells // width, cells % width, counts), vocabulary
-
-
-def labelled_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Every term, sorted, and in how many texts it is whose ``label`` is true and is false."""
-    prepare_workers(examples.sparkSession)
-    table = (
-        examples.mapInArrow(_texts_per_term, "term string, hits long, misses long")
-        .groupBy("term")
-        .agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
-        .toArrow()
-        .sort_by("term")
-    )
-    terms = table["term"].cast(pa.string()).combine_chunks()
-    return terms, table["hits"].to_numpy(), table["misses"].to_numpy()
-
-
-def label_association(
-    hits: np.ndarray, misses: np.ndarray, base_rate: float, midpoint: float
-) -> np.ndarray:
-    """Each term's weight, which rises smoothly to 1 with the odds of the label and is never 0.
-
-    It is one half where the term multiplies the odds of ``base_rate`` by ``midpoint``. Among many
-    terms some have high odds by chance, so the odds are shrunk as far as the term's likelihood
-    ratio falls short of the number of terms that were seen with the label.
-    """
-    rate = hits / (hits + misses).clip(1)
-    evidence = hits * np.log(np.where(hits > 0, rate / base_rate, 1))
-    evidence += misses * np.log(np.where(misses > 0, (1 - rate) / (1 - base_rate), 1))
-    doubt = sigmoid(np.log1p(np.count_nonzero(hits)) - evidence)
-    prior = doubt * _PRIOR_EXAMPLES / min(base_rate, 1 - base_rate) + (1 - doubt)
-    odds_ratio = (hits / base_rate + prior) / (misses / (1 - base_rate) + prior)
-    return 1 / (1 + (midpoint / odds_ratio) ** _STEEPNESS)
-
-
-def _texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in row_slices(batches):
-        matrix, terms = count_terms(examples["text"].cast(pa.string()))
-        is_hit = examples["label"].to_numpy(zero_copy_only=False)[matrix.rows]
-        hits = np.bincount(matrix.terms[is_hit], minlength=len(terms))
-        misses = np.bincount(matrix.terms[~is_hit], minlength=len(terms))
-        yield pa.record_batch({"term": terms, "hits": hits, "misses": misses})
+    per_word = lists_by_owner(len(words.distinct), of_word, terms.indices.take(order))
+
+    per_text, bits = words.concat_by_text(per_word), len(terms.dictionary).bit_length()
+    cells = per_text.value_parent_indices().to_numpy() << bits | per_text.flatten().to_numpy()
+    fits_int = len(texts) << bits < 2**31
+    cells, counts = np.unique(cells.astype(np.int32) if fits_int else cells, return_counts=True)
+    return TermCounts(cells >> bits, cells & ((1 << bits) - 1), counts), terms.dictionary

@@ -1,18 +1,19 @@
 """Toxicity from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-Every term of the examples is indexed. A few words make a text toxic, and they would be lost among
-those that set its subject and language. So each term is also weighted by how it goes with the label
-(Debole and Sebastiani, 2003). No weight is zero: texts that share any term can be neighbours.
+Every term of the examples is indexed, in block-max shards on shared storage. A few words make a
+text toxic, and they would be lost among those that set its subject and language. So each term is
+also weighted by how it goes with the label (Debole and Sebastiani, 2003). No weight is zero: texts
+that share any term can be neighbours, and words that no example has make a text less like them all.
 
 A cosine cannot tell one stray term in a long text from many in a short one. So the votes are
 calibrated together with the two lengths that it ignores, that of the vector and that of the text.
 A text with the very same terms as a neighbour, each as often, takes that neighbour's label.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.cosine_index import CosineIndex, damped
-from lossbook.llm.frames import whole_text, with_fields
-from lossbook.llm.terms import TermCounts, count_terms, label_association, labelled_terms
+from lossbook.llm.example_index import (
+    ExampleIndex,
+    ExampleShard,
+    Vectors,
+    fold_of_example,
+    index_examples,
+)
+from lossbook.llm.frames import uniform, whole_text, with_fields
+from lossbook.llm.shards import Shards
+from lossbook.llm.terms import Weighting
 from lossbook.llm.training import (
     fit_logistic,
     labelled_examples,
@@ -31,69 +39,78 @@ from lossbook.llm.training import (
     save_arrays,
     sigmoid,
 )
-from lossbook.llm.words import offsets_of, record
-from lossbook.llm.workers import apply_to_texts, row_slices
-from lossbook.storage import ScratchFolder, scratch_space
+from lossbook.llm.words import lists_by_owner, record
+from lossbook.llm.workers import apply_to_texts, equal_runs, row_slices
+from lossbook.storage import SharedPath, scratch_space
 
 _VERDICT = (
     "score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 )
+_PREDICTORS = ("vote", "weight", "length")
 # The base rate votes with this weight, against at most 1 for a neighbour.
 _PRIOR_WEIGHT = 0.1
-_CALIBRATION_FOLDS = 10
-_CALIBRATION_BATCH = 500
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An index of labelled examples.
+    """An index of labelled examples, and how their votes become a score.
 
     Attributes:
-        association: Each term's weight for going with the label. The index has it times the IDF.
-        example_ids: The ``doc_id`` of each row of the index, ascending.
+        neighbours: How many examples vote.
         calibration: Intercept and slopes from the ``predictors`` to the log-odds of the score.
     """
 
-    vocabulary: pa.Array
-    association: np.ndarray
-    index: CosineIndex
-    example_ids: np.ndarray
-    is_toxic: np.ndarray
+    index: ExampleIndex
     neighbours: int
     calibration: tuple[float, ...] = (0.0, 1.0, 0.0, 0.0)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        matrix, _ = count_terms(texts, self.vocabulary)
-        owners, rows, similarities = self.search(matrix)
-        votes = self.vote(len(texts), owners, rows, similarities)
-        predictors = self.predictors(votes, matrix, pc.utf8_length(texts).to_numpy())
+        vectors = self.index.vectors(texts)
+        near, matrix = self.index.nearest(vectors, self.neighbours), vectors.matrix
+        predictors = self.predictors(texts, vectors, near)
         scores = sigmoid(self.calibration[0] + predictors @ self.calibration[1:])
-        found = record(
-            doc_id=self.example_ids[rows], similarity=similarities, toxic=self.is_toxic[rows]
-        )
-        is_alike, is_sign = similarities == 1, self.association[matrix.terms] >= 0.5
-        signs = self.vocabulary.take(matrix.terms[is_sign])
+        # The calibration is fitted on texts that the index lacks, so copies outvote it.
+        scores = _vote(near, near["is_copy"], scores)
+        is_sign = vectors.association[matrix.terms] >= 0.5
+        signs = pa.table(
+            {"text": matrix.rows[is_sign], "term": vectors.terms.take(matrix.terms[is_sign])}
+        ).sort_by([("text", "ascending"), ("term", "ascending")])
+        found = record(doc_id=near["doc_id"], similarity=near["similarity"], toxic=near["label"])
         return record(
-            score=self.defer_to_copies(texts, scores, owners[is_alike], rows[is_alike]),
-            terms=_by_text(len(texts), matrix.rows[is_sign], signs),
-            neighbours=_by_text(len(texts), owners, found),
+            score=scores,
+            terms=lists_by_owner(len(texts), matrix.rows[is_sign], signs["term"].combine_chunks()),
+            neighbours=lists_by_owner(len(texts), near["text"], found),
         )
 
+    def predictors(self, texts: pa.Array, vectors: Vectors, near: np.ndarray) -> np.ndarray:
+        """Per text, on log scales: its toxic share of the votes, its terms' weight and its length.
+
+        A vote weighs (1 - cosine distance) squared. Vote and length fade with the terms' weight,
+        as a cosine is as high for light terms as for heavy.
+        """
+        prior = np.full(len(texts), self.index.weighting.base_rate)
+        votes, trust = _vote(near, near["similarity"] ** 2, prior), np.tanh(vectors.lengths)
+        chars = pc.utf8_length(texts).to_numpy()
+        columns = logit(votes) * trust, np.log1p(vectors.lengths), np.log1p(chars) * trust
+        return np.column_stack(columns)
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new file, so that later documents are scored without a refit."""
+        """Write the model to a new file, so that later documents are scored without a refit.
+
+        Its shards go first, to a folder beside the file whose name begins with the file's.
+        """
+        file, suffix = SharedPath(spark, path), f".{uuid.uuid4().hex}"
+        if file.exists():
+            raise FileExistsError(path)
+        index = self.index.copied_to(spark, file.qualified() + suffix)
         save_arrays(
             spark,
             path,
             "toxicity",
-            vocabulary=np.frombuffer(" ".join(self.vocabulary.to_pylist()).encode(), np.uint8),
-            association=self.association,
-            offsets=self.index.offsets,
-            terms=self.index.terms,
-            counts=self.index.counts,
-            scales=self.index.scales,
-            example_ids=self.example_ids,
-            is_toxic=self.is_toxic,
+            shard_suffix=suffix,
+            shards=index.shards.count,
+            weighting=astuple(index.weighting),
             neighbours=self.neighbours,
             calibration=self.calibration,
         )
@@ -101,103 +118,51 @@ class ToxicityModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
         saved = load_arrays(spark, path, "toxicity")
-        if "association" not in saved:
-            raise ValueError(f"{path} indexes only some terms of its examples; fit the model again")
-        return cls(
-            pa.array(saved["vocabulary"].tobytes().decode().split(), pa.string()),
-            saved["association"],
-            CosineIndex(saved["offsets"], saved["terms"], saved["counts"], saved["scales"]),
-            saved["example_ids"],
-            saved["is_toxic"],
-            int(saved["neighbours"]),
-            tuple(saved["calibration"]),
-        )
-
-    def search(self, matrix: TermCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every text's neighbours, as the text, the example's row and the cosine."""
-        weights = unit_tf_idf(matrix, self.index.scales)
-        texts, starts = np.unique(matrix.rows, return_index=True)
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for text, (a, b) in zip(texts, pairwise([*starts, len(weights)]), strict=True):
-            rows, cosines = self.index.nearest(matrix.terms[a:b], weights[a:b], self.neighbours)
-            found.append((np.full(len(rows), text), rows, cosines))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    def vote(
-        self, n_texts: int, owners: np.ndarray, rows: np.ndarray, similarities: np.ndarray
-    ) -> np.ndarray:
-        """Each text's toxic share of the votes. A vote weighs (1 - cosine distance) squared."""
-        weights = similarities**2
-        toxic = np.bincount(owners, weights * self.is_toxic[rows], n_texts)
-        total = np.bincount(owners, weights, n_texts)
-        return (toxic + _PRIOR_WEIGHT * _base_rate(self.is_toxic)) / (total + _PRIOR_WEIGHT)
-
-    def predictors(self, votes: np.ndarray, matrix: TermCounts, chars: np.ndarray) -> np.ndarray:
-        """Per text, on log scales: the vote, its terms' weight and its length.
-
-        Vote and length fade with that weight, as a cosine is as high for light terms as for heavy.
-        """
-        squares = np.bincount(matrix.rows, tf_idf(matrix, self.index.scales) ** 2, len(votes))
-        lengths = np.sqrt(squares)
-        trust = np.tanh(lengths)
-        return np.column_stack([logit(votes) * trust, np.log1p(lengths), np.log1p(chars) * trust])
-
-    def defer_to_copies(
-        self, texts: pa.Array, scores: np.ndarray, owners: np.ndarray, rows: np.ndarray
-    ) -> np.ndarray:
-        """The scores, outvoted by the labels of those neighbours that the texts are copies of.
-
-        The calibration is fitted on texts that the index lacks, so it does not speak for these.
-        The cosine ignores terms that no example has, but a text with such a term is no copy.
-        """
-        suspects, places = np.unique(owners, return_inverse=True)
-        known, _ = count_terms(texts.take(suspects), self.vocabulary)
-        n_terms = np.bincount(count_terms(texts.take(suspects))[0].rows, minlength=len(suspects))
-        starts = np.searchsorted(known.rows, np.arange(len(suspects) + 1))
-        is_all_known, (toxic, total) = np.diff(starts) == n_terms, np.zeros((2, len(texts)))
-        for text, at, row in zip(owners, places, rows, strict=True):
-            a, b = starts[at : at + 2]
-            if is_all_known[at] and self.index.holds(row, known.terms[a:b], known.counts[a:b]):
-                toxic[text] += self.is_toxic[row]
-                total[text] += 1
-        return (toxic + _PRIOR_WEIGHT * scores) / (total + _PRIOR_WEIGHT)
+        if "shards" not in saved:
+            raise ValueError(f"{path} is of an earlier layout; fit the model again")
+        folder = SharedPath(spark, path).qualified() + str(saved["shard_suffix"])
+        shards = Shards(folder, int(saved["shards"]), ExampleShard)
+        index = ExampleIndex(shards, Weighting(*saved["weighting"].tolist()))
+        return cls(index, int(saved["neighbours"]), tuple(saved["calibration"]))
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
-    max_examples: int = 50_000,
+    max_examples: int = 10_000,
     midpoint_odds_ratio: float = 10.0,
     calibration_examples: int = 20_000,
+    shard_bytes: int = 48 << 20,
 ) -> ToxicityModel:
     """Index the labelled documents, and calibrate their votes by leaving out a tenth at a time.
 
     Inverse document frequencies are counted over all of ``documents``. Without toxic examples,
-    or without any labels, the model gives every text a score below one half. The index is
-    broadcast; a worker needs about ten bytes for each distinct term of each example.
+    or without any labels, the model gives every text a score below one half.
+
+    The executors build the index and run the calibration's searches; the application gets three
+    numbers and a label for each example. The index lasts as long as the session, unless the model
+    is saved.
 
     Args:
         labels: ``doc_id`` and ``toxic``; see ``labelled_examples`` for nulls and repeats.
         neighbours: How many examples vote.
         max_examples: Bound on the labelled rows that the model is fitted on.
         midpoint_odds_ratio: A term that raises the odds of the label so much gets half weight.
-        calibration_examples: Bound on the examples, evenly spaced by ``doc_id``, whose votes the
-            calibration is fitted on. Each is searched against the whole index.
+        calibration_examples: If there are more examples, the calibration is fitted on about so
+            many, chosen by hash. Each is searched against the whole index.
+        shard_bytes: The text of the examples in one shard, which bounds the memory of any task
+            however many and long they are. It has no effect on the result.
     """
     if min(neighbours, calibration_examples) < 1:
         raise ValueError("neighbours and calibration_examples must be positive")
     with scratch_space(documents.sparkSession) as scratch:
         examples = labelled_examples(documents, labels, "toxic", max_examples, scratch)
-        vocabulary, hits, misses = labelled_terms(examples)
-        table, entries = _term_entries(examples, vocabulary, scratch)
-    ids, is_toxic = table["doc_id"].to_numpy().astype(np.int64), table["label"].to_numpy()
-    weigh = partial(label_association, base_rate=_base_rate(is_toxic), midpoint=midpoint_odds_ratio)
-    association, idf = weigh(hits, misses), _inverse_frequencies(documents, vocabulary)
-    pa.default_memory_pool().release_unused()
-    index = CosineIndex(*entries, idf * association)
-    model = ToxicityModel(vocabulary, association, index, ids, is_toxic, neighbours)
-    return _calibrated(model, hits, misses, weigh, table["chars"].to_numpy(), calibration_examples)
+        examples, corpus = scratch.hold(examples), documents.select(whole_text().alias("text"))
+        index = index_examples(examples, corpus, midpoint_odds_ratio, shard_bytes, scratch)
+        share = calibration_examples / max(examples.count(), 1)
+        asked = examples.where(uniform("text", "doc_id") < share)
+        return _calibrated(ToxicityModel(index, neighbours), asked)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
@@ -208,125 +173,40 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
     its ``terms`` that have at least half weight. The lighter ones count too, but are not listed.
     A null or empty text has no terms.
 
-    Each row is scored on its own, without a shuffle. Columns with the names of the new ones are
-    replaced, and an empty table stays empty.
+    Each row is scored on its own, without a shuffle, so repeated rows fare alike. Columns with the
+    names of the new ones are replaced, and an empty table stays empty.
     """
     verdict = apply_to_texts(documents.sparkSession, model, whole_text(), _VERDICT)
     return with_fields(documents, verdict).withColumn("kept", F.col("score") < limit)
 
 
-def tf_idf(matrix: TermCounts, scales: np.ndarray) -> np.ndarray:
-    return damped(matrix.counts) * scales[matrix.terms]
-
-
-def unit_tf_idf(matrix: TermCounts, scales: np.ndarray) -> np.ndarray:
-    """The weight of each entry, with every text's vector scaled to length 1."""
-    weights = tf_idf(matrix, scales)
-    return weights / np.sqrt(np.bincount(matrix.rows, weights**2))[matrix.rows]
-
-
-def _base_rate(is_toxic: np.ndarray) -> float:
-    return (is_toxic.sum() + 0.5) / (len(is_toxic) + 2)
-
-
-def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def texts_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(shared.value), np.int64)
-        for rows in row_slices(batches):
-            matrix, _ = count_terms(rows["text"].cast(pa.string()), shared.value)
-            np.add.at(totals, matrix.terms, 1)
-        yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
+def _vote(near: np.ndarray, weights: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """Each text's toxic share of the votes of its neighbours and its prior."""
+    toxic = np.bincount(near["text"], weights * near["label"], len(priors))
+    total = np.bincount(near["text"], weights, len(priors))
+    return (toxic + _PRIOR_WEIGHT * priors) / (total + _PRIOR_WEIGHT)
 
-    counted = (
-        documents.select(whole_text().alias("text"))
-        .mapInArrow(texts_per_term, "term long, texts long")
-        .groupBy("term")
-        .agg(F.sum("texts").alias("texts"))
-        .toArrow()
-    )
-    shared.destroy()
-    frequencies = np.zeros(len(vocabulary))
-    frequencies[counted["term"].to_numpy()] = counted["texts"].to_numpy()
-    return 1 + np.log((1 + documents.count()) / (1 + frequencies))
 
-
-def _calibrated(
-    model: ToxicityModel,
-    hits: np.ndarray,
-    misses: np.ndarray,
-    weigh: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    chars: np.ndarray,
-    limit: int,
-) -> ToxicityModel:
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Examples are asked as new texts would be: their fold is in neither index nor weights."""
-    size = len(model.is_toxic)
-    if not size:
-        return replace(model, calibration=(logit(_base_rate(model.is_toxic)), 0.0, 0.0, 0.0))
-    asked, idf = np.arange(0, size, -(-size // limit)), model.index.scales / model.association
-    # The posting lists are built on a copy, so that they are freed with it.
-    index, predictors, labels = model.index.with_scales(model.index.scales), [], []
-    for first in range(min(_CALIBRATION_FOLDS, len(asked))):
-        # Dealing out by label gives each fold its share of the toxic examples.
-        fold = asked[np.argsort(model.is_toxic[asked], kind="stable")][first::_CALIBRATION_FOLDS]
-        owners, terms, _ = index.entries(fold)
-        is_hit = model.is_toxic[fold][owners]
-        other_hits = hits - np.bincount(terms[is_hit], minlength=len(hits))
-        other_misses = misses - np.bincount(terms[~is_hit], minlength=len(hits))
-        scales, is_known = idf * weigh(other_hits, other_misses), other_hits + other_misses > 0
-        rest = replace(model, index=index.without(fold, scales))
-        for rows in np.array_split(fold, -(-len(fold) // _CALIBRATION_BATCH)):
-            entries = index.entries(rows)
-            matrix = TermCounts(*(column[is_known[entries[1]]] for column in entries))
-            votes = rest.vote(len(rows), *rest.search(matrix))
-            predictors.append(rest.predictors(votes, matrix, chars[rows]))
-            labels.append(model.is_toxic[rows])
-    fitted = fit_logistic(np.concatenate(predictors), np.concatenate(labels), ridge=0.1)
+    by_fold = examples.withColumn("fold", fold_of_example()).sortWithinPartitions("fold")
+    fields = ", ".join(f"{name} double" for name in _PREDICTORS) + ", label boolean"
+    table = by_fold.mapInArrow(partial(_out_of_fold, model), fields).toArrow()
+    if not len(table):
+        return replace(model, calibration=(logit(model.index.weighting.base_rate), 0.0, 0.0, 0.0))
+    table = table.sort_by([(name, "ascending") for name in table.column_names])
+    predictors = np.column_stack([table[name].to_numpy() for name in _PREDICTORS])
+    fitted = fit_logistic(predictors, table["label"].to_numpy(), ridge=0.1)
     return replace(model, calibration=tuple(fitted))
 
 
-def _term_entries(
-    examples: DataFrame, vocabulary: pa.Array, scratch: ScratchFolder
-) -> tuple[pa.Table, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The examples in order of ``doc_id``, and the offsets, terms and counts of their index.
-
-    The entries are fetched a partition at a time, straight into their places.
-    """
-    kernel, fields = partial(_entries_of, vocabulary), "entries binary, size long, most long"
-    found = apply_to_texts(examples.sparkSession, kernel, whole_text(), fields)
-    stored = scratch.hold(
-        with_fields(examples, found)
-        .withColumns({"chars": F.length("text"), "text_hash": F.xxhash64("text")})
-        .withColumn("row", F.monotonically_increasing_id())
-        .drop("text")
-    )
-    order = [("doc_id", "ascending"), ("text_hash", "ascending")]
-    table = stored.drop("entries").toArrow().sort_by(order)
-    offsets = offsets_of(table["size"].to_numpy())
-    starts = dict(zip(table["row"].to_pylist(), offsets[:-1], strict=True))
-    terms = np.empty(offsets[-1], np.int32)
-    counts = np.empty(offsets[-1], np.min_scalar_type(table["most"].to_numpy().max(initial=0)))
-    for row, entries in stored.select("row", "entries").toLocalIterator():
-        pairs = np.frombuffer(entries, "<i4").reshape(-1, 2)
-        place = slice(starts[row], starts[row] + len(pairs))
-        terms[place], counts[place] = pairs.T
-    return table, (offsets, terms, counts)
-
-
-def _entries_of(vocabulary: pa.Array, texts: pa.Array) -> pa.StructArray:
-    """Each text's packed pairs of term and count, their number, and the greatest count."""
-    matrix, _ = count_terms(texts, vocabulary)
-    sizes = np.bincount(matrix.rows, minlength=len(texts))
-    pairs = np.column_stack([matrix.terms, matrix.counts]).astype("<i4")
-    parts = [pairs[a:b] for a, b in pairwise(offsets_of(sizes))]
-    return record(
-        entries=pa.array([part.tobytes() for part in parts], pa.binary()),
-        size=sizes,
-        most=np.array([part[:, 1].max(initial=0) for part in parts], np.int64),
-    )
-
-
-def _by_text(n_texts: int, owners: np.ndarray, values: pa.Array) -> pa.ListArray:
-    offsets = offsets_of(np.bincount(owners, minlength=n_texts))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+def _out_of_fold(
+    model: ToxicityModel, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in row_slices(batches):
+        folds = rows["fold"].to_numpy()
+        for a, b in equal_runs(folds):
+            index, texts = replace(model.index, fold=folds[a]), rows["text"][a:b].cast(pa.string())
+            vectors = index.vectors(texts)
+            predictors = model.predictors(texts, vectors, index.nearest(vectors, model.neighbours))
+            yield pa.record_batch([*predictors.T, rows["label"][a:b]], [*_PREDICTORS, "label"])

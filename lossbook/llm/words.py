@@ -96,6 +96,33 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after another."""
+    shifts = (starts - (sizes.cumsum(dtype=np.int64) - sizes)).repeat(sizes)
+    return shifts + np.arange(len(shifts))
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Counts in the narrowest unsigned integers that hold them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
+def places_in(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of some distinct words is in a vocabulary, or -1.
+
+    Only the words go into a hash table, since the vocabulary may be far larger.
+    """
+    matches, places = pc.index_in(vocabulary, value_set=words), np.full(len(words), -1)
+    places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+    return places
+
+
+def lists_by_owner(n_owners: int, owners: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """One list for each owner, from values whose ``owners`` ascend."""
+    offsets = offsets_of(np.bincount(owners, minlength=n_owners))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 def int_lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists of 32-bit integers."""
     return pa.ListArray.from_arrays(
