@@ -23,7 +23,7 @@ DECIMALS = 9
 # The rest only affects speed and memory. A short list is cheaper to read than to bound.
 BLOCK_ROWS = 64
 _SHORT_LIST = 8
-_FIRST_POSTINGS = 1 << 12
+_FIRST_POSTINGS = 1 << 11
 _CHUNK_ENTRIES = 1 << 19
 # Maxima are damped counts, rounded up to this fraction so that any of them fits a byte.
 _MAXIMUM_STEP = 1 / 8
@@ -51,7 +51,8 @@ class Rows:
         """Each row's length, if a term weighs its scale times its damped count."""
         squares = np.zeros(len(self))
         for rows, terms, counts in self.chunks():
-            squares += np.bincount(rows, (damped(counts) * scales[terms]) ** 2, len(self))
+            weights = damped(counts) * scales.take(terms)
+            squares += np.bincount(rows, weights * weights, len(self))
         return np.sqrt(squares)
 
     def take(self, rows: np.ndarray) -> "Rows":
@@ -138,7 +139,7 @@ class Search:
         sizes = index.starts[terms + 1] - starts
         order = np.argsort(np.where(places < 0, -np.inf, -(weights**2) / sizes.clip(1)))
         starts, places, sizes = starts[order], places[order], sizes[order]
-        terms, factors = terms[order], (weights * scales)[order]
+        terms, weights, factors = terms[order], weights[order], (weights * scales)[order]
 
         totals, ends = np.zeros(len(self._inverse_norms)), (sizes * (places >= 0)).cumsum()
         done, effort = 0, _FIRST_POSTINGS
@@ -146,6 +147,8 @@ class Search:
             wave = slice(done, done := ends.searchsorted(effort, "right"))
             self._read_lists(starts[wave], sizes[wave], factors[wave], totals)
             gains = self._block_gains(places[done:], factors[done:])
+            # Rows have length 1, so none gains more than the length of the query's unread part.
+            np.minimum(gains, np.sqrt(weights[done:] @ weights[done:]), out=gains)
             opened, rows = self._in_reach(totals, gains, k, floor)
             effort *= 4
             entries = (index.offsets[rows + 1] - index.offsets[rows]).sum()
@@ -161,9 +164,9 @@ class Search:
         self, starts: np.ndarray, sizes: np.ndarray, factors: np.ndarray, totals: np.ndarray
     ) -> None:
         postings = ranges(starts, sizes)
-        rows = self.index.holders.take(postings).astype(np.intp)
-        products = factors.repeat(sizes) * self._damped.take(self.index.held.take(postings))
-        np.add.at(totals, rows, products * self._inverse_norms.take(rows))
+        rows = self.index.holders[postings].astype(np.intp)
+        products = factors.repeat(sizes) * self._damped.take(self.index.held[postings])
+        np.add.at(totals, rows, products * self._inverse_norms[rows])
 
     def _block_gains(self, places: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """The most that some lists add to a row of each block.
@@ -185,14 +188,15 @@ class Search:
         sure = max(_kth_greatest(totals[totals > leading], k), leading, floor)
         least = max(sure - 2 * 10.0**-DECIMALS, 0)
         blocks = np.flatnonzero(bests + gains > least)
-        at, slots = np.nonzero(grid[blocks] + gains[blocks, None] > least)
-        rows = blocks[at] * BLOCK_ROWS + slots
+        slots = np.flatnonzero(grid[blocks] > least - gains[blocks, None])
+        rows = blocks[slots // BLOCK_ROWS] * BLOCK_ROWS + slots % BLOCK_ROWS
         return len(blocks), rows[self._inverse_norms[rows] > 0]
 
     def _cosines(self, rows: np.ndarray, terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
         theirs = self.index.take(rows)
         self._query[terms] = factors
-        products = self._query.take(theirs.terms) * self._damped.take(theirs.counts)
+        products = self._query.take(theirs.terms, mode="wrap")
+        products *= self._damped.take(theirs.counts, mode="wrap")
         self._query[terms] = 0
         return np.add.reduceat(products, theirs.offsets[:-1]) * self._inverse_norms[rows]
 

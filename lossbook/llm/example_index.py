@@ -50,6 +50,7 @@ class Vectors:
         association, scales: For each of ``terms``, its weight for the label, and that times IDF.
         weights: For each entry of ``matrix``, its part in the text's unit vector.
         lengths: For each text, the length of its vector before that.
+        places: For each shard, where each of ``terms`` is in its vocabulary, or -1.
     """
 
     matrix: TermCounts
@@ -58,6 +59,7 @@ class Vectors:
     scales: np.ndarray
     weights: np.ndarray
     lengths: np.ndarray
+    places: list[np.ndarray]
 
 
 class ExampleShard:
@@ -76,12 +78,14 @@ class ExampleShard:
             self._searches = {fold: Search(self.index, self._norms[fold])}
         return self._searches[fold]
 
-    def candidates(self, vectors: Vectors, k: int, floors: np.ndarray, fold: int) -> np.ndarray:
+    def candidates(
+        self, vectors: Vectors, places: np.ndarray, k: int, floors: np.ndarray, fold: int
+    ) -> np.ndarray:
         """Neighbours that include each text's ``k`` nearest, as far as they reach its floor."""
         matrix, search = vectors.matrix, self.search(fold)
-        terms = places_in(self.vocabulary, vectors.terms)[matrix.terms]
+        terms = places[matrix.terms]
         known = np.flatnonzero(terms >= 0)
-        terms, weights = terms[known], vectors.weights[known]
+        terms, weights = terms[known].astype(np.intp), vectors.weights[known]
         scales, counts = vectors.scales[matrix.terms[known]], matrix.counts[known]
         cuts = np.searchsorted(matrix.rows[known], np.arange(len(floors) + 1))
         is_all_known = np.diff(cuts) == np.bincount(matrix.rows, minlength=len(floors))
@@ -123,17 +127,18 @@ class ExampleIndex:
         A term that no example has counts as one without evidence that no other text has either.
         """
         matrix, terms = count_terms(texts)
-        misses, hits, holders = np.zeros((3, len(terms)), np.int64)
+        (misses, hits, holders), places = np.zeros((3, len(terms)), np.int64), []
         for shard in self.shards:
-            places = places_in(shard.vocabulary, terms)
-            known, places = places >= 0, places[places >= 0]
-            misses[known], hits[known] = _without(shard.tallies[places], self.fold)
-            holders[known] = shard.texts[places]
+            places.append(at := places_in(shard.vocabulary, terms).astype(np.int32))
+            known = np.flatnonzero(at >= 0)
+            misses[known], hits[known] = _without(shard.tallies.take(at[known], 0), self.fold)
+            holders[known] = shard.texts[at[known]]
         association = self.weighting.association(hits, misses)
         scales = association * self.weighting.inverse_frequency(holders)
         weights = damped(matrix.counts) * scales[matrix.terms]
         lengths = np.sqrt(np.bincount(matrix.rows, weights**2, len(texts)))
-        return Vectors(matrix, terms, association, scales, weights / lengths[matrix.rows], lengths)
+        weights /= lengths[matrix.rows]
+        return Vectors(matrix, terms, association, scales, weights, lengths, places)
 
     def nearest(self, vectors: Vectors, k: int) -> np.ndarray:
         """Each text's ``k`` nearest examples of those that share a term, ties to the smaller id.
@@ -142,8 +147,11 @@ class ExampleIndex:
         ``similarity`` and ``label``, and ``is_copy`` if it has the same terms, each as often.
         """
         found, floors = np.zeros(0, _NEIGHBOUR), np.zeros(len(vectors.lengths))
-        for shard in self.shards if len(floors) else ():
-            found = np.concatenate([found, shard.candidates(vectors, k, floors, self.fold)])
+        for number, places in enumerate(vectors.places):
+            if places.max(initial=-1) < 0:
+                continue
+            more = self.shards[number].candidates(vectors, places, k, floors, self.fold)
+            found = np.concatenate([found, more])
             order = ~found["is_copy"], found["doc_id"], -found["similarity"], found["text"]
             found = found[np.lexsort(order)]
             rank = 1 + np.arange(len(found)) - np.searchsorted(found["text"], found["text"])
@@ -221,15 +229,19 @@ def index_examples(
 def _count_shard(counted: Shards, examples: pa.Table) -> pa.Table:
     """Store the term counts of one shard's examples, and return the tallies of its terms.
 
-    Terms are numbered in sorted order, so a retried task stores what the first one reported.
+    The commonest terms come first, which keeps what searches read close together. The order is
+    a total one, so a retried task stores what the first one reported.
     """
     examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    sizes, parts = [], []
+    sizes, parts, seen = [], [], []
     for rows in row_slices(examples.to_batches()):
         matrix, terms = count_terms(rows["text"].cast(pa.string()))
         sizes.append(np.bincount(matrix.rows, minlength=len(rows)))
         parts.append((rows, terms, matrix.terms, narrowed(matrix.counts)))
-    vocabulary = pa.chunked_array([part[1] for part in parts]).unique().sort()
+        seen.append(pa.table({"term": terms, "texts": np.bincount(matrix.terms)}))
+    summed = pa.concat_tables(seen).group_by("term", False).aggregate([("texts", "sum")])
+    commonest_first = [("texts_sum", "descending"), ("term", "ascending")]
+    vocabulary = summed.sort_by(commonest_first)["term"].combine_chunks()
 
     tallies = np.zeros(len(vocabulary) * _TALLIES, np.int32)
     for at, (rows, terms, own_numbers, counts) in enumerate(parts):

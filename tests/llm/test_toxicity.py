@@ -1,6 +1,8 @@
 import math
+import pickle
 import random
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -8,8 +10,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from lossbook.llm import queries
-from lossbook.llm.block_max import BlockMaxIndex
+from lossbook.llm import queries, shards, toxicity
+from lossbook.llm.example_index import FOLDS
 from lossbook.llm.terms import count_terms
 from lossbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from lossbook.llm.training import labelled_examples
@@ -32,32 +34,14 @@ def corpus():
     return texts | {number: texts[0] for number in range(300, 600, 5)}
 
 
-@pytest.fixture(scope="module")
-def model(spark, corpus):
+def fitted(spark, corpus, **options):
     labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in corpus if not 250 <= n < 300])
-    return fit_toxicity(documents_of(spark, [*corpus.items()]), labels, neighbours=5)
-
+    return fit_toxicity(documents_of(spark, [*corpus.items()]), labels, neighbours=5, **options)
 
-@pytest.mark.parametrize("block_size", [1, 4, 64])
-def test_block_max_search_equals_brute_force_with_ties(block_size):
-    draw = np.random.default_rng(block_size)
-    vectors = draw.integers(1, 4, (700, 30)) * (draw.random((700, 30)) < 0.1) / 3
-    rows, terms = np.nonzero(vectors[:600])
-    index = BlockMaxIndex(rows, terms, vectors[rows, terms], block_size)
-    for query in vectors[550:]:
-        scores = (vectors[:600] @ query).round(9)
-        expected = [row for row in np.argsort(-scores, kind="stable")[:7] if scores[row] > 0]
-        found, similarities = index.nearest(np.flatnonzero(query), query[query > 0], 7)
-        assert found.tolist() == expected
-        assert similarities == pytest.approx(scores[expected])
 
-
-def test_block_max_search_leaves_most_blocks_closed(monkeypatch):
-    index = BlockMaxIndex(np.arange(6400), np.zeros(6400, int), np.linspace(0.1, 1, 6400))
-    opened, score = [], index._score
-    monkeypatch.setattr(index, "_score", lambda parts, f: opened.extend(parts) or score(parts, f))
-    assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
-    assert len(opened) <= 4
+@pytest.fixture(scope="module")
+def model(spark, corpus):
+    return fitted(spark, corpus)
 
 
 def test_terms_are_lower_case_runs_and_their_stems():
@@ -77,14 +61,54 @@ def terms_of(text):
     return dict(zip(terms.take(matrix.terms).to_pylist(), matrix.counts, strict=True))
 
 
-def test_only_the_insults_weigh_much_although_one_toxic_text_is_much_copied(model):
-    assert sorted(model.vocabulary.filter(model.association >= 0.5).to_pylist()) == sorted(INSULTS)
+def test_only_the_insults_weigh_much_although_one_toxic_text_is_much_copied(corpus, model):
+    vectors = model.index.vectors(pa.array(corpus.values()))
+    assert sorted(vectors.terms.filter(vectors.association >= 0.5).to_pylist()) == sorted(INSULTS)
 
 
 def test_every_term_of_the_examples_is_indexed(corpus, model):
-    expected = {term for number in model.example_ids for term in terms_of(corpus[number])}
-    assert set(model.vocabulary.to_pylist()) == expected
-    assert model.index.scales.min() > 0
+    (shard,) = model.index.shards
+    assert sorted(shard.doc_ids) == [*range(250)]
+    expected = {term for number in range(250) for term in terms_of(corpus[number])}
+    assert set(shard.vocabulary.to_pylist()) == expected
+    assert model.index.vectors(pa.array(corpus.values())).scales.min() > 0
+
+
+def test_small_shards_give_the_same_verdicts_and_stay_on_the_executors(
+    spark, corpus, model, monkeypatch
+):
+    fetched, to_arrow = [], type(spark.range(0)).toArrow
+
+    def watched(rows):
+        fetched.append(rows.columns)
+        return to_arrow(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "toArrow", watched)
+        patch.setattr(shards.Shards, "read", None)
+        sharded = fitted(spark, corpus, shard_bytes=10_000)
+    assert fetched == [["vote", "weight", "length", "label"]]
+    assert sharded.index.shards.count > 4
+
+    monkeypatch.setattr(shards, "KEPT_BYTES", 0)
+    texts = pa.array(corpus.values())
+    found, expected = sharded(texts), model(texts)
+    assert found.field("neighbours").equals(expected.field("neighbours"))
+    assert found.field("score").to_pylist() == pytest.approx(expected.field("score").to_pylist())
+    assert len(pickle.dumps(sharded)) < 2000
+
+
+def test_a_fold_that_is_left_out_is_neither_found_nor_counted(corpus, model):
+    texts, left_out = pa.array(corpus[number] for number in range(250)), []
+    for fold in range(FOLDS):
+        index = replace(model.index, fold=fold)
+        vectors = index.vectors(texts)
+        found = set(index.nearest(vectors, 1)["doc_id"])
+        left_out += set(range(250)) - found
+        hits = np.array([sum("zog" in corpus[number] for number in found)])
+        weight = vectors.association[vectors.terms.to_pylist().index("zog")]
+        assert weight == pytest.approx(index.weighting.association(hits, 0 * hits)[0], rel=1e-12)
+    assert sorted(left_out) == [*range(250)]
 
 
 def test_a_copy_of_the_only_toxic_example_of_its_kind_finds_it_and_is_dropped(spark, corpus):
@@ -104,25 +128,47 @@ def test_an_example_with_unseen_words_added_does_not_pass_for_a_copy(corpus, mod
     assert copy < longer / 10
 
 
-def test_neighbours_are_the_nearest_by_tf_idf_over_all_documents(spark, corpus, model):
+def test_unseen_words_make_a_text_less_like_the_example_that_it_holds(corpus, model):
+    unseen = " ".join(f"q{number}" for number in range(5000))
+    (verdict,) = model(pa.array([f"{corpus[1]} {unseen}"])).to_pylist()
+    assert verdict["neighbours"][0]["doc_id"] == 1
+    assert verdict["neighbours"][0]["similarity"] < 0.9
+
+
+def test_neighbours_votes_and_scores_equal_brute_force_over_all_documents(spark, corpus, model):
     frequency = Counter(term for text in corpus.values() for term in terms_of(text))
-    terms = model.vocabulary.to_pylist()
-    idf = [1 + math.log((1 + len(corpus)) / (1 + frequency[term])) for term in terms]
+    labelled = Counter((t, n % 5 == 0) for n in range(250) for t in terms_of(corpus[n]))
+
+    @cache
+    def scale(term):
+        hits, misses = (np.array([labelled[term, label]]) for label in (True, False))
+        idf = 1 + math.log((1 + len(corpus)) / (1 + (frequency[term] if hits + misses else 1)))
+        return idf * model.index.weighting.association(hits, misses)[0]
 
     @cache
     def vector(text):
-        counts = Counter(terms_of(text))
-        weights = np.array([counts[t] and 1 + math.log(counts[t]) for t in terms]) * idf
-        return weights * model.association / np.linalg.norm(weights * model.association)
+        weights = {t: (1 + math.log(count)) * scale(t) for t, count in terms_of(text).items()}
+        return weights, math.hypot(*weights.values())
+
+    def cosine(text, other):
+        (ours, our_length), (theirs, their_length) = vector(text), vector(other)
+        return sum(w * theirs.get(t, 0) for t, w in ours.items()) / our_length / their_length
 
-    unlabelled = documents_of(spark, [(number, corpus[number]) for number in range(250, 300)])
-    for row in score_toxicity(unlabelled, model).collect():
-        cosines = {n: round(vector(row.text) @ vector(corpus[n]), 9) for n in model.example_ids}
+    texts = [(n, corpus[n] + " unheard of qworp" * (n % 3)) for n in range(250, 300)]
+    for row in score_toxicity(documents_of(spark, texts), model).collect():
+        cosines = {n: round(cosine(row.text, corpus[n]), 9) for n in range(250)}
         nearest = sorted((n for n in cosines if cosines[n]), key=lambda n: (-cosines[n], n))[:5]
         assert [near.doc_id for near in row.neighbours] == nearest
         assert [near.similarity for near in row.neighbours] == pytest.approx(
             [cosines[number] for number in nearest]
         )
+        toxic = sum(cosines[n] ** 2 for n in nearest if n % 5 == 0) + 0.1 * 50.5 / 252
+        vote = toxic / (sum(cosines[n] ** 2 for n in nearest) + 0.1)
+        length = vector(row.text)[1]
+        trust, chars = math.tanh(length), math.log1p(len(row.text))
+        predictors = [1, math.log(vote / (1 - vote)) * trust, math.log1p(length), chars * trust]
+        odds = math.exp(np.dot(predictors, model.calibration))
+        assert row.score == pytest.approx(odds / (1 + odds))
         assert row.score == pytest.approx(float(row.doc_id % 5 == 0), abs=0.05)
 
 
@@ -171,8 +217,29 @@ def test_examples_are_merged_only_if_they_are_copies_with_the_same_label(spark):
         assert sorted(row.doc_id for row in examples.collect()) == [*sharing, 20, 23]
 
 
-def test_held_out_documents_are_classified_and_calibrated(spark, large_dir):
-    scores = queries.toxicity_scores(spark, large_dir).toPandas()
+@pytest.fixture(scope="module")
+def large_run(spark, large_dir):
+    """The scores of the largest corpus, and the model that the query fitted for them."""
+    models = []
+
+    def watched(documents, model):
+        models.append(model)
+        return score_toxicity(documents, model)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "score_toxicity", watched)
+        return queries.toxicity_scores(spark, large_dir).toPandas(), *models
+
+
+def test_the_query_leaves_most_blocks_closed(large_run, large_dir):
+    _, model = large_run
+    model(pa.array(pd.read_parquet(f"{large_dir}/documents.parquet").text[:500], pa.string()))
+    (shard,) = model.index.shards
+    assert shard.search().blocks_closed > 2 * shard.search().blocks_opened > 0
+
+
+def test_held_out_documents_are_classified_and_calibrated(large_run, large_dir):
+    scores, _ = large_run
     assert scores.predicted.equals((scores.score >= 0.5).astype("int32"))
     test = scores[scores.held_out].merge(pd.read_parquet(f"{large_dir}/labels.parquet"))
     # Some junk documents are labelled toxic although no toxic word is left in them.
