@@ -9,7 +9,6 @@ are asked never move. Each example belongs to one of ``FOLDS``, and the index ca
 fold had never been labelled.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 from functools import partial
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.block_max import BlockMaxIndex, Rows, Search, damped
-from lossbook.llm.shards import Arrays, Shards
+from lossbook.llm.shards import Arrays, Shards, deal_into_shards
 from lossbook.llm.terms import TermCounts, Weighting, count_terms
 from lossbook.llm.words import int_lists, narrowed, offsets_of, places_in
 from lossbook.llm.workers import drop_earlier_kernels, prepare_workers, row_slices
@@ -192,21 +191,15 @@ def index_examples(
     """
     spark = examples.sparkSession
     prepare_workers(spark)
-    sizes = F.count("*"), F.count_if("label"), F.sum(F.octet_length("text") + 1)
-    n_examples, n_hits, n_bytes = examples.agg(*sizes).first()
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil((n_bytes or 1) / shard_bytes)))
-    dealt = examples.withColumns({"shard": shard, "fold": fold_of_example()})
-    # Hashing may leave a shard without rows, so the others are numbered again.
-    filled = sorted(row.shard for row in dealt.select("shard").distinct().collect())
-    number = F.array_position(F.lit(filled).cast("array<long>"), F.col("shard")) - 1
-
-    counted = Shards((drafts / "counts").qualified(), len(filled))
+    n_examples, n_hits = examples.agg(F.count("*"), F.count_if("label")).first()
+    dealt, n_shards = deal_into_shards(examples, shard_bytes)
+    counted = Shards((drafts / "counts").qualified(), n_shards)
 
     def count(shard: pa.Table) -> pa.Table:
         return _count_shard(counted, shard)
 
     columns = "shard long, place int, term string, tallies array<int>"
-    by_shard = dealt.withColumn("shard", number).groupBy("shard")
+    by_shard = dealt.withColumn("fold", fold_of_example()).groupBy("shard")
     terms = drafts.hold(by_shard.applyInArrow(count, columns))
     sums = (F.sum(F.col("tallies")[at]).cast("int") for at in range(_TALLIES))
     totals = drafts.hold(terms.groupBy("term").agg(F.array(*sums).alias("tallies")))

@@ -1,8 +1,8 @@
 """Each corpus operator, with production parameters, on a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding). Tokenizer files are in the folder that the environment
-variable ``TOKENIZER_DIR`` names, unless another is given.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer files are in the
+folder that the environment variable ``TOKENIZER_DIR`` names, unless another is given.
 """
 
 import os
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm import (
+    decontamination,
     impact_search,
     licenses,
     line_rules,
@@ -155,3 +156,18 @@ def raked_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The documents drawn for the target mix, with their cell, size and chance of being drawn."""
     drawn = mix_to_targets(read_table(spark, folder, "documents")).where("kept")
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words in ten-word windows of test items, those items, and the passages."""
+    benchmark = decontamination.index_benchmark(read_table(spark, folder, "benchmark"), window=10)
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("spans").cast("long").alias("n_passages"),
+    )

@@ -4,6 +4,7 @@ Nothing in them passes through the application. The folder must be on a file sys
 knows. Where that is a mounted one, files are mapped, and the workers of a machine share one copy.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Generic, TypeVar
@@ -11,6 +12,8 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A worker keeps so many bytes of shards at hand, and opens the others again whenever it needs them.
 KEPT_BYTES = 256 << 20
@@ -69,6 +72,18 @@ class Shards(Generic[Shard]):
         return FileSystem.from_uri(f"{self.folder}/{number:05}.arrow")
 
 
+def deal_into_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Distinct rows with the number of a ``shard`` of about so much ``text``, and the shard count.
+
+    No shard is empty, so there are none for no rows.
+    """
+    n_bytes = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(math.ceil(n_bytes / shard_bytes)))
+    drawn = sorted(row[0] for row in rows.select(lot).distinct().collect())
+    number = F.array_position(F.lit(drawn).cast("array<long>"), lot) - 1
+    return rows.withColumn("shard", number), len(drawn)
+
+
 def _wrapped(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.LargeListArray.from_arrays([0, len(values)], pa.array(values))
 

@@ -53,3 +53,49 @@ select doc_id,
 from texts
 left join covered using (doc_id)
 """
+
+BENCHMARK_OVERLAPS_SQL = r"""
+with texts as (
+    select doc_id, null as item, text from documents
+    union all
+    select null, item_id::varchar, text from benchmark
+),
+worded as (
+    select doc_id, item,
+        regexp_extract_all(
+            translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') as words
+    from texts
+),
+widths as (select distinct least(len(words), 10) as width from worded where item is not null),
+placed as (
+    select doc_id, item, width,
+        unnest(list_transform(range(1, len(words) - width + 2), lambda place: {
+            'place': place, 'run': array_to_string(words[place:place + width - 1], ' ')}),
+            recursive := true)
+    from worded, widths
+    where width > 0 and (item is null or width = least(len(words), 10))
+),
+hits as (
+    select document.doc_id, test.item, unnest(range(document.place, document.place + width)) as word
+    from placed document
+    join placed test using (width, run)
+    where document.item is null and test.item is not null
+),
+found as (
+    select doc_id, list(distinct word) as hit_words, list(distinct item order by item) as items
+    from hits
+    group by doc_id
+)
+select doc_id,
+    len(words) as n_words,
+    ifnull(len(hit_words), 0) as n_hit,
+    ifnull(len(items), 0) as n_items,
+    sha256(ifnull(array_to_string(items, ','), '')) as items_sha256,
+    n_hit > 0 as contaminated,
+    ifnull(len(list_filter(hit_words, lambda word: not list_contains(hit_words, word - 1))), 0)
+        as n_passages
+from worded
+left join found using (doc_id)
+where item is null
+"""

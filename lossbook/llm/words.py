@@ -117,6 +117,16 @@ def places_in(vocabulary: pa.Array, words: pa.Array) -> np.ndarray:
     return places
 
 
+def utf8_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of some strings, none of them null, and their ``offsets_of``."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    if not offsets[-1]:
+        return b"", offsets
+    _, starts, content = texts.buffers()
+    first = np.frombuffer(starts, np.int32, texts.offset + 1)[-1]
+    return content.slice(first, offsets[-1]).to_pybytes(), offsets
+
+
 def lists_by_owner(n_owners: int, owners: np.ndarray, values: pa.Array) -> pa.ListArray:
     """One list for each owner, from values whose ``owners`` ascend."""
     offsets = offsets_of(np.bincount(owners, minlength=n_owners))
