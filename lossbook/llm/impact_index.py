@@ -6,6 +6,9 @@ Impacts", 2006). A row's accumulator then holds its score but for the part of it
 not been seen, or was rounded away. By Cauchy-Schwarz that part is worth at most its length times
 the query's. A query stops once that proves all but a few rows to be outside its top k, and those
 few are scored exactly.
+
+Vectors whose products could overflow 64 bits are called wide. They are searched as scaled-down
+copies, with bounds that allow for what the scaling has cut off, and rescored in unbounded integers.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,8 @@ _IMPACT_LEVELS = 32
 _RESCORED_SHARE = 1 / 16
 # Rounding in the bounds is allowed for by this share of the greatest possible score.
 _SLACK = 1e-9
+# Up to this length, no score or partial score can overflow 64 bits.
+_NARROW_LENGTH = 2.0**30
 
 
 @dataclass(frozen=True)
@@ -39,13 +44,14 @@ class Tier:
 
 
 class ImpactIndex:
-    """An impact-ordered index of integer vectors, one per row, whose ``ids`` ascend."""
+    """An impact-ordered index of whole-numbered vectors, one per row, whose ``ids`` ascend."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        self.ids, self.vectors = ids, vectors
-        self.tiers = list(_tiers(vectors))
+        self.ids, self._originals = ids, vectors
+        self.vectors, self._blur = _narrowed(vectors)
+        self.tiers = list(_tiers(self.vectors))
         self.postings_read = 0
-        self._longest = _lengths(vectors).max(initial=0)
+        self._longest = _lengths(self.vectors).max(initial=0)
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
@@ -55,7 +61,10 @@ class ImpactIndex:
         Rows with the query's own id are passed over, and ties go to the smaller id. The queries
         go through the segments together, with one accumulator for each pair of row and query.
         """
-        lengths = _lengths(queries)
+        originals, (queries, blur) = queries, _narrowed(queries, axis=1)
+        lengths, is_scaled = _lengths(queries), bool(blur or self._blur)
+        # A true score, scaled like its two vectors, is within this of the score of their copies.
+        doubts = lengths * self._blur + blur * (self._longest + self._blur)
         # Rounding at most doubles a component, so no partial score is greater than this.
         greatest = 2 * max(self._longest, 1) * max(lengths.max(initial=0), 1)
         kind = np.int32 if greatest < 2**31 else np.int64
@@ -69,13 +78,14 @@ class ImpactIndex:
 
             own = query_ids[active, None] == self.ids
             partial = np.where(own, -np.inf, accumulators.T)
-            floor = self._sure_scores(partial, queries[active], k)
+            floor = self._sure_scores(partial, queries[active], k) - 2 * doubts[active]
             partial += lengths[active, None] * (tier.unseen + _SLACK * self._longest)
             possible = (partial >= floor[:, None]) & ~own
             few = max(2 * k, _RESCORED_SHARE * len(self.ids))
             proven = (possible.sum(axis=1) <= few) | (tier is self.tiers[-1])
             for query, members in zip(active[proven], possible[proven], strict=True):
-                yield query, *self._rescored(np.flatnonzero(members), queries[query], k)
+                rows = np.flatnonzero(members)
+                yield query, *self._rescored(rows, originals[query], k, is_scaled)
             active, accumulators = active[~proven], accumulators.compress(~proven, axis=1)
             if not len(active):
                 return
@@ -90,13 +100,33 @@ class ImpactIndex:
         return np.where(is_own, -np.inf, exact).min(axis=1)
 
     def _rescored(
-        self, rows: np.ndarray, query: np.ndarray, k: int
+        self, rows: np.ndarray, query: np.ndarray, k: int, is_scaled: bool
     ) -> tuple[np.ndarray, np.ndarray]:
-        scores = self.vectors[rows] @ query
+        if is_scaled:
+            unbounded = np.frompyfunc(int, 1, 1)
+            scores = unbounded(self._originals[rows]) @ unbounded(query)
+        else:
+            scores = self.vectors[rows] @ query.astype(np.int64)
         best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[rows[best]], scores[best]
 
 
+def is_wide(vectors: np.ndarray) -> np.ndarray:
+    return _lengths(vectors.clip(-2 * _NARROW_LENGTH, 2 * _NARROW_LENGTH)) > _NARROW_LENGTH
+
+
+def _narrowed(vectors: np.ndarray, axis: int | None = None) -> tuple[np.ndarray, float]:
+    """Longs, and the greatest length that a vector lost when it was scaled down and rounded.
+
+    All vectors are scaled alike, unless each ``axis`` is to have a power of two of its own.
+    """
+    if not is_wide(vectors).any():
+        return vectors.astype(np.int64), 0.0
+    blur, real = np.sqrt(vectors.shape[1]), vectors.astype(np.float64)
+    _, bits = np.frexp(np.abs(real).max(axis, keepdims=True) / _NARROW_LENGTH * blur)
+    return np.rint(np.ldexp(real, -bits.clip(0))).astype(np.int64), blur
+
+
 def _tiers(vectors: np.ndarray) -> Iterator[Tier]:
     """Segments by descending impact. Tiers end whenever the unseen squares have halved.
 

@@ -7,16 +7,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lossbook.llm.impact_index import ImpactIndex
+from lossbook.llm.impact_index import ImpactIndex, is_wide
 from lossbook.llm.workers import prepare_workers
 
-# Below this squared length, no score or partial score can overflow 64 bits.
-MAX_SQUARED_LENGTH = 2.0**61
-
-_HITS = ("query_id", "query_hash", "vec_id", "score")
+# A score beyond a long is 0 with an ``excess`` of 1 or -1, which ranks it above or below all others.
+_HITS = ("query_id", "query_hash", "vec_id", "score", "excess")
 _ACCUMULATORS = 1 << 20
 # A shard is indexed in parts of about this many numbers, one after another.
 _INDEX_COMPONENTS = 1 << 19
@@ -27,15 +25,17 @@ _ROW_COMPONENTS = 8
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each ``x`` of ``embedding``.
 
-    Rows are left out if the id or the vector is null, if a component is null or not finite, or
-    if the vector is so long that its scores might not fit a long.
+    The components are doubles, which hold those whole numbers exactly however large they are. Rows
+    are left out if the id or the vector is null, or if some ``scale * x`` is null or not finite.
     """
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    return usable.select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    )
+    is_finite = F.forall(scaled, lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, whole).alias("vector"))
 
 
 def top_k(
@@ -51,6 +51,9 @@ def top_k(
     query with fewer candidates gets all of them, so an empty table gives no rows. Repeated rows
     count once. Shorter vectors, empty ones too, are padded with zeros. Other columns are ignored.
 
+    Vectors of any length take part, and their products are exact. Only if a score that is to be
+    returned does not fit a long, the search fails and names the two vectors.
+
     Rows are dealt into shards and queries into bands by hash, so copies of a vector are spread
     like any others. A task searches one shard for one band and passes on only its top k. Each
     side is copied once for every part of the other, so once all tasks have a shard, shards grow
@@ -77,9 +80,12 @@ def top_k(
 
     hits = paired(vectors, "band", bands).cogroup(paired(queries, "shard", shards))
     found = hits.applyInArrow(partial(_search, k), ", ".join(f"{name} long" for name in _HITS))
-    best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    of_query = Window.partitionBy("query_id", "query_hash")
+    rank = F.row_number().over(of_query.orderBy(F.desc("excess"), F.desc("score"), "vec_id"))
+    problem = F.format_string("the score of %d and %d does not fit a long", "query_id", "vec_id")
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _components(rows: DataFrame) -> int:
@@ -103,8 +109,10 @@ def _search(k: int, shard: pa.Table, band: pa.Table) -> pa.Table:
         step = math.ceil(len(shard) / max(round(len(shard) * width / _INDEX_COMPONENTS), 1))
         for start in range(0, len(shard), step):
             part = shard[start : start + step]
-            index = ImpactIndex(part["id"].to_numpy(), _matrix(part, width))
-            best = _best(np.concatenate([best, *_hits(index, band, queries, k)], axis=1), k)
+            ids, vectors = part["id"].to_numpy(), _matrix(part, width)
+            for alike in _by_width(vectors):
+                index = ImpactIndex(ids[alike], vectors[alike])
+                best = _best(np.concatenate([best, *_hits(index, band, queries, k)], axis=1), k)
     return pa.table(list(best), _HITS)
 
 
@@ -112,17 +120,24 @@ def _hits(index: ImpactIndex, band: pa.Table, queries: np.ndarray, k: int) -> It
     """Each query's top k in one index, with a row for each of ``_HITS``."""
     ids, hashes = band["id"].to_numpy(), band["hash"].to_numpy()
     at_once = max(_ACCUMULATORS // len(index.ids), 1)
-    for start in range(0, len(band), at_once):
-        block = slice(start, start + at_once)
-        for query, found, scores in index.search(ids[block], queries[block], k):
-            at = start + query
-            yield np.stack(np.broadcast_arrays(ids[at], hashes[at], found, scores))
+    for alike in _by_width(queries):
+        for block in np.split(alike, range(at_once, len(alike), at_once)):
+            for query, found, scores in index.search(ids[block], queries[block], k):
+                at, excess = block[query], 1 * (scores >= 2**63) - (scores < -(2**63))
+                fitting = np.where(excess == 0, scores, 0).astype(np.int64)
+                yield np.stack(np.broadcast_arrays(ids[at], hashes[at], found, fitting, excess))
+
+
+def _by_width(vectors: np.ndarray) -> list[np.ndarray]:
+    """The ordinary rows apart from the wide ones, which would coarsen the impacts of them all."""
+    wide = is_wide(vectors)
+    return [np.flatnonzero(wide == kind) for kind in np.unique(wide)]
 
 
 def _best(hits: np.ndarray, k: int) -> np.ndarray:
     """Each query's ``k`` best hits."""
-    ids, hashes, found, scores = hits
-    hits = hits[:, np.lexsort((found, -scores, hashes, ids))]
+    ids, hashes, found, scores, excess = hits
+    hits = hits[:, np.lexsort((found, ~scores, -excess, hashes, ids))]
     is_beyond = np.zeros(hits.shape[1], bool)
     is_beyond[k:] = (hits[:2, k:] == hits[:2, :-k]).all(axis=0)
     return hits.compress(~is_beyond, axis=1)
@@ -130,6 +145,7 @@ def _best(hits: np.ndarray, k: int) -> np.ndarray:
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     lists = rows["values"].combine_chunks()
-    matrix = np.zeros((len(lists), width), np.int64)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+    components = lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), width), components.dtype)
+    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = components
     return matrix

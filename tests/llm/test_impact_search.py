@@ -2,6 +2,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from lossbook.llm import impact_search, queries
 from lossbook.llm.impact_index import ImpactIndex
@@ -27,10 +29,26 @@ def brute_force(vectors: np.ndarray, query: int, k: int) -> list[tuple[int, int]
     return [(row, scores[row]) for row in best[:k]]
 
 
+def exact_top(vectors: dict, query: int, k: int) -> list[tuple[int, int]]:
+    """The best rows and their scores in Python's own integers."""
+    scores = {
+        row: sum(int(a) * int(b) for a, b in zip(vector, vectors[query], strict=True))
+        for row, vector in vectors.items()
+        if row != query
+    }
+    return sorted(scores.items(), key=lambda hit: (-hit[1], hit[0]))[:k]
+
+
 def embeddings_of(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return with_clashing_columns(spark.createDataFrame(pa.Table.from_pylist(records, schema)))
+    table = with_clashing_columns(spark.createDataFrame(pa.Table.from_pylist(records, schema)))
+    return with_own_columns(table, "vector")
+
+
+def with_own_columns(table, *more):
+    names = ("id", "values", "hash", "shard", "band", "rank", "excess", *more)
+    return table.withColumns(dict.fromkeys(names, F.lit("own")))
 
 
 @pytest.mark.parametrize("shape", SHAPES)
@@ -43,6 +61,36 @@ def test_the_index_is_exact(shape):
         assert [*zip(found, scores, strict=True)] == brute_force(vectors, query, 5)
 
 
+@pytest.mark.parametrize("digits", [(9, 12), (0, 30), (0, 300)])
+def test_the_index_is_exact_for_vectors_of_any_length(digits):
+    draw = np.random.default_rng(0)
+    vectors = np.floor(draw.normal(0, 1, (400, 6)) * 10.0 ** draw.integers(*digits, (400, 1)))
+    # These differ from each other by far less than the scaling cuts off.
+    vectors[:30] = vectors[0]
+    vectors[:30, 0] = draw.integers(0, 9, 30)
+    ids, rows = np.arange(400), dict(enumerate(vectors))
+    results = list(ImpactIndex(ids, vectors).search(ids[:60], vectors[:60], 5))
+    assert len(results) == 60
+    for query, found, scores in results:
+        assert [*zip(found, scores, strict=True)] == exact_top(rows, query, 5)
+
+
+def test_very_long_vectors_take_part_and_only_a_returned_overflow_is_an_error(spark):
+    rows = {0: [1.0, 0.0], 1: [0.5, 0.0], 2: [1e7, 0.0], 50: [0.0, 1e7]}
+    cancelling = {0: [1.0, 1.0], 1: [1e30, -1e30], 2: [-1e30, 0.0], 3: [2.0, 0.0]}
+
+    def found(vectors, k):
+        table = with_own_columns(quantise(embeddings_of(spark, vectors.items())))
+        return sorted(map(tuple, top_k(table, table.where("vec_id % 50 = 0"), k).collect()))
+
+    scaled = {row: [256 * x for x in vector] for row, vector in rows.items()}
+    best = [(q, r, *hit) for q in (0, 50) for r, hit in enumerate(exact_top(scaled, q, 5), 1)]
+    assert len(best) == 6 and found(rows, 5) == best
+    assert found(cancelling, 2) == [(0, 1, 3, 2 * 256 * 256), (0, 2, 1, 0)]
+    with pytest.raises(SparkRuntimeException, match="score of 0 and 2 does not fit a long"):
+        found(cancelling, 3)
+
+
 def test_the_proof_spares_many_postings():
     vectors = SHAPES["dense"](np.random.default_rng(0)).astype(np.int64)
     index = ImpactIndex(np.arange(len(vectors)), vectors)
@@ -67,7 +115,7 @@ def test_many_shards_bands_and_batches_give_the_same_result(spark):
 
 def test_odd_vectors_take_no_part_or_are_padded(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [-1.0, 1.0, 9.0])]
-    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
+    unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*usable, *enumerate(unusable, start=4), (None, [1.0, 1.0])]
     table = quantise(embeddings_of(spark, rows))
     found = top_k(table, table.where("vec_id in (0, 5)")).orderBy("rank").collect()
@@ -88,7 +136,7 @@ def test_a_shard_indexed_in_parts_passes_on_only_the_top_k(monkeypatch):
     vectors, ids = np.random.default_rng(0).integers(-2, 3, (203, 4)), np.arange(203)
     shard = pa.table({"id": ids, "values": vectors.tolist(), "hash": -ids})
     expected = [
-        {"query_id": query, "query_hash": -query, "vec_id": row, "score": scores[row]}
+        {"query_id": query, "query_hash": -query, "vec_id": row, "score": scores[row], "excess": 0}
         for query, scores in enumerate(vectors[:20] @ vectors.T)
         for row in [row for row in np.argsort(-scores, kind="stable") if row != query][:3]
     ]
