@@ -44,29 +44,57 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
 }
 
-_RIGHTS_RESERVED = "allrightsreserved"
+# After "copyright", these words go on with a sentence of the terms instead of naming a holder.
+COPYRIGHT_TERMS = (
+    "and", "as", "disclaimer", "doctrines", "for", "holder", "holders", "if", "in", "interest",
+    "is", "law", "laws", "licence", "license", "line", "notice", "notices", "of", "on", "or",
+    "owner", "owners", "ownership", "permission", "statement", "the library", "the software", "to",
+    "treaty",
+)
+
+# Words with which the terms of a licence begin, and so end a copyright notice on the same line.
+TERMS_OPENINGS = (
+    "permission is hereby granted", "permission to use", "redistribution and use",
+    "this software is provided",
+)
+
+# The words before and after each place where a licence may name its holder.
+HOLDER_SLOTS = (
+    ("neither the name of", "nor the names of"),
+    ("includes software developed by", "neither the name of"),
+    ("software is provided by", "as is and any"),
+    ("is provided as is and", "disclaims all warranties"),
+    ("in no event shall", "be liable for any"),
+    ("in no event will", "be held liable for any"),
+)
+
+# No name has one of these words, so a slot that does holds a changed clause.
+CLAUSE_WORDS = (
+    "developed", "except", "if", "may", "must", "neither", "not", "only", "provided", "shall",
+    "unless", "when",
+)
+
+_HOLDER = "<holder>"
+_RIGHTS_RESERVED = "all rights reserved"
 _LETTERS_AND_DIGITS = re.compile(r"[^\W_]+")
 _SENTENCE_BREAK = re.compile(r"[.;|]\s")
 _LIST_MARKER = re.compile(r"[^\w(]*+(?:\d{1,2}[.)]|\(?[a-z]\)|\(\d{1,2}\))\s+(?=\S)")
-_COPYRIGHT_LINE = re.compile(
-    r"[^\w(©]*+(?:copyright:?\s*+(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\)\s*+\d{4})"
+_COPYRIGHT_NOTICE = re.compile(
+    r"[^\w(©]*+(?:©|\(c\)\s*+\d{4}|copyright:?\s*+(?:©|\(c\)|\d{4}|[<\[{])"
+    rf"|copyright:?\s++(?!(?:{'|'.join(COPYRIGHT_TERMS)})\b)\w)"
+    rf"(?:(?!{'|'.join(TERMS_OPENINGS)}).)*+"
 )
-# A longer line has more to say than who holds the rights, so it is not set aside.
-_COPYRIGHT_LINE_CHARS = 200
+_NAME = rf"(?: (?!(?:{'|'.join(CLAUSE_WORDS)}|no event) )\S++)+?"
+_HOLDER_NAMES = [re.compile(rf"({before}){_NAME}(?= {after})") for before, after in HOLDER_SLOTS]
 
 
 def canonical_line(line: str) -> str:
     """The letters and digits of a line, in lower case and standard spelling, with no spaces.
 
-    The number of a list item is dropped. Of a copyright line only a reservation of rights stays.
+    The number of a list item is dropped. Of a copyright notice, of any length, only a reservation
+    of rights stays. A holder's name in one of the ``HOLDER_SLOTS`` becomes a placeholder.
     """
-    line = unicodedata.normalize("NFKC", line).casefold().replace("&", " and ")
-    marker = _LIST_MARKER.match(line)
-    words = _LETTERS_AND_DIGITS.findall(line, marker.end() if marker else 0)
-    canonical = "".join(map(EQUIVALENT_WORDS.get, words, words))
-    if _is_copyright(line):
-        return _RIGHTS_RESERVED if canonical.endswith(_RIGHTS_RESERVED) else ""
-    return canonical
+    return _sealed(_without_holders(_words(line)))
 
 
 def unit_digests(text: str) -> Iterator[tuple[str, bytes]]:
@@ -77,18 +105,19 @@ def unit_digests(text: str) -> Iterator[tuple[str, bytes]]:
     belongs to the copyright notice, so it counts only as a line.
     """
     written = text.splitlines()
-    lines = list(map(canonical_line, written))
+    lines = list(map(_words, written))
     blocks = _paragraphs(lines, (not line.strip() for line in written))
     parts = _paragraphs(lines, (not line for line in lines))
     remarks = chain.from_iterable(map(_after_copyright, written))
-    whole = "".join(blocks)
-    yield TEXT, _digest(whole)
-    seen = {whole, ""}
+    named = " ".join(filter(None, blocks))
+    whole = _without_holders(named)
+    yield TEXT, _digest(_sealed(whole))
+    seen, has_holders = {named, ""}, whole != named
     for scope, units in ((PARAGRAPH, blocks + parts), (LINE, chain(lines, remarks))):
         for unit in units:
             if unit not in seen:
                 seen.add(unit)
-                yield scope, _digest(unit)
+                yield scope, _digest(_sealed(_without_holders(unit) if has_holders else unit))
 
 
 def digests_of_units(texts: pa.Array) -> pa.Array:
@@ -104,19 +133,39 @@ def digests_of_licenses(texts: pa.Array) -> pa.Array:
     return pa.array(firsts, pa.binary())
 
 
-def _paragraphs(lines: list[str], breaks: Iterable[bool]) -> list[str]:
-    runs = groupby(zip(breaks, lines, strict=True), lambda line: line[0])
-    return ["".join(line for _, line in run if line != _RIGHTS_RESERVED) for _, run in runs]
+def _words(line: str) -> str:
+    """The canonical words of a line, with single spaces."""
+    line = unicodedata.normalize("NFKC", line).casefold().replace("&", " and ")
+    notice = _COPYRIGHT_NOTICE.match(line)
+    is_only_notice = notice and notice.end() == len(line)
+    skipped = None if is_only_notice else notice or _LIST_MARKER.match(line)
+    found = _LETTERS_AND_DIGITS.findall(line, skipped.end() if skipped else 0)
+    words = " ".join(map(EQUIVALENT_WORDS.get, found, found))
+    if is_only_notice:
+        return _RIGHTS_RESERVED if words.endswith(_RIGHTS_RESERVED) else ""
+    return words
+
+
+def _without_holders(words: str) -> str:
+    for name in _HOLDER_NAMES:
+        words = name.sub(rf"\1 {_HOLDER}", words)
+    return words
 
 
-def _is_copyright(folded: str) -> bool:
-    return len(folded) <= _COPYRIGHT_LINE_CHARS and bool(_COPYRIGHT_LINE.match(folded))
+def _sealed(words: str) -> str:
+    return words.replace(" ", "")
+
+
+def _paragraphs(lines: list[str], breaks: Iterable[bool]) -> list[str]:
+    runs = groupby(zip(breaks, lines, strict=True), lambda line: line[0])
+    left_out = ("", _RIGHTS_RESERVED)
+    return [" ".join(line for _, line in run if line not in left_out) for _, run in runs]
 
 
 def _after_copyright(line: str) -> Iterator[str]:
-    """The canonical sentences of a copyright line but the first; none for any other line."""
-    if _is_copyright(line.casefold()):
-        yield from map(canonical_line, _SENTENCE_BREAK.split(line)[1:])
+    """The words of each sentence of a copyright line but the first; none for any other line."""
+    if _COPYRIGHT_NOTICE.match(line.casefold()):
+        yield from map(_words, _SENTENCE_BREAK.split(line)[1:])
 
 
 def _digest(canonical: str) -> bytes:

@@ -25,6 +25,7 @@ KNOWN_LICENSES = {
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD"),
+    "BSD-4-Clause": ("permissive", "4-Clause BSD", "Original BSD"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
     "ISC": ("permissive",),
     "MIT": ("permissive",),
@@ -101,9 +102,10 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
 def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """Find the documents that are a known licence, or have one as a whole paragraph or line.
 
-    Texts match if they differ only in case, punctuation, spacing, list numbers, copyright lines
-    and equivalent spellings. Any other change, of even one word, is no match. ``unit_digests``
-    says what counts as a paragraph or a line in comments and copyright notices.
+    Texts match if they differ only in case, punctuation, spacing, list numbers, equivalent
+    spellings, copyright lines of any length, and the holder's name where the terms give it. Any
+    other change, of even one word, is no match. ``unit_digests`` says what counts as a paragraph
+    or a line in comments and copyright notices.
 
     There is one row for each distinct ``doc_id`` and canonical text, null ids included, with:
 

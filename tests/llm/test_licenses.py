@@ -1,4 +1,5 @@
 import hashlib
+import re
 import textwrap
 from pathlib import Path
 
@@ -6,7 +7,7 @@ import pandas as pd
 import pytest
 
 from lossbook.llm import licenses, queries
-from lossbook.llm.license_text import canonical_line
+from lossbook.llm.license_text import EQUIVALENT_WORDS, canonical_line
 from lossbook.llm.licenses import RIGHTS_RESERVED, builtin_catalog, scan_licenses
 from lossbook.operators.skew import HOT_KEY_ROWS
 from tests.llm.corpus import documents_of, odd_rows, prose
@@ -63,6 +64,44 @@ def test_an_entire_licence_is_found_however_it_is_dressed(spark, catalog, full_t
     ]
 
 
+def test_holders_and_copyright_lines_of_any_length_change_nothing(spark, catalog, full_text):
+    mit, bsd, original = (full_text[name] for name in ("MIT", "BSD-3-Clause", "BSD-4-Clause"))
+    named = re.sub(r"(?i)the copyright holders?", "Made-Up & Sons,\nInc.", bsd)
+    everyone = ", ".join(f"Nobody {number}" for number in range(2000))
+    texts = {
+        f"Copyright Made-Up, Inc. and other contributors.\n\n{mit}": "MIT",
+        f"Copyright (c) 2020 {everyone}\n\n{mit}": "MIT",
+        " ".join(f"Copyright 2020 Nobody. All rights reserved. {mit}".split()): "MIT",
+        f"Copyright The Made-Up Authors\nAll rights reserved.\n\n{named}": "BSD-3-Clause",
+        original.replace("the copyright holder", "the Made-Up University"): "BSD-4-Clause",
+        full_text["ISC"].replace("AUTHOR", "MADE-UP TRUST"): "ISC",
+        named.replace("may be used", "must be used"): None,
+        mit.replace("HOLDERS BE", "HOLDERS, UNLESS THEY WERE PAID, BE"): None,
+        f"{mit}\nCopyright holders may revoke this.": None,
+    }
+    assert [found[0] for found in findings(spark, catalog, texts)] == list(texts.values())
+
+
+def test_the_query_equals_plain_normalising_and_comparing(spark, small_dir, tmp_path, catalog):
+    def plain(text):
+        text = re.sub(r"(?im)^copyright (\(c\)|\d{4}).*$|^\d\. ", "", text).replace("&", "and")
+        words = (EQUIVALENT_WORDS.get(word, word) for word in re.findall(r"[^\W_]+", text.lower()))
+        return "".join(words).replace("madeupltd", "thecopyrightholder")
+
+    listed = catalog.where("text is not null").collect()
+    known = {plain(row.text): row.license_id for row in listed}
+    files = [row.text.replace("the copyright holder", "Made-Up Ltd.").upper() for row in listed]
+    files = [f"Copyright (c) Made-Up Ltd.\n\n{text}" for text in files if "\n" in text]
+    texts = [*pd.read_parquet(f"{small_dir}/documents.parquet").text, *files]
+    texts += [text.replace("\n\n", "\n") + " Or not." for text in files]
+    documents_of(spark, [*enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.license_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        units = [text] if plain(text) in known else [*text.split("\n\n"), *text.splitlines()]
+        expected = sorted({known.get(plain(unit)) for unit in units} - {None})
+        assert (row.text_license, row.licenses) == (known.get(plain(text)), expected)
+
+
 def test_notices_count_only_as_whole_paragraphs_or_lines(spark, catalog, full_text):
     texts = [
         f"{prose(1)}\n\n{full_text['MPL-2.0']}\n{prose(2)}\n// SPDX-License-Identifier: MIT",
@@ -116,6 +155,7 @@ def test_long_licences_are_known_by_their_digests(spark, catalog):
         apache.partition("APPENDIX")[0],
         gpl.replace("free, copyleft", "costly, copyleft"),
         f"{header}\n\n{prose(1)}\n# SPDX-License-Identifier: LGPL-2.1-or-later",
+        (SYSTEM_LICENSES / "BSD").read_text(),
     ]
     assert findings(spark, catalog, texts) == [
         ("GPL-3.0", ["GPL-3.0"], "copyleft"),
@@ -123,6 +163,7 @@ def test_long_licences_are_known_by_their_digests(spark, catalog):
         # The altered text is no longer the licence, but its appendix still has the file header.
         (None, ["GPL-3.0"], "copyleft"),
         (None, ["GPL-3.0", "LGPL-2.1"], "copyleft"),
+        ("BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
     ]
 
 
