@@ -15,20 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import ColumnOrName, as_column
-from lossbook.llm.frames import cell_key, let, uniform, whole_text, with_group_values, words_of
+from lossbook.llm.frames import cell_key, uniform, whole_text, with_group_values, words_of
 from lossbook.operators.joins import lookup
+from lossbook.operators.skew import heavy_groups
 from lossbook.storage import ScratchFolder, checkpoint, scratch_space
 
-# Words that point to a topic, for corpora that come without one.
-TOPIC_KEYWORDS = {
-    "legal": ("license", "licensed", "copyright", "rights", "contract", "court", "law"),
-    "software": ("code", "function", "server", "database", "token", "password", "api"),
-    "science": ("research", "experiment", "theory", "study", "analysis", "species"),
-    "finance": ("insurance", "premium", "bank", "loan", "market", "price", "tax"),
-    "health": ("doctor", "patient", "disease", "treatment", "hospital", "medicine"),
-}
-GENERAL_TOPIC = "general"
-
 _SWEEPS_PER_TEST = 4
 # The raking factor of a level that cannot fill its target would grow without end.
 _MAX_WEIGHT = 1e12
@@ -135,8 +126,14 @@ def mix(
     table stays empty. The corpus is read twice, and is shuffled only if the cells are too many
     to broadcast.
     """
-    rates = rake(documents, marginals, tokens, budget).drop("tokens")
-    rated = with_group_values(documents, _cell(marginals), rates)
+    return draw(documents, marginals, rake(documents, marginals, tokens, budget), seed)
+
+
+def draw(
+    documents: DataFrame, marginals: Sequence[Marginal], rates: DataFrame, seed: int = 0
+) -> DataFrame:
+    """``mix`` at the ``rates`` that ``rake`` found, perhaps on a narrow copy of the documents."""
+    rated = with_group_values(documents, _cell(marginals), rates.drop("tokens"))
     return rated.withColumn("kept", uniform(F.lit(seed), "doc_id", "text") < F.col("probability"))
 
 
@@ -171,27 +168,6 @@ def word_count(column: str = "text") -> Column:
     return F.size(words_of(whole_text(column))) + 1
 
 
-def keyword_topic(
-    keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS, column: str = "text"
-) -> Column:
-    """The topic with the most distinct keywords in the text, ignoring case; of equals the first."""
-
-    def best(found: Column) -> Column:
-        rated = (
-            F.struct(
-                F.size(F.array_intersect(found, F.lit(list(words)))).alias("hits"),
-                F.lit(-place).alias("precedence"),
-                F.lit(topic).alias("topic"),
-            )
-            for place, (topic, words) in enumerate(keywords.items())
-        )
-        return F.when(F.size(found) > 0, F.array_max(F.array(*rated))["topic"])
-
-    letters = F.regexp_extract_all(F.lower(whole_text(column)), F.lit(r"\p{L}+"), 0)
-    found = F.array_intersect(letters, F.lit(list(chain(*keywords.values()))))
-    return F.coalesce(let(found, best), F.lit(GENERAL_TOPIC))
-
-
 def _cell(marginals: Sequence[Marginal]) -> Column:
     return cell_key(*(marginal.level for marginal in marginals))
 
@@ -232,7 +208,10 @@ def _total_by_window(cells: DataFrame, value: Column, level: Column) -> DataFram
 def _total_by_join(scratch: ScratchFolder) -> _AddTotal:
     def add_total(cells: DataFrame, value: Column, level: Column) -> DataFrame:
         cells = scratch.hold(cells.withColumns({"value": value, "level": cell_key(level)}))
-        totals = cells.groupBy("level").agg(F.sum("value").alias("total"))
-        return lookup(cells.drop("total"), totals, ["level"]).drop("value", "level")
+        sums = F.sum("value").alias("total"), F.count("*").alias("n_cells")
+        totals = scratch.hold(cells.groupBy("level").agg(*sums))
+        hot = heavy_groups(totals, ["level"], "n_cells")
+        summed = lookup(cells.drop("total"), totals, ["level"], hot=hot)
+        return summed.drop("value", "level", "n_cells")
 
     return add_total

@@ -21,10 +21,11 @@ from lossbook.llm import (
     simhash,
     token_counts,
     token_files,
+    topics,
     toxicity,
 )
-from lossbook.llm.frames import with_fields
-from lossbook.storage import ScratchFolder, checkpoint
+from lossbook.llm.frames import let, whole_text, with_fields, words_of
+from lossbook.storage import ScratchFolder, checkpoint, scratch_space
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -58,11 +59,32 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def mix_to_targets(documents: DataFrame) -> DataFrame:
-    """``mixing.mix`` to ``MIX_TARGETS``, with a keyword ``topic`` and words as ``n_tokens``."""
-    topic, size = mixing.keyword_topic(), mixing.word_count()
-    measures = F.struct(topic.alias("topic"), size.alias("n_tokens"))
-    return mixing.mix(with_fields(documents, measures), MIX_TARGETS, "n_tokens", MIX_BUDGET)
+def mix_to_targets(documents: DataFrame, topic: str | None = None) -> DataFrame:
+    """``mixing.mix`` to ``MIX_TARGETS``. It also adds ``topic``, and words as ``n_tokens``.
+
+    The texts are read twice, and split into words once each time.
+
+    Args:
+        topic: The column that has the topics. Without one they are learned from the texts.
+    """
+    if topic is not None:
+        known = F.struct(F.col(topic).alias("topic"), mixing.word_count().alias("n_tokens"))
+        return mixing.mix(with_fields(documents, known), MIX_TARGETS, "n_tokens", MIX_BUDGET)
+
+    # The sketch travels under the name of a column that is added last.
+    sketch = "probability"
+
+    def measures(words: Column) -> Column:
+        size = F.size(words) + 1
+        return F.struct(size.alias("n_tokens"), topics.sketch_of(words).alias(sketch))
+
+    measured = with_fields(documents, let(words_of(whole_text()), measures))
+    with scratch_space(documents.sparkSession) as scratch:
+        narrow = scratch.hold(measured.select("source", "lang", "n_tokens", sketch))
+        centres = topics.learn_topics(narrow, sketch, "lang")
+        cells = topics.with_topics(narrow, centres, sketch, "lang")
+        rates = mixing.rake(cells, MIX_TARGETS, "n_tokens", MIX_BUDGET)
+    return mixing.draw(topics.with_topics(measured, centres, sketch, "lang"), MIX_TARGETS, rates)
 
 
 def token_file_offsets(

@@ -1,10 +1,11 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lossbook.llm import queries
-from lossbook.llm.mixing import Marginal, keyword_topic, mix, mix_report, rake, word_count
+from lossbook.llm.mixing import Marginal, mix, mix_report, rake, word_count
 from lossbook.storage import checkpoint
 from tests.llm.corpus import documents_of
 from tests.support import texts
@@ -107,16 +108,44 @@ def test_odd_documents_are_drawn_without_python(odd_documents, no_documents, cap
     assert queries.mix_to_targets(no_documents).isEmpty()
 
 
-def test_topics_and_sizes_of_texts(spark):
+def test_sizes_of_texts(spark):
     rows = [*enumerate(["The BANK's tax code.", "Code, law.", "lawn\tbanks", "", None])]
-    measured = documents_of(spark, rows).withColumns({"topic": keyword_topic(), "n": word_count()})
-    assert [row[1:] for row in texts(measured, "doc_id", "topic", "n")] == [
-        ("finance", "5"),
-        ("legal", "3"),
-        ("general", "3"),
-        ("general", "1"),
-        ("general", "1"),
-    ]
+    measured = documents_of(spark, rows).withColumn("n", word_count())
+    assert [n for _, n in texts(measured, "doc_id", "n")] == ["5", "3", "3", "1", "1"]
+
+
+def plainly_raked(rows) -> np.ndarray:
+    """Each row's probability, by scaling to one marginal after another, over and over."""
+    tokens, weights = rows.n_tokens.to_numpy(float), np.full(len(rows), queries.MIX_BUDGET)
+    levels = [rows[m.level].factorize(use_na_sentinel=False)[0] for m in queries.MIX_TARGETS]
+    for _ in range(200):
+        for marginal, level in zip(queries.MIX_TARGETS, levels, strict=True):
+            pull = np.bincount(level, tokens) ** marginal.exponent
+            wanted = queries.MIX_BUDGET * tokens.sum() * pull / pull.sum()
+            weights *= (wanted / np.bincount(level, tokens * weights.clip(max=1)))[level]
+    return weights.clip(max=1)
+
+
+def test_a_corpus_is_sampled_at_the_rates_of_plain_raking(spark, small_dir, monkeypatch):
+    mixes, mix_to_targets = [], queries.mix_to_targets
+
+    def watched(documents):
+        mixes.append(mix_to_targets(documents))
+        return mixes[0]
+
+    monkeypatch.setattr(queries, "mix_to_targets", watched)
+    sample, rows = queries.raked_sample(spark, small_dir).toPandas(), mixes[0].toPandas()
+    assert rows.n_tokens.tolist() == [len(text.encode().split()) + 1 for text in rows.text]
+    assert max(shares(rows, "topic", rows.n_tokens).values()) < 0.4
+    rates = dict(zip(rows.doc_id, plainly_raked(rows), strict=True))
+    assert sorted(sample.doc_id) == sorted(rows.doc_id[rows.kept])
+    assert sample.probability.tolist() == pytest.approx(sample.doc_id.map(rates).tolist(), abs=2e-3)
+
+
+def test_a_column_of_topics_is_used_as_it_is(corpus):
+    rows = queries.mix_to_targets(corpus.withColumnRenamed("topic", "desk"), "desk").toPandas()
+    assert rows.topic.equals(rows.desk)
+    assert np.abs(rows.probability - plainly_raked(rows)).max() < 1e-3
 
 
 def test_impossible_parameters_are_refused(no_documents):
