@@ -17,6 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Broadcasting a stored table of up to this size spares the texts a shuffle.
 BROADCAST_BYTES = 16 << 20
 
+# The struct in which ``keep_rows`` carries each row through an operator.
+ORIGINAL = "_original"
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and any bytes that are not UTF-8 as U+FFFD."""
@@ -76,8 +79,8 @@ def with_group_values(rows: DataFrame, key: Column, groups: DataFrame) -> DataFr
 
 def keep_rows(rows: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that an operator marks as ``kept``, with exactly their own columns and values."""
-    boxed = rows.withColumn("_original", F.struct("*"))
-    return judge(boxed).where("kept").select("_original.*")
+    boxed = rows.withColumn(ORIGINAL, F.struct("*"))
+    return judge(boxed).where("kept").select(f"{ORIGINAL}.*")
 
 
 def _unboxed(boxed: DataFrame) -> DataFrame:

@@ -18,18 +18,33 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-# Lines that are only one of these labels lead somewhere else.
+# Lines that are only one of these labels lead somewhere else: English, German, French and Spanish.
 NAVIGATION_LABELS = (
     "home", "menu", "search", "about", "about us", "contact", "contact us", "log in", "login",
     "sign in", "sign up", "register", "next", "next page", "previous", "previous page",
     "back to top", "skip to content", "read more", "share", "print",
+    "startseite", "menü", "suche", "über uns", "kontakt", "impressum", "anmelden", "registrieren",
+    "weiter", "nächste seite", "zurück", "vorherige seite", "nach oben", "weiterlesen", "teilen",
+    "drucken",
+    "accueil", "rechercher", "à propos", "contactez nous", "se connecter", "s inscrire", "suivant",
+    "page suivante", "précédent", "page précédente", "haut de page", "lire la suite", "partager",
+    "imprimer",
+    "inicio", "menú", "buscar", "quiénes somos", "contacto", "iniciar sesión", "registrarse",
+    "siguiente", "página siguiente", "anterior", "página anterior", "volver arriba", "leer más",
+    "compartir", "imprimir",
 )
 
-# Short lines that hold one of these phrases are page furniture.
+# Short lines that hold one of these phrases are page furniture, in the same four languages.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "privacy policy", "cookie policy", "uses cookies", "use cookies",
     "terms of use", "terms of service", "enable javascript", "lorem ipsum", "our newsletter",
     "click here", "powered by", "follow us on",
+    "alle rechte vorbehalten", "datenschutzerklärung", "verwendet cookies", "nutzungsbedingungen",
+    "unseren newsletter", "hier klicken", "folgen sie uns",
+    "tous droits réservés", "politique de confidentialité", "utilise des cookies",
+    "mentions légales", "notre newsletter", "cliquez ici", "suivez-nous sur",
+    "todos los derechos reservados", "política de privacidad", "utiliza cookies",
+    "términos de uso", "nuestro boletín", "haga clic aquí", "síguenos en",
 )
 
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*"""

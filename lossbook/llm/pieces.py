@@ -53,6 +53,9 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     A null or empty list gives the empty text, and control ids give nothing. The unknown id, a
     null id and an id outside the vocabulary give ``UNKNOWN_TEXT``. Bytes that are not UTF-8 give
     U+FFFD.
+
+    Every row is decoded on its own and whole, however long its list and without a shuffle, so
+    repeated rows stay repeated. Other columns are kept, and an empty table stays empty.
     """
     prepare_workers(rows.sparkSession)
     codec = rows.sparkSession.sparkContext.broadcast(PieceCodec(PieceModel.load(model_file)))

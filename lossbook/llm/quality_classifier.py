@@ -7,6 +7,7 @@ from the spread between paths and between hosts, as in Jewell's hierarchical cre
 So a sparse site gets the global prior, and sites that do not differ change nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -148,18 +149,24 @@ def score_quality(
     host: ColumnOrName,
     path: ColumnOrName,
     limit: float = 0.5,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the columns of ``with_evidence`` and ``with_posteriors``.
 
     ``score`` is the chance that the document is good, and ``kept`` says if it reaches ``limit``.
     A null text counts as empty. Null is a host or a path like any other. Repeated rows are each
     counted and scored. Columns with the names of the new ones are replaced, and an empty table
-    stays empty. Documents are reduced to one row per path before any shuffle.
+    stays empty. Documents are reduced to one row per path before any shuffle. They are stored with
+    their evidence, so that each text is classified once.
 
     Args:
         host, path: The two levels that group documents; see ``site_of`` for web pages.
+        columns: The documents' columns to store and return, with those of the levels among them.
+            By default all are.
     """
-    return with_posteriors(with_evidence(documents, model), model.base_rate, host, path, limit)
+    judged = with_evidence(documents, model)
+    stored = checkpoint(judged if columns is None else judged.select(*columns, "evidence"))
+    return with_posteriors(stored, model.base_rate, host, path, limit)
 
 
 def site_of(url: ColumnOrName) -> tuple[Column, Column]:

@@ -11,7 +11,7 @@ from lossbook.llm import queries
 from lossbook.llm.frames import WORD
 from lossbook.llm.line_rules import MEASURES, clean_lines
 from lossbook.llm.statements import TEXT_MEASURES_SQL
-from tests.llm.corpus import documents_of
+from tests.llm.corpus import documents_of, prose
 from tests.support import assert_same_table
 
 
@@ -92,3 +92,12 @@ def test_a_corpus_matches_its_statement_and_its_labels(spark, small_dir):
     rows = found.to_pandas().merge(pd.read_parquet(f"{small_dir}/labels.parquet"))
     assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99
     assert not rows.kept[rows.quality == 0].any()
+
+
+def test_page_furniture_is_removed_in_all_four_languages(spark):
+    notices = ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits RÉSERVÉS."]
+    notices += ["Todos los derechos reservados."]
+    labels = ["Next page.", "Nächste Seite.", "S'inscrire!", "Leer más..."]
+    text = "\n".join([*labels, prose(1), *notices])
+    (row,) = clean_lines(documents_of(spark, [(1, text)])).collect()
+    assert (row.n_navigation, row.n_boilerplate, row.clean_text) == (4, 4, prose(1))

@@ -1,11 +1,13 @@
 import re
+from functools import cache, partial
 
+import pandas as pd
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from lossbook.llm import words, workers
+from lossbook.llm import queries, words, workers
 from lossbook.llm.frames import WORD
 from lossbook.llm.token_counts import LongestMatchAutomaton, WordPieces, count_tokens
 from tests.llm.corpus import documents_of
@@ -44,6 +46,15 @@ def test_odd_documents_are_counted_whole(odd_documents, no_documents, piece_mode
     assert count_tokens(no_documents, vocabulary).isEmpty()
 
 
+def test_a_corpus_is_counted_as_greedy_matching_counts_it(spark, tiny_dir, piece_model_file):
+    greedy = cache(partial(greedy_count, WordPieces.from_sentencepiece(piece_model_file)))
+    expected = set()
+    for row in pd.read_parquet(f"{tiny_dir}/documents.parquet").itertuples():
+        counts = list(map(greedy, re.findall(WORD, row.text)))
+        expected.add((row.doc_id, len(counts), sum(counts) + counts.count(0), counts.count(0)))
+    assert sorted(queries.word_piece_counts(spark, tiny_dir).collect()) == sorted(expected)
+
+
 def test_counts_equal_those_of_a_bert_tokenizer(spark, tmp_path):
     tokens = "[UNK] un una ##aff ##able ##a ##ff ##b runn run ##ning ##s , ' # s".split()
     (tmp_path / "vocab.txt").write_text("\n".join(tokens) + "\n")
