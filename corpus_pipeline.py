@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.llm import queries
-from lossbook.llm.frames import keep_rows
+from lossbook.llm.frames import ORIGINAL, keep_rows
 from lossbook.llm.pieces import encode_pieces
 from lossbook.llm.quality_classifier import fit_quality, score_quality
 from lossbook.llm.simhash import drop_near_duplicates
@@ -23,7 +23,11 @@ from lossbook.sources.tables import Warehouse
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose nearest labelled examples vote them toxic. Repeated rows fare alike."""
+    """Drop the rows whose nearest labelled examples vote them toxic.
+
+    A score of exactly one half drops the row. Repeated rows fare alike, and without toxic
+    examples among the documents all rows stay.
+    """
     model = fit_toxicity(docs, queries.read_table(spark, sf_dir, "labels"))
     return keep_rows(docs, lambda rows: score_toxicity(rows, model))
 
@@ -34,7 +38,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A null source or language is a group of its own, and an even chance keeps the row.
     """
     model = fit_quality(docs, queries.read_table(spark, sf_dir, "labels"))
-    return keep_rows(docs, lambda rows: score_quality(rows, model, *queries.SITE_LEVELS))
+    site, needed = queries.SITE_LEVELS, [ORIGINAL, *queries.SITE_LEVELS]
+    return keep_rows(docs, lambda rows: score_quality(rows, model, *site, columns=needed))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +48,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the rows that give the target shares of sources, languages and topics."""
+    """Draw the rows that give the target shares of sources, languages and learned topics.
+
+    A null source or language is a level of its own, as is the null topic of texts without longer
+    words. Repeated rows each count towards the shares, and are all drawn or all left.
+    """
     return keep_rows(docs, queries.mix_to_targets)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Exchange each text for its piece ``ids``, ``n_tokens`` and a ``round_trip`` check."""
+    """Exchange each text for its piece ``ids``, ``n_tokens`` and a ``round_trip`` check.
+
+    Columns that already have those names are overwritten. Every row is encoded, repeats too.
+    """
     model = queries.tokenizer_path(queries.PIECE_MODEL)
     return encode_pieces(docs, model, verify=True).drop("text")
 
