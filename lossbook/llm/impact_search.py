@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lossbook.llm.impact_index import ImpactIndex, is_wide
 from lossbook.llm.workers import prepare_workers
 
-# A score beyond a long is 0 with an ``excess`` of 1 or -1, which ranks it above or below all others.
+# A score beyond a long is 0 with an ``excess`` of 1 or -1, which ranks it above or below the rest.
 _HITS = ("query_id", "query_hash", "vec_id", "score", "excess")
 _ACCUMULATORS = 1 << 20
 # A shard is indexed in parts of about this many numbers, one after another.
