@@ -226,10 +226,8 @@ class Book:
 
     @cached_property
     def fct_premium_earned(self) -> DataFrame:
-        months = premiums.policy_months(self.stored_or("premium_earned_monthly", "premium_pieces"))
-        if "customer_id" not in months.columns:
-            months = months.join(self.staged("policies", "customer_id"), "policy_id")
-        return premiums.fct_premium_earned(months)
+        cover, hot = self._with_cancellation_date(self.policy_holders), self.hot_parents("premiums")
+        return premiums.premium_fact(self.stg_premiums, cover, self.settings.as_of, hot)
 
     @cached_property
     def fct_claims(self) -> DataFrame:

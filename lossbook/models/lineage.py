@@ -32,7 +32,7 @@ TABLE_INPUTS = {
 }
 
 # Their tests vouch for their dependents, whose plans get the same values by a shorter way.
-_NEVER_READ = {"policy_versions", "dim_date"}
+_NEVER_READ = {"policy_versions", "premium_earned_monthly", "dim_date"}
 
 
 @cache

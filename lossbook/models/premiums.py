@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from lossbook.functions.columns import surrogate_key
 from lossbook.functions.money import money
 from lossbook.models.policies import covers
-from lossbook.operators.joins import lookup
+from lossbook.operators.grids import stack
+from lossbook.operators.joins import join_in_parts, lookup
 from lossbook.operators.proration import accrued_days, prorate_by_month
 from lossbook.operators.sequences import so_far
 from lossbook.operators.skew import HotKeys
@@ -20,6 +21,8 @@ from lossbook.operators.skew import HotKeys
 INSTALLMENTS_PER_YEAR = 12
 AMOUNTS = ("written_premium", "earned_premium")
 POLICY_MONTH = ("policy_id", "customer_id", "product_line_code", "calendar_month")
+# What an installment needs of its policy.
+COVER = ("policy_id", "customer_id", "product_line_code", "cancellation_date")
 
 _PERIOD = ("coverage_start_date", "coverage_end_date")
 
@@ -28,10 +31,7 @@ def billed_installments(
     premiums: DataFrame, policy_cover: DataFrame, hot_policies: HotKeys = None
 ) -> DataFrame:
     """Installments of known policies, with the policy's holder, line and cancellation date."""
-    cover = policy_cover.select(
-        "policy_id", "customer_id", "product_line_code", "cancellation_date"
-    )
-    return lookup(premiums, cover, ["policy_id"], "inner", hot_policies)
+    return lookup(premiums, policy_cover.select(*COVER), ["policy_id"], "inner", hot_policies)
 
 
 def earned_days(as_of: date) -> Column:
@@ -39,8 +39,8 @@ def earned_days(as_of: date) -> Column:
     return accrued_days(*_PERIOD, _earning_stops(as_of))
 
 
-def premium_pieces(installments: DataFrame, as_of: date) -> DataFrame:
-    """Written and earned premium per billed installment and month that it touches."""
+def premium_pieces(installments: DataFrame, as_of: date, *carried: str) -> DataFrame:
+    """Written and earned premium per billed installment and month, with any ``carried`` columns."""
     pieces = prorate_by_month(installments, "written_premium", *_PERIOD, _earning_stops(as_of))
     written = F.when(F.col("is_first_month"), F.col("written_premium")).otherwise(0)
     return pieces.select(
@@ -52,6 +52,7 @@ def premium_pieces(installments: DataFrame, as_of: date) -> DataFrame:
         "calendar_month",
         money(written).alias("written_premium"),
         F.col("prorated").alias("earned_premium"),
+        *carried,
     )
 
 
@@ -60,14 +61,20 @@ def premium_earned_monthly(pieces: DataFrame) -> DataFrame:
     return pieces.drop("customer_id", "cancellation_date")
 
 
-def policy_months(pieces: DataFrame) -> DataFrame:
-    """Pieces summed by policy and month, with whichever of holder and line they carry.
+def premium_fact(
+    premiums: DataFrame, policy_cover: DataFrame, as_of: date, hot_policies: HotKeys = None
+) -> DataFrame:
+    """``fct_premium_earned`` from staged installments, which are shuffled just once.
 
-    They are summed before they move, so a policy billed per vehicle goes on as one row per month
-    like any other.
+    The join, the monthly sums and the running totals share one partitioning by policy. The
+    installments of a hot policy are spread out instead, and go on as partial sums by month.
     """
-    carried = (name for name in POLICY_MONTH if name in pieces.columns)
-    return pieces.groupBy(*carried).agg(*(money(F.sum(name)).alias(name) for name in AMOUNTS))
+    parts = join_in_parts(premiums, policy_cover.select(*COVER), ["policy_id"], hot_policies)
+    sums = [money(F.sum(name)).alias(name) for name in AMOUNTS]
+    return stack(
+        fct_premium_earned(premium_pieces(billed, as_of).groupBy(*POLICY_MONTH).agg(*sums))
+        for billed in parts
+    )
 
 
 def fct_premium_earned(months: DataFrame) -> DataFrame:

@@ -34,6 +34,24 @@ def lookup(
     return facts.join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
 
 
+def join_in_parts(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys = None
+) -> list[DataFrame]:
+    """An inner join for plans that go on to group or order by its keys, as parts to be stacked.
+
+    The first part has all ordinary keys and is partitioned by them, so those later steps need no
+    shuffle of their own. A second part has the keys in ``hot``, spread out as by ``lookup``.
+    """
+    if hot is None:
+        return [facts.repartition(*keys).join(_broadcast_if_small(dimension), list(keys))]
+
+    def only(rows: DataFrame, is_hot: bool) -> DataFrame:
+        return hot.flag(rows).where(F.col(IS_HOT) == is_hot).drop(IS_HOT)
+
+    spread = lookup(only(facts, True), only(dimension, True), keys, "inner", hot)
+    return [*join_in_parts(only(facts, False), dimension, keys), spread]
+
+
 def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in a batch.
 
@@ -123,6 +141,10 @@ def hot_unless_small(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return None if fits_broadcast(rows) else hot_keys(rows, keys)
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _routed(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
