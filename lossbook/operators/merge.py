@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossbook.functions.columns import any_of
 from lossbook.functions.dates import local_time
 from lossbook.operators.grids import stack
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import lookup, matching
 
 # Optional flag of a batch: its row only names a key whose rows are to go.
 REMOVED = "_removed"
 
+_MAX_RANGES = 127
+
 
 def lookback_batch(
     source: DataFrame, latest: datetime | None, loaded_at: str, days: int
@@ -49,9 +52,26 @@ def with_removals(batch: DataFrame, keys: DataFrame) -> DataFrame:
     return stack([batch, keys.withColumn(REMOVED, F.lit(True))])
 
 
-def combine_batches(batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One batch that has the same effect as several, oldest first."""
-    return with_removals(merge_upsert(batches[0], batches[1:], keys), _keys_of(batches, keys))
+def key_ranges(batch: DataFrame, key: str, by: str | None = None) -> Column:
+    """A filter that all keys of a batch pass, and that lets a scan of sorted files skip the rest.
+
+    Args:
+        by: A column with few values, such as the month. Each gets a range of its own, so that one
+            correction of an old record does not stretch the range over all that came since.
+    """
+    ends = (end(key).cast("string") for end in (F.min, F.max))
+    group = F.pmod(F.hash(by), F.lit(_MAX_RANGES)) if by else F.lit(True)
+    ranges, kind = batch.groupBy(group).agg(*ends).collect(), batch.schema[key].dataType
+    return any_of(F.col(key).between(*(F.lit(end).cast(kind) for end in row[1:])) for row in ranges)
+
+
+def touched_partitions(target: DataFrame, batch: DataFrame, keys: Sequence[str], by: str) -> Column:
+    """A filter for the partitions that a stored batch adds rows to, or replaces rows in."""
+    near = target.where(key_ranges(batch, keys[0], by)).select(*keys, F.col(by).alias("_value"))
+    added = merge_upsert(batch, [], keys).select(F.col(by).alias("_value"))
+    found = stack([matching(near, batch, keys), added]).select(F.col("_value").cast("string"))
+    values, partition = {value for (value,) in found.distinct().collect()}, F.col(by).cast("string")
+    return partition.isin(sorted(values - {None})) | (partition.isNull() & F.lit(None in values))
 
 
 def _keys_of(batches: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

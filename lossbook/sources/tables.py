@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions: overwriting a folder destroys the old table before the new
 one is complete. So every write here goes to a folder of its own, and a small numbered file then
-says which folders make up the table. A job that stops midway leaves the table as it was.
+says which paths make up the table. A job that stops midway leaves the table as it was, and reading
+a table is always one plain scan.
 """
 
 import json
@@ -10,17 +11,17 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.operators.grids import stack
 from lossbook.operators.joins import matching
-from lossbook.operators.merge import REMOVED, combine_batches, merge_upsert
+from lossbook.operators.merge import REMOVED, key_ranges, merge_upsert, touched_partitions
 from lossbook.sources.extracts import Extract
 from lossbook.sources.schemas import LOADED_AT
-from lossbook.storage import ScratchFolder, SharedPath, estimated_bytes
+from lossbook.storage import ScratchFolder, SharedPath, scratch_space
 
 # The facts are partitioned by month, so reports and merges over some months skip the others.
 FACT_MONTHS = {
@@ -29,11 +30,6 @@ FACT_MONTHS = {
     "fct_claim_payments": "payment_month",
 }
 
-# Readers apply each merged batch with a join, so this many are folded into one. The whole
-# table is rewritten only once they come to this share of its size.
-MAX_PENDING_BATCHES = 8
-MAX_PENDING_SHARE = 0.2
-
 _VERSIONS = "_versions"
 _EXTRACT_SUFFIX = ".csv"
 
@@ -53,152 +49,102 @@ class Table:
         return self._latest_version() > 0
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the result.
-
-        Partitions in which no merged batch replaces a row are a plain scan, with no join.
-        """
-        version = self._current()
-        (first, *later), keys = version["parts"], version["keys"]
-        base, batches = self._scan(first), [self._scan(part) for part in later]
-        if not later:
-            return base
-        if not first.get("partition_by"):
-            return merge_upsert(base, batches, keys)
-        values = {value for part in later for value in part["replaces_in"]}
-        partition = F.col(first["partition_by"]).cast("string")
-        is_touched = F.when(partition.isNull(), None in values).otherwise(
-            partition.isin(sorted(values - {None}))
-        )
-        return stack([base.where(~is_touched), merge_upsert(base.where(is_touched), batches, keys)])
-
-    def read_or_none(self) -> DataFrame | None:
-        return self.read() if self.exists() else None
+        """The table as it is now. Later writes do not change the result."""
+        return self._scan(self._current())
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted``, whose columns are among the merge keys.
-
-        Each stored part is narrowed before the batches are applied, so the joins follow the size
-        of the answer and not that of the table.
-        """
-        version = self._current()
-        base, *batches = (matching(self._scan(p), wanted, wanted.columns) for p in version["parts"])
-        return merge_upsert(base, batches, version["keys"])
+        """The rows that agree with some row of ``wanted``, of which only a range is scanned."""
+        near = self.read().where(key_ranges(wanted, wanted.columns[0]))
+        return matching(near, wanted, wanted.columns)
 
     def latest_load(self) -> datetime | None:
         """The greatest load time of any row: as it was noted with the writes, or else by a scan."""
-        parts = self._current()["parts"]
-        if not all("latest_load" in part for part in parts):
-            return self.read().agg(F.max(LOADED_AT)).first()[0]
-        noted = filter(None, (part["latest_load"] for part in parts))
-        return max(map(datetime.fromisoformat, noted), default=None)
+        noted = self._current()["latest_load"]
+        return datetime.fromisoformat(noted) if noted else _latest_load(self.read())
 
-    def replace(self, rows: DataFrame, note_load: bool = False) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, sort_by: Sequence[str] = (), note_load: bool = False
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored.
 
         Args:
+            sort_by: The keys of later merges, so that those can skip most of each file.
             note_load: Keep the rows' latest load time with the version, for ``latest_load``.
         """
-        part = self._write(rows, self._partition_by, note_load)
-        self._commit([part], keys=[])
-        return self._scan(part)
+        version = self._write(rows, self._latest_version() + 1, self._partition_by, sort_by)
+        stored = self._scan(version)
+        self._commit(version, _latest_load(stored) if note_load else None)
+        return stored
 
     def merge(self, batch: DataFrame, keys: Sequence[str], note_load: bool = False) -> DataFrame:
         """Replace the rows of the batch's keys and add the rest, as ``merge_upsert`` does.
 
-        Only the batch is written, and merging it again changes nothing. An empty batch makes no
-        new version. Returns the table.
+        Only the partitions that gain or lose a row are rewritten; in a table without partitions,
+        only the files that lose one. Merging a batch again changes no value, and an empty one
+        makes no new version. Returns the table.
         """
         if not self.exists():
-            return self.replace(merge_upsert(batch, [], keys), note_load)
-        version = self._current()
-        if version["keys"] not in ([], list(keys)):
-            self.compact()
-        elif len(version["parts"]) > MAX_PENDING_BATCHES:
-            self._fold(version["parts"], keys)
-        parts, added = self._current()["parts"], self._write(batch, None, note_load)
-        known = {REMOVED, *(field["name"] for part in parts for field in part["schema"]["fields"])}
-        stored = self._scan(added)
-        if added.get("latest_load") or not known.issuperset(batch.columns) or not stored.isEmpty():
-            added["replaces_in"] = self._partitions_holding(parts[0], stored, keys)
-            self._commit([*parts, added], keys)
-        return self.read()
-
-    def compact(self) -> None:
-        """Rewrite the table with its merged batches applied, if it has any."""
-        first, *later = self._current()["parts"]
-        if later:
-            self.replace(self.read(), "latest_load" in first)
+            return self.replace(merge_upsert(batch, [], keys), keys, note_load)
+        current = self._current()
+        stored, partition_by = self._scan(current), current["partition_by"]
+        with scratch_space(self.location.spark) as scratch:
+            batch = scratch.hold(batch)
+            if {REMOVED, *stored.columns}.issuperset(batch.columns) and batch.isEmpty():
+                return stored
+            if partition_by:
+                touched = stored.where(touched_partitions(stored, batch, keys, partition_by))
+            else:
+                near = stored.where(key_ranges(batch, keys[0])).select(*keys, "_metadata")
+                touched = matching(near, batch, keys)
+            files = touched.select("_metadata.file_path").distinct().collect()
+            stale = _pieces((file for (file,) in files), partition_by)
+            merged = merge_upsert(self._scan(current | {"paths": stale}), [batch], keys)
+            version = self._write(merged, current["number"] + 1, partition_by, keys)
+            version["paths"] += sorted(_pieces(stored.inputFiles(), partition_by) - stale)
+            # A removal may take away the latest row, which only a scan can tell.
+            is_noted = note_load and REMOVED not in batch.columns
+            loads = (self.latest_load(), _latest_load(batch)) if is_noted else ()
+        self._commit(version, max(filter(None, loads), default=None))
+        return self._scan(version)
 
     def folder(self) -> str:
-        """Path of one folder that holds the whole table, for other tools. Compacts it first."""
-        self.compact()
-        return self._path(self._current()["parts"][0])
+        """Path of one folder that holds the whole table, for other tools; rewritten if need be."""
+        if len(self._current()["paths"]) > 1:
+            self.replace(self.read(), (), bool(self._current()["latest_load"]))
+        return f"{self.location.uri}/{self._current()['paths'][0]}"
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned writes, for the owner's retention job to clear."""
-        used = {_VERSIONS, *(part["folder"] for part in self._current()["parts"])}
+        used = {_VERSIONS, *(path.partition("/")[0] for path in self._current()["paths"])}
         return [f"{self.location.uri}/{name}" for name in self.location.names() if name not in used]
 
-    def _fold(self, parts: list[dict], keys: Sequence[str]) -> None:
-        base, *batches = map(self._scan, parts)
-        if sum(map(estimated_bytes, batches)) > MAX_PENDING_SHARE * estimated_bytes(base):
-            self.compact()
-        else:
-            folded = self._write(combine_batches(batches, keys))
-            folded["replaces_in"] = list({v for p in parts[1:] for v in p.get("replaces_in", ())})
-            if all("latest_load" in part for part in parts[1:]):
-                folded["latest_load"] = max(part["latest_load"] for part in parts[1:])
-            self._commit([parts[0], folded], keys)
-
-    def _partitions_holding(self, part: dict, batch: DataFrame, keys: Sequence[str]) -> list:
-        """The values, as text, of a part's partitions that have any of the batch's keys."""
-        if not part.get("partition_by"):
-            return []
-        value = F.col(part["partition_by"]).cast("string").alias("_partition")
-        found = matching(self._scan(part).select(*keys, value), batch, keys)
-        return [row["_partition"] for row in found.select("_partition").distinct().collect()]
-
     def _write(
-        self, rows: DataFrame, partition_by: str | None = None, note_load: bool = False
+        self, rows: DataFrame, number: int, partition_by: str | None, sort_by: Sequence[str]
     ) -> dict:
-        version = self._latest_version() + 1
-        part = {
-            "version": version,
-            "folder": f"{version:08}-{uuid.uuid4().hex[:8]}",
-            "schema": rows.schema.jsonValue(),
-            "partition_by": partition_by,
-        }
-        if partition_by is None:
-            rows.write.parquet(self._path(part))
-        else:
-            # Rebalancing gives each partition few, full files, and still splits a large one.
-            gathered = rows.hint("rebalance", partition_by)
-            gathered.write.partitionBy(partition_by).parquet(self._path(part))
-        # A removal may take away the latest row, which only a scan can tell.
-        if note_load and REMOVED not in rows.columns:
-            latest = self._scan(part).agg(F.max(LOADED_AT)).first()[0]
-            part["latest_load"] = latest.isoformat() if latest else ""
-        return part
-
-    def _scan(self, part: dict) -> DataFrame:
-        schema = StructType.fromJson(part["schema"])
-        rows = self.location.spark.read.schema(schema).parquet(self._path(part))
-        # A partition column is read last, wherever it was written.
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
-
-    def _path(self, part: dict) -> str:
-        return f"{self.location.uri}/{part['folder']}"
-
-    def _commit(self, parts: list[dict], keys: Sequence[str]) -> None:
+        # Named like a partition, the folders of several writes can be read in one scan.
+        folder = f"write_id={number:08}-{uuid.uuid4().hex[:8]}"
+        writer = in_file_order(rows, partition_by, sort_by).write
+        writer.parquet(f"{self.location.uri}/{folder}", partitionBy=partition_by)
+        schema = rows.schema.jsonValue()
+        return {"number": number, "schema": schema, "partition_by": partition_by, "paths": [folder]}
+
+    def _scan(self, version: dict) -> DataFrame:
+        schema, base = StructType.fromJson(version["schema"]), self.location.uri
+        reader = self.location.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{path}" for path in version["paths"]))
+        return rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+
+    def _commit(self, version: dict, latest_load: datetime | None) -> None:
         # The number was chosen before the write, so a second writer in between is an error.
-        listing = json.dumps({"keys": list(keys), "parts": parts})
-        self._version_file(parts[-1]["version"]).create_text(listing)
+        listing = json.dumps(version | {"latest_load": latest_load}, default=datetime.isoformat)
+        self._version_file(version["number"]).create_text(listing)
 
     def _current(self) -> dict:
-        version = self._latest_version()
-        if version == 0:
-            raise MissingTableError(f"no table at {self.location.uri}")
-        return json.loads(self._version_file(version).read_text())
+        number = self._latest_version()
+        version = json.loads(self._version_file(number).read_text()) if number else {}
+        if "paths" not in version:
+            raise MissingTableError(f"no table of this layout at {self.location.uri}")
+        return version
 
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so a search replaces an ever longer listing."""
@@ -249,12 +195,30 @@ class Warehouse:
         """Read the named tables, or fail naming all that are missing."""
         if not self.location.exists():
             raise MissingTableError(f"no warehouse at {self.location.uri}")
-        tables = {name: self[name].read_or_none() for name in names}
-        if missing := [name for name, rows in tables.items() if rows is None]:
+        tables = {name: self[name] for name in names}
+        if missing := [name for name, table in tables.items() if not table.exists()]:
             raise MissingTableError(f"missing in {self.location.uri}: {', '.join(missing)}")
-        return tables
+        return {name: table.read() for name, table in tables.items()}
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.names():
             self[name].read().createOrReplaceTempView(name)
+
+
+def in_file_order(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str]) -> DataFrame:
+    """Rows arranged for a write that gives each partition few, full and sorted files."""
+    if partition_by:
+        # Unlike a plain repartition, rebalancing still splits a large partition.
+        return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    return rows.sortWithinPartitions(*sort_by) if sort_by else rows
+
+
+def _pieces(file_uris: Iterable[str], partition_by: str | None) -> set[str]:
+    """What a merge rewrites as a whole, relative to the table: partitions, or else single files."""
+    steps = slice(-3, -1) if partition_by else slice(-2, None)
+    return {unquote("/".join(uri.split("/")[steps])) for uri in file_uris}
+
+
+def _latest_load(rows: DataFrame) -> datetime | None:
+    return rows.agg(F.max(LOADED_AT)).first()[0]

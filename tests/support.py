@@ -79,6 +79,19 @@ def session_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that has, after the block, the rows that each of its stages read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    tracker, first = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        if tracker.getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def queries_of(module: ModuleType) -> list[Callable]:
     """The public functions that a module defines."""
     functions = inspect.getmembers(module, inspect.isfunction)
