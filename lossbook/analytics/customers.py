@@ -11,6 +11,7 @@ from lossbook.operators.graphs import chain_positions, connected_components
 from lossbook.operators.grids import stack, zero_filled
 from lossbook.operators.joins import lookup
 from lossbook.operators.sequences import row_number, running_total, scan
+from lossbook.operators.skew import heavy_groups
 from lossbook.storage import checkpoint
 
 
@@ -48,11 +49,12 @@ def customer_profitability(experience: DataFrame) -> DataFrame:
             ratio("incurred_loss", "earned_premium").alias("loss_ratio"),
         )
     )
-    margins = customers.groupBy("margin").count()
+    margins = checkpoint(customers.groupBy("margin").count())
     ranks = scan(margins, [], [-F.col("margin")], {"through": running_total("count")}).select(
         "margin", (F.col("through") - F.col("count") + 1).alias("margin_rank")
     )
-    return lookup(customers, ranks, ["margin"]).select(*customers.columns, "margin_rank")
+    hot = heavy_groups(margins, ["margin"], "count")
+    return lookup(customers, ranks, ["margin"], hot=hot).select(*customers.columns, "margin_rank")
 
 
 def renewal_links(policy_cover: DataFrame) -> DataFrame:
@@ -140,7 +142,8 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 
     Two ids are linked by the same real email, or by the same name and birth date. Each id is
     tied only to the smallest id that shares a trait, so a shared mailbox adds one edge per
-    member and not one per pair.
+    member and not one per pair. The holders of a dominant trait, and the members of a giant
+    cluster, are spread over many tasks.
     """
     email = F.col("email")
     names = [F.lower("first_name"), F.lower("last_name"), F.col("date_of_birth").cast("string")]
@@ -150,16 +153,18 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     )
     people = checkpoint(customers.select("customer_id", F.array_compact(traits).alias("traits")))
     holders = people.select("customer_id", F.explode("traits").alias("trait"))
-    shared = (
+    shared = checkpoint(
         holders.groupBy("trait")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    edges = lookup(holders, shared, ["trait"], "inner").select("customer_id", "first_holder")
+    tied = lookup(holders, shared, ["trait"], "inner", heavy_groups(shared, ["trait"], "holders"))
+    edges = tied.select("customer_id", "first_holder")
     members = connected_components(edges).toDF("customer_id", "cluster_id")
-    sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    sizes = checkpoint(members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
+    giants = heavy_groups(sizes, ["cluster_id"], "cluster_size")
     roots = sizes.withColumn("customer_id", F.col("cluster_id"))
-    linked = stack([lookup(members, sizes, ["cluster_id"]), roots])
+    linked = stack([lookup(members, sizes, ["cluster_id"], hot=giants), roots])
     return people.join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook import Book, Warehouse
-from lossbook.analytics import outliers
+from lossbook.analytics import customers, outliers
 from lossbook.analytics import queries as analytics
+from lossbook.models import premiums
 from lossbook.models import queries as models
 from lossbook.models.lineage import TABLE_INPUTS
 from lossbook.operators import graphs
@@ -20,7 +21,7 @@ from lossbook.quality import checks
 from lossbook.quality import queries as quality
 from lossbook.storage import checkpoint
 from tests.records import endorsement, policy
-from tests.support import assert_matches_spec, feeds_of, session_conf, texts
+from tests.support import assert_matches_spec, feeds_of, frame, rows_read, session_conf, texts
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -120,20 +121,80 @@ def test_data_tests_explode_no_row_and_shuffle_a_parent_key_once(spark, plan_of,
     assert plan.count("hashpartitioning") == plan.count("ReadSchema: struct<parent") == 1
 
 
-def test_a_merge_neither_shuffles_nor_rewrites_untouched_months(spark, plan_of):
+def test_a_merge_reads_and_rewrites_only_its_months_and_leaves_a_plain_scan(spark, plan_of):
     table = Warehouse(spark, partition_by={"fact": "month"})["fact"]
-    base = table.replace(spark.range(2400).selectExpr("id", "int(id % 24) month", "0 amount"))
-    moved = spark.range(5, 6).selectExpr("id", "23 month", "7 amount")
-    merged = table.merge(moved, ["id"])
-    assert set(base.inputFiles()) < set(merged.inputFiles())
-    assert texts(merged.where("id = 5 or amount > 0")) == [("5", "23", "7")]
-    assert merged.count() == 2400
-
+    rows = spark.range(24_000).selectExpr("id", "int(id / 1000) month", "0 amount")
+    base = table.replace(rows, ["id"])
+    moved = frame(spark, "id long, month int, amount int", [(5005, 6, 7), (23_999, 23, 8)])
+    with rows_read(spark) as read:
+        merged = table.merge(moved, ["id"])
+    assert sum(read) < 24_000 / 2
+    rewritten = {file.split("/")[-2] for file in {*base.inputFiles()} - {*merged.inputFiles()}}
+    assert rewritten == {"month=5", "month=6", "month=23"}
+    assert texts(merged.where("id = 5005 or amount > 0")) == texts(moved)
+    assert merged.count() == 24_000
+
+    plan = plan_of(table.read().where("month = 6"))
+    assert not re.search("Join|Union|Exchange", plan)
+    assert re.search(r"PartitionFilters: .*month.* = 6", plan)
+
+
+@pytest.mark.parametrize("staged", [(), ("stg_premiums", "stg_policies", "premium_earned_monthly")])
+def test_the_premium_fact_joins_groups_and_orders_on_one_exchange(spark, tiny_dir, capsys, staged):
     with session_conf(spark, NOTHING_IS_SMALL | {ADAPTIVE: False}):
-        tree, _, details = plan_of(table.read()).partition("\n\n")
-    untouched, touched, *_ = re.findall("PartitionFilters: (.*)", details)
-    assert tree.index("Scan") < tree.index("Join")
-    assert "NOT" in untouched and "NOT" not in touched and "5" in touched
+        Book.open(spark, tiny_dir).checkpoint(*staged).fct_premium_earned.explain()
+    from_the_premiums = capsys.readouterr().out.partition("FileScan")[0]
+    steps = re.findall(r"Window|SortMergeJoin|hashpartitioning\(\w+?_", from_the_premiums)
+    assert steps[:3] == ["Window", "SortMergeJoin", "hashpartitioning(policy_"]
+    assert from_the_premiums.count("Exchange") == (1 if staged else 2)
+
+
+def test_the_premium_fact_still_spreads_the_master_policy(spark, small_dir, plan_of, monkeypatch):
+    parts, prorate = [], premiums.premium_pieces
+
+    def watched(installments, as_of):
+        parts.append(installments)
+        return prorate(installments, as_of)
+
+    monkeypatch.setattr(premiums, "premium_pieces", watched)
+    with session_conf(spark, NOTHING_IS_SMALL | {HOT_KEY_ROWS: 1000, ADAPTIVE: False}):
+        fact = Book.open(spark, small_dir).fct_premium_earned
+        ordinary, hot = parts
+        assert ordinary.groupBy("policy_id").count().where("count > 1000").isEmpty()
+        assert largest_task_share(hot) < 0.2
+        assert plan_of(fact).count("ReadSchema: struct<premium_id") == 1
+        assert_matches_spec(fact, "fct_premium_earned", small_dir)
+
+
+def test_a_dominant_email_cluster_and_margin_are_spread(spark, monkeypatch):
+    busiest = []
+
+    def watched_lookup(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task
+        busiest.append(tasks.value_counts(normalize=True).max())
+        return joined
+
+    monkeypatch.setattr(customers, "lookup", watched_lookup)
+    # The customers and their mailboxes are made up. Two in three share one and have no business.
+    people = spark.range(3000).selectExpr(
+        "format_string('C%04d', id) customer_id",
+        "concat(if(id % 3 > 0, 'office', string(id)), '@example.com') email",
+        "'A' first_name",
+        "string(id) last_name",
+        "date '1990-01-01' date_of_birth",
+        "'INDIVIDUAL' customer_type",
+        "if(id % 3 > 0, 0, id + 1) earned_premium",
+        *(f"0 {name}" for name in ("policy_count", "claim_count", "incurred_loss")),
+    )
+    with session_conf(spark, NOTHING_IS_SMALL | {ADAPTIVE: False, HOT_KEY_ROWS: 100}):
+        clusters = customers.customer_identity_clusters(people).where("cluster_size > 1")
+        assert texts(clusters.groupBy("cluster_id", "cluster_size").count()) == [
+            ("C0001", "2000", "2000")
+        ]
+        last = customers.customer_profitability(people).where("margin = 0")
+        assert texts(last.groupBy("margin_rank").count()) == [("1001", "2000")]
+    assert len(busiest) == 3 and max(busiest) < 0.2
 
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
@@ -160,6 +221,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
     [
         models.policy_versions,
         models.fct_claims,
+        models.fct_premium_earned,
         models.loss_ratio_monthly,
         analytics.claim_reserve_history,
         analytics.renewal_chains,
