@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.columns import surrogate_key
@@ -59,16 +59,19 @@ def valid_claims(
     Status, reserve and close date are the latest known, even if they arrived after that date.
     """
     terms = policies.select("policy_id", *POLICY_DETAILS)
-    loss = F.col("loss_date")
+    loss, ages = F.col("loss_date"), claim_ages(as_of)
     within_term = (loss >= F.col("effective_date")) & (loss < F.col("expiration_date"))
-    return reported_claims(claims, terms, as_of, hot_policies).withColumns(
-        {
-            "is_open": F.col("claim_status") == "OPEN",
-            "days_to_report": F.datediff("reported_date", loss),
-            "days_open": F.datediff(F.coalesce("closed_date", F.lit(as_of)), "reported_date"),
-            "is_loss_within_term": within_term,
-        }
-    )
+    reported = reported_claims(claims, terms, as_of, hot_policies)
+    return reported.withColumns(ages | {"is_loss_within_term": within_term})
+
+
+def claim_ages(as_of: date) -> dict[str, Column]:
+    """What follows from a claim's header alone."""
+    return {
+        "is_open": F.col("claim_status") == "OPEN",
+        "days_to_report": F.datediff("reported_date", "loss_date"),
+        "days_open": F.datediff(F.coalesce("closed_date", F.lit(as_of)), "reported_date"),
+    }
 
 
 def claims_enriched(valid: DataFrame, totals: DataFrame) -> DataFrame:
