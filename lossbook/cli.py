@@ -15,7 +15,7 @@ from lossbook.analytics import queries as analytics
 from lossbook.learning import queries as learning
 from lossbook.models.book import Book
 from lossbook.models.reports import table_summary
-from lossbook.plans import build, export, history, ingest, payments, release
+from lossbook.plans import build, export, history, ingest, layers, payments, release
 from lossbook.plans.run import StageError, run_all
 from lossbook.quality import queries as quality
 from lossbook.quality.checks import WARN
@@ -56,6 +56,14 @@ _OPTIONS = {
         "help": "relations, or single tests as relation.subject.test, whose failures only warn",
     },
     "--schema": {"required": True, "help": "catalog schema in which to register the marts"},
+    "--prefix": {"default": "", "help": "the catalog's schemas are PREFIX_raw, PREFIX_marts, ..."},
+    "--views": {
+        "nargs": "*",
+        "default": layers.DEFAULT_VIEWS,
+        "choices": layers.POSSIBLE_VIEWS,
+        "metavar": "RELATION",
+        "help": "staging and intermediate relations to be views (default: all but policy_versions)",
+    },
     "--save-as": {"metavar": "TABLE", "help": "also store every row as this warehouse table"},
     "--full-refresh": {"action": "store_true", "help": "rebuild the payment fact from scratch"},
     "--files": {"required": True, "help": "folder of delivered payment files"},
@@ -75,7 +83,7 @@ def run_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     output = Warehouse(book.spark, args.output)
     gates = (args.strict, args.severities)
     result, folders = run_all(book.feeds, warehouse, output, book.settings, *gates)
-    _show_findings(result)
+    _show_findings(result.report)
     _show_places(folders)
 
 
@@ -117,7 +125,7 @@ def repair_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
 def build_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Build and test every table."""
     result = build.build_warehouse(book, warehouse, args.strict, args.full_refresh, args.severities)
-    _show_findings(result)
+    _show_findings(result.report)
     if args.strict:
         result.raise_for_errors()
 
@@ -131,7 +139,7 @@ def close_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
 def check_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Run the data tests on the stored tables. Fails on errors, but not on warnings."""
     result = build.retest_warehouse(book, warehouse, args.severities)
-    _show_findings(result)
+    _show_findings(result.report)
     result.raise_for_errors()
 
 
@@ -158,6 +166,15 @@ def register_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     _show_places(release.register_marts(warehouse, args.schema))
 
 
+def layers_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
+    """Append any --feeds to the catalog's raw schema, then build and test the layers on top."""
+    if args.feeds:
+        layers.Layers(book.spark, args.prefix).land(book.feeds)
+    options = (args.prefix, args.views, args.strict, args.severities)
+    report = layers.build_layers(book.spark, book.settings, *options)
+    _show_findings(warehouse[build.QUALITY_REPORT].replace(report))
+
+
 def report_command(args: Namespace, book: Book, warehouse: Warehouse) -> None:
     """Store an audit, an analysis or a model's scores as the table of its name."""
     source = build.stored_book(book, warehouse) if args.stored else book
@@ -194,6 +211,7 @@ _COMMANDS: dict[Callable[[Namespace, Book, Warehouse], None], tuple[str, ...]] =
     export_command: ("--output",),
     release_command: ("--schema", "--output"),
     register_command: ("--schema",),
+    layers_command: ("--prefix", "--views", "--strict", "--warn"),
     report_command: ("name", "--stored"),
     stream_command: ("job", "--landing", "--every", "--files-per-batch"),
     sql_command: ("statement", "--save-as"),
@@ -264,9 +282,9 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
-def _show_findings(result: build.Build) -> None:
-    _show(result.report.where("violations > 0").orderBy("relation", "subject", "test"))
-    _show(result.report.groupBy("status").count().orderBy("status"))
+def _show_findings(report: DataFrame) -> None:
+    _show(report.where("violations > 0").orderBy("relation", "subject", "test"))
+    _show(report.groupBy("status").count().orderBy("status"))
 
 
 def _show_places(places: dict[str, str]) -> None:

@@ -16,10 +16,11 @@ DAYS_PER_YEAR = 365.25
 # The accepted date layouts: year-month-day, year/month/day and month/day/year.
 _YEAR = r"(?!0000)\d{4}"
 _PLAIN_ISO = rf"\A{_YEAR}-\d\d-\d\d\z"
-_YEAR_FIRST = rf"(?<y>{_YEAR})(?<mark>[-/])(?<m>\d\d?)\k<mark>(?<d>\d\d?)"
-_YEAR_LAST = rf"(?<M>\d\d?)/(?<D>\d\d?)/(?<Y>{_YEAR})"
+_YEAR_FIRST = rf"({_YEAR})([-/])(\d\d?)\2(\d\d?)"
+_YEAR_LAST = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 _ANY_LAYOUT = rf"\A[{PADDING}]*(?:{_YEAR_FIRST}|{_YEAR_LAST})[{PADDING}]*\z"
-_AS_ISO = "${y}${Y}-${m}${M}-${d}${D}"
+# Year, month and day of either order. SQL would take groups named in braces for its own variables.
+_AS_ISO = "$1$7-$3$5-$4$6"
 
 
 def is_plain_iso(text: ColumnOrName) -> Column:
@@ -39,6 +40,13 @@ def parse_date(text: ColumnOrName) -> Column:
     return iso.try_cast("date")
 
 
+def parse_date_sql(text: str) -> str:
+    """``parse_date`` of a column, as Spark SQL."""
+    rewritten = f"regexp_replace({text}, r'{_ANY_LAYOUT}', '{_AS_ISO}')"
+    other_layout = f"if({text} rlike r'{_ANY_LAYOUT}', {rewritten}, null)"
+    return f"try_cast(if({text} rlike r'{_PLAIN_ISO}', {text}, {other_layout}) as date)"
+
+
 def date_key(day: ColumnOrName) -> Column:
     """The date as the integer yyyymmdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -20,6 +20,7 @@ from lossbook.plans.build import Build, build_warehouse, close_month
 from lossbook.plans.export import REQUIRED_TABLES, SUMMARY, SUMMARY_SCHEMA, export_reports
 from lossbook.plans.history import backfill_history, snapshot_policies
 from lossbook.plans.ingest import ingest_payment_files
+from lossbook.plans.layers import Layers, build_layers
 from lossbook.plans.payments import PAYMENT_FACT, load_payments, payment_drift, repair_payments
 from lossbook.plans.release import release_month
 from lossbook.plans.run import run_all
@@ -27,7 +28,7 @@ from lossbook.quality import suites
 from lossbook.quality.checks import WARN
 from lossbook.session import side_by_side
 from lossbook.sources.csv_files import read_records
-from lossbook.sources.schemas import FILE_LINES_SCHEMA
+from lossbook.sources.schemas import FILE_LINES_SCHEMA, VERSIONED_FEEDS
 from lossbook.sources.tables import Warehouse
 from lossbook.storage import ScratchFolder, checkpoint
 
@@ -103,6 +104,32 @@ def publish_marts(
     return stack(seen).withColumnRenamed("relation", "name")
 
 
+def catalog_layers(spark: SparkSession, source: Source) -> DataFrame:
+    """Build in catalog layers, land a month's rows, and rebuild; return what others read each time.
+
+    The first build is the close of the month before, from only the rows loaded by then.
+    """
+    earlier, book = _monthly_runs(Book.open(spark, source), 2)
+    layers = Layers(spark, f"lossbook_{uuid.uuid4().hex}")
+
+    def read_by_others(phase: str) -> DataFrame:
+        seen = checkpoint(Layers(spark.newSession(), layers.prefix).inventory())
+        return spark.read.parquet(*seen.inputFiles()).select(F.lit(phase).alias("phase"), "*")
+
+    layers.create(ScratchFolder(spark).uri)
+    try:
+        layers.land(earlier.feeds)
+        build_layers(spark, earlier.settings, layers.prefix)
+        built = read_by_others("built")
+        layers.land(book.feeds.loaded_after(earlier.settings.as_of), VERSIONED_FEEDS)
+        landed = read_by_others("landed")
+        build_layers(spark, book.settings, layers.prefix)
+        return stack([built, landed, read_by_others("rebuilt")])
+    finally:
+        for schema in layers.schemas:
+            spark.sql(f"drop schema {schema} cascade")
+
+
 def export_extracts(spark: SparkSession, source: Source) -> DataFrame:
     """Store the marts and export their reports; return the lines that were written."""
     warehouse = Warehouse(spark)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime, time, timedelta
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.functions.dates import local_time
@@ -64,10 +64,13 @@ class Feeds:
 
     def loaded_by(self, day: date) -> "Feeds":
         """The feeds as they stood at the end of a day, for repeating a run of that day."""
-        midnight = local_time(datetime.combine(day + timedelta(days=1), time.min))
+        return Feeds(self.spark, lambda feed: self[feed].where(_is_loaded_by(feed, day)))
+
+    def loaded_after(self, day: date) -> "Feeds":
+        """The rows that ``loaded_by`` leaves out."""
+        return Feeds(self.spark, lambda feed: self[feed].where(~_is_loaded_by(feed, day)))
 
-        def read(feed: str) -> DataFrame:
-            rows = self[feed]
-            return rows.where(F.col(LOADED_AT) < midnight) if feed in VERSIONED_FEEDS else rows
 
-        return Feeds(self.spark, read)
+def _is_loaded_by(feed: str, day: date) -> Column:
+    midnight = local_time(datetime.combine(day + timedelta(days=1), time.min))
+    return F.col(LOADED_AT) < midnight if feed in VERSIONED_FEEDS else F.lit(True)
