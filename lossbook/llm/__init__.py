@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training.
 
 Filters (``toxicity``, ``quality_classifier``, ``line_rules``), near-duplicate removal
-(``simhash``), licence scans (``licenses``), source mixing (``mixing``), tokenizing (``pieces``,
-``token_counts``, ``token_files``) and vector search (``impact_search``).
+(``simhash``), benchmark removal (``decontamination``), licence scans (``licenses``), source mixing
+(``mixing``, ``topics``), tokenizing (``pieces``, ``token_counts``, ``token_files``), vector search
+(``impact_search``), chat repair (``conversations``) and spelling groups (``spelling``).
 
 Documents are rows with ``doc_id`` and ``text``. The rest of lossbook does not depend on this
 package. Its executors need NumPy and PyArrow, and xxhash, tokenizers or sentencepiece for the

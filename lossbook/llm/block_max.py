@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lossbook.llm.words import narrowed, offsets_of, ranges
+from lossbook.llm.words import offsets_of, ranges
 from lossbook.llm.workers import equal_runs
 
 # Similarities are compared at this many decimals, so that rounding noise does not break ties.
@@ -87,7 +87,8 @@ class BlockMaxIndex(Rows):
             sizes += np.bincount(terms, minlength=n_terms)
         starts, is_long = offsets_of(sizes), sizes > _SHORT_LIST
         places = np.where(is_long, is_long.cumsum() - 1, -1).astype(np.int32)
-        maxima = np.zeros((is_long.sum(), _blocks(len(rows))), np.uint8)
+        n_blocks = np.int64(_blocks(len(rows)))
+        maxima = np.zeros(is_long.sum() * n_blocks, np.uint8)
         holders = np.empty(len(rows.terms), np.min_scalar_type(len(rows)))
         held, free = np.empty_like(rows.counts), starts[:-1].copy()
         for owners, terms, counts in rows.chunks():
@@ -97,11 +98,10 @@ class BlockMaxIndex(Rows):
             holders[slots], held[slots] = owners[order], counts[order]
             free[present] += times
             bounded = is_long[terms]
-            cells = places[terms[bounded]], owners[bounded] // BLOCK_ROWS
-            steps = narrowed(np.ceil(damped(counts[bounded]) / _MAXIMUM_STEP).astype(np.int64))
-            np.maximum.at(maxima.reshape(-1), np.ravel_multi_index(cells, maxima.shape), steps)
-        arrays = rows.offsets, rows.terms, rows.counts, starts, holders, held, places
-        return cls(*arrays, maxima.reshape(-1))
+            cells = places[terms[bounded]] * n_blocks + owners[bounded] // BLOCK_ROWS
+            steps = np.ceil(damped(counts[bounded]) / _MAXIMUM_STEP).astype(np.uint8)
+            np.maximum.at(maxima, cells, steps)
+        return cls(rows.offsets, rows.terms, rows.counts, starts, holders, held, places, maxima)
 
 
 class Search:

@@ -226,7 +226,8 @@ def _count_shard(counted: Shards, examples: pa.Table) -> pa.Table:
     a total one, so a retried task stores what the first one reported.
     """
     examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    sizes, parts, seen = [], [], []
+    # No text has the empty term. It makes even a shard of wordless examples report a row.
+    sizes, parts, seen = [], [], [pa.table({"term": [""], "texts": [0]})]
     for rows in row_slices(examples.to_batches()):
         matrix, terms = count_terms(rows["text"].cast(pa.string()))
         sizes.append(np.bincount(matrix.rows, minlength=len(rows)))

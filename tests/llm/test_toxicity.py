@@ -70,7 +70,7 @@ def test_every_term_of_the_examples_is_indexed(corpus, model):
     (shard,) = model.index.shards
     assert sorted(shard.doc_ids) == [*range(250)]
     expected = {term for number in range(250) for term in terms_of(corpus[number])}
-    assert set(shard.vocabulary.to_pylist()) == expected
+    assert set(shard.vocabulary.to_pylist()) == expected | {""}
     assert model.index.vectors(pa.array(corpus.values())).scales.min() > 0
 
 
@@ -184,7 +184,11 @@ def test_odd_documents_are_all_scored_and_kept(odd_documents, no_documents, mode
     assert score_toxicity(no_documents, model).isEmpty()
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 0)], [(None, 1), (3, None), (4, 0), (50, 0), (99, 1)]])
+@pytest.mark.parametrize(
+    "labels",
+    [[], [(3, 0)], [(0, 0), (2, 0)], [(None, 1), (3, None), (4, 0), (50, 0), (99, 1)]],
+    ids=["none", "one", "wordless", "odd"],
+)
 def test_without_toxic_examples_everything_is_kept(spark, odd_documents, labels):
     model = fit_toxicity(odd_documents, frame(spark, LABELS, labels))
     assert score_toxicity(odd_documents, model).where("not kept").isEmpty()
