@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from lossbook.functions.columns import any_of
 from lossbook.functions.dates import local_time
 from lossbook.operators.grids import stack
-from lossbook.operators.joins import lookup, matching
+from lossbook.operators.joins import fits_broadcast, lookup, matching
 
 # Optional flag of a batch: its row only names a key whose rows are to go.
 REMOVED = "_removed"
 
-_MAX_RANGES = 127
+_RANGES = 48
+_PREFIX_CHARS = 24
 
 
 def lookback_batch(
@@ -52,22 +53,27 @@ def with_removals(batch: DataFrame, keys: DataFrame) -> DataFrame:
     return stack([batch, keys.withColumn(REMOVED, F.lit(True))])
 
 
-def key_ranges(batch: DataFrame, key: str, by: str | None = None) -> Column:
-    """A filter that all keys of a batch pass, and that lets a scan of sorted files skip the rest.
+def near_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The target's rows in some ranges that cover a batch's keys, so that a scan skips the rest.
 
-    Args:
-        by: A column with few values, such as the month. Each gets a range of its own, so that one
-            correction of an old record does not stretch the range over all that came since.
+    Keys share a range if they begin alike, in as many characters as keep the ranges few. So a run
+    of new ids is one range, and the correction of an old record is another with just that id.
     """
+    if fits_broadcast(target):
+        return target
+    text, kind = f"string({key})", batch.schema[key].dataType
+    counts = (f"approx_count_distinct(left({text}, {n}), 0.2)" for n in range(_PREFIX_CHARS))
+    length = sum(count <= _RANGES for count in batch.selectExpr(*counts).first()) - 1
     ends = (end(key).cast("string") for end in (F.min, F.max))
-    group = F.pmod(F.hash(by), F.lit(_MAX_RANGES)) if by else F.lit(True)
-    ranges, kind = batch.groupBy(group).agg(*ends).collect(), batch.schema[key].dataType
-    return any_of(F.col(key).between(*(F.lit(end).cast(kind) for end in row[1:])) for row in ranges)
+    ranges = batch.groupBy(F.expr(f"left({text}, {length})")).agg(*ends).collect()
+    return target.where(
+        any_of(F.col(key).between(*(F.lit(end).cast(kind) for end in row[1:])) for row in ranges)
+    )
 
 
 def touched_partitions(target: DataFrame, batch: DataFrame, keys: Sequence[str], by: str) -> Column:
     """A filter for the partitions that a stored batch adds rows to, or replaces rows in."""
-    near = target.where(key_ranges(batch, keys[0], by)).select(*keys, F.col(by).alias("_value"))
+    near = near_keys(target, batch, keys[0]).select(*keys, F.col(by).alias("_value"))
     added = merge_upsert(batch, [], keys).select(F.col(by).alias("_value"))
     found = stack([matching(near, batch, keys), added]).select(F.col("_value").cast("string"))
     values, partition = {value for (value,) in found.distinct().collect()}, F.col(by).cast("string")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossbook.operators.joins import matching
-from lossbook.operators.merge import REMOVED, key_ranges, merge_upsert, touched_partitions
+from lossbook.operators.merge import REMOVED, merge_upsert, near_keys, touched_partitions
 from lossbook.sources.extracts import Extract
 from lossbook.sources.schemas import LOADED_AT
 from lossbook.storage import ScratchFolder, SharedPath, scratch_space
@@ -53,9 +53,8 @@ class Table:
         return self._scan(self._current())
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``wanted``, of which only a range is scanned."""
-        near = self.read().where(key_ranges(wanted, wanted.columns[0]))
-        return matching(near, wanted, wanted.columns)
+        """The rows that agree with some row of ``wanted``, scanning only near its first column."""
+        return matching(near_keys(self.read(), wanted, wanted.columns[0]), wanted, wanted.columns)
 
     def latest_load(self) -> datetime | None:
         """The greatest load time of any row: as it was noted with the writes, or else by a scan."""
@@ -94,7 +93,7 @@ class Table:
             if partition_by:
                 touched = stored.where(touched_partitions(stored, batch, keys, partition_by))
             else:
-                near = stored.where(key_ranges(batch, keys[0])).select(*keys, "_metadata")
+                near = near_keys(stored, batch, keys[0]).select(*keys, "_metadata")
                 touched = matching(near, batch, keys)
             files = touched.select("_metadata.file_path").distinct().collect()
             stale = _pieces((file for (file,) in files), partition_by)
@@ -113,16 +112,19 @@ class Table:
             self.replace(self.read(), (), bool(self._current()["latest_load"]))
         return f"{self.location.uri}/{self._current()['paths'][0]}"
 
-    def unused_folders(self) -> list[str]:
-        """Paths of superseded and abandoned writes, for the owner's retention job to clear."""
-        used = {_VERSIONS, *(path.partition("/")[0] for path in self._current()["paths"])}
-        return [f"{self.location.uri}/{name}" for name in self.location.names() if name not in used]
+    def unused_paths(self) -> list[str]:
+        """What superseded and abandoned writes have left, for the owner's retention job."""
+        used = {_VERSIONS, *self._current()["paths"]}
+        split = {path.partition("/")[0] for path in used} - used
+        parts = (f"{top}/{name}" for top in split for name in (self.location / top).names())
+        unused = {*self.location.names(), *parts} - used - split
+        return sorted(f"{self.location.uri}/{path}" for path in unused)
 
     def _write(
         self, rows: DataFrame, number: int, partition_by: str | None, sort_by: Sequence[str]
     ) -> dict:
         # Named like a partition, the folders of several writes can be read in one scan.
-        folder = f"write_id={number:08}-{uuid.uuid4().hex[:8]}"
+        folder = f"lossbook_write={number:08}-{uuid.uuid4().hex[:8]}"
         writer = in_file_order(rows, partition_by, sort_by).write
         writer.parquet(f"{self.location.uri}/{folder}", partitionBy=partition_by)
         schema = rows.schema.jsonValue()
