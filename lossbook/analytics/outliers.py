@@ -105,9 +105,12 @@ def excess_over_peers(signals: DataFrame, min_peers: int = 30) -> DataFrame:
     strongest = F.greatest(
         *(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in SIGNALS)
     )
+    compared = claims
+    for peers, table in {"cause": common_causes, "line": norms("line")}.items():
+        joined = lookup(compared, checkpoint(table), [peers], hot="sample")
+        compared = joined.select(*compared.columns, f"{peers}_norms")
     return (
-        lookup(lookup(claims, common_causes, ["cause"]), norms("line"), ["line"])
-        .withColumn("norms", F.coalesce("cause_norms", "line_norms"))
+        compared.withColumn("norms", F.coalesce("cause_norms", "line_norms"))
         .withColumns({name: excess(name) for name in SIGNALS})
         .select(
             *signals.columns,

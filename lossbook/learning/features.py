@@ -118,5 +118,5 @@ def _with_effects(rows: DataFrame, terms: DataFrame, categories: Sequence[str])
             F.array("level").alias("_level"), F.col("effect").alias(_effect_of(name))
         )
         keyed = rows.withColumn("_level", F.array(F.col(name).cast("string")))
-        rows = lookup(keyed, effects, ["_level"]).drop("_level")
+        rows = lookup(keyed, effects, ["_level"], hot="sample").drop("_level")
     return rows.fillna(0.0, list(map(_effect_of, categories)))

@@ -1,6 +1,7 @@
 """Joins from large, skewed facts to dimensions, by key and by time."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    hot: HotKeys = None,
+    hot: HotKeys | Literal["sample"] = None,
 ) -> DataFrame:
     """An inner or left equi-join that does not send a hot key's facts to one task.
 
@@ -25,11 +26,14 @@ def lookup(
     pick a narrow fact for that, and then expands it in the dimension's few tasks.
 
     Otherwise the keys in ``hot`` are salted by the facts' first column, which should be their id.
+    With ``"sample"`` they are taken from a sample of the facts, and only if there is no broadcast.
     Any other skew is left to adaptive execution. That splits a join only if both sides come
     straight from a shuffle and nothing downstream leans on its partitioning, so a grouping by the
     key just before or after would silently turn it off. Joining on a hash of the key as well
     rules that out, and speeds up the sort.
     """
+    if hot == "sample":
+        hot = None if fits_broadcast(dimension) else hot_unless_small(facts, keys)
     facts, dimension = _routed(facts, dimension, keys, hot)
     return facts.join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
 

@@ -182,8 +182,8 @@ class _ValueCheck(Check):
     def _match(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, str]:
         found = f"_found_{len(rows.columns)}"
         keyed = rows.selectExpr("*", f"{self._key()} as _key")
-        marked = lookup(keyed, checkpoint(keys.selectExpr("_key", f"true as {found}")), ["_key"])
-        return marked.drop("_key"), found
+        failing = checkpoint(keys.selectExpr("_key", f"true as {found}"))
+        return lookup(keyed, failing, ["_key"], hot="sample").drop("_key"), found
 
 
 @dataclass(frozen=True)

@@ -89,6 +89,13 @@ def test_the_events_of_a_hot_policy_are_spread_in_their_join(spark):
         assert largest_task_share(book.policy_versions) < 0.2
 
 
+def test_lookup_finds_a_hot_key_itself_when_asked_to(spark):
+    facts = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) policy_id")
+    with session_conf(spark, NOTHING_IS_SMALL | {HOT_KEY_ROWS: 100, ADAPTIVE: False}):
+        joined = lookup(facts, spark.range(3000).toDF("policy_id"), ["policy_id"], hot="sample")
+        assert largest_task_share(joined) < 0.2
+
+
 def test_a_reader_of_ids_scans_only_the_id(spark, tiny_dir, plan_of):
     plan = plan_of(Book.open(spark, tiny_dir).staged("policies"))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<policy_id:string>"]
@@ -126,7 +133,7 @@ def test_a_merge_reads_and_rewrites_only_its_months_and_leaves_a_plain_scan(spar
     rows = spark.range(24_000).selectExpr("id", "int(id / 1000) month", "0 amount")
     base = table.replace(rows, ["id"])
     moved = frame(spark, "id long, month int, amount int", [(5005, 6, 7), (23_999, 23, 8)])
-    with rows_read(spark) as read:
+    with session_conf(spark, NOTHING_IS_SMALL), rows_read(spark) as read:
         merged = table.merge(moved, ["id"])
     assert sum(read) < 24_000 / 2
     rewritten = {file.split("/")[-2] for file in {*base.inputFiles()} - {*merged.inputFiles()}}
@@ -139,6 +146,15 @@ def test_a_merge_reads_and_rewrites_only_its_months_and_leaves_a_plain_scan(spar
     assert re.search(r"PartitionFilters: .*month.* = 6", plan)
 
 
+def test_an_old_correction_among_new_records_reads_only_its_own_file(spark, warehouse):
+    table, named = warehouse["records"], "format_string('T%07d', id) id"
+    table.replace(spark.range(0, 200_000, 1, 20).selectExpr(named))
+    batch = checkpoint(spark.range(200_000, 200_500).union(spark.range(7, 8)).selectExpr(named))
+    with session_conf(spark, NOTHING_IS_SMALL), rows_read(spark) as read:
+        assert texts(table.rows_of(batch)) == [("T0000007",)]
+    assert sum(read) < 200_000 / 10
+
+
 @pytest.mark.parametrize("staged", [(), ("stg_premiums", "stg_policies", "premium_earned_monthly")])
 def test_the_premium_fact_joins_groups_and_orders_on_one_exchange(spark, tiny_dir, capsys, staged):
     with session_conf(spark, NOTHING_IS_SMALL | {ADAPTIVE: False}):
@@ -231,6 +247,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, pl
         quality.coverage_verification,
         quality.excluded_records,
         quality.duplicate_payments,
+        quality.staging_test_failures,
         plans.payments_incremental_load,
     ],
 )
