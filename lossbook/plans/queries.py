@@ -113,8 +113,8 @@ def catalog_layers(spark: SparkSession, source: Source) -> DataFrame:
     layers = Layers(spark, f"lossbook_{uuid.uuid4().hex}")
 
     def read_by_others(phase: str) -> DataFrame:
-        seen = checkpoint(Layers(spark.newSession(), layers.prefix).inventory())
-        return spark.read.parquet(*seen.inputFiles()).select(F.lit(phase).alias("phase"), "*")
+        seen = Layers(spark.newSession(), layers.prefix).inventory()
+        return ScratchFolder(spark).hold(seen.select(F.lit(phase).alias("phase"), "*"))
 
     layers.create(ScratchFolder(spark).uri)
     try:
