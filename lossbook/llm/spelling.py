@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import whole_text
+from lossbook.llm.frames import let, whole_text
 from lossbook.llm.words import offsets_of, ranges, utf8_of
 from lossbook.llm.workers import apply_to_texts, equal_runs
 from lossbook.operators.graphs import chain_positions
@@ -32,6 +32,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 # About so many neighbours are generated at once.
 _CHUNK_NEIGHBOURS = 1 << 20
+# Spark's edit distance takes quadratic time, so longer words are compared in another way.
+_SHORT_WORD_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -215,7 +217,7 @@ def _compared(buckets: DataFrame, alphabet: ReducedAlphabet) -> DataFrame:
     return (
         linked.withColumn("ours", F.explode_outer("ours"))
         .withColumn("theirs", F.explode_outer("theirs"))
-        .where(is_crowded | (F.levenshtein("ours.word", "theirs.word", 1) == 1))
+        .where(is_crowded | _is_near(F.col("ours.word"), F.col("theirs.word")))
         .select(
             "ours",
             "theirs",
@@ -223,3 +225,15 @@ def _compared(buckets: DataFrame, alphabet: ReducedAlphabet) -> DataFrame:
             F.when(is_crowded, F.array("key", "near")).alias("keys"),
         )
     )
+
+
+def _is_near(one: Column, other: Column) -> Column:
+    def are_equal_past(place: Column) -> Column:
+        rest, other_rest = F.substr(one, place + 1), F.substr(other, place + 1)
+        return rest.isin(other_rest, F.substr(other, place)) | (F.substr(one, place) == other_rest)
+
+    agree = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    is_short = F.octet_length(one) <= _SHORT_WORD_BYTES
+    return (one != other) & F.when(is_short, F.levenshtein(one, other, 1) == 1).otherwise(
+        let(F.array_position(agree, False), are_equal_past)
+    )

@@ -54,8 +54,17 @@ def test_a_neighbourhood_has_every_reduced_word_within_one_edit_once(size):
         assert sorted(near) == sorted(set(expected))
 
 
+@pytest.mark.parametrize("short_bytes", [0, 100])
+def test_short_and_long_words_are_verified_alike(spark, monkeypatch, short_bytes):
+    monkeypatch.setattr(spelling, "_SHORT_WORD_BYTES", short_bytes)
+    words = ["".join(letters) for size in (1, 2, 3) for letters in product("aé😀", repeat=size)]
+    pairs = frame(spark, "one string, other string", [*product(words, repeat=2)])
+    near = pairs.where(spelling._is_near(pairs.one, pairs.other)).collect()
+    assert {*near} == {(a, b) for a in words for b in one_edit_away(a, "aé😀") if b in words}
+
+
 def test_forms_lead_to_a_root_and_ties_go_to_the_first_in_code_point_order(spark):
-    long = "wug" * 700
+    long = "wug" * 7000
     counts = {"wuggles": 125, "Wuggle": 25, "wugglé": 5, "wuglge": 5, "wugle": 9, "wugglex": 4}
     counts |= {"blickÿ": 30, "blickz": 30, "blickÀ": 6, long: 25, long[1:]: 5}
     rows = [(1, f"{word}, 1{word}-" * (n // 2) + word * (n % 2)) for word, n in counts.items()]
