@@ -23,6 +23,7 @@ DECIMALS = 9
 # The rest only affects speed and memory. A short list is cheaper to read than to bound.
 BLOCK_ROWS = 64
 _SHORT_LIST = 8
+_SHORT_ROW = 256
 _FIRST_POSTINGS = 1 << 11
 _CHUNK_ENTRIES = 1 << 19
 # Maxima are damped counts, rounded up to this fraction so that any of them fits a byte.
@@ -56,12 +57,16 @@ class Rows:
         return np.sqrt(squares)
 
     def take(self, rows: np.ndarray) -> "Rows":
-        """Some rows, of which there must be at least one."""
+        """Some rows, of which there must be at least one. Long ones are copied as slices."""
         starts, stops = self.offsets[rows], self.offsets[rows + 1]
+        offsets = np.zeros(len(rows) + 1, np.int64)
+        np.cumsum(stops - starts, out=offsets[1:])
+        if offsets[-1] <= _SHORT_ROW * len(rows):
+            entries = ranges(starts, stops - starts)
+            return Rows(offsets, self.terms.take(entries), self.counts.take(entries))
         parts = list(map(slice, starts.tolist(), stops.tolist()))
         terms = np.concatenate([self.terms[part] for part in parts])
-        counts = np.concatenate([self.counts[part] for part in parts])
-        return Rows(offsets_of(stops - starts), terms, counts)
+        return Rows(offsets, terms, np.concatenate([self.counts[part] for part in parts]))
 
 
 @dataclass(frozen=True)
@@ -137,18 +142,19 @@ class Search:
         index = self.index
         starts, places = index.starts[terms], index.places[terms]
         sizes = index.starts[terms + 1] - starts
-        order = np.argsort(np.where(places < 0, -np.inf, -(weights**2) / sizes.clip(1)))
+        squares, efforts = weights * weights, sizes * (places >= 0)
+        order = (efforts / squares).argsort()
         starts, places, sizes = starts[order], places[order], sizes[order]
-        terms, weights, factors = terms[order], weights[order], (weights * scales)[order]
+        terms, squares, factors = terms[order], squares[order], (weights * scales)[order]
 
-        totals, ends = np.zeros(len(self._inverse_norms)), (sizes * (places >= 0)).cumsum()
+        totals, ends = np.zeros(len(self._inverse_norms)), efforts[order].cumsum()
         done, effort = 0, _FIRST_POSTINGS
         while True:
             wave = slice(done, done := ends.searchsorted(effort, "right"))
             self._read_lists(starts[wave], sizes[wave], factors[wave], totals)
             gains = self._block_gains(places[done:], factors[done:])
             # Rows have length 1, so none gains more than the length of the query's unread part.
-            np.minimum(gains, np.sqrt(weights[done:] @ weights[done:]), out=gains)
+            np.minimum(gains, squares[done:].sum() ** 0.5, out=gains)
             opened, rows = self._in_reach(totals, gains, k, floor)
             effort *= 4
             entries = (index.offsets[rows + 1] - index.offsets[rows]).sum()
@@ -164,9 +170,10 @@ class Search:
         self, starts: np.ndarray, sizes: np.ndarray, factors: np.ndarray, totals: np.ndarray
     ) -> None:
         postings = ranges(starts, sizes)
-        rows = self.index.holders[postings].astype(np.intp)
-        products = factors.repeat(sizes) * self._damped.take(self.index.held[postings])
-        np.add.at(totals, rows, products * self._inverse_norms[rows])
+        products = factors.repeat(sizes)
+        products *= self._damped.take(self.index.held.take(postings), mode="wrap")
+        sums = np.bincount(self.index.holders.take(postings), products, len(totals))
+        totals += sums * self._inverse_norms
 
     def _block_gains(self, places: np.ndarray, factors: np.ndarray) -> np.ndarray:
         """The most that some lists add to a row of each block.
