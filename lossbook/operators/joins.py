@@ -32,8 +32,10 @@ def lookup(
     key just before or after would silently turn it off. Joining on a hash of the key as well
     rules that out, and speeds up the sort.
     """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(keys), how)
     if hot == "sample":
-        hot = None if fits_broadcast(dimension) else hot_unless_small(facts, keys)
+        hot = hot_unless_small(facts, keys)
     facts, dimension = _routed(facts, dimension, keys, hot)
     return facts.join(dimension, [_ROUTE, *keys], how).drop(_ROUTE)
 
