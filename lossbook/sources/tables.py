@@ -11,14 +11,15 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lossbook.operators.joins import matching
-from lossbook.operators.merge import REMOVED, merge_upsert, near_keys, touched_partitions
+from lossbook.operators.joins import fits_broadcast, matching
+from lossbook.operators.merge import REMOVED, merge_upsert, near_keys
 from lossbook.sources.extracts import Extract
 from lossbook.sources.schemas import LOADED_AT
 from lossbook.storage import ScratchFolder, SharedPath, scratch_space
@@ -78,9 +79,9 @@ class Table:
     def merge(self, batch: DataFrame, keys: Sequence[str], note_load: bool = False) -> DataFrame:
         """Replace the rows of the batch's keys and add the rest, as ``merge_upsert`` does.
 
-        Only the partitions that gain or lose a row are rewritten; in a table without partitions,
-        only the files that lose one. Merging a batch again changes no value, and an empty one
-        makes no new version. Returns the table.
+        Only the files that lose a row are rewritten, so a late row costs one small file however
+        large its partition is. Merging a batch again changes no value, and an empty one makes no
+        new version. Returns the table.
         """
         if not self.exists():
             return self.replace(merge_upsert(batch, [], keys), keys, note_load)
@@ -90,16 +91,12 @@ class Table:
             batch = scratch.hold(batch)
             if {REMOVED, *stored.columns}.issuperset(batch.columns) and batch.isEmpty():
                 return stored
-            if partition_by:
-                touched = stored.where(touched_partitions(stored, batch, keys, partition_by))
-            else:
-                near = near_keys(stored, batch, keys[0]).select(*keys, "_metadata")
-                touched = matching(near, batch, keys)
-            files = touched.select("_metadata.file_path").distinct().collect()
-            stale = _pieces((file for (file,) in files), partition_by)
+            near = near_keys(stored, batch, keys[0]).select(*keys, "_metadata")
+            files = matching(near, batch, keys).select("_metadata.file_path").distinct().collect()
+            stale = {_within_table(file, partition_by) for (file,) in files}
             merged = merge_upsert(self._scan(current | {"paths": stale}), [batch], keys)
             version = self._write(merged, current["number"] + 1, partition_by, keys)
-            version["paths"] += sorted(_pieces(stored.inputFiles(), partition_by) - stale)
+            version["paths"] += sorted(self._opened(current["paths"], down_to=stale) - stale)
             # A removal may take away the latest row, which only a scan can tell.
             is_noted = note_load and REMOVED not in batch.columns
             loads = (self.latest_load(), _latest_load(batch)) if is_noted else ()
@@ -115,11 +112,18 @@ class Table:
     def unused_paths(self) -> list[str]:
         """What superseded and abandoned writes have left, for the owner's retention job."""
         used = {_VERSIONS, *self._current()["paths"]}
-        split = {path.partition("/")[0] for path in used} - used
-        parts = (f"{top}/{name}" for top in split for name in (self.location / top).names())
-        unused = {*self.location.names(), *parts} - used - split
+        unused = self._opened(self.location.names(), down_to=used) - used
         return sorted(f"{self.location.uri}/{path}" for path in unused)
 
+    def _opened(self, paths: Iterable[str], down_to: Iterable[str]) -> set[str]:
+        """The paths, with each folder above one of ``down_to`` exchanged for the data in it."""
+        above = {str(folder) for path in down_to for folder in PurePosixPath(path).parents}
+        paths = set(paths)
+        while folders := paths & above:
+            entries = ((top, name) for top in folders for name in (self.location / top).names())
+            paths = paths - folders | {"/".join(entry) for entry in entries if _is_data(entry[1])}
+        return paths
+
     def _write(
         self, rows: DataFrame, number: int, partition_by: str | None, sort_by: Sequence[str]
     ) -> dict:
@@ -134,7 +138,7 @@ class Table:
         schema, base = StructType.fromJson(version["schema"]), self.location.uri
         reader = self.location.spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{path}" for path in version["paths"]))
-        return rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+        return rows.selectExpr(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
     def _commit(self, version: dict, latest_load: datetime | None) -> None:
         # The number was chosen before the write, so a second writer in between is an error.
@@ -213,13 +217,19 @@ def in_file_order(rows: DataFrame, partition_by: str | None, sort_by: Sequence[s
     if partition_by:
         # Unlike a plain repartition, rebalancing still splits a large partition.
         return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+    if sort_by and not fits_broadcast(rows):
+        # With a range of keys to each file, a batch of neighbouring keys touches few of them.
+        rows = rows.repartitionByRange(*sort_by)
     return rows.sortWithinPartitions(*sort_by) if sort_by else rows
 
 
-def _pieces(file_uris: Iterable[str], partition_by: str | None) -> set[str]:
-    """What a merge rewrites as a whole, relative to the table: partitions, or else single files."""
-    steps = slice(-3, -1) if partition_by else slice(-2, None)
-    return {unquote("/".join(uri.split("/")[steps])) for uri in file_uris}
+def _within_table(file_uri: str, partition_by: str | None) -> str:
+    return unquote("/".join(file_uri.split("/")[-3 if partition_by else -2 :]))
+
+
+def _is_data(name: str) -> bool:
+    """Whether Spark would read a file or folder of this name, and not skip it as a marker."""
+    return "=" in name or not name.startswith(("_", "."))
 
 
 def _latest_load(rows: DataFrame) -> datetime | None:

@@ -137,7 +137,7 @@ def test_a_merge_reads_and_rewrites_only_its_months_and_leaves_a_plain_scan(spar
         merged = table.merge(moved, ["id"])
     assert sum(read) < 24_000 / 2
     rewritten = {file.split("/")[-2] for file in {*base.inputFiles()} - {*merged.inputFiles()}}
-    assert rewritten == {"month=5", "month=6", "month=23"}
+    assert rewritten == {"month=5", "month=23"}
     assert texts(merged.where("id = 5005 or amount > 0")) == texts(moved)
     assert merged.count() == 24_000
 
@@ -146,6 +146,29 @@ def test_a_merge_reads_and_rewrites_only_its_months_and_leaves_a_plain_scan(spar
     assert re.search(r"PartitionFilters: .*month.* = 6", plan)
 
 
+def test_a_merge_leaves_the_other_files_of_a_month_alone(spark):
+    table = Warehouse(spark, partition_by={"fact": "_month"})["fact"]
+    with session_conf(spark, {"spark.sql.files.maxRecordsPerFile": 100}):
+        base = table.replace(spark.range(1000).selectExpr("id", "int(id / 500) _month"), ["id"])
+    for batch in ([(250, 0), (1000, 1)], [(350, 1)]):
+        merged = table.merge(frame(spark, "id long, _month int", batch), ["id"])
+    rewritten = {*base.inputFiles()} - {*merged.inputFiles()}
+    assert len(base.inputFiles()) == 10 and len(rewritten) == 2
+    unused = {tuple(path.split("/")[-3:]) for path in table.unused_paths()}
+    assert unused == {tuple(file.split("/")[-3:]) for file in rewritten}
+    assert texts(merged.groupBy("_month").count()) == [("0", "499"), ("1", "502")]
+
+
+def test_neighbouring_keys_share_a_file_whatever_order_they_came_in(spark, warehouse):
+    table = warehouse["records"]
+    with session_conf(spark, NOTHING_IS_SMALL | {ADAPTIVE: False}):
+        base = table.merge(spark.range(8000).repartition(8, "id"), ["id"])
+        merged = table.merge(spark.range(7900, 8100), ["id"])
+    assert len(base.inputFiles()) == 8
+    assert len({*base.inputFiles()} - {*merged.inputFiles()}) == 1
+    assert merged.count() == 8100
+
+
 def test_an_old_correction_among_new_records_reads_only_its_own_file(spark, warehouse):
     table, named = warehouse["records"], "format_string('T%07d', id) id"
     table.replace(spark.range(0, 200_000, 1, 20).selectExpr(named))
