@@ -24,7 +24,7 @@ from lossbook.sources.extracts import Extract
 from lossbook.sources.schemas import LOADED_AT
 from lossbook.storage import ScratchFolder, SharedPath, scratch_space
 
-# The facts are partitioned by month, so reports and merges over some months skip the others.
+# The facts are partitioned by month, so reports over some months skip the others.
 FACT_MONTHS = {
     "fct_premium_earned": "calendar_month",
     "fct_claims": "accident_month",
