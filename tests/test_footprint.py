@@ -32,3 +32,16 @@ def test_a_default_outlasts_overlapping_blocks_and_yields_to_the_session(spark):
     assert spark.conf.get(key, None) is None
     with session_conf(spark, {key: "own"}), session_defaults(spark, {key: "default"}):
         assert spark.conf.get(key) == "own"
+
+
+def bytes_in(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def surrogate_keys(spark, count: int):
+    return spark.range(count, numPartitions=1).selectExpr("md5(string(id)) key")
+
+
+def test_a_stored_key_takes_little_more_than_its_sixteen_bytes(spark, warehouse, tmp_path):
+    warehouse["keys"].replace(surrogate_keys(spark, 20_000))
+    assert 0 < bytes_in(tmp_path) < 20_000 * 22
