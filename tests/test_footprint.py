@@ -6,6 +6,7 @@ from pathlib import Path
 from lossbook import Book
 from lossbook.plans.build import Build
 from lossbook.session import session_defaults
+from lossbook.sources.managed import ManagedTable
 from tests.support import session_conf
 
 
@@ -45,3 +46,10 @@ def surrogate_keys(spark, count: int):
 def test_a_stored_key_takes_little_more_than_its_sixteen_bytes(spark, warehouse, tmp_path):
     warehouse["keys"].replace(surrogate_keys(spark, 20_000))
     assert 0 < bytes_in(tmp_path) < 20_000 * 22
+
+
+def test_a_key_in_a_catalog_table_takes_no_more(spark, tmp_path):
+    spark.sql("create schema footprint location :folder", {"folder": str(tmp_path)})
+    ManagedTable(spark, "footprint.keys").replace(surrogate_keys(spark, 20_000))
+    ManagedTable(spark, "footprint.keys").append(surrogate_keys(spark, 20_000))
+    assert 0 < bytes_in(tmp_path) < 40_000 * 22
