@@ -3,11 +3,14 @@
 import time
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from lossbook import Book
 from lossbook.plans.build import Build
 from lossbook.session import session_defaults
 from lossbook.sources.managed import ManagedTable
-from tests.support import session_conf
+from tests.support import assert_matches_spec, session_conf
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -53,3 +56,21 @@ def test_a_key_in_a_catalog_table_takes_no_more(spark, tmp_path):
     ManagedTable(spark, "footprint.keys").replace(surrogate_keys(spark, 20_000))
     ManagedTable(spark, "footprint.keys").append(surrogate_keys(spark, 20_000))
     assert 0 < bytes_in(tmp_path) < 40_000 * 22
+
+
+@pytest.fixture
+def explained_writes(monkeypatch):
+    def explained(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+
+
+def test_a_build_shuffles_no_keys_of_the_premium_fact(
+    spark, tiny_dir, warehouse, explained_writes, capsys
+):
+    Build(Book.open(spark, tiny_dir), warehouse).publish({"fct_premium_earned"})
+    after, by_month, before = capsys.readouterr().out.partition("REBALANCE")
+    assert by_month and "md5" in after and "md5" not in before
+    assert_matches_spec(warehouse["fct_premium_earned"].read(), "fct_premium_earned", tiny_dir)
