@@ -47,6 +47,13 @@ RECOMMENDED_CONF = {
 # suits steps that act on each DataFrame once; a second action would have to shuffle again.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark sizes tasks by compressed bytes. Narrow rows take ten times that in a sort or an aggregate,
+# so tasks of the usual 128 and 64 MB would spill.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
 _default_lock = Lock()
 

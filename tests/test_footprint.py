@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from lossbook import Book
 from lossbook.plans.build import Build
+from lossbook.quality.suites import store_and_test
 from lossbook.session import session_defaults
 from lossbook.sources.managed import ManagedTable
 from tests.support import assert_matches_spec, session_conf
@@ -74,3 +75,11 @@ def test_a_build_shuffles_no_keys_of_the_premium_fact(
     after, by_month, before = capsys.readouterr().out.partition("REBALANCE")
     assert by_month and "md5" in after and "md5" not in before
     assert_matches_spec(warehouse["fct_premium_earned"].read(), "fct_premium_earned", tiny_dir)
+
+
+def test_the_steps_of_a_build_read_a_large_file_in_small_tasks(spark, tiny_dir, warehouse):
+    keys, tasks = warehouse["keys"].replace(surrogate_keys(spark, 1_200_000)), []
+    with session_conf(spark, {"spark.sql.files.minPartitionNum": 1}):
+        book = Book.open(spark, tiny_dir)
+        store_and_test(book, ["dim_date"], lambda _: tasks.append(keys.rdd.getNumPartitions()), [])
+    assert tasks == [2]
