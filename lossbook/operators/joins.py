@@ -11,6 +11,12 @@ from lossbook.storage import estimated_bytes
 
 _ROUTE = "_route"
 _SALTS = 1024
+_MOST_TASKS = 100_000
+
+# Session setting: the stored bytes for each task of a step that holds its rows in memory several
+# times over. The default is some 200,000 installments.
+TASK_BYTES = "spark.lossbook.taskBytes"
+DEFAULT_TASK_BYTES = 2 << 20
 
 
 def lookup(
@@ -47,15 +53,22 @@ def join_in_parts(
 
     The first part has all ordinary keys and is partitioned by them, so those later steps need no
     shuffle of their own. A second part has the keys in ``hot``, spread out as by ``lookup``.
+
+    The first part's tasks grow in number with the facts. Adaptive execution would size them by the
+    compressed bytes that they read, which are a small part of what those steps hold in memory.
     """
-    if hot is None:
-        return [facts.repartition(*keys).join(_broadcast_if_small(dimension), list(keys))]
+    count = [tasks] if (tasks := tasks_for(facts)) else []
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*count, *keys).join(_broadcast_if_small(dimension), list(keys))
 
     def only(rows: DataFrame, is_hot: bool) -> DataFrame:
         return hot.flag(rows).where(F.col(IS_HOT) == is_hot).drop(IS_HOT)
 
+    if hot is None:
+        return [by_key(facts)]
     spread = lookup(only(facts, True), only(dimension, True), keys, "inner", hot)
-    return [*join_in_parts(only(facts, False), dimension, keys), spread]
+    return [by_key(only(facts, False)), spread]
 
 
 def matching(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -142,6 +155,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def tasks_for(*inputs: DataFrame) -> int | None:
+    """A number of tasks that grows with the inputs; None if they are small or of unknown size."""
+    spark = inputs[0].sparkSession
+    each = int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
+    tasks = sum(map(estimated_bytes, inputs)) // each
+    if not spark.sparkContext.defaultParallelism < tasks <= _MOST_TASKS:
+        return None
+    # A join would shuffle rows again if they were in fewer partitions than the session's.
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hot_unless_small(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """``hot_keys`` of stored rows, without running a job if one task could take them all."""
     return None if fits_broadcast(rows) else hot_keys(rows, keys)

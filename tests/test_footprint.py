@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lossbook import Book
+from lossbook.operators.joins import TASK_BYTES, join_in_parts
 from lossbook.plans.build import Build
 from lossbook.quality.suites import store_and_test
 from lossbook.session import session_defaults
 from lossbook.sources.managed import ManagedTable
+from lossbook.storage import checkpoint
 from tests.support import assert_matches_spec, session_conf
 
 
@@ -83,3 +86,16 @@ def test_the_steps_of_a_build_read_a_large_file_in_small_tasks(spark, tiny_dir,
         book = Book.open(spark, tiny_dir)
         store_and_test(book, ["dim_date"], lambda _: tasks.append(keys.rdd.getNumPartitions()), [])
     assert tasks == [2]
+
+
+def test_more_facts_are_joined_in_more_tasks_and_not_in_larger_ones(spark):
+    def largest_task(count):
+        facts = checkpoint(spark.range(count).selectExpr("id", "xxhash64(id) amount"))
+        (joined,) = join_in_parts(facts, spark.range(count), ["id"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == count
+        return max(sizes)
+
+    rows = 2000 * spark.sparkContext.defaultParallelism
+    with session_conf(spark, {TASK_BYTES: 10_000}):
+        assert largest_task(5 * rows) < 1.5 * largest_task(rows) < 3000
