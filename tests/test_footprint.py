@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lossbook import Book
+from lossbook.models import queries as models
 from lossbook.operators.joins import TASK_BYTES, join_in_parts
 from lossbook.plans.build import Build
 from lossbook.quality.suites import store_and_test
@@ -99,3 +100,9 @@ def test_more_facts_are_joined_in_more_tasks_and_not_in_larger_ones(spark):
     rows = 2000 * spark.sparkContext.defaultParallelism
     with session_conf(spark, {TASK_BYTES: 10_000}):
         assert largest_task(5 * rows) < 1.5 * largest_task(rows) < 3000
+
+
+def test_the_premium_fact_alone_shuffles_no_keys_either(spark, tiny_dir, explained_writes, capsys):
+    models.fct_premium_earned(spark, tiny_dir)
+    after, by_month, before = capsys.readouterr().out.partition("REBALANCE")
+    assert by_month and "md5" in after and "md5" not in before
