@@ -10,12 +10,16 @@ from lossbook.functions.columns import any_of
 from lossbook.functions.dates import local_time
 from lossbook.operators.grids import stack
 from lossbook.operators.joins import fits_broadcast, lookup, matching
+from lossbook.storage import estimated_bytes
 
 # Optional flag of a batch: its row only names a key whose rows are to go.
 REMOVED = "_removed"
 
 _RANGES = 48
+_MOST_RANGES = 2 * _RANGES
 _PREFIX_CHARS = 24
+_SMALL_BYTES = 1 << 20
+_SAMPLED_SHARE = 0.02
 
 
 def lookback_batch(
@@ -58,14 +62,19 @@ def near_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     Keys share a range if they begin alike, in as many characters as keep the ranges few. So a run
     of new ids is one range, and the correction of an old record is another with just that id.
+    A sample suggests that length; the ranges themselves always come from the whole batch.
     """
     if fits_broadcast(target):
         return target
     text, kind = f"string({key})", batch.schema[key].dataType
     counts = (f"approx_count_distinct(left({text}, {n}), 0.2)" for n in range(_PREFIX_CHARS))
-    length = sum(count <= _RANGES for count in batch.selectExpr(*counts).first()) - 1
-    ends = (end(key).cast("string") for end in (F.min, F.max))
-    ranges = batch.groupBy(F.expr(f"left({text}, {length})")).agg(*ends).collect()
+    sample = batch.sample(_SAMPLED_SHARE, 0) if estimated_bytes(batch) > _SMALL_BYTES else batch
+    lengths = sum(count <= _RANGES for count in sample.selectExpr(*counts).first())
+    ends = [end(key).cast("string") for end in (F.min, F.max)]
+    for length in reversed(range(lengths)):
+        alike = batch.groupBy(F.expr(f"left({text}, {length})"))
+        if len(ranges := alike.agg(*ends).take(_MOST_RANGES + 1)) <= _MOST_RANGES:
+            break
     return target.where(
         any_of(F.col(key).between(*(F.lit(end).cast(kind) for end in row[1:])) for row in ranges)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lossbook import Book
 from lossbook.models import queries as models
 from lossbook.operators.joins import TASK_BYTES, join_in_parts
+from lossbook.operators.merge import near_keys
 from lossbook.plans.build import Build
 from lossbook.quality.suites import store_and_test
 from lossbook.session import session_defaults
@@ -106,3 +107,20 @@ def test_the_premium_fact_alone_shuffles_no_keys_either(spark, tiny_dir, explain
     models.fct_premium_earned(spark, tiny_dir)
     after, by_month, before = capsys.readouterr().out.partition("REBALANCE")
     assert by_month and "md5" in after and "md5" not in before
+
+
+def test_a_large_batch_is_sampled_for_its_ranges_yet_loses_no_key(spark, monkeypatch):
+    named, weighed = "format_string('T%08d', id) id", []
+    corrections = spark.range(0, 3_000_000, 10_000)
+    keys = corrections.union(spark.range(9_000_000, 9_100_000))
+    batch = checkpoint(keys.selectExpr(named, "md5(string(id)) payload"))
+
+    def counted(rows, *columns, select=type(batch).selectExpr):
+        if "approx_count_distinct" in columns[0]:
+            weighed.append(rows.count())
+        return select(rows, *columns)
+
+    monkeypatch.setattr(type(batch), "selectExpr", counted)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert near_keys(batch, batch, "id").count() == 100_300
+    assert 0 < sum(weighed) < 10_000
