@@ -10,6 +10,7 @@ from lossbook.models.lineage import TABLE_INPUTS, ancestors
 from lossbook.quality import audits, monitoring, rules, suites
 from lossbook.quality.checks import Check, failing_records, report_of
 from lossbook.sources.tables import Warehouse
+from lossbook.storage import checkpoint
 
 # The morning on which the feeds for the default as-of date are due to be complete.
 FRESHNESS_CLOCK = datetime(2026, 1, 11)
@@ -176,5 +177,16 @@ def _worth_storing(checks: Sequence[Check]) -> list[str]:
 
 
 def _run(checks: Sequence[Check], book: Book) -> DataFrame:
-    violations = suites.store_and_test(book, _worth_storing(checks), book.checkpoint, checks)
+    """Of a table that only the tests read, just their columns are held, in a copy of the book."""
+    book = book.on_tables({name: book[name] for name in TABLE_INPUTS if book.is_stored(name)})
+    tables = _worth_storing(checks)
+
+    def store(name: str) -> None:
+        if book.is_stored(name) or any(name in ancestors(table) for table in tables):
+            book.checkpoint(name)
+        else:
+            tested = suites.columns_read(checks, name, book[name].columns)
+            book.use_stored(name, checkpoint(book[name].select(*tested)))
+
+    violations = suites.store_and_test(book, tables, store, checks)
     return report_of(book.spark, checks, violations)

@@ -1,5 +1,6 @@
 """The data tests of the warehouse, layer by layer."""
 
+import re
 from collections import ChainMap
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import replace
@@ -83,6 +84,17 @@ def tables_read(check: Check) -> list[str]:
     return [table for name in check.reads for table in _tables_behind(name)]
 
 
+def columns_read(checks: Sequence[Check], table: str, columns: Sequence[str]) -> list[str]:
+    """Those of a table's columns that its tests name. A business rule may read any."""
+    own = [check for check in checks if table in tables_read(check)]
+    if any(isinstance(check, Rule) for check in own):
+        return list(columns)
+    tallies = (tally for check in own for tally in check.tallies(check.test))
+    text = " ".join(part for tally in tallies for part in (tally.condition, *tally.source.columns))
+    named = set(re.findall(r"\w+", text.lower()))
+    return [name for name in columns if name.lower() in named] or list(columns)
+
+
 def store_and_test(
     book: Book, tables: Sequence[str], store: Callable[[str], object], checks: Sequence[Check]
 ) -> dict[Check, int]:

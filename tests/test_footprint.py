@@ -12,11 +12,12 @@ from lossbook.models import queries as models
 from lossbook.operators.joins import TASK_BYTES, join_in_parts
 from lossbook.operators.merge import near_keys
 from lossbook.plans.build import Build
+from lossbook.quality import queries as quality
 from lossbook.quality.suites import store_and_test
 from lossbook.session import session_defaults
 from lossbook.sources.managed import ManagedTable
 from lossbook.storage import checkpoint
-from tests.support import assert_matches_spec, session_conf
+from tests.support import assert_matches_spec, session_conf, sound_book
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -124,3 +125,16 @@ def test_a_large_batch_is_sampled_for_its_ranges_yet_loses_no_key(spark, monkeyp
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert near_keys(batch, batch, "id").count() == 100_300
     assert 0 < sum(weighed) < 10_000
+
+
+def test_data_tests_hold_only_the_columns_of_earned_premium_that_they_read(spark, monkeypatch):
+    book, held = sound_book(spark), {}
+
+    def noted(book, relation, rows, use=Book.use_stored):
+        held[relation] = rows.columns
+        use(book, relation, rows)
+
+    monkeypatch.setattr(Book, "use_stored", noted)
+    assert quality.tests_intermediate(spark, book).where("status = 'PASS'").count() == 21
+    assert held["premium_earned_monthly"] == ["premium_id", "calendar_month", "earned_premium"]
+    assert "written_premium" in book.premium_earned_monthly.columns
