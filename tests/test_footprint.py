@@ -1,5 +1,6 @@
 """What the jobs take of disk, shuffle and the memory of a task."""
 
+import re
 import time
 from pathlib import Path
 
@@ -11,12 +12,13 @@ from lossbook import Book
 from lossbook.models import queries as models
 from lossbook.operators.joins import TASK_BYTES, join_in_parts
 from lossbook.operators.merge import near_keys
+from lossbook.plans import ingest
 from lossbook.plans.build import Build
 from lossbook.quality import queries as quality
 from lossbook.quality.suites import store_and_test
 from lossbook.session import session_defaults
 from lossbook.sources.managed import ManagedTable
-from lossbook.storage import checkpoint
+from lossbook.storage import checkpoint, estimated_bytes
 from tests.support import assert_matches_spec, session_conf, sound_book
 
 
@@ -138,3 +140,14 @@ def test_data_tests_hold_only_the_columns_of_earned_premium_that_they_read(spark
     assert quality.tests_intermediate(spark, book).where("status = 'PASS'").count() == 21
     assert held["premium_earned_monthly"] == ["premium_id", "calendar_month", "earned_premium"]
     assert "written_premium" in book.premium_earned_monthly.columns
+
+
+def test_the_column_profile_is_counted_by_column_in_many_tasks(
+    spark, tiny_dir, explained_writes, capsys
+):
+    feeds, tasks = Book.open(spark, tiny_dir).feeds, 4 * spark.sparkContext.defaultParallelism
+    with session_conf(spark, {TASK_BYTES: estimated_bytes(feeds["premiums"]) // tasks}):
+        ingest.column_profile(feeds).explain()
+    plan = capsys.readouterr().out
+    assert all(scan.count(":") == 1 for scan in re.findall("struct<(premium_id.*)", plan))
+    assert int(re.search(r"hashpartitioning\(.*value#\d+, (\d+)\)", plan)[1]) >= tasks
