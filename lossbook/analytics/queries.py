@@ -168,10 +168,8 @@ def loss_ratio_restatement(
     spark: SparkSession, source: Source, earlier: date = date(2025, 6, 30)
 ) -> DataFrame:
     """How late rows, corrections and development changed the figures known on an earlier day."""
-    book = Book.open(spark, source)
-    return pricing.loss_ratio_restatement(
-        book.as_seen_on(earlier).loss_ratio_monthly, book.loss_ratio_monthly
-    )
+    then, now = Book.open(spark, source).then_and_now(earlier)
+    return pricing.loss_ratio_restatement(then.loss_ratio_monthly, now.loss_ratio_monthly)
 
 
 def customer_profitability(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from lossbook.functions.text import trimmed
 from lossbook.models import claims, dimensions, marts, policies, premiums, staging
 from lossbook.models.lineage import read_by
+from lossbook.operators.dedupe import latest_then_and_now
 from lossbook.operators.grids import stack
 from lossbook.operators.joins import fits_broadcast
 from lossbook.operators.skew import IS_HOT, HotKeys, KeySet, hot_keys
 from lossbook.session import side_by_side
 from lossbook.settings import DEFAULT_SETTINGS, Settings
-from lossbook.sources.feeds import Feeds
-from lossbook.sources.schemas import FEEDS, PARENT_FEEDS, id_column
+from lossbook.sources.feeds import Feeds, is_loaded_by
+from lossbook.sources.schemas import FEEDS, LOADED_AT, PARENT_FEEDS, id_column
 from lossbook.storage import checkpoint
 
 
@@ -46,6 +47,18 @@ class Book:
         """The book as of an earlier day, from only the rows that had been loaded by then."""
         return Book(self.feeds.loaded_by(day), self.settings.at(day))
 
+    def then_and_now(self, day: date) -> tuple["Book", "Book"]:
+        """``as_seen_on`` and this book, for one plan that then stages the installments once."""
+        then = self.as_seen_on(day)
+        if self._stored:
+            return then, self
+        now, feed = Book(self.feeds, self.settings), "premiums"
+        sends = staging.clean(feed, self.feeds[feed])
+        then.stg_premiums, now.stg_premiums = latest_then_and_now(
+            sends, [id_column(feed)], [LOADED_AT], is_loaded_by(feed, day)
+        )
+        return then, now
+
     def on_tables(self, tables: Mapping[str, DataFrame]) -> "Book":
         """A new book that reads these stored relations, and holds none of this one's plans."""
         book = Book(self.feeds, self.settings)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,10 +28,33 @@ def latest_per_key(
     others = [name for name in rows.columns if name not in {*keys, *order}]
     while others and others[-1] not in returned:
         others.pop()
-    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+    winners = rows.groupBy(F.hash(*keys), *keys).agg(
         F.max(F.struct(*order, *others)).alias("_winner")
     )
     # Joins add a not-null filter on their key. Were it pushed below the aggregate, readers in
     # one plan would differ and each repeat the shuffle; reading the keys this way prevents that.
     kept = (F.when(F.isnotnull("_winner"), F.col(key)).alias(key) for key in keys)
     return winners.select(*kept, "_winner.*").select(*returned)
+
+
+def latest_then_and_now(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], was_known: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``latest_per_key`` of the rows that meet a condition, and of all rows.
+
+    A plan that reads both shuffles the rows once.
+    """
+    row = F.struct(*order, *rows.drop(*keys, *order).columns)
+    winners = rows.groupBy(F.hash(*keys), *keys).agg(
+        F.max(F.when(was_known, row)).alias("_then"),
+        F.max(F.when(was_known, None).otherwise(row)).alias("_since"),
+    )
+    now = F.greatest("_then", "_since")
+    # Were an aggregate pruned from one result, the two would differ and each repeat the shuffle.
+    then = F.when(now.isNotNull(), F.col("_then"))
+
+    def unpacked(winner: Column) -> DataFrame:
+        found = winners.select(*keys, winner.alias("_winner")).where(F.isnotnull("_winner"))
+        return found.select(*keys, "_winner.*").select(*rows.columns)
+
+    return unpacked(then), unpacked(now)

@@ -182,13 +182,13 @@ def _routed(
 
     def routed(rows: DataFrame, salt: Column | int = 0) -> DataFrame:
         texts = (F.col(key).cast("string") for key in keys)
-        return rows.withColumn(_ROUTE, F.xxhash64(*texts).bitwiseXOR(salt))
+        return rows.withColumn(_ROUTE, F.hash(*texts).bitwiseXOR(salt))
 
     if fits_broadcast(dimension):
         return routed(facts), F.broadcast(routed(dimension))
     if hot is None:
         return routed(facts), routed(dimension)
     salts = F.when(F.col(IS_HOT), _SALTS).otherwise(1)
-    salted = routed(hot.flag(facts), F.pmod(F.xxhash64(facts.columns[0]), salts))
+    salted = routed(hot.flag(facts), F.pmod(F.hash(facts.columns[0]), salts))
     copies = hot.flag(dimension).withColumn(_ROUTE, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop(IS_HOT), routed(copies, F.col(_ROUTE)).drop(IS_HOT)

@@ -64,13 +64,14 @@ class Feeds:
 
     def loaded_by(self, day: date) -> "Feeds":
         """The feeds as they stood at the end of a day, for repeating a run of that day."""
-        return Feeds(self.spark, lambda feed: self[feed].where(_is_loaded_by(feed, day)))
+        return Feeds(self.spark, lambda feed: self[feed].where(is_loaded_by(feed, day)))
 
     def loaded_after(self, day: date) -> "Feeds":
         """The rows that ``loaded_by`` leaves out."""
-        return Feeds(self.spark, lambda feed: self[feed].where(~_is_loaded_by(feed, day)))
+        return Feeds(self.spark, lambda feed: self[feed].where(~is_loaded_by(feed, day)))
 
 
-def _is_loaded_by(feed: str, day: date) -> Column:
+def is_loaded_by(feed: str, day: date) -> Column:
+    """Whether a row of the feed had been loaded at the end of a day."""
     midnight = local_time(datetime.combine(day + timedelta(days=1), time.min))
     return F.col(LOADED_AT) < midnight if feed in VERSIONED_FEEDS else F.lit(True)

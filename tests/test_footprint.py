@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lossbook import Book
+from lossbook.analytics.queries import loss_ratio_restatement
 from lossbook.models import queries as models
 from lossbook.operators.joins import TASK_BYTES, join_in_parts
 from lossbook.operators.merge import near_keys
@@ -151,3 +152,9 @@ def test_the_column_profile_is_counted_by_column_in_many_tasks(
     plan = capsys.readouterr().out
     assert all(scan.count(":") == 1 for scan in re.findall("struct<(premium_id.*)", plan))
     assert int(re.search(r"hashpartitioning\(.*value#\d+, (\d+)\)", plan)[1]) >= tasks
+
+
+def test_a_restatement_stages_the_installments_once(spark, tiny_dir, capsys):
+    with session_conf(spark, {"spark.sql.adaptive.enabled": False}):
+        loss_ratio_restatement(spark, tiny_dir).explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema: struct<premium_id") == 1
