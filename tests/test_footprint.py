@@ -16,8 +16,9 @@ from lossbook.operators.merge import near_keys
 from lossbook.plans import ingest
 from lossbook.plans.build import Build
 from lossbook.quality import queries as quality
-from lossbook.quality.suites import store_and_test
-from lossbook.session import session_defaults
+from lossbook.quality.checks import count_violations
+from lossbook.quality.suites import FACT_CHECKS, store_and_test
+from lossbook.session import INITIAL_PARTITIONS, session_defaults
 from lossbook.sources.managed import ManagedTable
 from lossbook.storage import checkpoint, estimated_bytes
 from tests.support import assert_matches_spec, session_conf, sound_book
@@ -158,3 +159,34 @@ def test_a_restatement_stages_the_installments_once(spark, tiny_dir, capsys):
     with session_conf(spark, {"spark.sql.adaptive.enabled": False}):
         loss_ratio_restatement(spark, tiny_dir).explain("formatted")
     assert capsys.readouterr().out.count("ReadSchema: struct<premium_id") == 1
+
+
+def test_surrogate_keys_are_shuffled_only_if_a_hash_repeats(spark, monkeypatch):
+    (check,) = (check for check in FACT_CHECKS if check.name.endswith("premium_month_sk.unique"))
+    keys, grouped_by = surrogate_keys(spark, 100).toDF(check.subject), []
+
+    def noted(rows, *columns, group=type(keys).groupBy):
+        grouped_by.extend(map(str, columns))
+        return group(rows, *columns)
+
+    def violations(rows):
+        return count_violations([check], {check.relation: rows})[check]
+
+    monkeypatch.setattr(type(keys), "groupBy", noted)
+    assert violations(keys.union(spark.range(2).selectExpr("null"))) == 0
+    assert len(grouped_by) == 1 and "xxhash64" in grouped_by[0]
+    assert violations(keys.union(surrogate_keys(spark, 3))) == 3
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert violations(keys) == 0
+
+
+def test_a_build_shuffles_a_larger_feed_into_more_partitions(spark, tiny_dir):
+    book, tasks, seen = Book.open(spark, tiny_dir), 4 * spark.sparkContext.defaultParallelism, []
+
+    def store(_table):
+        with book.in_small_tasks("stg_policies"):
+            seen.append(int(spark.conf.get(INITIAL_PARTITIONS)))
+
+    with session_conf(spark, {TASK_BYTES: estimated_bytes(book["premiums"]) // tasks}):
+        store_and_test(book, ["fct_premium_earned"], store, [])
+    assert seen[0] >= tasks and spark.conf.get(INITIAL_PARTITIONS, None) is None
