@@ -121,14 +121,16 @@ class Book:
 
         They are computed side by side, but a table waits for any named before it that it reads.
         """
-
-        def store(name: str) -> None:
-            self.use_stored(name, checkpoint(self[name]))
-
         pending = [name for name in relations if not self.is_stored(name)]
-        side_by_side(self.spark, store, pending, after=read_by)
+        side_by_side(self.spark, self.hold, pending, after=read_by)
         return self
 
+    def hold(self, relation: str) -> None:
+        """Store a relation for the session, without its ``derived_columns``, and use that copy."""
+        rows, derived = self[relation], self.derived_columns(relation)
+        held = checkpoint(rows.drop(*derived))
+        self.use_stored(relation, held.withColumns(derived).select(*rows.columns))
+
     # Staging
 
     @cached_property

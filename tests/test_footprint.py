@@ -190,3 +190,21 @@ def test_a_build_shuffles_a_larger_feed_into_more_partitions(spark, tiny_dir):
     with session_conf(spark, {TASK_BYTES: estimated_bytes(book["premiums"]) // tasks}):
         store_and_test(book, ["fct_premium_earned"], store, [])
     assert seen[0] >= tasks and spark.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+@pytest.fixture
+def written_columns(monkeypatch) -> set[str]:
+    columns = set()
+
+    def noted(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        columns.update(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return columns
+
+
+def test_a_checkpoint_of_the_premium_fact_stores_no_keys(spark, tiny_dir, written_columns):
+    book = Book.open(spark, tiny_dir).checkpoint("fct_premium_earned")
+    assert "earned_premium" in written_columns and "premium_month_sk" not in written_columns
+    assert_matches_spec(book.fct_premium_earned, "fct_premium_earned", tiny_dir)
