@@ -122,7 +122,8 @@ class Book:
         They are computed side by side, but a table waits for any named before it that it reads.
         """
         pending = [name for name in relations if not self.is_stored(name)]
-        side_by_side(self.spark, self.hold, pending, after=read_by)
+        with self.in_small_tasks(*pending):
+            side_by_side(self.spark, self.hold, pending, after=read_by)
         return self
 
     def hold(self, relation: str) -> None:

@@ -147,4 +147,5 @@ def policy_history_example(spark: SparkSession, source: Source, versions: int =
 
 def _publish(spark: SparkSession, source: Source, warehouse: str | None, name: str) -> DataFrame:
     book, table = Book.open(spark, source), Warehouse(spark, warehouse)[name]
-    return table.deriving(book.derived_columns(name)).replace(book[name])
+    with book.in_small_tasks(name):
+        return table.deriving(book.derived_columns(name)).replace(book[name])

@@ -208,3 +208,22 @@ def test_a_checkpoint_of_the_premium_fact_stores_no_keys(spark, tiny_dir, writte
     book = Book.open(spark, tiny_dir).checkpoint("fct_premium_earned")
     assert "earned_premium" in written_columns and "premium_month_sk" not in written_columns
     assert_matches_spec(book.fct_premium_earned, "fct_premium_earned", tiny_dir)
+
+
+@pytest.fixture
+def staging_splits(spark, monkeypatch) -> list[str]:
+    """The most that a task may read, for each write whose plan reads the premium feed."""
+    splits = []
+
+    def noted(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        if any("/premiums.parquet" in file for file in writer._df.inputFiles()):
+            splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return splits
+
+
+def test_the_tie_out_stages_installments_in_small_tasks(spark, tiny_dir, staging_splits):
+    quality.marts_tie_out(spark, tiny_dir)
+    assert staging_splits == ["16m"]
