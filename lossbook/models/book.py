@@ -1,6 +1,6 @@
 """A book of business: every model, wired to its inputs, over one set of feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property
@@ -126,11 +126,16 @@ class Book:
             side_by_side(self.spark, self.hold, pending, after=read_by)
         return self
 
-    def hold(self, relation: str) -> None:
-        """Store a relation for the session, without its ``derived_columns``, and use that copy."""
+    def hold(self, relation: str, columns: Sequence[str] = ()) -> None:
+        """Store a relation for the session, without its ``derived_columns``, and use that copy.
+
+        Args:
+            columns: Those that will be read; by default all.
+        """
         rows, derived = self[relation], self.derived_columns(relation)
-        held = checkpoint(rows.drop(*derived))
-        self.use_stored(relation, held.withColumns(derived).select(*rows.columns))
+        columns = columns or rows.columns
+        held = checkpoint(rows.drop(*derived) if derived else rows.select(*columns))
+        self.use_stored(relation, held.withColumns(derived).select(*columns))
 
     # Staging
 

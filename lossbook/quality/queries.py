@@ -10,7 +10,6 @@ from lossbook.models.lineage import TABLE_INPUTS, ancestors
 from lossbook.quality import audits, monitoring, rules, suites
 from lossbook.quality.checks import Check, failing_records, report_of
 from lossbook.sources.tables import Warehouse
-from lossbook.storage import checkpoint
 
 # The morning on which the feeds for the default as-of date are due to be complete.
 FRESHNESS_CLOCK = datetime(2026, 1, 11)
@@ -185,8 +184,7 @@ def _run(checks: Sequence[Check], book: Book) -> DataFrame:
         if book.is_stored(name) or any(name in ancestors(table) for table in tables):
             book.checkpoint(name)
         else:
-            tested = suites.columns_read(checks, name, book[name].columns)
-            book.use_stored(name, checkpoint(book[name].select(*tested)))
+            book.hold(name, suites.columns_read(checks, name, book[name].columns))
 
     violations = suites.store_and_test(book, tables, store, checks)
     return report_of(book.spark, checks, violations)

@@ -227,3 +227,8 @@ def staging_splits(spark, monkeypatch) -> list[str]:
 def test_the_tie_out_stages_installments_in_small_tasks(spark, tiny_dir, staging_splits):
     quality.marts_tie_out(spark, tiny_dir)
     assert staging_splits == ["16m"]
+
+
+def test_the_fact_tests_store_no_keys_of_the_premium_fact(spark, written_columns):
+    assert quality.tests_facts(spark, sound_book(spark)).where("status = 'PASS'").count() == 29
+    assert "earned_premium" in written_columns and "premium_month_sk" not in written_columns
