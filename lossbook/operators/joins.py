@@ -58,9 +58,13 @@ def join_in_parts(
     compressed bytes that they read, which are a small part of what those steps hold in memory.
     """
     count = [tasks] if (tasks := tasks_for(facts)) else []
+    dealt = _broadcast_if_small(dimension)
+    if tasks and not fits_broadcast(dimension):
+        # A dimension that is already partitioned by the keys would impose its number of tasks.
+        dealt = dimension.repartition(tasks, *keys)
 
     def by_key(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*count, *keys).join(_broadcast_if_small(dimension), list(keys))
+        return rows.repartition(*count, *keys).join(dealt, list(keys))
 
     def only(rows: DataFrame, is_hot: bool) -> DataFrame:
         return hot.flag(rows).where(F.col(IS_HOT) == is_hot).drop(IS_HOT)

@@ -10,6 +10,7 @@ from lossbook.models.lineage import TABLE_INPUTS, ancestors
 from lossbook.quality import audits, monitoring, rules, suites
 from lossbook.quality.checks import Check, failing_records, report_of
 from lossbook.sources.tables import Warehouse
+from lossbook.storage import checkpoint
 
 # The morning on which the feeds for the default as-of date are due to be complete.
 FRESHNESS_CLOCK = datetime(2026, 1, 11)
@@ -65,7 +66,9 @@ def staging_test_failures(
 
 def check_earned_within_written(spark: SparkSession, source: Source) -> DataFrame:
     """Policy months by which more premium has been earned than written."""
-    return rules.earned_beyond_written(Book.open(spark, source).fct_premium_earned)
+    book = Book.open(spark, source)
+    with book.in_small_tasks("fct_premium_earned"):
+        return checkpoint(rules.earned_beyond_written(book.fct_premium_earned))
 
 
 def check_loss_ratio_bounds(spark: SparkSession, source: Source) -> DataFrame:

@@ -232,3 +232,17 @@ def test_the_tie_out_stages_installments_in_small_tasks(spark, tiny_dir, staging
 def test_the_fact_tests_store_no_keys_of_the_premium_fact(spark, written_columns):
     assert quality.tests_facts(spark, sound_book(spark)).where("status = 'PASS'").count() == 29
     assert "earned_premium" in written_columns and "premium_month_sk" not in written_columns
+
+
+def test_the_earned_check_stages_installments_in_small_tasks(spark, tiny_dir, staging_splits):
+    quality.check_earned_within_written(spark, tiny_dir)
+    assert staging_splits == ["16m"]
+
+
+def test_a_dimension_grouped_by_the_key_does_not_set_the_number_of_tasks(spark):
+    rows = 10_000 * spark.sparkContext.defaultParallelism
+    facts = checkpoint(spark.range(rows).selectExpr("string(id) id", "xxhash64(id) amount"))
+    with session_conf(spark, {TASK_BYTES: 10_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        (joined,) = join_in_parts(facts, facts.select("id").distinct(), ["id"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows and max(sizes) < 3000
