@@ -144,7 +144,9 @@ def premium_bridge(spark: SparkSession, source: Source) -> DataFrame:
 def approx_insured_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct customers and policies by line and month, year and all time."""
     book = Book.open(spark, source)
-    return premium.insured_customers(book.in_known_lines(book.fct_premium_earned))
+    insured = premium.insured_customers(book.in_known_lines(book.fct_premium_earned))
+    with book.in_small_tasks("fct_premium_earned"):
+        return checkpoint(insured)
 
 
 def loss_ratio_by_segment(spark: SparkSession, source: Source) -> DataFrame:

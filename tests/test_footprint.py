@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lossbook import Book
-from lossbook.analytics.queries import loss_ratio_restatement
+from lossbook.analytics.queries import approx_insured_customers, loss_ratio_restatement
 from lossbook.models import queries as models
 from lossbook.operators.joins import TASK_BYTES, join_in_parts
 from lossbook.operators.merge import near_keys
@@ -246,3 +246,8 @@ def test_a_dimension_grouped_by_the_key_does_not_set_the_number_of_tasks(spark):
         (joined,) = join_in_parts(facts, facts.select("id").distinct(), ["id"])
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows and max(sizes) < 3000
+
+
+def test_counting_the_insured_stages_installments_in_small_tasks(spark, tiny_dir, staging_splits):
+    approx_insured_customers(spark, tiny_dir)
+    assert staging_splits == ["16m"]
