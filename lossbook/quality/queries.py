@@ -86,9 +86,11 @@ def check_no_orphan_claims(spark: SparkSession, source: Source) -> DataFrame:
 def check_written_reconciles(spark: SparkSession, source: Source) -> DataFrame:
     """Total written premium in the fact against that of the staged installments."""
     book = Book.open(spark, source)
-    return rules.written_reconciliation(
+    totals = rules.written_reconciliation(
         book.fct_premium_earned, book.stg_premiums, book.staged("policies")
     )
+    with book.in_small_tasks("fct_premium_earned"):
+        return checkpoint(totals)
 
 
 def source_freshness(

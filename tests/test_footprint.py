@@ -251,3 +251,8 @@ def test_a_dimension_grouped_by_the_key_does_not_set_the_number_of_tasks(spark):
 def test_counting_the_insured_stages_installments_in_small_tasks(spark, tiny_dir, staging_splits):
     approx_insured_customers(spark, tiny_dir)
     assert staging_splits == ["16m"]
+
+
+def test_the_reconciliation_stages_installments_in_small_tasks(spark, tiny_dir, staging_splits):
+    quality.check_written_reconciles(spark, tiny_dir)
+    assert staging_splits == ["16m"]
